@@ -92,7 +92,7 @@ def keypress_outcomes(calls: DataFrame, payments: DataFrame) -> DataFrame:
              WHEN NOT clicked THEN 'unopened' ELSE 'no_link' END
     """)
     return (
-        latest_reached_calls(calls)
+        latest_reached_calls(calls, "response_value")
         .join(_link_results(payments), "phone_number", "left")
         .groupBy("response_value")
         .agg(
@@ -149,7 +149,7 @@ def collections_by_campaign(calls: DataFrame, payments: DataFrame) -> DataFrame:
         )
     )
     return (
-        payers.join(latest_reached_calls(calls), "phone_number", "left")
+        payers.join(latest_reached_calls(calls, "tag1"), "phone_number", "left")
         .groupBy(F.isnotnull("row_no").alias("attributed"), "tag1")
         .agg(
             F.sum("paid_links").alias("paid_links"),
@@ -172,9 +172,10 @@ def unpaid_followup_list(calls: DataFrame, payments: DataFrame, imports: DataFra
             _total(F.col("first_amount")).alias("open_amount"),
         )
     )
-    names = first_per_key(without_nulls(imports, "name"), ["phone_number"], LISTING_ORDER)
+    named = without_nulls(imports, "name").select("phone_number", "name", *LISTING_ORDER)
+    names = first_per_key(named, ["phone_number"], LISTING_ORDER)
     listed = (
-        debtors.join(latest_reached_calls(calls), "phone_number")
+        debtors.join(latest_reached_calls(calls, "tag1", "language"), "phone_number")
         .join(names, "phone_number", "left")
         .select("phone_number", "tag1", "language", "name", "open_links", "clicks", "open_amount")
     )

@@ -110,7 +110,7 @@ def contact_frequency_peaks(calls: DataFrame, texts: DataFrame, hours: int = 168
 
 def sms_preceding_call(calls: DataFrame, texts: DataFrame) -> DataFrame:
     """Each text with the answered call to its phone that last preceded it, if there is one."""
-    answered = filter_reached(calls).selectExpr(
+    answered = filter_reached(_dated(calls)).selectExpr(
         "phone_number", "sent_on", "row_no AS call_row_no", "sent_on AS call_sent_on",
         "response_value",
     )

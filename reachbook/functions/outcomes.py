@@ -49,11 +49,6 @@ def mask_zero_clicks(clicks: Column) -> Column:
     return F.when(clicks > 0, clicks.cast("string")).otherwise(NOT_AVAILABLE).alias("clicked")
 
 
-def shown_amount(amount: Column, clicks: Column) -> Column:
-    """The amount that the report shows for an event: null unless its link was clicked."""
-    return F.when(clicks > 0, amount)
-
-
 def listened_seconds(duration: str = "duration") -> Column:
     """A call's duration, or null where the provider logged a negative placeholder."""
     return F.when(F.col(duration) >= 0, F.col(duration))

@@ -9,11 +9,11 @@ from pyspark.sql import DataFrame
 
 from reachbook.operators.columns import union_by_name, without_nulls
 from reachbook.operators.joins import lookup
-from reachbook.operators.picks import first_per_key
-from reachbook.plans.contacts import first_listings, latest_reached_calls
-from reachbook.plans.engagement import first_link_per_amount, tally_amounts
+from reachbook.operators.picks import first_per_key, last_per_key
+from reachbook.plans.contacts import call_recency, filter_reached, first_listings
+from reachbook.plans.engagement import as_tallies, first_link_per_amount, merge_tallies
 from reachbook.plans.report import prepared, project_report_columns, reached_contacts, render
-from reachbook.schemas import CALL_FIELDS, REPORT_FIELDS
+from reachbook.schemas import CALL_FIELDS, LINK, REPORT_FIELDS
 from reachbook.sinks.store import Draft, Store, Table, replacing
 from reachbook.sources.tables import Outreach
 from reachbook.workspace import materialize
@@ -32,25 +32,37 @@ _TALLIES = Table(
 _LISTINGS = Table("report_listings", "id string, name string, file_no bigint, line_no bigint")
 
 
-def merge_into_report(store: Store, delivery_id: str, delivery: Outreach) -> None:
+def merge_into_report(
+    store: Store,
+    delivery_id: str,
+    calls: DataFrame,
+    texts: DataFrame,
+    payments: DataFrame,
+    imports: DataFrame,
+) -> None:
     """Insert, update and delete the rows of ``REPORT`` that a delivery changes.
 
     Deliveries must not overlap, but one may be offered again under its id, to no effect.
     """
     if store.has_applied(delivery_id):
         return
-    calls, texts, payments, imports = delivery = prepared(delivery)
+    delivery = prepared(Outreach(calls, texts, payments, imports))
     with store.delivery(delivery_id) as tables:
         phones = materialize(_touched_phones(tables, delivery), "touched-phones")
-        tables.write({
-            _CALLS: latest_reached_calls(calls),
-            _TEXTS: first_per_key(texts, ["phone_number", "msg_id"], ["row_no"]),
-            _TALLIES: tally_amounts(payments),
-            _LISTINGS: first_listings(imports),
-        })
+        tables.write(_reductions(delivery))
         tables.write({REPORT: replacing(tables.read(REPORT, phones), _report_of(tables, phones))})
 
 
+def _reductions(delivery: Outreach) -> dict[Table, DataFrame]:
+    texts = delivery.texts.select("row_no", "phone_number", "msg_id", "delivery_status")
+    return {
+        _CALLS: last_per_key(filter_reached(delivery.calls), ["phone_number"], call_recency()),
+        _TEXTS: first_per_key(texts, ["phone_number", "msg_id"], ["row_no"]),
+        _TALLIES: merge_tallies(as_tallies(delivery.payments), [*LINK, "payment_amount"]),
+        _LISTINGS: first_listings(delivery.imports),
+    }
+
+
 def _touched_phones(tables: Draft, delivery: Outreach) -> DataFrame:
     """The phones in a delivery, and those of earlier texts that its imports list."""
     ids = without_nulls(delivery.imports, "id").selectExpr("id AS msg_id").distinct()

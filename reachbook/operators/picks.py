@@ -1,10 +1,11 @@
 """Keeping one row per key.
 
 These are aggregations, not ranking windows: every task keeps only its best row per key before the
-shuffle, so the size of a key does not matter. Null keys form a group like any other.
+shuffle, so the size of a key does not matter. Null keys form a group like any other. In an order,
+null is smaller than any value. The keys come first in the result.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -12,15 +13,12 @@ from pyspark.sql import functions as F
 
 def first_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
     """Each key's whole row with the smallest ``order``, which must not tie within a key."""
-    return _pick(df, keys, order, "min_by")
+    return _pick(df, keys, order, F.min_by)
 
 
 def last_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
-    """Each key's whole row with the greatest ``order``, which must not tie within a key.
-
-    In an order of several columns, null is smaller than any value.
-    """
-    return _pick(df, keys, order, "max_by")
+    """Each key's whole row with the greatest ``order``, which must not tie within a key."""
+    return _pick(df, keys, order, F.max_by)
 
 
 def commonest_per_key(df: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
@@ -30,14 +28,8 @@ def commonest_per_key(df: DataFrame, keys: Sequence[str], value: str) -> DataFra
 
 
 def _pick(
-    df: DataFrame, keys: Sequence[str], order: Sequence[Column | str], aggregate: str
+    df: DataFrame, keys: Sequence[str], order: Sequence[Column | str], aggregate: Callable
 ) -> DataFrame:
-    # One aggregate per column, rather than one over a struct, lets Spark prune the unused ones.
-    picks = [
-        F.expr(f"{aggregate}(`{column}`, _order) AS `{column}`")
-        for column in df.columns
-        if column not in keys
-    ]
-    position = F.struct(*order) if len(order) > 1 else order[0]
-    ordered = df.select("*", position).toDF(*df.columns, "_order")
-    return ordered.groupBy(*keys).agg(*picks).select(*df.columns)
+    others = ", ".join(f"`{column}`" for column in df.columns if column not in keys)
+    picked = aggregate(F.expr(f"struct({others})"), F.struct(*order))
+    return df.groupBy(*keys).agg(picked.alias("_row")).select(*keys, "_row.*")

@@ -9,7 +9,7 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from reachbook.operators.columns import union_by_name
+from reachbook.operators.columns import union_by_name, without_nulls
 from reachbook.workspace import materialize
 
 # An aggregate that can be applied to its own results (sum, min or max), and what it aggregates.
@@ -87,13 +87,12 @@ def asof_join(
     """Add to each row the other columns of its key's latest event not after it, or nulls.
 
     With ``forward`` it is the earliest event not before it, and ``block`` must never increase with
-    ``on``. Events must be unique by keys and ``on``; nulls in these match nothing. ``row_id`` tells
-    apart rows of one key and moment, so that even a flood of copies can be cut into blocks.
+    ``on``. Events must be unique by keys and ``on``. Null keys match each other, but a null ``on``
+    matches nothing. ``row_id`` tells apart rows of one key and moment, so that even a flood of
+    copies can be cut into blocks.
     """
     found = [column for column in events.columns if column not in (*keys, on)]
-    offers = events.dropna(subset=[*keys, on]).select(
-        *keys, on, F.struct(on, *found).alias("_offer")
-    )
+    offers = without_nulls(events, on).select(*keys, on, F.struct(on, *found).alias("_offer"))
     timeline = running(
         union_by_name([rows, offers]),
         keys,

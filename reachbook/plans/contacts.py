@@ -28,16 +28,17 @@ def call_recency(sent_on: Column | str = "sent_on") -> list[Column | str]:
     return [sent_on, -F.col("row_no")]
 
 
-def latest_reached_calls(calls: DataFrame) -> DataFrame:
-    """Each phone's latest answered call."""
+def latest_reached_calls(calls: DataFrame, *columns: str) -> DataFrame:
+    """Each phone's latest answered call: its ``row_no``, its ``sent_on`` and the given columns."""
     reached = without_nulls(filter_reached(calls), "phone_number")
+    reached = reached.select("phone_number", "row_no", "sent_on", *columns)
     return last_per_key(reached, ["phone_number"], call_recency())
 
 
-def dedup_import_summary(imports: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
+def dedup_import_summary(imports: DataFrame) -> DataFrame:
     """The roster: the whole first listing of every phone and id pair, nulls included."""
     require_columns(imports, [*ROSTER_KEY, *LISTING_ORDER], "import_rows")
-    return first_per_key(imports, [*scope, *ROSTER_KEY], LISTING_ORDER)
+    return first_per_key(imports, ROSTER_KEY, LISTING_ORDER).select(*imports.columns)
 
 
 def first_listings(imports: DataFrame, scope: Sequence[str] = ()) -> DataFrame:

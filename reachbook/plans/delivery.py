@@ -15,18 +15,9 @@ from reachbook.sources.tables import Outreach
 from reachbook.workspace import materialize
 
 
-def sort_by_sent_on(
-    report: DataFrame, leading: Sequence[str] = (), parse_times: bool = False
-) -> DataFrame:
+def sort_by_sent_on(report: DataFrame, parse_times: bool = False) -> DataFrame:
     """Order a report by call time, newest first, then by phone and amount. Gaps come last."""
-    sent_on = parse_time(F.col("sent_on")) if parse_times else F.col("sent_on")
-    return report.orderBy(
-        *leading,
-        sent_on.desc_nulls_last(),
-        F.asc_nulls_last("phone_number"),
-        F.col("payment_amount").try_cast("decimal(38,2)").asc_nulls_last(),
-        "payment_amount",
-    )
+    return report.orderBy(*_delivery_order(parse_times))
 
 
 def rename_report_columns(report: DataFrame) -> DataFrame:
@@ -42,14 +33,16 @@ def write_report(
     The report is computed in full first, so a failure on the way leaves the old output as it was.
     """
     report = materialize(report, "report")
-    ordered = sort_by_sent_on(report, parse_times=parse_times)
-    sink_csv(rename_report_columns(ordered.select(*REPORT_COLUMNS)), path, single_file)
+    sink_csv(rename_report_columns(sort_by_sent_on(report, parse_times)), path, single_file)
     return report
 
 
 def write_report_folders(report: DataFrame, path: str, folders: DataFrame) -> None:
     """Overwrite a subfolder of ``path`` for each row of ``folders``, a column of ``report``."""
-    ordered = sort_by_sent_on(report.select(*folders.columns, *REPORT_COLUMNS), folders.columns)
+    order = [*folders.columns, *_delivery_order()]
+    # The work lies in the number of files, not their size, so Spark must not merge small partitions.
+    tasks = int(report.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    ordered = report.repartitionByRange(tasks, *order).sortWithinPartitions(*order)
     sink_csv_folders(rename_report_columns(ordered), path, folders)
 
 
@@ -83,3 +76,13 @@ def read_report_file(spark: SparkSession, path: str) -> DataFrame:
     columns = {column: REPORT_HEADINGS.get(column, column) for column in REPORT_COLUMNS}
     rows = named_rows(open_paths(spark, [path]), columns, missing=("",))
     return rows.select(F.col("line_no").alias("position"), *columns)
+
+
+def _delivery_order(parse_times: bool = False) -> list[Column]:
+    sent_on = parse_time(F.col("sent_on")) if parse_times else F.col("sent_on")
+    return [
+        sent_on.desc_nulls_last(),
+        F.asc_nulls_last("phone_number"),
+        F.col("payment_amount").try_cast("decimal(38,2)").asc_nulls_last(),
+        F.asc("payment_amount"),
+    ]

@@ -16,11 +16,9 @@ from reachbook.functions.outcomes import (
     label_payment_failed,
     label_payment_success,
     mask_zero_clicks,
-    shown_amount,
 )
 from reachbook.operators.columns import ensure_column, require_columns
 from reachbook.operators.joins import lookup, salted_lookup
-from reachbook.operators.picks import first_per_key
 from reachbook.schemas import LINK, NOT_AVAILABLE
 
 EVENT_COLUMNS = ("row_no", *LINK, "status")
@@ -41,10 +39,10 @@ _MEASURES = {
 }
 
 
-def per_link(payments: DataFrame, *measures: str, also_by: Sequence[str] = ()) -> DataFrame:
+def per_link(payments: DataFrame, *measures: str) -> DataFrame:
     """One row per link with the named measures. Works on a stream of events, too."""
     aggregates = (_MEASURES[measure]().alias(measure) for measure in measures)
-    return payments.groupBy(*LINK, *also_by).agg(*aggregates)
+    return payments.groupBy(*LINK).agg(*aggregates)
 
 
 def outcome_labels() -> list[Column]:
@@ -96,33 +94,45 @@ def with_payment_amount(payments: DataFrame) -> DataFrame:
     return ensure_column(payments, "payment_amount", "decimal(18,2)")
 
 
-def tally_amounts(payments: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
-    """Reduce events to one row per link and payment amount, which is all the report needs.
+def as_tallies(payments: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
+    """Each event as a tally: all that the report needs to know of some events of one link."""
+    return payments.select(
+        *scope,
+        *LINK,
+        "payment_amount",
+        F.expr("row_no AS first_row_no"),
+        F.expr("row_no AS last_row_no"),
+        flag_click().alias("clicks"),
+        is_success().alias("ends_paid"),
+        is_failure().alias("ends_failed"),
+    )
+
 
-    Tallies of separate deliveries can be stacked and used as if they came from one.
-    """
-    return per_link(
-        payments,
-        "first_row_no", "last_row_no", "clicks", "ends_paid", "ends_failed",
-        also_by=[*scope, "payment_amount"],
+def merge_tallies(tallies: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """One tally per key. Merging is associative, so it can be done delivery by delivery."""
+    return tallies.groupBy(*keys).agg(
+        F.expr("min(first_row_no) AS first_row_no"),
+        F.expr("max(last_row_no) AS last_row_no"),
+        F.expr("sum(clicks) AS clicks"),
+        F.expr("max_by(ends_paid, last_row_no) AS ends_paid"),
+        F.expr("max_by(ends_failed, last_row_no) AS ends_failed"),
     )
 
 
 def shown_tallies(tallies: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
-    """Give tallies the clicks and outcome of their whole link, and hide unclicked amounts."""
+    """A row per link and amount, with the whole link's clicks and outcome. Hides unclicked amounts."""
     link = [*scope, *LINK]
-    links = tallies.groupBy(*link).agg(
-        F.sum("clicks").alias("clicks"),
-        F.max_by("ends_paid", "last_row_no").alias("ends_paid"),
-        F.max_by("ends_failed", "last_row_no").alias("ends_failed"),
-    )
-    return lookup(tallies.select(*link, "payment_amount", "first_row_no"), links, link).withColumn(
-        "payment_amount", shown_amount(F.col("payment_amount"), F.col("clicks"))
+    amounts = tallies.groupBy(*link, "payment_amount").agg(F.expr("min(first_row_no) first_row_no"))
+    links = merge_tallies(tallies, link).drop("first_row_no", "last_row_no")
+    return lookup(amounts, links, link).withColumn(
+        "payment_amount", F.expr("if(clicks > 0, payment_amount, NULL)")
     )
 
 
 def first_link_per_amount(tallies: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
     """One row per phone and shown amount, with the clicks and outcome of its first event's link."""
-    shown = shown_tallies(tallies, scope).drop("url")
-    keys = [*scope, "phone_number", "payment_amount"]
-    return first_per_key(shown, keys, ["first_row_no"]).drop("first_row_no")
+    return shown_tallies(tallies, scope).groupBy(*scope, "phone_number", "payment_amount").agg(
+        F.expr("min_by(clicks, first_row_no) AS clicks"),
+        F.expr("min_by(ends_paid, first_row_no) AS ends_paid"),
+        F.expr("min_by(ends_failed, first_row_no) AS ends_failed"),
+    )

@@ -196,8 +196,7 @@ def join_voice_sms(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def join_payments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each phone's latest answered call paired with all its payment events."""
-    calls = contacts.latest_reached_calls(read_table(spark, data_dir, "voice_calls"))
-    calls = calls.select("phone_number", "row_no", "sent_on", "tag1")
+    calls = contacts.latest_reached_calls(read_table(spark, data_dir, "voice_calls"), "tag1")
     return channels.join_payments(calls, _payments(spark, data_dir))
 
 

@@ -23,9 +23,9 @@ from reachbook.operators.picks import last_per_key
 from reachbook.plans.contacts import call_recency, filter_reached, first_texts, imported_texts
 from reachbook.plans.engagement import (
     EVENT_COLUMNS,
+    as_tallies,
     first_link_per_amount,
     outcome_labels,
-    tally_amounts,
     with_payment_amount,
 )
 from reachbook.schemas import CALL_COLUMNS, LISTING_ORDER, REPORT_COLUMNS
@@ -73,7 +73,7 @@ def report_facts(
     ``split_by`` is like ``scope``, for columns that only calls and texts have.
     """
     calls, texts, payments, imports = prepared(outreach, matching)
-    amounts = first_link_per_amount(tally_amounts(payments, scope), scope)
+    amounts = first_link_per_amount(as_tallies(payments, scope), scope)
     contacts = reached_contacts(calls, texts, imports, matching, scope, split_by)
     return lookup(amounts, contacts, [*scope, "phone_number"])
 

@@ -1,7 +1,8 @@
 """Writing CSV that spreadsheets read back unchanged.
 
 Files are UTF-8 with a header. Nulls are blank cells, outer spaces are kept, and quotes inside a
-quoted cell are doubled. Read in the order of their names, part files keep the order of the rows.
+quoted cell are doubled. Lists and maps are written as JSON. Read in the order of their names, part
+files keep the order of the rows.
 """
 
 from pyspark.sql import DataFrame, DataFrameWriter
@@ -55,7 +56,9 @@ def sink_csv_folders(df: DataFrame, path: str, folders: DataFrame) -> None:
 
 
 def _writer(df: DataFrame) -> DataFrameWriter:
-    return df.write.mode("overwrite").options(**_OPTIONS)
+    nested = [name for name, data_type in df.dtypes if data_type.endswith(">")]
+    flat = df.withColumns({name: F.to_json(name) for name in nested})
+    return flat.write.mode("overwrite").options(**_OPTIONS)
 
 
 def _quoted(heading: str) -> str:

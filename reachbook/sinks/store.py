@@ -8,16 +8,15 @@ has its commit file is not applied twice. A store takes one writer at a time.
 
 import json
 from collections.abc import Iterator, Mapping
-from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from dataclasses import dataclass
 from urllib.parse import quote
 from uuid import uuid4
 
-from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from reachbook.concurrency import side_by_side
 from reachbook.filesystem import Location, literal_path
 from reachbook.operators.joins import lookup
 from reachbook.operators.picks import last_per_key
@@ -118,13 +117,7 @@ class Draft:
 
     def write(self, changes: Mapping[Table, DataFrame]) -> None:
         """Write the changes of some tables side by side. A draft writes each table only once."""
-        with ThreadPoolExecutor() as pool:
-            writes = [
-                pool.submit(inheritable_thread_target(self.store.spark)(self._extend), table, rows)
-                for table, rows in changes.items()
-            ]
-        for write in writes:
-            write.result()
+        side_by_side(self.store.spark, self._extend, changes, changes.values())
 
     def _extend(self, table: Table, rows: DataFrame) -> None:
         folders = self.folders.setdefault(table.name, [])

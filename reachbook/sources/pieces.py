@@ -37,7 +37,9 @@ def open_files(files: DataFrame) -> DataFrame:
     workbook_text = workbook_as_csv(F.when(F.col("format") == "xlsx", content))
     readable = F.try_element_at(records, F.lit(-1)) != ""
     return (
-        files.withColumns({"format": file_format("file_name"), "found": F.isnotnull(content)})
+        # Decoding costs far more than moving the bytes, so files are spread evenly first.
+        files.repartition("file_id")
+        .withColumns({"format": file_format("file_name"), "found": F.isnotnull(content)})
         .withColumn("text", F.coalesce(csv_text, workbook_text))
         .withColumn("records", split_records(without_byte_order_mark(F.col("text"))))
         # Filters do not pass a generator, so a later one cannot make Spark decode a file twice.

@@ -5,6 +5,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from reachbook.concurrency import side_by_side
 from reachbook.operators.columns import union_by_name
 from reachbook.schemas import TABLE_SCHEMAS
 
@@ -27,7 +28,7 @@ def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
 
 def read_tables(spark: SparkSession, data_dir: str, *tables: str) -> list[DataFrame]:
     """Several tables, in the order given."""
-    return [read_table(spark, data_dir, table) for table in tables]
+    return side_by_side(spark, lambda table: read_table(spark, data_dir, table), tables)
 
 
 def read_outreach(spark: SparkSession, data_dir: str) -> Outreach:

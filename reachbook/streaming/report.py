@@ -30,7 +30,7 @@ def start_combined_report(
             name: batch.where(F.col("input") == name).select(*stream.columns)
             for name, stream in inputs.items()
         }
-        merge_into_report(store, delivery_id, Outreach(**delivery))
+        merge_into_report(store, delivery_id, **delivery)
 
     tagged = [stream.withColumn("input", F.lit(name)) for name, stream in inputs.items()]
     return start_merging(union_by_name(tagged), store, REPORT.name, merge, trigger)
