@@ -112,9 +112,15 @@ def _text_choices(texts: DataFrame, imports: DataFrame) -> DataFrame:
         F.max_by("msg_id", F.struct("names", "msg_id")).alias("widest_id"),
         F.max("names").alias("widest_names"),
     )
-    own_ids = matched.select("phone_number", "msg_id").distinct()
-    other_ids = lookup(own_ids, phones, ["phone_number"]).where("msg_id != widest_id")
-    other_names = lookup(other_ids, names, ["msg_id"]).selectExpr(
+    phones = materialize(phones, "texted-phones")
+    other_ids = materialize(
+        salted_lookup(matched, phones, ["phone_number"])
+        .where("msg_id != widest_id")
+        .select("phone_number", "msg_id", "widest_id")
+        .distinct(),
+        "other-ids",
+    )
+    other_names = salted_lookup(other_ids, names, ["msg_id"], row_id=["phone_number"]).selectExpr(
         "phone_number", "widest_id AS msg_id", "name"
     )
     further = (

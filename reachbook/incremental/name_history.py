@@ -29,7 +29,7 @@ def merge_name_history(store: Store, delivery_id: str, imports: DataFrame) -> No
     with store.delivery(delivery_id) as tables:
         imports = _new_files_only(imports, tables.read(_FILES))
         listings = without_nulls(imports, "phone_number", "name")
-        known = tables.read(NAME_HISTORY, listings.select("phone_number").distinct())
+        known = tables.read(NAME_HISTORY, listings.select("phone_number"))
         tables.write({
             NAME_HISTORY: _continued(known.where("to_file_no IS NULL"), listings),
             _FILES: imports.select("file_no").distinct(),

@@ -65,14 +65,14 @@ def _reductions(delivery: Outreach) -> dict[Table, DataFrame]:
 
 def _touched_phones(tables: Draft, delivery: Outreach) -> DataFrame:
     """The phones in a delivery, and those of earlier texts that its imports list."""
-    ids = without_nulls(delivery.imports, "id").selectExpr("id AS msg_id").distinct()
+    ids = without_nulls(delivery.imports, "id").selectExpr("id AS msg_id")
     rows = (delivery.calls, delivery.texts, delivery.payments, tables.read(_TEXTS, ids))
     return union_by_name([df.select("phone_number") for df in rows]).distinct()
 
 
 def _report_of(tables: Draft, phones: DataFrame) -> DataFrame:
     calls, texts, tallies = (tables.read(table, phones) for table in (_CALLS, _TEXTS, _TALLIES))
-    listings = tables.read(_LISTINGS, texts.selectExpr("msg_id AS id").distinct())
+    listings = tables.read(_LISTINGS, texts.selectExpr("msg_id AS id"))
     contacts = reached_contacts(calls, texts, listings)
     facts = lookup(first_link_per_amount(tallies), contacts, ["phone_number"])
     return project_report_columns(render(facts))

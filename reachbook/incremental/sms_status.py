@@ -26,7 +26,7 @@ def merge_sms_statuses(store: Store, delivery_id: str, texts: DataFrame) -> None
         return
     with store.delivery(delivery_id) as tables:
         listed = without_nulls(texts, "msg_id")
-        earlier = tables.read(_LISTINGS, listed.select("msg_id").distinct())
+        earlier = tables.read(_LISTINGS, listed.select("msg_id"))
         latest = ("phone_number", "sent_on", "delivery_status")
         messages = earlier.unionByName(listed.select(*earlier.columns)).groupBy("msg_id").agg(
             F.max("row_no").alias("row_no"),

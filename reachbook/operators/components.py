@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reachbook.operators.joins import lookup, salted_lookup
+from reachbook.operators.joins import salted_lookup
 from reachbook.workspace import materialize
 
 # What is left of a graph at this size is finished in memory, which saves a dozen tiny passes.
@@ -33,7 +33,8 @@ def connected_components(edges: DataFrame, remainder_edges: int = REMAINDER_EDGE
     edges = _simplified(edges)
     while not passes or edges.count() > remainder_edges:
         passes.append(materialize(_merge_targets(edges, seed=len(passes)), "merged-nodes"))
-        edges = _simplified(_relabel(_relabel(edges, "a", passes[-1]), "b", passes[-1]))
+        edges = materialize(_relabel(edges, "a", passes[-1]), "half-merged-edges")
+        edges = _simplified(_relabel(edges, "b", passes[-1]))
 
     labels = _label_remainder(edges)
     for merged in reversed(passes):
@@ -41,7 +42,7 @@ def connected_components(edges: DataFrame, remainder_edges: int = REMAINDER_EDGE
     components = labels.groupBy("label").agg(
         F.min("node").alias("component"), F.count("*").alias("size")
     )
-    return lookup(labels, components, ["label"]).drop("label")
+    return salted_lookup(labels, components, ["label"], row_id=["node"]).drop("label")
 
 
 def _simplified(edges: DataFrame) -> DataFrame:
@@ -61,7 +62,7 @@ def _merge_targets(edges: DataFrame, seed: int) -> DataFrame:
 
 def _relabel(df: DataFrame, column: str, labels: DataFrame) -> DataFrame:
     """Replace the nodes in a column by their labels, where they have one."""
-    labelled = lookup(df, labels.toDF(column, "_new"), [column], "left")
+    labelled = salted_lookup(df, labels.toDF(column, "_new"), [column], "left", row_id=df.columns)
     return labelled.withColumn(column, F.coalesce("_new", column)).drop("_new")
 
 

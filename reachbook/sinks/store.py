@@ -15,11 +15,13 @@ from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from reachbook.concurrency import side_by_side
 from reachbook.filesystem import Location, literal_path
 from reachbook.operators.joins import lookup
 from reachbook.operators.picks import last_per_key
+from reachbook.operators.sieve import sieve
 
 _LIVE = "_deleted IS NOT TRUE"
 
@@ -95,24 +97,19 @@ class Draft:
     version: int
     folders: dict[str, list[str]]
 
-    def read(self, table: Table, matching: DataFrame | None = None) -> DataFrame:
-        """A table's rows, or only those that agree with a row of ``matching`` in all its columns.
+    def read(self, table: Table, touched: DataFrame | None = None) -> DataFrame:
+        """A table's rows. With ``touched``, those of its keys, and all rows of a few other keys.
 
-        For a keyed table, these columns must be part of the key.
+        For a keyed table, the columns of ``touched`` must be part of the key.
         """
-
-        def scan(folders: list[str]) -> DataFrame:
-            rows = self._scan(table, folders)
-            return rows if matching is None else lookup(rows, matching, matching.columns, "semi")
-
         folders = self.folders.get(table.name, [])
         if table.key and len(folders) > 1:
             # The first folder holds most rows. Only the later changes need to be grouped by key.
-            latest = last_per_key(scan(folders[1:]), table.key, ["_version", F.expr(_LIVE)])
-            rows = lookup(scan(folders[:1]), self._scan(table, folders[1:]), table.key, "anti")
-            rows = rows.unionByName(latest)
+            rows, changes = (self._scan(table, some, touched) for some in (folders[:1], folders[1:]))
+            latest = last_per_key(changes, table.key, ["_version", F.expr(_LIVE)])
+            rows = lookup(rows, changes, table.key, "anti").unionByName(latest)
         else:
-            rows = scan(folders)
+            rows = self._scan(table, folders, touched)
         return rows.where(_LIVE).drop("_version", "_deleted")
 
     def write(self, changes: Mapping[Table, DataFrame]) -> None:
@@ -127,16 +124,23 @@ class Draft:
 
     def _new_folder(self, table: Table, rows: DataFrame) -> str:
         folder = f"{table.name}/{self.version:010d}-{uuid4().hex}"
-        stored = rows.withColumn("_version", F.lit(self.version)).to(self._scan(table, []).schema)
-        stored.write.parquet(f"{self.store.root}/{folder}")
+        stored = rows.withColumn("_version", F.lit(self.version))
+        stored.to(StructType.fromDDL(_stored_schema(table))).write.parquet(self._path(folder))
         return folder
 
-    def _scan(self, table: Table, folders: list[str]) -> DataFrame:
-        spark, schema = self.store.spark, f"{table.schema}, _version bigint, _deleted boolean"
+    def _scan(self, table: Table, folders: list[str], touched: DataFrame | None) -> DataFrame:
+        spark, schema = self.store.spark, _stored_schema(table)
         if not folders:
             return spark.sql(f"SELECT inline(CAST(NULL AS array<struct<{schema}>>)) LIMIT 0")
-        paths = (literal_path(f"{self.store.root}/{folder}") for folder in folders)
-        return spark.read.schema(schema).parquet(*paths)
+        rows = spark.read.schema(schema).parquet(*(literal_path(self._path(f)) for f in folders))
+        return rows if touched is None else sieve(rows, touched)
+
+    def _path(self, folder: str) -> str:
+        return f"{self.store.root}/{folder}"
+
+
+def _stored_schema(table: Table) -> str:
+    return f"{table.schema}, _version bigint, _deleted boolean"
 
 
 def _file_name(delivery_id: str) -> str:

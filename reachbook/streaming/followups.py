@@ -62,9 +62,9 @@ def _merge_batch(store: Store, delivery_id: str, messages: DataFrame) -> None:
         "phone_number", "row_no AS sms_row_no", "sent_on AS sms_sent_on",
         "delivery_status AS sms_status",
     )
-    phones = messages.select("phone_number").distinct()
     with store.delivery(delivery_id) as tables:
-        earlier_calls, earlier_texts = tables.read(_CALLS, phones), tables.read(_TEXTS, phones)
+        earlier_calls = tables.read(_CALLS, texts.select("phone_number"))
+        earlier_texts = tables.read(_TEXTS, calls.select("phone_number"))
         pairs = union_by_name([
             pair_followups(earlier_calls, texts).withColumn("call_was_known", F.lit(True)),
             pair_followups(calls, earlier_texts.unionByName(texts)),

@@ -71,5 +71,5 @@ def _combine(spans: DataFrame, group: Column) -> DataFrame:
 
 def _merge_batch(store: Store, delivery_id: str, spans: DataFrame) -> None:
     with store.delivery(delivery_id) as tables:
-        stored = tables.read(SESSIONS, spans.select("phone_number").distinct())
+        stored = tables.read(SESSIONS, spans.select("phone_number"))
         tables.write({SESSIONS: replacing(stored, merge_spans(stored.unionByName(spans)))})

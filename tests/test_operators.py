@@ -12,6 +12,7 @@ from reachbook.operators import joins
 from reachbook.operators.components import connected_components
 from reachbook.operators.near_pairs import LONG_TEXT, near_pairs
 from reachbook.operators.running import asof_join, position_block, running
+from reachbook.operators.sieve import sieve
 from reachbook.operators.walks import reach_chances
 from tests.support.by_hand import edit_distance
 from tests.support.compare import assert_rows, dicts, frame
@@ -78,6 +79,15 @@ def test_adaptive_execution_can_split_a_lookup_into_an_aggregate(spark, settings
     assert "skew=true" in result._jdf.queryExecution().executedPlan().toString()
 
 
+@pytest.mark.parametrize(("words", "most_others"), [(1, 5_000), (64, 1_000), (1 << 20, 0)])
+def test_a_sieve_keeps_its_keys_and_never_part_of_a_key(spark, words, most_others):
+    rows = spark.range(10_000).selectExpr("nullif(id div 2, 0) AS key")
+    keys = spark.range(500).selectExpr("nullif(int(id), 0) AS key")
+    kept = dict(sieve(rows, keys, words).groupBy("key").count().collect())
+    assert set(kept) >= {None, *range(1, 500)} and set(kept.values()) == {2}
+    assert len(kept) <= 500 + most_others
+
+
 def test_suffix_join_names_columns_and_checks_keys(spark):
     left = frame(spark, "k string, shared int, only int", [("a", 1, 2), (None, 3, 4)])
     right = frame(spark, "k string, shared int", [("a", 5), (None, 6)])
