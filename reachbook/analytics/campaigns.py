@@ -14,7 +14,7 @@ from reachbook.operators.running import running
 from reachbook.operators.subtotals import subtotals
 from reachbook.plans.contacts import call_recency, imported_texts, latest_reached_calls
 from reachbook.plans.engagement import paid_phones, per_link
-from reachbook.plans.report import report_facts
+from reachbook.plans.report import prepared, report_facts
 from reachbook.schemas import LISTING_ORDER, TAGS
 from reachbook.sources.tables import Outreach, both_channels
 
@@ -24,7 +24,8 @@ LINK_CLASSES = ("paid", "failed", "clicked", "unopened", "no_link")
 
 def report_summary(outreach: Outreach) -> DataFrame:
     """The report's totals by call language and text status."""
-    return report_facts(outreach).groupBy("language", "sms_status").agg(
+    inputs = prepared(outreach, call_columns=["language"])
+    return report_facts(inputs).groupBy("language", "sms_status").agg(
         F.count("*").alias("report_rows"),
         F.count_distinct("phone_number").alias("phones"),
         F.count_if(F.col("clicks") > 0).alias("clicked_rows"),
@@ -86,7 +87,7 @@ def tag_performance(calls: DataFrame, payments: DataFrame) -> DataFrame:
 
 
 def keypress_outcomes(calls: DataFrame, payments: DataFrame) -> DataFrame:
-    """Phones by the keys pressed on their latest answered call and the best result of their links."""
+    """Phones by the keys pressed on their latest answered call, and by their best link."""
     link_class = F.expr("""
         CASE WHEN paid THEN 'paid' WHEN failed THEN 'failed' WHEN clicked THEN 'clicked'
              WHEN NOT clicked THEN 'unopened' ELSE 'no_link' END
@@ -161,7 +162,7 @@ def collections_by_campaign(calls: DataFrame, payments: DataFrame) -> DataFrame:
 
 
 def unpaid_followup_list(calls: DataFrame, payments: DataFrame, imports: DataFrame) -> DataFrame:
-    """Reached people who opened a link and never paid it, ranked per campaign by the open amount."""
+    """Reached people who opened a link and never paid it, ranked per campaign by open amount."""
     debtors = (
         per_link(payments, "clicks", "successes", "first_amount")
         .where("clicks > 0 AND successes = 0")

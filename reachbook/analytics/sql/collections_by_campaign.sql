@@ -1,6 +1,8 @@
 WITH calls AS (
     SELECT * FROM voice_calls WHERE delivery_status = 'Reached'
-    QUALIFY row_number() OVER (PARTITION BY phone_number ORDER BY sent_on DESC NULLS LAST, row_no) = 1
+    QUALIFY row_number() OVER (
+        PARTITION BY phone_number ORDER BY sent_on DESC NULLS LAST, row_no
+    ) = 1
 ), link_ends AS (
     SELECT * FROM payment_events
     QUALIFY row_number() OVER (PARTITION BY phone_number, url ORDER BY row_no DESC) = 1

@@ -1,6 +1,8 @@
 WITH calls AS (
     SELECT * FROM voice_calls WHERE delivery_status = 'Reached'
-    QUALIFY row_number() OVER (PARTITION BY phone_number ORDER BY sent_on DESC NULLS LAST, row_no) = 1
+    QUALIFY row_number() OVER (
+        PARTITION BY phone_number ORDER BY sent_on DESC NULLS LAST, row_no
+    ) = 1
 ), events AS (
     SELECT *,
            count(*) FILTER (status IN ('clicked', 'payment_successful')) OVER link AS clicks,

@@ -12,7 +12,9 @@ WITH link_ends AS (
            phone_number IN (SELECT phone_number FROM link_ends
                             WHERE status = 'payment_successful') AS has_paid
     FROM voice_calls WHERE phone_number IS NOT NULL
-    QUALIFY row_number() OVER (PARTITION BY phone_number ORDER BY sent_on DESC NULLS LAST, row_no) = 1
+    QUALIFY row_number() OVER (
+        PARTITION BY phone_number ORDER BY sent_on DESC NULLS LAST, row_no
+    ) = 1
 )
 SELECT CASE grouping(tag1, language) WHEN 0 THEN 'language' WHEN 1 THEN 'campaign' ELSE 'total' END
            AS level,

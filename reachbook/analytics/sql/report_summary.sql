@@ -1,6 +1,8 @@
 WITH calls AS (
     SELECT * FROM voice_calls WHERE delivery_status = 'Reached'
-    QUALIFY row_number() OVER (PARTITION BY phone_number ORDER BY sent_on DESC NULLS LAST, row_no) = 1
+    QUALIFY row_number() OVER (
+        PARTITION BY phone_number ORDER BY sent_on DESC NULLS LAST, row_no
+    ) = 1
 ), texts AS (
     SELECT * FROM sms_messages WHERE msg_id IN (SELECT id FROM import_rows)
     QUALIFY row_number() OVER (PARTITION BY phone_number ORDER BY row_no) = 1

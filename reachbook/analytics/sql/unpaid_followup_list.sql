@@ -1,6 +1,8 @@
 WITH calls AS (
     SELECT * FROM voice_calls WHERE delivery_status = 'Reached'
-    QUALIFY row_number() OVER (PARTITION BY phone_number ORDER BY sent_on DESC NULLS LAST, row_no) = 1
+    QUALIFY row_number() OVER (
+        PARTITION BY phone_number ORDER BY sent_on DESC NULLS LAST, row_no
+    ) = 1
 ), unpaid AS (
     SELECT phone_number, count(*) FILTER (status = 'clicked') AS link_clicks,
            first(amount ORDER BY row_no) AS asked

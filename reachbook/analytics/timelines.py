@@ -48,7 +48,7 @@ def reach_by_attempt(calls: DataFrame) -> DataFrame:
 
 
 def weekly_reach_cohorts(calls: DataFrame) -> DataFrame:
-    """Phones by the week they were first reached: how many are called and reached in later weeks."""
+    """Phones by the week they were first reached: how many are called and reached later."""
     weeks = _dated(calls).groupBy("phone_number", week_start("sent_on").alias("week")).agg(
         F.bool_or(is_reached()).alias("reached")
     )

@@ -26,16 +26,18 @@ def daily_delivery_trend(calls: DataFrame, texts: DataFrame) -> DataFrame:
         )
     )
     # A window partition holds one row per calendar day.
-    week = Window.partitionBy("channel", "tag1").orderBy(F.unix_date("sent_date")).rangeBetween(-6, 0)
+    by_day = Window.partitionBy("channel", "tag1").orderBy(F.unix_date("sent_date"))
+    week = by_day.rangeBetween(-6, 0)
     attempts, delivered = F.sum("attempts").over(week), F.sum("delivered").over(week)
     return days.withColumns({"attempts_7d": attempts, "rate_7d": delivered / attempts})
 
 
 def reach_by_hour(calls: DataFrame) -> DataFrame:
-    """The share of calls answered and the mean time listened, per weekday (1 is Monday) and hour."""
+    """The share of calls answered and the mean time listened, per weekday and hour."""
+    monday_is_one = F.weekday("sent_on") + 1
     return (
         without_nulls(calls, "sent_on")
-        .groupBy((F.weekday("sent_on") + 1).alias("weekday"), F.hour("sent_on").alias("hour_of_day"))
+        .groupBy(monday_is_one.alias("weekday"), F.hour("sent_on").alias("hour_of_day"))
         .agg(
             F.count("*").alias("calls"),
             F.count_if(is_reached()).alias("reached_calls"),
@@ -58,9 +60,8 @@ def dispatch_delay_percentiles(calls: DataFrame, texts: DataFrame) -> DataFrame:
         F.count_if(early).alias("early"),
         F.count_if(~early).alias("timed"),
     )
-    cumulative = running(
-        histogram, group, ["delay"], {"so_far": (F.sum, F.col("timed"))}, position_block("delay", 12)
-    )
+    so_far = {"so_far": (F.sum, F.col("timed"))}
+    cumulative = running(histogram, group, ["delay"], so_far, position_block("delay", bits=12))
     totals = histogram.groupBy(*group).agg(F.sum("timed").alias("all_timed"))
     return lookup(cumulative, totals, group).groupBy(*group).agg(
         *(F.sum(count).alias(count) for count in ("untimed", "early", "timed")),

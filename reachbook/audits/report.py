@@ -56,7 +56,8 @@ def report_tie_conflicts(outreach: Outreach) -> DataFrame:
         .count()
         .groupBy("phone_number")
         .agg(
-            F.sum("count").alias("calls"), F.max_by("count", F.struct("sent_on")).alias("tied_calls")
+            F.sum("count").alias("calls"),
+            F.max_by("count", F.struct("sent_on")).alias("tied_calls"),
         )
     )
     events = payments.groupBy("phone_number").agg(F.count("*").alias("events"))

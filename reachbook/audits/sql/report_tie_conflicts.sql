@@ -3,7 +3,8 @@ WITH roster AS (
     QUALIFY row_number() OVER (PARTITION BY phone_number, id ORDER BY file_no, line_no) = 1
 ), calls AS (
     SELECT phone_number, count(*) AS n, count(*) FILTER (place = 1) AS tied_calls
-    FROM (SELECT *, rank() OVER (PARTITION BY phone_number ORDER BY sent_on DESC NULLS LAST) AS place
+    FROM (SELECT phone_number,
+                 rank() OVER (PARTITION BY phone_number ORDER BY sent_on DESC NULLS LAST) AS place
           FROM voice_calls WHERE delivery_status = 'Reached')
     GROUP BY phone_number
 ), pairs AS (

@@ -25,7 +25,7 @@ _PATHS = {
     "payment": "the payment-link export",
     "data": "the folder that holds the input tables, each as <table>.parquet",
     "store": "the folder of the stored tables that the job keeps",
-    "output": "where to write; what is there is replaced",
+    "output": "where to write the CSV; an earlier report there is replaced",
 }
 
 
@@ -44,23 +44,23 @@ def main(arguments: Sequence[str] | None = None) -> int:
 
 def _report(options: Namespace) -> None:
     """Make the combined report from export files."""
-    run_report(
-        build_session(), options.voice, options.sms, options.payment, options.imports, options.output,
-        Matching(options.match_null_keys, options.numeric_phones, options.parse_times),
-        options.single_file,
-    )
+    inputs = (options.voice, options.sms, options.payment, options.imports)
+    matching = Matching(options.match_null_keys, options.numeric_phones, options.parse_times)
+    run_report(build_session(), *inputs, options.output, matching, options.single_file)
 
 
 def _campaigns(options: Namespace) -> None:
     """Write a report folder for each campaign."""
-    write_campaign_reports(read_outreach(build_session(), options.data), options.output, options.only)
+    outreach = read_outreach(build_session(), options.data)
+    write_campaign_reports(outreach, options.output, options.only)
 
 
 def _backlog(options: Namespace) -> None:
     """Report all runs of the export_files table that the ledger does not have yet."""
     spark = build_session()
     files = read_table(spark, options.data, "export_files")
-    work_backlog(files, options.output, Store(spark, options.store)).groupBy("outcome").count().show()
+    ledger = work_backlog(files, options.output, Store(spark, options.store))
+    ledger.groupBy("outcome").count().show()
 
 
 def _merge(options: Namespace) -> None:
@@ -104,7 +104,7 @@ def _deliver(result: DataFrame, options: Namespace) -> None:
 
 
 def _parser() -> ArgumentParser:
-    parser = ArgumentParser("reachbook", description="Reports and analytics for outreach campaigns.")
+    parser = ArgumentParser("reachbook", description="Reports on outreach campaigns.")
     commands = parser.add_subparsers(required=True, metavar="command")
 
     def add(command: Callable[[Namespace], None], *paths: str) -> ArgumentParser:
@@ -117,7 +117,7 @@ def _parser() -> ArgumentParser:
 
     report = add(_report, "voice", "sms", "payment", "output")
     report.add_argument(
-        "--imports", required=True, nargs="+", metavar="PATH", help="import summaries, earliest first"
+        "--imports", required=True, nargs="+", metavar="PATH", help="import summaries, in order"
     )
     for flag, purpose in {
         "--single-file": "write one CSV file instead of a folder of parts",
@@ -128,7 +128,7 @@ def _parser() -> ArgumentParser:
         report.add_argument(flag, action="store_true", help=purpose)
 
     campaigns = add(_campaigns, "data", "output")
-    campaigns.add_argument("--only", nargs="+", metavar="CAMPAIGN", help="redo just these campaigns")
+    campaigns.add_argument("--only", nargs="+", metavar="CAMPAIGN", help="redo just these")
     add(_backlog, "data", "output", "store")
 
     merge = add(_merge, "data", "store")
@@ -137,14 +137,14 @@ def _parser() -> ArgumentParser:
 
     stream = add(_stream, "data", "store")
     stream.add_argument("job", choices=STREAMS)
-    stream.add_argument("--every", metavar="INTERVAL", help="keep running, such as every '5 minutes'")
+    stream.add_argument("--every", metavar="INTERVAL", help="keep running, e.g. '5 minutes'")
 
     table, query = add(_table, "store"), add(_query, "data")
     table.add_argument("name", choices=STORED_TABLES, metavar="name", help=", ".join(STORED_TABLES))
     query.add_argument("name", choices=QUERIES, metavar="name", help="see the queries command")
     for subparser in (table, query):
         target = subparser.add_mutually_exclusive_group()
-        target.add_argument("--parquet", metavar="PATH", help="write all rows as Parquet")
+        target.add_argument("--parquet", metavar="PATH", help="write all rows as a new table")
         target.add_argument("--csv", metavar="PATH", help="write all rows as CSV")
     add(_queries)
     return parser

@@ -14,6 +14,7 @@ def side_by_side(spark: SparkSession, job: Callable, *arguments: Iterable) -> li
     """
     with ThreadPoolExecutor() as pool:
         calls = [
-            pool.submit(inheritable_thread_target(spark)(job), *values) for values in zip(*arguments)
+            pool.submit(inheritable_thread_target(spark)(job), *values)
+            for values in zip(*arguments)
         ]
     return [call.result() for call in calls]

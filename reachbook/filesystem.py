@@ -1,7 +1,11 @@
 """The few file operations that DataFrames do not offer, on Spark's own Hadoop file systems."""
 
+import itertools
+import os
 import re
+import shutil
 from collections.abc import Sequence
+from contextlib import closing
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
@@ -15,18 +19,17 @@ def literal_path(path: str) -> str:
 
 
 class Location:
-    """A file or folder on a local disk, in HDFS or in an object store."""
+    """A file or folder on a mounted disk, in HDFS or in an object store."""
 
     def __init__(self, spark: SparkSession, path: str):
         self._spark = spark
-        self._hadoop = spark._jvm.org.apache.hadoop
-        self._as_path = self._hadoop.fs.Path
-        self._path = self._as_path(path)
-        self._system = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
+        given = self._hadoop("fs.Path")(path)
+        self._system = given.getFileSystem(spark._jsc.hadoopConfiguration())
+        self._path = self._system.makeQualified(given)
 
     def full_path(self) -> str:
         """The absolute path with its scheme, as Spark's scans report it."""
-        return self._system.makeQualified(self._path).toString()
+        return self._path.toString()
 
     def is_file(self) -> bool:
         return self._system.isFile(self._path)
@@ -36,53 +39,90 @@ class Location:
 
     def children(self) -> list[str]:
         """The full paths of a folder's entries, sorted. A folder that is not there has none."""
-        entries = self._system.listStatus(self._path) if self.is_folder() else []
-        return sorted(entry.getPath().toString() for entry in entries)
+        if not self.is_folder():
+            return []
+        # The paths are joined in the JVM, since fetching them one by one takes a millisecond each.
+        jvm = self._spark._jvm
+        paths = self._hadoop("fs.FileUtil").stat2Paths(self._system.listStatus(self._path))
+        objects = self._spark.sparkContext._gateway.new_array(jvm.Object, len(paths))
+        jvm.System.arraycopy(paths, 0, objects, 0, len(paths))
+        joined = self._hadoop("util.StringUtils").join("\0", jvm.java.util.Arrays.asList(objects))
+        return sorted(joined.split("\0")) if joined else []
 
     def last_child(self, pattern: str) -> str | None:
         """The greatest name in a folder that matches a glob pattern, if any does."""
-        glob = self._as_path(f"{literal_path(self.full_path())}/{pattern}")
+        glob = self._hadoop("fs.Path")(f"{literal_path(self.full_path())}/{pattern}")
         entries = self._system.globStatus(glob)
         return entries[-1].getPath().getName() if entries else None
 
     def read_text(self) -> str:
         """The content of a small text file."""
-        stream = self._system.open(self._path)
-        try:
+        with closing(self._system.open(self._path)) as stream:
             return bytes(stream.readAllBytes()).decode()
-        finally:
-            stream.close()
 
-    def publish(self, text: str = "", parts: Sequence[str] = ()) -> None:
-        """Write ``text`` and then the bytes of the files ``parts`` as this one file.
+    def publish(self, text: str = "", copies: Sequence["Location"] = ()) -> None:
+        """Write ``text`` and then the bytes of some other files as this one file.
 
         The file is built under another name and renamed, so readers never see half of it.
         """
-        draft = self._as_path(self._path.getParent(), f".draft-{uuid4().hex}")
-        output = self._system.create(draft)
-        try:
+        draft = self._hadoop("fs.Path")(self._path.getParent(), f".draft-{uuid4().hex}")
+        with closing(self._system.create(draft)) as output:
             output.write(text.encode())
-            for part in parts:
-                self._append(part, output)
-        finally:
-            output.close()
+            for source in copies:
+                with closing(source._system.open(source._path)) as stream:
+                    self._hadoop("io.IOUtils").copyBytes(stream, output, _COPY_BUFFER_BYTES)
+        self._take_over(draft)
+
+    def assemble(self, paths: Sequence[str]) -> None:
+        """Make this one file out of working files in one folder, which may be used up.
+
+        HDFS links their blocks without moving a byte, and on a mounted disk the executors copy them
+        side by side. Only object stores, or a target on another file system, need a serial copy.
+        """
+        parts = [Location(self._spark, path) for path in paths]
+        joined = Location(self._spark, f"{paths[0]}.joined")
+        system = joined._system
+        same_system = system.getUri().equals(self._system.getUri())
+        if same_system and system.hasPathCapability(joined._path, "fs.capability.paths.concat"):
+            filled = [part._path for part in parts if system.getFileStatus(part._path).getLen()]
+            system.createNewFile(joined._path)
+            system.concat(joined._path, self._array("fs.Path", filled))
+            self._take_over(joined._path)
+        elif same_system and system.getScheme() == "file":
+            target, *sources = (file._path.toUri().getPath() for file in (joined, *parts))
+            _join_on_executors(self._spark, sources, target)
+            self._take_over(joined._path)
+        else:
+            self.publish(copies=parts)
+
+    def _take_over(self, draft) -> None:
+        self._system.mkdirs(self._path.getParent())
         if not self._system.rename(draft, self._path):
-            self._rename_over(draft)
-
-    def _append(self, part: str, output) -> None:
-        source = Location(self._spark, part)
-        stream = source._system.open(source._path)
-        try:
-            self._hadoop.io.IOUtils.copyBytes(stream, output, _COPY_BUFFER_BYTES)
-        finally:
-            stream.close()
-
-    def _rename_over(self, draft) -> None:
-        """Rename onto an existing file, which HDFS and object stores do only when told to."""
-        rename = getattr(self._hadoop.fs, "Options$Rename")
-        options = self._spark.sparkContext._gateway.new_array(rename, 1)
-        options[0] = rename.OVERWRITE
-        context = self._hadoop.fs.FileContext.getFileContext(
-            self._system.getUri(), self._system.getConf()
-        )
-        context.rename(draft, self._path, options)
+            # HDFS and object stores rename onto an existing file only when told to.
+            overwrite = self._hadoop("fs.Options$Rename").OVERWRITE
+            context = self._hadoop("fs.FileContext").getFileContext(
+                self._system.getUri(), self._system.getConf()
+            )
+            context.rename(draft, self._path, self._array("fs.Options$Rename", [overwrite]))
+
+    def _hadoop(self, class_name: str):
+        return getattr(self._spark._jvm, f"org.apache.hadoop.{class_name}")
+
+    def _array(self, class_name: str, values: Sequence):
+        array = self._spark.sparkContext._gateway.new_array(self._hadoop(class_name), len(values))
+        array[:] = values
+        return array
+
+
+def _join_on_executors(spark: SparkSession, paths: Sequence[str], joined: str) -> None:
+    """Have a task copy each file to its place in a new one. A retry writes the same bytes again."""
+    offsets = itertools.accumulate(map(os.path.getsize, paths), initial=0)
+    open(joined, "xb").close()
+
+    def copy(placed: tuple[str, int]) -> None:
+        path, offset = placed
+        with open(path, "rb") as source, open(joined, "r+b") as target:
+            target.seek(offset)
+            shutil.copyfileobj(source, target, _COPY_BUFFER_BYTES)
+
+    spark.sparkContext.parallelize(list(zip(paths, offsets)), len(paths)).foreach(copy)

@@ -66,13 +66,15 @@ def person_outcomes(identities: DataFrame, calls: DataFrame, payments: DataFrame
         F.count("*").alias("people"),
     )
     activity = union_by_name([
-        calls.select("phone_number", F.expr("1 AS calls"), is_reached().cast("int").alias("reached")),
+        calls.select(
+            "phone_number", F.expr("1 AS calls"), is_reached().cast("int").alias("reached_calls")
+        ),
         per_link(payments, "clicks", "ends_paid", "last_paid_amount").selectExpr(
             "phone_number", "clicks", "int(ends_paid) AS paid_links",
             "if(ends_paid, last_paid_amount, NULL) AS collected",
         ),
     ])
-    measures = ["calls", "reached", "clicks", "paid_links", "collected"]
+    measures = ["calls", "reached_calls", "clicks", "paid_links", "collected"]
     totals = [F.sum(measure).alias(measure) for measure in measures]
     by_person = (
         activity.groupBy(phone_digits("phone_number").alias("home"))
@@ -88,7 +90,7 @@ def person_outcomes(identities: DataFrame, calls: DataFrame, payments: DataFrame
 
 
 def _with_home(texts: DataFrame, imports: DataFrame) -> DataFrame:
-    """Add the ``listed`` and ``home`` numbers. An id that was never sent has its first listed one."""
+    """Add the ``listed`` and ``home`` numbers. An unsent id is at home where first listed."""
     imports = imports.select(
         *LISTING_ORDER, "id", "phone_number", "name", phone_digits("phone_number").alias("listed")
     )
@@ -111,7 +113,7 @@ def _same_person(named: DataFrame, placeholders: DataFrame) -> DataFrame:
     moves = sightings.where("home != listed")
     moves = lookup(moves, placeholders.selectExpr("number AS listed"), ["listed"], "anti")
 
-    # A slip in a first letter can change the order of the sorted words, so both orders are compared.
+    # A slip in a first letter can reorder the sorted words, so both orders are compared.
     backwards = F.array_join(F.reverse(F.split("name_key", " ")), " ")
     spellings = (
         sightings.selectExpr("home AS number", "name_key")
@@ -163,7 +165,7 @@ def _attach(listings: DataFrame, table: DataFrame, key: str) -> DataFrame:
 
 
 def _anchor(home: Column | str = "home") -> Column:
-    """Where a listing belongs: at its home, or without one at its id, or else nowhere but itself."""
+    """Where a listing belongs: at its home, or without one at its id, or else by itself."""
     at_id = F.concat(F.lit("id:"), "id")
     return F.coalesce(home, at_id, F.concat_ws(":", F.lit("row"), *LISTING_ORDER))
 

@@ -12,24 +12,34 @@ from reachbook.operators.joins import lookup
 from reachbook.operators.picks import first_per_key, last_per_key
 from reachbook.plans.contacts import call_recency, filter_reached, first_listings
 from reachbook.plans.engagement import as_tallies, first_link_per_amount, merge_tallies
-from reachbook.plans.report import prepared, project_report_columns, reached_contacts, render
-from reachbook.schemas import CALL_FIELDS, LINK, REPORT_FIELDS
+from reachbook.plans.report import (
+    TEXT_COLUMNS,
+    prepared,
+    project_report_columns,
+    reached_contacts,
+    render,
+)
+from reachbook.schemas import CALL_COLUMNS, LINK, LISTING_ORDER, REPORT_COLUMNS, fields
 from reachbook.sinks.store import Draft, Store, Table, replacing
 from reachbook.sources.tables import Outreach
 from reachbook.workspace import materialize
 
-REPORT = Table("report", REPORT_FIELDS, key=("phone_number", "payment_amount"))
-
-_CALLS = Table("report_calls", f"row_no bigint, {CALL_FIELDS}")
-_TEXTS = Table(
-    "report_texts", "row_no bigint, phone_number string, msg_id string, delivery_status string"
+REPORT = Table(
+    "report",
+    fields(*REPORT_COLUMNS, payment_amount="string"),
+    key=("phone_number", "payment_amount"),
 )
+
+_CALLS = Table("report_calls", fields("row_no", "phone_number", *CALL_COLUMNS))
+_TEXTS = Table("report_texts", fields(*TEXT_COLUMNS))
 _TALLIES = Table(
     "report_tallies",
-    "phone_number string, url string, payment_amount decimal(18,2), first_row_no bigint, "
-    "last_row_no bigint, clicks bigint, ends_paid boolean, ends_failed boolean",
+    fields(
+        *LINK, "payment_amount", first_row_no="bigint", last_row_no="bigint", clicks="bigint",
+        ends_paid="boolean", ends_failed="boolean",
+    ),
 )
-_LISTINGS = Table("report_listings", "id string, name string, file_no bigint, line_no bigint")
+_LISTINGS = Table("report_listings", fields("id", "name", *LISTING_ORDER))
 
 
 def merge_into_report(
@@ -46,7 +56,7 @@ def merge_into_report(
     """
     if store.has_applied(delivery_id):
         return
-    delivery = prepared(Outreach(calls, texts, payments, imports))
+    delivery = prepared(Outreach(calls.drop("name"), texts, payments, imports))
     with store.delivery(delivery_id) as tables:
         phones = materialize(_touched_phones(tables, delivery), "touched-phones")
         tables.write(_reductions(delivery))
@@ -54,7 +64,7 @@ def merge_into_report(
 
 
 def _reductions(delivery: Outreach) -> dict[Table, DataFrame]:
-    texts = delivery.texts.select("row_no", "phone_number", "msg_id", "delivery_status")
+    texts = delivery.texts.select(*TEXT_COLUMNS)
     return {
         _CALLS: last_per_key(filter_reached(delivery.calls), ["phone_number"], call_recency()),
         _TEXTS: first_per_key(texts, ["phone_number", "msg_id"], ["row_no"]),

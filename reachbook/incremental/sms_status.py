@@ -4,13 +4,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reachbook.operators.columns import without_nulls
-from reachbook.schemas import TABLE_SCHEMAS
+from reachbook.schemas import TABLE_SCHEMAS, fields
 from reachbook.sinks.store import Store, Table
 
-_LISTING = (
-    "msg_id string, row_no bigint, phone_number string, sent_on timestamp_ntz, "
-    "delivery_status string"
-)
+_LISTING = fields("msg_id", "row_no", "phone_number", "sent_on", "delivery_status")
 MESSAGES = Table("sms_status", f"{_LISTING}, first_status string, listings bigint", key=("msg_id",))
 WITHOUT_ID = Table("sms_without_id", TABLE_SCHEMAS["sms_messages"], key=("row_no",))
 _LISTINGS = Table("sms_listings", _LISTING)

@@ -7,15 +7,18 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reachbook.operators.picks import first_per_key
-from reachbook.schemas import EXPORT_LAYOUTS, ExportLayout
+from reachbook.schemas import EXPORT_LAYOUTS, ExportLayout, fields
 from reachbook.sources.pieces import file_facts, named_rows, reading_problem
 from reachbook.workspace import materialize
 
 FILE_COLUMNS = ("run_id", "file_id", "kind", "file_name", "verdict", "problem", "data_rows")
+FILE_FIELDS = fields(*FILE_COLUMNS, data_rows="bigint")
 ROW_COLUMNS = ("run_id", "file_id", "line_no")
 
 _ALL_COLUMNS = {
-    column: header for layout in EXPORT_LAYOUTS.values() for column, header in layout.columns.items()
+    column: header
+    for layout in EXPORT_LAYOUTS.values()
+    for column, header in layout.columns.items()
 }
 
 

@@ -10,14 +10,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reachbook.functions.cells import parse_amount, parse_time, parse_whole_number
-from reachbook.ingest.exports import ROW_COLUMNS, Exports, unpack
+from reachbook.ingest.exports import FILE_FIELDS, ROW_COLUMNS, Exports, unpack
 from reachbook.operators.columns import union_by_name
-from reachbook.schemas import CALL_FIELDS, EXPORT_LAYOUTS, PAYMENT_FIELDS, TEXT_FIELDS
+from reachbook.schemas import EXPORT_LAYOUTS, fields
 from reachbook.sinks.store import Store, Table
 from reachbook.sources.pieces import open_files
 
-_PLACE = "run_id bigint, file_id bigint, line_no bigint"
-_TYPED_FIELDS = {"voice": CALL_FIELDS, "sms": TEXT_FIELDS, "payment": PAYMENT_FIELDS}
 _PARSERS = {
     "requested_on": parse_time,
     "sent_on": parse_time,
@@ -26,22 +24,25 @@ _PARSERS = {
     "payment_amount": parse_amount,
 }
 
-_FILE_FIELDS = (
-    "run_id bigint, file_id bigint, kind string, file_name string, verdict string, "
-    "problem string, data_rows bigint"
-)
-TYPED_LOG = Table("typed_files", _FILE_FIELDS, key=("file_id",))
-RAW_LOG = Table("raw_files", _FILE_FIELDS, key=("file_id",))
-TYPED = {kind: Table(kind, f"{_PLACE}, {fields}") for kind, fields in _TYPED_FIELDS.items()}
+TYPED_LOG = Table("typed_files", FILE_FIELDS, key=("file_id",))
+TYPED = {
+    kind: Table(kind, fields(*ROW_COLUMNS, *EXPORT_LAYOUTS[kind].columns), archive=True)
+    for kind in ("voice", "sms", "payment")
+}
 QUARANTINE = {
     kind: Table(
         f"{kind}_quarantine",
         f"{table.schema}, invalid_columns array<string>, raw_cells map<string,string>",
+        archive=True,
     )
     for kind, table in TYPED.items()
 }
+
+RAW_LOG = Table("raw_files", FILE_FIELDS, key=("file_id",))
 RAW = {
-    kind: Table(f"{kind}_raw", ", ".join([_PLACE, *(f"{name} string" for name in layout.columns)]))
+    kind: Table(
+        f"{kind}_raw", fields(*ROW_COLUMNS, **dict.fromkeys(layout.columns, "string")), archive=True
+    )
     for kind, layout in EXPORT_LAYOUTS.items()
 }
 

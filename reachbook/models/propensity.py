@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reachbook.functions.outcomes import is_reached, is_success, listened_seconds
+from reachbook.functions.outcomes import is_reached, is_success
 from reachbook.models.scoring import train_and_score
 from reachbook.operators.columns import without_nulls
 from reachbook.plans.contacts import call_recency
@@ -31,8 +31,9 @@ def payment_propensity(
 
 
 def phone_features(calls: DataFrame, texts: DataFrame) -> DataFrame:
-    """Per reached phone: the labels of its latest answered call, and its activity on a log scale."""
-    listened = F.when(is_reached() & (listened_seconds() <= LONGEST_CALL_SECONDS), F.col("duration"))
+    """Per reached phone: its latest answered call's labels, and its activity on a log scale."""
+    duration = F.col("duration")
+    listened = F.when(is_reached() & duration.between(0, LONGEST_CALL_SECONDS), duration)
     latest_answered = F.when(is_reached(), F.struct(*call_recency()))
     called = without_nulls(calls, "phone_number").groupBy("phone_number").agg(
         F.count("*").alias("calls"),

@@ -1,6 +1,6 @@
 """The models, over the tables in a data folder.
 
-Each saves its model and results to ``output``, by default a new place in the shared folder.
+Each saves its model and results to a new folder ``output``, by default in the shared folder.
 """
 
 from pyspark.sql import DataFrame, SparkSession

@@ -17,7 +17,9 @@ _LABELS = ("language", "tag1", "tag2", "tag3", "tag4")
 _DERIVED = ("hour", "weekday", "earlier_answers", "earlier_misses")
 
 
-def call_reach_model(calls: DataFrame, output: str, held_out_from: date = HELD_OUT_FROM) -> DataFrame:
+def call_reach_model(
+    calls: DataFrame, output: str, held_out_from: date = HELD_OUT_FROM
+) -> DataFrame:
     """Score every dated call for being answered. The model is judged on calls later than it saw."""
     held_out = F.to_date("sent_on") >= F.lit(held_out_from.isoformat()).cast("date")
     examples = call_features(calls).withColumns({"reached": is_reached(), "held_out": held_out})

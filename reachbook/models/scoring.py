@@ -27,7 +27,7 @@ def train_and_score(
     ``output`` receives the ``model``, the ``scores`` and the held-out ``quality``.
     """
     examples = materialize(examples.select(key, "held_out", label, *features), "examples")
-    train(examples.where("NOT held_out"), label, features).write().overwrite().save(f"{output}/model")
+    train(examples.where("NOT held_out"), label, features).save(f"{output}/model")
     scored = score(examples, f"{output}/model").select(key, "held_out", label, "score")
     scored = write_table(scored, f"{output}/scores")
     write_table(quality(scored.where("held_out"), label), f"{output}/quality")
@@ -39,7 +39,7 @@ def train(examples: DataFrame, label: str, features: Sequence[str]) -> PipelineM
     # One featureless example of each class keeps the fit defined when a class, or all, is absent.
     prior = examples.sparkSession.range(2, numPartitions=1).selectExpr("double(id) AS label")
     rows = union_by_name([examples.withColumn("label", F.col(label).cast("double")), prior])
-    hasher = FeatureHasher(inputCols=list(features), outputCol="features", numFeatures=FEATURE_SLOTS)
+    hasher = FeatureHasher(inputCols=[*features], outputCol="features", numFeatures=FEATURE_SLOTS)
     regression = LogisticRegression(
         regParam=PENALTY_ROWS / rows.count(), standardization=False, maxIter=50, tol=1e-5
     )
@@ -49,7 +49,8 @@ def train(examples: DataFrame, label: str, features: Sequence[str]) -> PipelineM
 def score(examples: DataFrame, model_path: str) -> DataFrame:
     """Add the probability that a saved model gives each example, as ``score``."""
     predicted = PipelineModel.load(model_path).transform(examples)
-    return predicted.select(*examples.columns, vector_to_array(F.col("probability"))[1].alias("score"))
+    positive = vector_to_array(F.col("probability"))[1]
+    return predicted.select(*examples.columns, positive.alias("score"))
 
 
 def quality(scored: DataFrame, label: str) -> DataFrame:

@@ -27,9 +27,10 @@ def contact_segments(
     points = phones.groupBy(*COUNTS).count().select(point, "count")
     clustering = KMeans(k=segments, weightCol="count", predictionCol="segment", maxIter=100, seed=1)
     model = clustering.fit(points)
-    model.write().overwrite().save(f"{output}/model")
+    model.save(f"{output}/model")
     centres = [(segment, *centre.tolist()) for segment, centre in enumerate(model.clusterCenters())]
-    write_table(calls.sparkSession.createDataFrame(centres, ["segment", *COUNTS]), f"{output}/centres")
+    table = calls.sparkSession.createDataFrame(centres, ["segment", *COUNTS])
+    write_table(table, f"{output}/centres")
     return model.transform(phones.select("*", point)).drop("features")
 
 

@@ -17,7 +17,7 @@ REMAINDER_EDGES = 50_000
 
 
 def edges_through(members: DataFrame, node: str, shared: str) -> DataFrame:
-    """Edges ``a``, ``b`` that connect the nodes with one ``shared`` value: a star, not all pairs."""
+    """Edges ``a``, ``b`` connecting the nodes with one ``shared`` value: a star, not all pairs."""
     hubs = (
         members.groupBy(shared)
         .agg(F.min(node).alias("a"), F.max(node).alias("_greatest"))

@@ -15,9 +15,9 @@ from pyspark.sql import functions as F
 from reachbook.errors import InputError
 from reachbook.operators.columns import require_columns, without_nulls
 
-# Bounds the broadcast list of hot keys, of two numbers each. A key that is not on a full list holds
-# at most one row in 10,000, and is joined without being split.
-MAX_HOT_KEYS = 10_000
+# A hot key holds more than one row in this many. So there are fewer than this many of them, which
+# bounds their broadcast list at two numbers each.
+MAX_HOT_KEYS = 100_000
 MAX_SLICES = 4_096
 LOOKUP_ROWS_PER_SLICE = 10_000
 JOIN_ROWS_PER_SLICE = 500
@@ -112,34 +112,27 @@ def _require_same_types(left: DataFrame, right: DataFrame, keys: Sequence[str])
 
 
 def _hot_keys(df: DataFrame, keys: Sequence[str], rows_per_slice: int) -> DataFrame:
-    """The hashes of the heaviest keys, and the number of slices that each needs."""
-    return (
-        df.groupBy(F.xxhash64(*keys).alias("_key_hash"))
-        .count()
-        .where(f"count > {rows_per_slice}")
-        .orderBy(F.desc("count"), "_key_hash")
-        .limit(MAX_HOT_KEYS)
-        .selectExpr("_key_hash", f"least(ceil(count / {rows_per_slice}), {MAX_SLICES}) AS _slices")
+    """The hashes of the hot keys, and the number of slices that each needs."""
+    counts = df.groupBy(F.xxhash64(*keys).alias("_key_hash")).count()
+    least_hot = counts.selectExpr(f"greatest(sum(count) / {MAX_HOT_KEYS}, {rows_per_slice})")
+    return counts.where(F.col("count") > least_hot.scalar()).selectExpr(
+        "_key_hash", f"least(ceil(count / {rows_per_slice}), {MAX_SLICES}) AS _slices"
     )
 
 
 def _with_slices(df: DataFrame, keys: Sequence[str], hot: DataFrame) -> DataFrame:
-    return (
-        df.join(F.broadcast(hot), F.xxhash64(*keys) == F.col("_key_hash"), "left")
-        .fillna({"_slices": 1})
-        .drop("_key_hash")
-    )
+    return df.join(F.broadcast(hot), F.xxhash64(*keys) == F.col("_key_hash"), "left")
 
 
 def _deal(
     df: DataFrame, keys: Sequence[str], hot: DataFrame, row_id: Sequence[str], name: str
 ) -> DataFrame:
     """Give each row one slice of its key. A hash, unlike a random draw, survives a task retry."""
-    chosen = F.pmod(F.xxhash64(*row_id), "_slices")
-    return _with_slices(df, keys, hot).withColumn(name, chosen).drop("_slices")
+    chosen = F.pmod(F.xxhash64(*row_id), F.expr("coalesce(_slices, 1)"))
+    return _with_slices(df, keys, hot).withColumn(name, chosen).drop("_key_hash", "_slices")
 
 
 def _copy(df: DataFrame, keys: Sequence[str], hot: DataFrame, name: str) -> DataFrame:
     """Repeat each row for every slice of its key."""
-    every = F.expr("explode(sequence(0L, _slices - 1))")
-    return _with_slices(df, keys, hot).withColumn(name, every).drop("_slices")
+    every = F.expr("explode(sequence(0L, coalesce(_slices, 1) - 1))")
+    return _with_slices(df, keys, hot).withColumn(name, every).drop("_key_hash", "_slices")

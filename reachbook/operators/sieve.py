@@ -10,8 +10,8 @@ FILTER_WORDS = 1 << 21
 def sieve(rows: DataFrame, keys: DataFrame, words: int = FILTER_WORDS) -> DataFrame:
     """Keep the rows that agree with a row of ``keys`` in all its columns, and perhaps some others.
 
-    This is a Bloom filter with two bits per key. It depends on the key alone, so every key keeps all
-    its rows or none, and the same keys pass in every table.
+    This is a Bloom filter with two bits per key. It depends on the key alone, so every key keeps
+    all its rows or none, and the same keys pass in every table.
     """
     types = dict(rows.dtypes)
     columns = ", ".join(f"CAST(`{column}` AS {types[column]})" for column in keys.columns)

@@ -42,7 +42,10 @@ def dedup_import_summary(imports: DataFrame) -> DataFrame:
 
 
 def first_listings(imports: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
-    """The first listing of every message id, under whichever phone."""
+    """The first listing of every message id, under whichever phone.
+
+    That is also its first row in the roster, so the roster itself does not have to be built.
+    """
     listings = imports.select(*scope, "id", "name", *LISTING_ORDER)
     return first_per_key(listings, [*scope, "id"], LISTING_ORDER)
 

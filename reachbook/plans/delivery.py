@@ -40,7 +40,7 @@ def write_report(
 def write_report_folders(report: DataFrame, path: str, folders: DataFrame) -> None:
     """Overwrite a subfolder of ``path`` for each row of ``folders``, a column of ``report``."""
     order = [*folders.columns, *_delivery_order()]
-    # The work lies in the number of files, not their size, so Spark must not merge small partitions.
+    # The work lies in the number of files, not their size, so small partitions must not be merged.
     tasks = int(report.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     ordered = report.repartitionByRange(tasks, *order).sortWithinPartitions(*order)
     sink_csv_folders(rename_report_columns(ordered), path, folders)

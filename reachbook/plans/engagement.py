@@ -1,7 +1,7 @@
 """What became of each payment link: how often it was opened, and how it ended.
 
-A link is a (phone_number, url) pair, nulls included. Its events have no time, so ``row_no`` is their
-only order. Only its last event decides the outcome: a click after a payment erases the success.
+A link is a (phone_number, url) pair, nulls included. Its events have no time, so ``row_no`` is
+their only order. Its last event alone decides the outcome: a click after a payment erases it.
 """
 
 from collections.abc import Sequence
@@ -120,7 +120,7 @@ def merge_tallies(tallies: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 
 def shown_tallies(tallies: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
-    """A row per link and amount, with the whole link's clicks and outcome. Hides unclicked amounts."""
+    """A row per link and amount, with the link's clicks and outcome. Hides unclicked amounts."""
     link = [*scope, *LINK]
     amounts = tallies.groupBy(*link, "payment_amount").agg(F.expr("min(first_row_no) first_row_no"))
     links = merge_tallies(tallies, link).drop("first_row_no", "last_row_no")

@@ -16,7 +16,7 @@ from reachbook.sinks import csv_files
 from reachbook.sinks.store import Store
 from reachbook.sources.pieces import open_files
 from reachbook.sources.tables import both_channels, read_outreach, read_table, read_tables
-from reachbook.workspace import new_folder, write_table
+from reachbook.workspace import new_folder
 
 
 def combined_report(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -60,7 +60,7 @@ def combined_report_from_files(
     """The report of every run in the raw export files, with a table of the files not used."""
     output = output or new_folder(spark, "runs")
     exports = unpack(open_files(read_table(spark, data_dir, "export_files")))
-    write_table(exports.unsound(), f"{output}/unused_files")
+    csv_files.sink_csv(exports.unsound(), f"{output}/unused_files")
     return runs.write_run_reports(exports, f"{output}/reports")
 
 
@@ -80,8 +80,8 @@ def payment_event_detail(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def project_report_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """The joined calls, texts and links, cut down to the report's 18 columns."""
-    joined = report.render(report.report_facts(read_outreach(spark, data_dir)))
-    return report.project_report_columns(joined)
+    joined = report.report_facts(report.prepared(read_outreach(spark, data_dir)))
+    return report.project_report_columns(report.render(joined))
 
 
 def rename_report_columns(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -110,7 +110,8 @@ def sink_csv(spark: SparkSession, data_dir: str, output: str | None = None) -> D
     output = output or new_folder(spark, "roster-csv")
     roster = dedup_import_summary(spark, data_dir)
     csv_files.sink_csv(roster, output)
-    return spark.read.csv(output, roster.schema, header=True, escape='"', multiLine=True, lineSep="\n")
+    reader = spark.read.options(header=True, escape='"', multiLine=True, lineSep="\n")
+    return reader.csv(output, roster.schema)
 
 
 def payment_engagement(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -47,32 +47,73 @@ class Matching:
 
 
 EXACT = Matching()
+TEXT_COLUMNS = ("row_no", "phone_number", "msg_id", "delivery_status")
 
 
 def combined_report(
     outreach: Outreach, matching: Matching = EXACT, scope: Sequence[str] = ()
 ) -> DataFrame:
     """The report's 18 columns. With ``scope``, a separate report per value of those columns."""
-    return project_report_columns(render(report_facts(outreach, matching, scope)), scope)
+    inputs = prepared(outreach, matching, call_columns=[*scope, *CALL_COLUMNS])
+    return project_report_columns(render(report_facts(inputs, matching, scope)), scope)
 
 
 def campaign_reports(outreach: Outreach, matching: Matching = EXACT) -> DataFrame:
-    """A report per campaign (``tag1``) of its own calls and texts, and of all links and imports."""
-    in_campaigns = outreach._replace(calls=without_nulls(outreach.calls, "tag1"))
-    return project_report_columns(render(report_facts(in_campaigns, matching, split_by=["tag1"])))
+    """A report per campaign (``tag1``): its own calls and texts, with all links and imports."""
+    inputs = prepared(outreach, matching)
+    inputs = inputs._replace(calls=without_nulls(inputs.calls, "tag1"))
+    return project_report_columns(render(report_facts(inputs, matching, split_by=["tag1"])))
+
+
+def payment_event_detail(outreach: Outreach) -> DataFrame:
+    """Every payment event of a reported phone, beside that phone's call, text and name."""
+    calls, texts, payments, imports = prepared(outreach, call_columns=["tag1", "response_value"])
+    contacts = reached_contacts(calls, texts, imports).selectExpr(
+        "phone_number", "row_no AS call_row_no", "sent_on", "tag1", "response_value",
+        "sms_row_no", "sms_status", "name",
+    )
+    events = payments.select(*EVENT_COLUMNS, "payment_amount")
+    return salted_lookup(events, contacts, ["phone_number"])
+
+
+def prepared(
+    outreach: Outreach, matching: Matching = EXACT, call_columns: Sequence[str] = CALL_COLUMNS
+) -> Outreach:
+    """The inputs, ready to be matched. Raises ``InputError`` if one lacks a needed column.
+
+    Whole calls compete for a phone, so they are cut down to the ``call_columns`` that are wanted.
+    Names come from the import rows, or from the calls if only these have a ``name`` column.
+    """
+    calls, texts, payments, imports = outreach
+    wanted = ["row_no", "phone_number", "sent_on", "delivery_status", *call_columns]
+    if "name" in calls.columns and "name" not in imports.columns:
+        wanted.append("name")
+        imports = ensure_column(imports, "name", "string")
+    wanted = list(dict.fromkeys(wanted))
+    require_columns(calls, wanted, "voice_calls")
+    require_columns(texts, TEXT_COLUMNS, "sms_messages")
+    require_columns(payments, EVENT_COLUMNS, "payment_events")
+    require_columns(imports, [*LISTING_ORDER, "id", "name"], "import_rows")
+
+    by_phone = [calls.select(*wanted), texts.drop("name"), with_payment_amount(payments)]
+    if matching.numeric_phones:
+        by_phone = [df.withColumn("phone_number", numeric_phone("phone_number")) for df in by_phone]
+    if not matching.null_keys:
+        by_phone = [without_nulls(df, "phone_number") for df in by_phone]
+    return Outreach(*by_phone, imports)
 
 
 def report_facts(
-    outreach: Outreach,
+    inputs: Outreach,
     matching: Matching = EXACT,
     scope: Sequence[str] = (),
     split_by: Sequence[str] = (),
 ) -> DataFrame:
-    """The report before it is put into words: ``clicks``, ``ends_paid`` and ``ends_failed``.
+    """The report of ``prepared`` inputs, with ``clicks``, ``ends_paid`` and ``ends_failed``.
 
     ``split_by`` is like ``scope``, for columns that only calls and texts have.
     """
-    calls, texts, payments, imports = prepared(outreach, matching)
+    calls, texts, payments, imports = inputs
     amounts = first_link_per_amount(as_tallies(payments, scope), scope)
     contacts = reached_contacts(calls, texts, imports, matching, scope, split_by)
     return lookup(amounts, contacts, [*scope, "phone_number"])
@@ -106,39 +147,3 @@ def project_report_columns(df: DataFrame, leading: Sequence[str] = ()) -> DataFr
     """Keep the report's columns, in the report's order."""
     columns = [*leading, *REPORT_COLUMNS]
     return require_columns(df, columns, "the report").select(*columns)
-
-
-def payment_event_detail(outreach: Outreach) -> DataFrame:
-    """Every payment event of a reported phone, beside that phone's call, text and name."""
-    about = ["call_row_no", "sent_on", "tag1", "response_value", "sms_row_no", "sms_status", "name"]
-    calls, texts, payments, imports = prepared(outreach)
-    contacts = reached_contacts(calls, texts, imports).withColumnRenamed("row_no", "call_row_no")
-    events = payments.select(*EVENT_COLUMNS, "payment_amount")
-    return salted_lookup(events, contacts.select("phone_number", *about), ["phone_number"])
-
-
-def _checked(outreach: Outreach) -> Outreach:
-    """Raise if an input lacks a needed column, and add the optional ones.
-
-    Names come from the import rows, or from the calls if only these have a ``name`` column.
-    """
-    calls, texts, payments, imports = outreach
-    require_columns(calls, ["row_no", "phone_number", *CALL_COLUMNS], "voice_calls")
-    require_columns(texts, ["row_no", "phone_number", "msg_id", "delivery_status"], "sms_messages")
-    require_columns(payments, EVENT_COLUMNS, "payment_events")
-    require_columns(imports, [*LISTING_ORDER, "id"], "import_rows")
-    if "name" in imports.columns or "name" not in calls.columns:
-        calls = calls.drop("name")
-        require_columns(imports, ["name"], "import_rows")
-    imports = ensure_column(imports, "name", "string")
-    return Outreach(calls, texts.drop("name"), with_payment_amount(payments), imports)
-
-
-def prepared(outreach: Outreach, matching: Matching = EXACT) -> Outreach:
-    """The inputs, checked for their columns and with their phones ready to be matched."""
-    *by_phone, imports = _checked(outreach)
-    if matching.numeric_phones:
-        by_phone = [df.withColumn("phone_number", numeric_phone("phone_number")) for df in by_phone]
-    if not matching.null_keys:
-        by_phone = [without_nulls(df, "phone_number") for df in by_phone]
-    return Outreach(*by_phone, imports)

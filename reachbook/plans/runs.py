@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from reachbook.errors import InputError
 from reachbook.functions.cells import amount_text
-from reachbook.ingest.exports import Exports, unpack
+from reachbook.ingest.exports import FILE_FIELDS, Exports, unpack
 from reachbook.operators.joins import lookup
 from reachbook.plans.delivery import write_report, write_report_folders
 from reachbook.plans.report import EXACT, Matching, combined_report
@@ -31,9 +31,7 @@ LEDGER = Table(
     "run_id bigint, outcome string, files bigint, skipped_imports bigint, bad_files bigint, "
     "first_bad_file_id bigint, missing_kinds int, rows_read bigint",
 )
-UNUSED_FILES = Table(
-    "unused_files", "run_id bigint, file_id bigint, kind string, file_name string, problem string"
-)
+UNUSED_FILES = Table("unused_files", FILE_FIELDS)
 
 _SKIPPED = "kind = 'imports' AND verdict = 'unsupported'"
 
@@ -103,7 +101,7 @@ def work_backlog(
     files: DataFrame,
     output: str,
     store: Store,
-    runs_per_wave: int = 10_000,
+    runs_per_wave: int = 100_000,
     max_runs: float = math.inf,
 ) -> DataFrame:
     """Report every run of ``files`` that is not in the ledger yet, and return the ledger.
@@ -112,19 +110,20 @@ def work_backlog(
     After a stop, whether at ``max_runs`` or by a crash, calling this again redoes at most one wave.
     """
     while max_runs > 0:
-        pending = files.select("run_id").distinct().join(store.read(LEDGER), "run_id", "anti")
-        wave = [run.run_id for run in pending.orderBy("run_id").take(min(runs_per_wave, max_runs))]
-        if not wave:
+        finished = store.read(LEDGER).select("run_id")
+        pending = files.select("run_id").distinct().join(finished, "run_id", "anti")
+        wave = pending.orderBy("run_id").limit(min(runs_per_wave, max_runs))
+        size, first, last = wave.agg(F.count("*"), F.min("run_id"), F.max("run_id")).first()
+        if not size:
             break
         # The range lets the scan skip the stored contents of other waves.
-        first, last, listed = wave[0], wave[-1], ", ".join(map(str, wave))
-        in_wave = files.where(f"run_id BETWEEN {first} AND {last} AND run_id IN ({listed})")
-        exports = unpack(open_files(in_wave))
+        in_range = files.where(F.col("run_id").between(first, last))
+        exports = unpack(open_files(in_range.join(finished, "run_id", "anti")))
         with store.delivery(f"runs-{first}-{last}") as tables:
             write_run_reports(exports, output)
             tables.write({LEDGER: run_outcomes(exports), UNUSED_FILES: exports.unsound()})
-        log.info("Finished %d runs, from %d to %d", len(wave), first, last)
-        max_runs -= len(wave)
+        log.info("Finished %d runs, from %d to %d", size, first, last)
+        max_runs -= size
     return store.read(LEDGER)
 
 

@@ -1,6 +1,8 @@
 WITH calls AS (
     SELECT * FROM voice_calls WHERE delivery_status = 'Reached'
-    QUALIFY row_number() OVER (PARTITION BY phone_number ORDER BY sent_on DESC NULLS LAST, row_no) = 1
+    QUALIFY row_number() OVER (
+        PARTITION BY phone_number ORDER BY sent_on DESC NULLS LAST, row_no
+    ) = 1
 ), texts AS (
     SELECT s.*, i.name FROM sms_messages s JOIN import_rows i ON i.id = s.msg_id
     QUALIFY row_number() OVER (PARTITION BY s.phone_number ORDER BY row_no, file_no, line_no) = 1

@@ -43,30 +43,28 @@ REPORT_HEADINGS = {
     "payment_amount": "Payment Amount",
 }
 
-# Column types of the four loaded tables. File order has meaning, so it is kept as a column.
-_MESSAGE_FIELDS = (
-    "phone_number string, msg_id string, language string, requested_on timestamp_ntz, "
-    "sent_on timestamp_ntz, delivery_status string"
-)
-_TAG_FIELDS = ", ".join(f"{tag} string" for tag in TAGS)
-CALL_FIELDS = f"{_MESSAGE_FIELDS}, duration bigint, response_value string, {_TAG_FIELDS}"
-TEXT_FIELDS = f"{_MESSAGE_FIELDS}, {_TAG_FIELDS}"
-PAYMENT_FIELDS = (
-    "phone_number string, url string, amount decimal(18,2), status string, "
-    "payment_amount decimal(18,2)"
-)
-IMPORT_FIELDS = "phone_number string, id string, name string, batch string"
+_MESSAGE = ("phone_number", "msg_id", "language", "requested_on", "sent_on", "delivery_status")
+
+# The input columns that are not text. File order has meaning, so it is kept in columns of its own.
+_TYPES = {
+    "run_id": "bigint",
+    "file_id": "bigint",
+    "file_no": "bigint",
+    "line_no": "bigint",
+    "row_no": "bigint",
+    "requested_on": "timestamp_ntz",
+    "sent_on": "timestamp_ntz",
+    "duration": "bigint",
+    "amount": "decimal(18,2)",
+    "payment_amount": "decimal(18,2)",
+    "content": "binary",
+}
 
-_NOT_TEXT = {"requested_on": "timestamp_ntz", "sent_on": "timestamp_ntz", "duration": "bigint"}
-REPORT_FIELDS = ", ".join(f"{name} {_NOT_TEXT.get(name, 'string')}" for name in REPORT_COLUMNS)
 
-TABLE_SCHEMAS = {
-    "voice_calls": f"row_no bigint, {CALL_FIELDS}",
-    "sms_messages": f"row_no bigint, {TEXT_FIELDS}",
-    "payment_events": f"row_no bigint, {PAYMENT_FIELDS}",
-    "import_rows": f"file_no bigint, line_no bigint, {IMPORT_FIELDS}",
-    "export_files": "file_id bigint, run_id bigint, kind string, file_name string, content binary",
-}
+def fields(*columns: str, **typed: str) -> str:
+    """A schema in DDL: input ``columns`` with their usual types, and others as ``typed``."""
+    types = {column: _TYPES.get(column, "string") for column in columns} | typed
+    return ", ".join(f"{column} {data_type}" for column, data_type in types.items())
 
 
 @dataclass(frozen=True)
@@ -86,12 +84,17 @@ class ExportLayout:
         return {header.lower().replace(" ", "_"): header for header in self.headers}
 
 
-_MESSAGE_HEADERS = (
-    "phone_number", "msg_id", "language", "requested_on", "sent_on", "delivery_status",
-)
 EXPORT_LAYOUTS = {
-    "voice": ExportLayout((*_MESSAGE_HEADERS, "duration", "response_value", *TAGS)),
-    "sms": ExportLayout((*_MESSAGE_HEADERS, *TAGS)),
+    "voice": ExportLayout((*_MESSAGE, "duration", "response_value", *TAGS)),
+    "sms": ExportLayout((*_MESSAGE, *TAGS)),
     "payment": ExportLayout(("phone_number", "URL", "Amount", "Status"), ("Payment Amount",)),
     "imports": ExportLayout(("phone_number", "id"), ("name", "batch")),
 }
+
+TABLE_SCHEMAS = {
+    "voice_calls": fields("row_no", *EXPORT_LAYOUTS["voice"].columns),
+    "sms_messages": fields("row_no", *EXPORT_LAYOUTS["sms"].columns),
+    "payment_events": fields("row_no", *EXPORT_LAYOUTS["payment"].columns),
+    "import_rows": fields(*LISTING_ORDER, *EXPORT_LAYOUTS["imports"].columns),
+    "export_files": fields("file_id", "run_id", "kind", "file_name", "content"),
+}

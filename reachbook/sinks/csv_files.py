@@ -5,6 +5,8 @@ quoted cell are doubled. Lists and maps are written as JSON. Read in the order o
 files keep the order of the rows.
 """
 
+import re
+
 from pyspark.sql import DataFrame, DataFrameWriter
 from pyspark.sql import functions as F
 
@@ -12,6 +14,7 @@ from reachbook.errors import InputError
 from reachbook.filesystem import Location
 from reachbook.workspace import new_folder
 
+_EARLIER_OUTPUT = re.compile(r"/(part-[^/]*\.csv|_SUCCESS|_temporary)\Z")
 _OPTIONS = {
     "escape": '"',
     "emptyValue": "",
@@ -24,22 +27,24 @@ _OPTIONS = {
 
 
 def sink_csv(df: DataFrame, path: str, single_file: bool = False) -> None:
-    """Overwrite ``path`` with a folder of CSV parts, or with one file.
+    """Overwrite ``path`` with a folder of CSV parts, or with one file assembled from such parts.
 
-    For one file, sorting and formatting still run in parallel. Only the finished bytes of the parts
-    are then streamed, one after the other, behind a single header.
+    A folder is overwritten only if it holds nothing but the parts of an earlier write.
     """
-    if not single_file:
-        _writer(df).csv(path, header=True)
-        return
     spark = df.sparkSession
     target = Location(spark, path)
-    if target.is_folder():
-        raise InputError(f"{path} is a folder and cannot be replaced by a file")
-    folder = new_folder(spark, "csv-parts")
-    _writer(df).csv(folder)
-    parts = [part for part in Location(spark, folder).children() if part.endswith(".csv")]
-    target.publish(",".join(map(_quoted, df.columns)) + "\n", parts)
+    if single_file:
+        if target.is_folder():
+            raise InputError(f"{path} is a folder and will not be replaced by a file")
+        folder = new_folder(spark, "csv-parts")
+        _writer(df).csv(folder)
+        parts = [part for part in Location(spark, folder).children() if part.endswith(".csv")]
+        Location(spark, f"{folder}/header").publish(",".join(map(_quoted, df.columns)) + "\n")
+        target.assemble([f"{folder}/header", *parts])
+    elif target.is_file() or not all(map(_EARLIER_OUTPUT.search, target.children())):
+        raise InputError(f"{path} is not a folder of CSV parts and will not be replaced by one")
+    else:
+        _writer(df).csv(path, header=True)
 
 
 def sink_csv_folders(df: DataFrame, path: str, folders: DataFrame) -> None:

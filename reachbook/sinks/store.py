@@ -28,11 +28,15 @@ _LIVE = "_deleted IS NOT TRUE"
 
 @dataclass(frozen=True)
 class Table:
-    """A stored table. Written rows replace those with the same ``key``, or else are appended."""
+    """A stored table. Written rows replace those with the same ``key``, or else are appended.
+
+    An ``archive`` is one that deliveries only add to and never read, so it is never rewritten.
+    """
 
     name: str
     schema: str
     key: tuple[str, ...] = ()
+    archive: bool = False
 
 
 def deleting(keys: DataFrame) -> DataFrame:
@@ -55,7 +59,7 @@ def replacing(old: DataFrame, new: DataFrame) -> DataFrame:
 class Store:
     """The tables under ``root``.
 
-    A keyed table that has gathered ``max_folders`` folders is rewritten as one, to keep reads fast.
+    A table that has gathered more than ``max_folders`` is rewritten as one, to keep reads fast.
     """
 
     def __init__(self, spark: SparkSession, root: str, max_folders: int = 16):
@@ -105,7 +109,8 @@ class Draft:
         folders = self.folders.get(table.name, [])
         if table.key and len(folders) > 1:
             # The first folder holds most rows. Only the later changes need to be grouped by key.
-            rows, changes = (self._scan(table, some, touched) for some in (folders[:1], folders[1:]))
+            rows = self._scan(table, folders[:1], touched)
+            changes = self._scan(table, folders[1:], touched)
             latest = last_per_key(changes, table.key, ["_version", F.expr(_LIVE)])
             rows = lookup(rows, changes, table.key, "anti").unionByName(latest)
         else:
@@ -119,7 +124,7 @@ class Draft:
     def _extend(self, table: Table, rows: DataFrame) -> None:
         folders = self.folders.setdefault(table.name, [])
         folders.append(self._new_folder(table, rows))
-        if table.key and len(folders) > self.store.max_folders:
+        if len(folders) > self.store.max_folders and not table.archive:
             self.folders[table.name] = [self._new_folder(table, self.read(table))]
 
     def _new_folder(self, table: Table, rows: DataFrame) -> str:
@@ -131,7 +136,7 @@ class Draft:
     def _scan(self, table: Table, folders: list[str], touched: DataFrame | None) -> DataFrame:
         spark, schema = self.store.spark, _stored_schema(table)
         if not folders:
-            return spark.sql(f"SELECT inline(CAST(NULL AS array<struct<{schema}>>)) LIMIT 0")
+            return spark.sql(f"SELECT inline(CAST(NULL AS array<struct<{schema}>>)) WHERE false")
         rows = spark.read.schema(schema).parquet(*(literal_path(self._path(f)) for f in folders))
         return rows if touched is None else sieve(rows, touched)
 

@@ -88,8 +88,8 @@ def named_rows(
 ) -> DataFrame:
     """One row per data row, with its ``line_no`` and a text column for each ``{column: header}``.
 
-    Of two equal headers the first counts, and a header that a file lacks gives nulls. ``with_files``
-    adds one row per file, with a null ``line_no``.
+    Of two equal headers the first counts, and a header that a file lacks gives nulls.
+    ``with_files`` adds one row per file, with a null ``line_no``.
     """
     if not with_files:
         pieces = pieces.where("piece_no > 0")

@@ -38,8 +38,9 @@ def read_outreach(spark: SparkSession, data_dir: str) -> Outreach:
 
 def stream_table(spark: SparkSession, data_dir: str, table: str, **options: str) -> DataFrame:
     """A table's folder as a stream of the Parquet files that land in it."""
-    reader = spark.readStream.schema(TABLE_SCHEMAS[table]).options(**options)
-    return reader.parquet(f"{data_dir}/{table}.parquet")
+    # By default Spark would pass over a file that is moved in a week after it was written.
+    reader = spark.readStream.schema(TABLE_SCHEMAS[table]).option("maxFileAge", "3650d")
+    return reader.options(**options).parquet(f"{data_dir}/{table}.parquet")
 
 
 def both_channels(calls: DataFrame, texts: DataFrame) -> DataFrame:

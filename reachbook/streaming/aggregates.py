@@ -13,7 +13,7 @@ from reachbook.functions.times import hour_start
 from reachbook.operators.columns import without_nulls
 from reachbook.plans.contacts import ROSTER_KEY
 from reachbook.plans.engagement import outcome_labels, per_link
-from reachbook.schemas import IMPORT_FIELDS, LINK, LISTING_ORDER
+from reachbook.schemas import LINK, LISTING_ORDER, fields
 from reachbook.sinks.store import Store, Table
 from reachbook.sources.tables import both_channels
 from reachbook.streaming.sink import UNTIL_CAUGHT_UP, Trigger, start_writing
@@ -30,7 +30,7 @@ HOURLY_DELIVERY = Table(
     "duration_seconds bigint",
     key=("channel", "hour_start", "delivery_status"),
 )
-ROSTER = Table("roster", f"{IMPORT_FIELDS}, file_no bigint, line_no bigint")
+ROSTER = Table("roster", fields(*ROSTER_KEY, "name", "batch", *LISTING_ORDER), archive=True)
 
 
 def start_link_state(
@@ -70,4 +70,5 @@ def start_import_dedup(
         F.min(F.struct(*LISTING_ORDER, "name", "batch")).alias("first"),
         (F.min("batch_time") == F.max("batch_time")).alias("is_new"),
     )
-    return start_writing(pairs.where("is_new").select(*ROSTER_KEY, "first.*"), store, ROSTER, trigger)
+    new_pairs = pairs.where("is_new").select(*ROSTER_KEY, "first.*")
+    return start_writing(new_pairs, store, ROSTER, trigger)

@@ -20,7 +20,7 @@ def start_combined_report(
     store: Store,
     trigger: Trigger = UNTIL_CAUGHT_UP,
 ) -> StreamingQuery:
-    """Keep ``REPORT`` live. The inputs run as one stream, so that the report has a single writer."""
+    """Keep ``REPORT`` live. The inputs run as one stream, so that it has a single writer."""
     inputs = Outreach(calls, texts, payments, imports)._asdict()
 
     def merge(store: Store, delivery_id: str, batch: DataFrame) -> None:

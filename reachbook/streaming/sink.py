@@ -40,7 +40,9 @@ def start_merging(
     )
 
 
-def start_writing(stream: DataFrame, store: Store, table: Table, trigger: Trigger) -> StreamingQuery:
+def start_writing(
+    stream: DataFrame, store: Store, table: Table, trigger: Trigger
+) -> StreamingQuery:
     """Start or resume a stream whose new and updated rows are written to one table."""
 
     def write(store: Store, delivery_id: str, rows: DataFrame) -> None:

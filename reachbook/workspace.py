@@ -29,8 +29,8 @@ def new_folder(spark: SparkSession, label: str) -> str:
 
 
 def write_table(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
-    """Replace the Parquet table at ``path`` with ``df`` and return the stored rows."""
-    df.write.mode("overwrite").partitionBy(*partition_by).parquet(path)
+    """Write ``df`` as a new Parquet table, never over an old one, and return the stored rows."""
+    df.write.partitionBy(*partition_by).parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 

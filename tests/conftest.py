@@ -32,14 +32,16 @@ def settings(spark):
 
     @contextmanager
     def changed(values):
-        before = {name: spark.conf.get(name) for name in values}
+        before = {name: spark.conf.get(name, None) for name in values}
         for name, value in values.items():
             spark.conf.set(name, value)
         try:
             yield
         finally:
             for name, value in before.items():
-                spark.conf.set(name, value)
+                spark.conf.unset(name)
+                if value is not None:
+                    spark.conf.set(name, value)
 
     return changed
 

@@ -132,9 +132,10 @@ def run_reports(files):
 def report(calls, texts, payments, imports):
     """The report of rows in file order, in the order of delivery."""
     listings, links = grouped(imports, "id"), grouped(payments, "phone_number", "url")
-    reached = grouped([call for call in calls if call["delivery_status"] == "Reached"], "phone_number")
-    listed = [text for text in texts if text["msg_id"] is not None and (text["msg_id"],) in listings]
-    listed, rows = grouped(listed, "phone_number"), {}
+    listings.pop((None,), None)
+    reached = grouped([row for row in calls if row["delivery_status"] == "Reached"], "phone_number")
+    listed = grouped([row for row in texts if (row["msg_id"],) in listings], "phone_number")
+    rows = {}
     for event in payments:
         phone = event["phone_number"]
         if phone is None or (phone,) not in reached or (phone,) not in listed:
@@ -220,7 +221,8 @@ def _sheet(content):
 
     tab = re.search(r'r:id="(\w+)"', part("workbook.xml"))[1]
     path = re.search(rf'Id="{tab}"[^>]*(worksheets/[^"]+)', part("_rels/workbook.xml.rels"))[1]
-    start = datetime(1904, 1, 1) if 'date1904="1"' in part("workbook.xml") else datetime(1899, 12, 30)
+    counts_from_1904 = 'date1904="1"' in part("workbook.xml")
+    start = datetime(1904, 1, 1) if counts_from_1904 else datetime(1899, 12, 30)
     shared = [string(item) for item in part("sharedStrings.xml").split("<si>")[1:]]
 
     def value(attributes, xml):
@@ -234,6 +236,6 @@ def _sheet(content):
     rows = []
     for row in part(path).split("<row")[1:]:
         found = re.findall(r'<c r="([A-Z])\d+"(.*?)>(.*?)</c>', row, re.DOTALL)
-        cells = {ord(letter) - ord("A"): value(attributes, xml) for letter, attributes, xml in found}
+        cells = {ord(letter) - ord("A"): value(*cell) for letter, *cell in found}
         rows.append([cells.get(column, "") for column in range(max(cells) + 1)])
     return rows

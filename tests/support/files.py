@@ -92,8 +92,8 @@ _DIRTY_PAYMENT = PAYMENT + """101,u2,0.005,clicked,"1,250.00"
 
 def odd_files():
     """Rows of ``export_files``: runs that are good in odd ways, and runs that fail in each way."""
-    voice, sms, payment = ("voice", "v.csv", VOICE), ("sms", "s.csv", SMS), ("payment", "p.csv", PAYMENT)
-    imports = ("imports", "i.csv", FIRST_IMPORTS)
+    voice, sms = ("voice", "v.csv", VOICE), ("sms", "s.csv", SMS)
+    payment, imports = ("payment", "p.csv", PAYMENT), ("imports", "i.csv", FIRST_IMPORTS)
     runs = [
         [voice, sms, payment, imports, ("imports", "j.csv", LATER_IMPORTS)],
         [
@@ -152,7 +152,8 @@ def workbook(rows, shared_strings=(), counts_from_1904=False):
     Cell styles 1 and 2 show dates; 3 and 4 show numbers.
     """
     base = "http://schemas.openxmlformats.org"
-    main, kinds = f'xmlns="{base}/spreadsheetml/2006/main"', f"{base}/officeDocument/2006/relationships"
+    main = f'xmlns="{base}/spreadsheetml/2006/main"'
+    kinds = f"{base}/officeDocument/2006/relationships"
 
     def relations(*entries):
         listed = "".join(

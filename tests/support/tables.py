@@ -38,7 +38,9 @@ _PHONES = [
     "101.0.0", "+0.0", *map(str, range(100, 135)),
 ]
 _LABELS = [None, "", "spring", "Spring", "spring ", "a/b", "NA", "é", "～", "🙂"]
-_NOTES = [None, "", " x ", 'say "hi", twice', "two\nlines", "cr\r\nlf\r", "back\\", "#N/A", "y" * 3000]
+_NOTES = [
+    None, "", " x ", 'say "hi", twice', "two\nlines", "cr\r\nlf\r", "back\\", "#N/A", "y" * 3000,
+]
 _AMOUNTS = [None, *map(Decimal, ["0", "-5", "9.50", "100", "100", "9999999999999999.99"])]
 _CHOICES = {
     "language": [None, "en", "EN", "fr"],
@@ -49,7 +51,8 @@ _CHOICES = {
     "tag5": _NOTES,
     "url": [None, "", "u1", "U1", "u2"],
     "status": [
-        None, "sent", "sent", "clicked", "Clicked", "payment_successful", "payment_failed", "expired",
+        None, "sent", "sent", "clicked", "Clicked", "payment_successful", "payment_failed",
+        "expired",
     ],
     "amount": _AMOUNTS, "payment_amount": _AMOUNTS,
     "name": [*_NOTES, "Ada Lo", "ada lo", " Ada Lu", "Adah Lo", "Ad", "ΟΔΟΣ", "οδοσ", "İz", "🙂z"],

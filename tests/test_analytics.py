@@ -28,10 +28,10 @@ def test_success_chances_equal_a_long_walk(spark, data_dir):
         for (source, target), count in moves.items():
             chances[source] += count / leaving[source] * earlier[target]
 
-    found = {status: rest for status, *rest in queries.payment_success_chance(spark, data_dir).collect()}
-    assert found == {
-        status: pytest.approx([count, moves[status, PAID] / count, chances[status]], rel=1e-9, abs=0)
-        for status, count in leaving.items()
+    found = queries.payment_success_chance(spark, data_dir).collect()
+    assert {status: figures for status, *figures in found} == {
+        status: pytest.approx([n, moves[status, PAID] / n, chances[status]], rel=1e-9, abs=0)
+        for status, n in leaving.items()
     }
 
 
@@ -118,7 +118,8 @@ def test_heavy_phones(spark, data_dir):
 def test_heavy_phones_among_more_phones_than_the_sketch_holds(spark):
     rows = spark.range(0, 600_000, 1, 7).selectExpr("""
         CASE WHEN id % 500 = 0 THEN 'just heavy' WHEN id % 1001 = 1 THEN 'just light'
-             WHEN id % 100 = 2 THEN NULL WHEN id % 100 = 3 THEN '' ELSE string(id) END AS phone_number
+             WHEN id % 100 = 2 THEN NULL WHEN id % 100 = 3 THEN ''
+             ELSE string(id) END AS phone_number
     """)
     found = sketches.approx_heavy_phones(Outreach(rows, *[rows.limit(0)] * 3)).collect()
     assert_heavy_phones(found, "voice_calls", Counter(row["phone_number"] for row in dicts(rows)))

@@ -75,7 +75,8 @@ def test_each_rule_of_identity(spark):
 
 def test_accuracy_on_a_population_whose_people_are_known(spark):
     draw = random.Random(8)
-    words = ["".join(draw.choices(["ka", "lé", "mo", "ri", "su", "tha", "vü", "zen"], k=3)) for _ in range(90)]
+    syllables = ["ka", "lé", "mo", "ri", "su", "tha", "vü", "zen"]
+    words = ["".join(draw.choices(syllables, k=3)) for _ in range(90)]
     numbers = [str(1_000 + draw.randrange(2_000)) for _ in range(600)] + [DESK] * 30
 
     def misspelled(name):

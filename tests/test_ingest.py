@@ -57,7 +57,7 @@ def test_rosters_stack_all_readable_import_files(spark, data_dir, tmp_path):
 
 def test_text_order_of_times_is_checked(spark, data_dir):
     calls = by_hand.sound_rows(by_hand.export_files(data_dir), "voice")
-    reached = [call for call in calls if call["delivery_status"] == "Reached" and call["phone_number"]]
+    reached = [row for row in calls if row["delivery_status"] == "Reached" and row["phone_number"]]
     expected = []
     for key, group in by_hand.grouped(reached, "run_id", "phone_number").items():
         cells = [call["sent_on"] for call in group if call["sent_on"]]
@@ -78,7 +78,8 @@ def test_loading_files_again_adds_no_rows(spark, odd_dir, store):
 
 
 def test_quarantine_keeps_raw_cells_and_names_the_offender(spark, store):
-    content = b'phone_number,URL,Amount,Status,Payment Amount\n7,u,5,clicked,"1,250.00"\n8,u,5,sent,\n'
+    header = b"phone_number,URL,Amount,Status,Payment Amount\n"
+    content = header + b'7,u,5,clicked,"1,250.00"\n8,u,5,sent,\n'
     files = frame(spark, TABLE_SCHEMAS["export_files"], [(1, 1, "payment", "p.csv", content)])
     loading.load_typed(store, "only", files)
     (row,) = dicts(store.read(loading.QUARANTINE["payment"]))
@@ -93,6 +94,7 @@ def test_an_unsound_file_is_reported_and_can_be_offered_again(spark, store):
         loading.load_typed(store, delivery_id, files, ["payment"])
         return store.read(loading.TYPED_LOG).select("verdict", "problem")
 
-    assert_rows(offer("a", b"phone_number,URL\n"), [("missing_columns", "lacks the column(s) Amount, Status")])
+    problem = "lacks the column(s) Amount, Status"
+    assert_rows(offer("a", b"phone_number,URL\n"), [("missing_columns", problem)])
     assert_rows(offer("b", PAYMENT.encode()), [("sound", None)])
     assert store.read(loading.TYPED["payment"]).count() == 12

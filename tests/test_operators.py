@@ -31,8 +31,9 @@ def shuffled_joins_and_many_partitions(settings):
 
 def keyed_rows(spark, count, seed):
     draw = random.Random(seed)
+    keys, values = ["hot", "hot", "a", "b", "", None], [None, *range(-9, 30)]
     rows = [
-        (row_no, draw.choice(["hot", "hot", "a", "b", "", None]), draw.choice([None, *range(-9, 30)]))
+        (row_no, draw.choice(keys), draw.choice(values))
         for row_no in draw.sample(range(-500, 500), count)
     ]
     return frame(spark, "row_no bigint, key string, value bigint", rows)
@@ -51,8 +52,8 @@ def test_salted_lookup_equals_a_plain_join(spark, how):
     assert_rows(joins.salted_lookup(rows, table, ["key"], how, rows_per_slice=7), dicts(plain))
 
 
-def test_keys_beyond_the_hot_list_are_still_joined(spark, monkeypatch):
-    monkeypatch.setattr(joins, "MAX_HOT_KEYS", 2)
+def test_salted_join_equals_a_plain_join_for_hot_and_other_keys(spark, monkeypatch):
+    monkeypatch.setattr(joins, "MAX_HOT_KEYS", 5)
     left, right = keyed_rows(spark, 90, seed=1), keyed_rows(spark, 60, seed=2).toDF("n", "key", "v")
     salted = joins.salted_join(left, right, ["key"], rows_per_slice=5)
     assert_rows(salted, dicts(joins.lookup(left, right, ["key"])))
@@ -137,7 +138,8 @@ def test_components_of_a_chain_a_star_and_a_ring(spark, remainder_edges):
         *itertools.pairwise(ring + ring), ("alone", "alone"),
     ]
     found = connected_components(frame(spark, "a string, b string", edges), remainder_edges)
-    assert_rows(found, [(node, min(part), len(part)) for part in (chain, star, ring) for node in part])
+    expected = [(node, min(part), len(part)) for part in (chain, star, ring) for node in part]
+    assert_rows(found, expected)
 
 
 def test_near_pairs_equal_comparing_all_pairs(spark):
@@ -161,7 +163,8 @@ def test_near_pairs_equal_comparing_all_pairs(spark):
         for a, b in itertools.combinations(sorted(texts), 2)
         if (distance := edit_distance(a, b)) <= 2
     ]
-    assert_rows(near_pairs(frame(spark, "team string, text string", rows), "team", "text"), expected)
+    found = near_pairs(frame(spark, "team string, text string", rows), "team", "text")
+    assert_rows(found, expected)
 
 
 @pytest.mark.parametrize("direct_states", [0, 100])

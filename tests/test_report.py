@@ -25,7 +25,7 @@ def one_contact(spark, *events):
     """Inputs with one reported phone, whose events are (url, status, payment amount)."""
     phone = {"row_no": 1, "phone_number": "1"}
     payments = [
-        phone | {"row_no": n, "url": url, "status": status, "payment_amount": paid and Decimal(paid)}
+        (n, "1", url, None, status, paid and Decimal(paid))
         for n, (url, status, paid) in enumerate(events)
     ]
     rows = (
@@ -79,8 +79,8 @@ def test_payment_columns(spark, events, expected):
 
 def test_without_a_payment_amount_column_each_phone_has_one_row(spark):
     inputs = one_contact(spark, ("u", "clicked", 5), ("v", "clicked", 6))
-    report = combined_report(inputs._replace(payments=inputs.payments.drop("payment_amount", "amount")))
-    assert_rows(report.select("payment_amount"), [["#N/A"]])
+    inputs = inputs._replace(payments=inputs.payments.drop("payment_amount", "amount"))
+    assert_rows(combined_report(inputs).select("payment_amount"), [["#N/A"]])
 
 
 def test_the_name_may_come_with_the_calls(spark):
@@ -102,11 +102,8 @@ def test_a_missing_column_is_named(spark, table, column):
 
 
 def rows_of(**choices):
-    return st.lists(
-        st.fixed_dictionaries({column: st.sampled_from(values) for column, values in choices.items()}),
-        min_size=3,
-        max_size=10,
-    )
+    cells = {column: st.sampled_from(values) for column, values in choices.items()}
+    return st.lists(st.fixed_dictionaries(cells), min_size=3, max_size=10)
 
 
 PHONES, IDS = ["1", "2", None], ["a", "b", None]

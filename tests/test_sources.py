@@ -57,7 +57,8 @@ def test_csv_is_cut_as_pythons_reader_cuts_it(spark):
 def test_split_by_split_reading_agrees_with_pythons_reader(spark, settings, tmp_path):
     draw = random.Random(2)
     texts = [jumbled_text(draw, 400) for _ in range(12)]
-    texts += ['a,b\n"' + "spans\nsplits\n" * 50 + '",1\n\n\n2,3', "\n" * 300 + "a\n1\n", "a,b", "\n"]
+    texts += ['a,b\n"' + "spans\nsplits\n" * 50 + '",1\n\n\n2,3']
+    texts += ["\n" * 300 + "a\n1\n", "a,b", "\n"]
     listed = written(tmp_path, {f"é {number}+%.csv": text for number, text in enumerate(texts)})
     with settings(TINY_SPLITS):
         pieces = paths.open_paths(spark, listed, whole_file_bytes=0)
@@ -68,7 +69,8 @@ def test_split_by_split_reading_agrees_with_pythons_reader(spark, settings, tmp_
 def test_both_readers_number_long_files_and_judge_bad_ones(spark, tmp_path, whole_file_bytes):
     count = 2 * RECORDS_PER_PIECE + 1
     text = io.StringIO()
-    csv.writer(text).writerows([["n", "note"], *([n, "a\nb" * (n % 3)] for n in range(1, count + 1))])
+    rows = ([n, "a\nb" * (n % 3)] for n in range(1, count + 1))
+    csv.writer(text).writerows([["n", "note"], *rows])
     listed = written(tmp_path, {
         "long.csv": "\ufeff" + text.getvalue(),
         "latin.csv": "a\né\n".encode("latin-1"),
@@ -147,20 +149,22 @@ def test_folder_scans(spark, data_dir, tmp_path, scan, formats):
     rows, unreadable = scan(spark, str(tmp_path))
     file_id = "bigint(substring_index(file_name, ' ', 1))"
     assert_rows(rows.selectExpr(file_id, "line_no", "header", "cells"), by_hand.scanned(files))
-    assert_rows(unreadable.selectExpr(file_id), [[file.file_id] for file in files if not file.table])
+    damaged = [[file.file_id] for file in files if not file.table]
+    assert_rows(unreadable.selectExpr(file_id), damaged)
 
 
 def test_listed_files_are_stacked_by_header_and_typed(spark, tmp_path):
-    listed = written(tmp_path, {"b.csv": "id,Amount (in `.`)\nS9,1.5\n", "a.XLSX": workbook_of(LATER_IMPORTS)})
+    contents = {"b.csv": "id,Amount (in `.`)\nS9,1.5\n", "a.XLSX": workbook_of(LATER_IMPORTS)}
+    listed = written(tmp_path, contents)
     types = {"phone_number": "bigint", "Amount (in `.`)": "decimal(18,2)"}
     table = paths.scan_multi_file(spark, listed, types)
     assert table.columns == [
         "file_no", "line_no", "id", "Amount (in `.`)", "name", "phone_number", "batch",
     ]
-    assert_rows(
-        table.where("line_no = 1"),
-        [(1, 1, "S9", Decimal("1.50"), None, None, None), (2, 1, "S1", None, "Ada again", 101, "2")],
-    )
+    assert_rows(table.where("line_no = 1"), [
+        (1, 1, "S9", Decimal("1.50"), None, None, None),
+        (2, 1, "S1", None, "Ada again", 101, "2"),
+    ])
 
 
 @pytest.mark.parametrize(

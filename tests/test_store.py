@@ -26,8 +26,9 @@ def deliver(store, delivery_id, changes):
 def test_rows_are_inserted_updated_and_deleted(spark, tmp_path, max_folders):
     store = Store(spark, str(tmp_path / "a [b]"), max_folders)
     assert_rows(store.read(KEYED), [])
-    deliver(store, "1", {KEYED: rows(spark, ("a", 1), ("b", 1), (None, 1)), LOG: rows(spark, ("a", 1))})
-    deliver(store, "2", {KEYED: rows(spark, (None, 2), ("c", 2)), LOG: rows(spark, ("a", 1))})
+    entry = rows(spark, ("a", 1))
+    deliver(store, "1", {KEYED: rows(spark, ("a", 1), ("b", 1), (None, 1)), LOG: entry})
+    deliver(store, "2", {KEYED: rows(spark, (None, 2), ("c", 2)), LOG: entry})
     deliver(store, "3", {KEYED: deleting(rows(spark, ("a", 0), ("c", 0), ("z", 0)).select("key"))})
     deliver(store, "4", {KEYED: rows(spark, ("c", None))})
     assert_rows(store.read(KEYED), [("b", 1), (None, 2), ("c", None)])

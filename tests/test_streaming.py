@@ -53,13 +53,15 @@ def test_combined_report(streamed):
 
 
 def test_export_intake(streamed):
-    store, files = streamed("exports"), [by_hand.ExportFile(**row) for row in TABLES["export_files"]]
+    store = streamed("exports")
+    files = [by_hand.ExportFile(**row) for row in TABLES["export_files"]]
     assert_rows(loading.intake_summary(store), by_hand.intake(files))
     for kind, table in loading.RAW.items():
         stored, rows = store.read(table), by_hand.sound_rows(files, kind)
         assert_rows(stored, [[row[column] for column in stored.columns] for row in rows])
     rejected = store.read(loading.RAW_LOG).where("problem IS NOT NULL").select("file_id", "verdict")
-    assert_rows(rejected, [(file.file_id, file.verdict) for file in files if file.verdict != "sound"])
+    unsound = [(file.file_id, file.verdict) for file in files if file.verdict != "sound"]
+    assert_rows(rejected, unsound)
 
 
 def test_link_state(streamed):
@@ -79,7 +81,8 @@ def test_each_import_pair_is_appended_once(streamed):
 
 
 def test_hourly_delivery(streamed):
-    hours = [row | {"hour": row["sent_on"].replace(minute=0, second=0, microsecond=0)} for row in MESSAGES]
+    full_hour = {"minute": 0, "second": 0, "microsecond": 0}
+    hours = [row | {"hour": row["sent_on"].replace(**full_hour)} for row in MESSAGES]
     expected = [
         (*key, len(rows), sum(max(row.get("duration") or 0, 0) for row in rows))
         for key, rows in by_hand.grouped(hours, "channel", "hour", "delivery_status").items()
