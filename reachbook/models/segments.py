@@ -25,8 +25,10 @@ def contact_segments(
     point = array_to_vector(F.array(*map(F.log1p, COUNTS))).alias("features")
     # Most phones share their counts with many others, so each point is clustered once, by weight.
     points = phones.groupBy(*COUNTS).count().select(point, "count")
-    clustering = KMeans(k=segments, weightCol="count", predictionCol="segment", maxIter=100, seed=1)
-    model = clustering.fit(points)
+    # Only the row solver copes with fewer points than segments.
+    model = KMeans(
+        k=segments, weightCol="count", predictionCol="segment", solver="row", maxIter=100, seed=1
+    ).fit(points)
     model.save(f"{output}/model")
     centres = [(segment, *centre.tolist()) for segment, centre in enumerate(model.clusterCenters())]
     table = calls.sparkSession.createDataFrame(centres, ["segment", *COUNTS])
