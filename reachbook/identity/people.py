@@ -137,14 +137,15 @@ def _place_nameless(nameless: DataFrame, named: DataFrame, placeholders: DataFra
 
     Failing both, it is an unknown person at its home.
     """
-    placed = _attach(nameless, placeholders.withColumnRenamed("number", "home"), "home")
+    places = nameless.select("id", "home").distinct()
+    places = lookup(places, placeholders.withColumnRenamed("number", "home"), ["home"], "left")
     for key in ("id", "home"):
         only_person = F.when(F.min("person") == F.max("person"), F.min("person"))
         known = without_nulls(named, key).groupBy(key).agg(only_person.alias(f"person_by_{key}"))
-        placed = lookup(placed, known, [key], "left")
+        places = lookup(places, known, [key], "left")
     unknown = F.when(F.col("placeholder"), _anchor(home=F.lit(None))).otherwise(_anchor())
     person = F.coalesce("person_by_id", "person_by_home", unknown)
-    return placed.select(*nameless.columns, person.alias("person"))
+    return _attach(nameless, places, "id", "home").select(*nameless.columns, person.alias("person"))
 
 
 def _described(listings: DataFrame) -> DataFrame:
@@ -160,8 +161,8 @@ def _described(listings: DataFrame) -> DataFrame:
     return _attach(listings, people, "person").drop("listed", "name_key", "person")
 
 
-def _attach(listings: DataFrame, table: DataFrame, key: str) -> DataFrame:
-    return salted_lookup(listings, table, [key], "left", row_id=LISTING_ORDER)
+def _attach(listings: DataFrame, table: DataFrame, *keys: str) -> DataFrame:
+    return salted_lookup(listings, table, keys, "left", row_id=LISTING_ORDER)
 
 
 def _anchor(home: Column | str = "home") -> Column:

@@ -18,12 +18,13 @@ REMAINDER_EDGES = 50_000
 
 def edges_through(members: DataFrame, node: str, shared: str) -> DataFrame:
     """Edges ``a``, ``b`` connecting the nodes with one ``shared`` value: a star, not all pairs."""
+    members = members.select(node, shared).distinct()
     hubs = (
         members.groupBy(shared)
         .agg(F.min(node).alias("a"), F.max(node).alias("_greatest"))
         .where("a < _greatest")
     )
-    spokes = salted_lookup(members, hubs, [shared], row_id=members.columns)
+    spokes = salted_lookup(members, hubs, [shared], row_id=[node])
     return spokes.select("a", F.col(node).alias("b"))
 
 

@@ -15,7 +15,8 @@ _IN_QUOTES = r'(?:[^"]++|"")*+'
 _PLAIN = r"(?:[^,\r\n]++|\r(?!\n))*+"
 _CELL = rf'(?:"{_IN_QUOTES}"|(?!")){_PLAIN}'
 _RECORD = rf"{_CELL}(?:,{_CELL})*+"
-_NEXT_RECORD = rf"\G(?:\r?\n)*+(?!\z)(?:({_RECORD})(?:\r?\n|\z)|(?s:.++))"
+_EMPTY_LINES = r"(?:\r?\n)*+(?!\z)"
+_LINE_END = r"(?:\r?\n|\z)"
 _NEXT_CELL = rf'\G(?:"({_IN_QUOTES})")?+([^,]*+),'
 
 
@@ -24,9 +25,19 @@ def without_byte_order_mark(text: Column) -> Column:
     return F.when(text.startswith("\ufeff"), F.substr(text, F.lit(2))).otherwise(text)
 
 
+def split_pieces(text: Column, records_per_piece: int) -> Column:
+    """A text cut into its first record, and then runs of so many records.
+
+    If the text ends inside a quoted cell, the last element is the empty string.
+    """
+    line = f"(?:{_EMPTY_LINES}{_RECORD}{_LINE_END})"
+    piece = rf"\A{line}|{line}{{1,{records_per_piece}}}+"
+    return F.regexp_extract_all(text, F.lit(rf"\G(?:({piece})|{_EMPTY_LINES}(?s:.++))"), 1)
+
+
 def split_records(text: Column | str) -> Column:
-    """The records of a text, without empty lines. An unclosed quote makes the last one empty."""
-    return F.regexp_extract_all(text, F.lit(_NEXT_RECORD), 1)
+    """The records of a text whose quotes are all closed. Empty lines are not records."""
+    return F.regexp_extract_all(text, F.lit(rf"\G{_EMPTY_LINES}({_RECORD}){_LINE_END}"), 1)
 
 
 def split_cells(record: Column) -> Column:
@@ -40,6 +51,11 @@ def split_cells(record: Column) -> Column:
     return F.when(record.contains('"'), unquoted).otherwise(F.split(record, ","))
 
 
+def header_cells(text: Column | str) -> Column:
+    """The cells of a text that holds one record."""
+    return F.get(F.transform(split_records(text), split_cells), 0)
+
+
 def ends_in_quotes(line: Column, starts_in_quotes: bool) -> Column:
     """Whether a quoted cell is still open at the end of a line."""
     from_cell_start = F.concat(F.lit('"'), line) if starts_in_quotes else line

@@ -7,7 +7,7 @@ small and independent, so one large file is cut into cells by many tasks. Column
 * ``format``: csv, xlsx or null, by the file's ending alone;
 * ``found``: whether the file had any content to read;
 * ``header`` and ``data_rows``: its first row and the count of the others, null if it is unreadable;
-* ``piece_no`` and ``records``. Every file, readable or not, has a piece 0 without records.
+* ``piece_no`` and ``text``. Every file, readable or not, has a piece 0, which holds no data rows.
 """
 
 from collections.abc import Mapping
@@ -17,7 +17,13 @@ from pyspark.sql import functions as F
 
 from reachbook.functions.cells import null_if_missing
 from reachbook.schemas import MISSING_TOKENS
-from reachbook.sources.csv_text import split_cells, split_records, without_byte_order_mark
+from reachbook.sources.csv_text import (
+    header_cells,
+    split_cells,
+    split_pieces,
+    split_records,
+    without_byte_order_mark,
+)
 from reachbook.sources.workbook import workbook_as_csv
 
 RECORDS_PER_PIECE = 2_000
@@ -32,35 +38,36 @@ def file_format(file_name: str) -> Column:
 def open_files(files: DataFrame) -> DataFrame:
     """Cut files given as rows of ``file_id``, ``file_name`` and binary ``content`` into pieces."""
     identity = [column for column in files.columns if column != "content"]
-    content, records = F.col("content"), F.col("records")
+    content, texts = F.col("content"), F.col("texts")
     csv_text = F.when(F.col("format") == "csv", F.try_validate_utf8(content.cast("string")))
     workbook_text = workbook_as_csv(F.when(F.col("format") == "xlsx", content))
-    readable = F.try_element_at(records, F.lit(-1)) != ""
-    return (
+    cut = split_pieces(without_byte_order_mark(F.col("text")), RECORDS_PER_PIECE)
+    decoded = (
         # Decoding costs far more than moving the bytes, so files are spread evenly first.
         files.repartition("file_id")
         .withColumns({"format": file_format("file_name"), "found": F.isnotnull(content)})
         .withColumn("text", F.coalesce(csv_text, workbook_text))
-        .withColumn("records", split_records(without_byte_order_mark(F.col("text"))))
         # Filters do not pass a generator, so a later one cannot make Spark decode a file twice.
-        .select(*identity, "format", "found", F.explode(F.array(records)).alias("records"))
-        .withColumn("header", F.when(readable, F.get(records, 0)))
-        .withColumn("data_rows", F.when(readable, F.array_size(records) - 1).cast("bigint"))
-        .withColumn("piece_no", F.expr(
-            f"explode(sequence(0L, ceil(coalesce(data_rows, 0) / {RECORDS_PER_PIECE})))"
-        ))
-        .withColumn("records", F.expr(
-            f"if(piece_no > 0, slice(records, 2 + int(piece_no - 1) * {RECORDS_PER_PIECE}, "
-            f"{RECORDS_PER_PIECE}), NULL)"
-        ))
+        .select(*identity, "format", "found", F.explode(F.array(cut)).alias("texts"))
+    )
+    last = F.try_element_at(texts, F.lit(-1))
+    readable, full_pieces = last != "", F.array_size(texts).cast("bigint") - 2
+    data_rows = full_pieces * RECORDS_PER_PIECE + F.array_size(split_records(last))
+    return (
+        decoded.withColumns({
+            "header": F.when(readable, F.get(texts, 0)),
+            "data_rows": F.when(readable, F.greatest(data_rows, F.lit(0))),
+        })
+        .select("*", F.posexplode_outer(F.when(readable, texts)).alias("piece_no", "text"))
+        .drop("texts")
         .repartition("file_id", "piece_no")
-        .withColumn("header", split_cells(F.col("header")))
+        .withColumns({"piece_no": F.zeroifnull("piece_no"), "header": header_cells("header")})
     )
 
 
 def file_facts(pieces: DataFrame) -> DataFrame:
     """One row per file, readable or not."""
-    return pieces.where("piece_no = 0").drop("piece_no", "records")
+    return pieces.where("piece_no = 0").drop("piece_no", "text")
 
 
 def reading_problem() -> Column:
@@ -105,8 +112,9 @@ def _lines(pieces: DataFrame, missing: tuple[str, ...]) -> DataFrame:
     def cells(record: Column) -> Column:
         return F.transform(split_cells(record), lambda cell: null_if_missing(cell, missing))
 
+    records = F.when(F.col("piece_no") > 0, split_records("text"))
     return (
-        pieces.select("*", F.posexplode_outer(F.transform("records", cells)).alias("_at", "cells"))
-        .withColumn("line_no", F.expr(f"(piece_no - 1) * {RECORDS_PER_PIECE} + _at + 1"))
-        .drop("piece_no", "records", "_at")
+        pieces.select("*", F.posexplode_outer(F.transform(records, cells)).alias("_at", "cells"))
+        .withColumn("line_no", F.expr(f"(piece_no - 1L) * {RECORDS_PER_PIECE} + _at + 1"))
+        .drop("piece_no", "text", "_at")
     )

@@ -98,3 +98,15 @@ def test_an_unsound_file_is_reported_and_can_be_offered_again(spark, store):
     assert_rows(offer("a", b"phone_number,URL\n"), [("missing_columns", problem)])
     assert_rows(offer("b", PAYMENT.encode()), [("sound", None)])
     assert store.read(loading.TYPED["payment"]).count() == 12
+
+
+def test_a_large_file_in_one_table_row_is_not_copied_for_each_piece(spark, store):
+    rows = 1_500_000
+    files = spark.range(1, 2).selectExpr(
+        "id AS file_id", "id AS run_id", "'imports' AS kind", "'big.csv' AS file_name",
+        f"binary('phone_number,id\\n' || repeat('999000000000,S0123456789\\n', int(id) * {rows})) "
+        "AS content",
+    )
+    loading.load_raw(store, "only", files)
+    lines = store.read(loading.RAW["imports"]).selectExpr("count(DISTINCT line_no)", "max(line_no)")
+    assert_rows(lines, [(rows, rows)])

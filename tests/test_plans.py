@@ -50,4 +50,4 @@ def test_every_window_is_within_a_block_or_over_block_totals(plan, name):
 def test_export_files_are_filtered_in_the_scan_and_decoded_once(plan):
     check = plan("sent_on_order_check")
     assert "EqualTo(kind,voice)" in check
-    assert check.count("first_sheet_as_csv(") == 1 and check.count(r"(?!\z)") == 1
+    assert check.count("first_sheet_as_csv(") == 1 and check.count("(?s:.++)") == 1
