@@ -17,6 +17,7 @@ from reachbook.plans.engagement import paid_phones, per_link
 from reachbook.plans.report import prepared, report_facts
 from reachbook.schemas import LISTING_ORDER, TAGS
 from reachbook.sources.tables import Outreach, both_channels
+from reachbook.workspace import materialize
 
 FUNNEL_STAGES = ("called", "reached", "texted", "clicked", "paid")
 LINK_CLASSES = ("paid", "failed", "clicked", "unopened", "no_link")
@@ -103,6 +104,35 @@ def keypress_outcomes(calls: DataFrame, payments: DataFrame) -> DataFrame:
     )
 
 
+def script_comparison(calls: DataFrame, payments: DataFrame) -> DataFrame:
+    """Whether a call script (``tag4``) gets more people to pay than its campaign's other scripts.
+
+    A phone counts under the script of its latest answered call. ``z_score`` is that of the pooled
+    test of two proportions: beyond about 2 either way, chance alone is an unlikely explanation.
+    """
+    scripts = materialize(
+        without_nulls(latest_reached_calls(calls, "tag1", "tag4"), "tag1", "tag4")
+        .join(paid_phones(payments).withColumn("paid", F.lit(True)), "phone_number", "left")
+        .groupBy("tag1", "tag4")
+        .agg(F.count("*").alias("phones"), F.count("paid").alias("paid_phones")),
+        "scripts",
+    )
+    campaigns = scripts.groupBy("tag1").agg(
+        F.sum("phones").alias("all_phones"), F.sum("paid_phones").alias("all_paid")
+    )
+    phones, paid = F.col("phones"), F.col("paid_phones")
+    others = F.nullifzero(F.col("all_phones") - phones)
+    rate, others_rate = paid / phones, (F.col("all_paid") - paid) / others
+    pooled = F.col("all_paid") / F.col("all_phones")
+    standard_error = F.sqrt(pooled * (1 - pooled) * (1 / phones + 1 / others))
+    return lookup(scripts, campaigns, ["tag1"]).select(
+        *scripts.columns,
+        rate.alias("paid_rate"),
+        others_rate.alias("others_paid_rate"),
+        F.try_divide(rate - others_rate, standard_error).alias("z_score"),
+    )
+
+
 def campaign_overlap(calls: DataFrame, texts: DataFrame) -> DataFrame:
     """The exact shared audience of every two campaigns that have a phone in common.
 

@@ -30,6 +30,11 @@ def keypress_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     return campaigns.keypress_outcomes(*read_tables(spark, data_dir, *_CALLS_AND_PAYMENTS))
 
 
+def script_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether a call script gets more people to pay than its campaign's other scripts."""
+    return campaigns.script_comparison(*read_tables(spark, data_dir, *_CALLS_AND_PAYMENTS))
+
+
 def campaign_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far campaigns share phones."""
     return campaigns.campaign_overlap(*read_tables(spark, data_dir, *_CALLS_AND_TEXTS))

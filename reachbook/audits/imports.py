@@ -3,11 +3,14 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from reachbook.functions.phones import phone_digits
 from reachbook.operators.columns import union_by_name, without_nulls
 from reachbook.operators.joins import salted_lookup
+from reachbook.operators.picks import first_per_key
 from reachbook.operators.running import position_block, running
 from reachbook.plans.contacts import ROSTER_KEY, dedup_import_summary
 from reachbook.schemas import LISTING_ORDER
+from reachbook.workspace import materialize
 
 
 def import_reconciliation(calls: DataFrame, texts: DataFrame, imports: DataFrame) -> DataFrame:
@@ -50,3 +53,29 @@ def import_file_contribution(imports: DataFrame) -> DataFrame:
     )
     roster_size = {"roster_size": (F.sum, F.col("kept_rows"))}
     return running(files, [], ["file_no"], roster_size, position_block("file_no"))
+
+
+def slipped_import_rows(texts: DataFrame, imports: DataFrame) -> DataFrame:
+    """Import rows whose phone column has slipped by a line, with the number that belongs there.
+
+    Such a row lists not the number that its own id was first ``texted`` at, but that of the row
+    above or below it. Numbers are compared by their digits.
+    """
+    sent = texts.select("msg_id", "row_no", phone_digits("phone_number"))
+    sent = without_nulls(sent.toDF("id", "row_no", "texted"), "id", "texted")
+    sent = first_per_key(sent, ["id"], ["row_no"]).drop("row_no")
+    rows = imports.select(*LISTING_ORDER, "id", "phone_number")
+    rows = materialize(salted_lookup(rows, sent, ["id"], "left", LISTING_ORDER), "texted-listings")
+    row = F.struct(*rows.columns)
+    neighbours = running(
+        rows, ["file_no"], ["line_no"], {"above": (F.max, row)}, position_block("line_no", bits=16),
+        include_current=False,
+    )
+    listed = phone_digits("own.phone_number")
+    return (
+        neighbours.withColumn("below", row)
+        .selectExpr("stack(2, below, above, above, below) AS (own, other)")
+        .where((listed == F.col("other.texted")) & (listed != F.col("own.texted")))
+        .select("own.*")
+        .distinct()
+    )

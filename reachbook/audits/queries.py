@@ -45,6 +45,11 @@ def import_file_contribution(spark: SparkSession, data_dir: str) -> DataFrame:
     return imports.import_file_contribution(read_table(spark, data_dir, "import_rows"))
 
 
+def slipped_import_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Import rows whose phone column has slipped by a line, with the number that belongs there."""
+    return imports.slipped_import_rows(*read_tables(spark, data_dir, "sms_messages", "import_rows"))
+
+
 def repeated_and_late_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exported rows that are repeats or out of time order, per channel and day."""
     tables = read_tables(spark, data_dir, "voice_calls", "sms_messages")

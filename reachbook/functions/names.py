@@ -5,7 +5,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_ASIDES = r'"[^"]*"|<[^>]*>|\([^)]*\)|\[[^\]]*\]'
+_ASIDES = r'"[^"]*"|<[^>]*>|\([^)]*\)|\[[^\]]*\]|\bc/o\b.*'
 _ACCENTS = r"\p{InCombiningDiacriticalMarks}"
 _WORD = r"[\p{L}\p{M}\p{N}]+"
 
@@ -13,8 +13,8 @@ _WORD = r"[\p{L}\p{M}\p{N}]+"
 def name_key(name: Column | str) -> Column:
     """A name's different words in alphabetical order, or null if it has none.
 
-    Case, accents, punctuation, word order and asides in quotes or brackets make no difference:
-    ``Doe, José "Pepe"`` and ``JOSE DOE`` both give ``doe jose``.
+    Case, accents, punctuation, word order, asides in quotes or brackets and a c/o address make no
+    difference: ``Doe, José "Pepe"`` and ``JOSE DOE`` both give ``doe jose``.
     """
 
     @F.arrow_udf("string")

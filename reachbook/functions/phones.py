@@ -16,4 +16,4 @@ def numeric_phone(phone: Column | str) -> Column:
 def phone_digits(phone: Column | str) -> Column:
     """A phone's significant digits however it is punctuated, or null if it has none."""
     digits = F.regexp_replace(F.trim(phone), r"\.0\z|\D", "")
-    return F.nullif(F.ltrim(digits, F.lit("0")), F.lit(""))
+    return F.regexp_substr(digits, F.lit(r"[1-9]\d*"))

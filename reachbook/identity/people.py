@@ -8,7 +8,8 @@ spelling, at a number. Two aliases are one person if
 * they are nearly the same name at one number (a misspelling).
 
 So namesakes at unrelated numbers stay apart, and so do different names on a shared handset. A
-placeholder number, which is home to very many names, is no evidence for either rule.
+placeholder number, which is home to very many names, is no evidence for either rule. Nor does a
+placeholder id, which comes with many numbers, say where a listing's home is.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -21,12 +22,13 @@ from reachbook.operators.columns import union_by_name, without_nulls
 from reachbook.operators.components import connected_components
 from reachbook.operators.joins import lookup, salted_lookup
 from reachbook.operators.near_pairs import near_pairs
-from reachbook.operators.picks import commonest_per_key, first_per_key
+from reachbook.operators.picks import commonest_per_key
 from reachbook.plans.engagement import per_link
 from reachbook.schemas import LISTING_ORDER
 from reachbook.workspace import materialize
 
 MAX_NAMES_PER_HANDSET = 12
+MAX_NUMBERS_PER_ID = 4
 # A misspelling changes at most one character in this many, so that "Jo Li" is not "Bo Li".
 CHARACTERS_PER_EDIT = 7
 
@@ -98,9 +100,15 @@ def _with_home(texts: DataFrame, imports: DataFrame) -> DataFrame:
         texts.select(F.expr("msg_id AS id"), phone_digits("phone_number").alias("home"), "row_no"),
         imports.selectExpr("id", "listed AS home", *LISTING_ORDER),
     ])
-    texts_first = [F.isnull("row_no"), "row_no", *LISTING_ORDER]
-    homes = first_per_key(without_nulls(claims, "id", "home"), ["id"], texts_first)
-    return _attach(imports, homes.select("id", "home"), "id").withColumns(
+    texts_first = F.struct(F.isnull("row_no"), "row_no", *LISTING_ORDER)
+    homes = (
+        without_nulls(claims, "id", "home")
+        .groupBy("id", "home")
+        .agg(F.min(texts_first).alias("first_claim"))
+        .groupBy("id")
+        .agg(F.when(F.count("*") <= MAX_NUMBERS_PER_ID, F.min_by("home", "first_claim")))
+    )
+    return _attach(imports, homes.toDF("id", "home"), "id").withColumns(
         {"home": F.coalesce("home", "listed"), "name_key": name_key("name")}
     )
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 FILTER_WORDS = 1 << 21
 
 
-def sieve(rows: DataFrame, keys: DataFrame, words: int = FILTER_WORDS) -> DataFrame:
+def sieve(rows: DataFrame, keys: DataFrame) -> DataFrame:
     """Keep the rows that agree with a row of ``keys`` in all its columns, and perhaps some others.
 
     This is a Bloom filter with two bits per key. It depends on the key alone, so every key keeps
@@ -16,7 +16,7 @@ def sieve(rows: DataFrame, keys: DataFrame, words: int = FILTER_WORDS) -> DataFr
     types = dict(rows.dtypes)
     columns = ", ".join(f"CAST(`{column}` AS {types[column]})" for column in keys.columns)
     key_hash = f"xxhash64({columns})"
-    word = f"pmod({key_hash} >> 12, {words})"
+    word = f"pmod({key_hash} >> 12, {FILTER_WORDS})"
     bits = f"(1L << int({key_hash} & 63) | 1L << int({key_hash} >> 6 & 63))"
     marked = keys.groupBy(F.expr(f"{word} AS _word")).agg(F.expr(f"bit_or({bits}) AS _bits"))
     passes = F.expr(f"{word} = _word AND (_bits & {bits}) = {bits}")

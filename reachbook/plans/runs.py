@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 from reachbook.errors import InputError
 from reachbook.functions.cells import amount_text
 from reachbook.ingest.exports import FILE_FIELDS, Exports, unpack
-from reachbook.operators.joins import lookup
+from reachbook.operators.joins import salted_lookup
+from reachbook.plans.contacts import filter_reached
 from reachbook.plans.delivery import write_report, write_report_folders
 from reachbook.plans.report import EXACT, Matching, combined_report
 from reachbook.schemas import EXPORT_LAYOUTS
@@ -71,8 +72,10 @@ def write_run_reports(exports: Exports, output: str) -> DataFrame:
     """Write the report of every good run to ``output/run_id=<id>``, and return the rows of all."""
     good = run_outcomes(exports).where("outcome = 'written'").select("run_id")
     outreach = _as_outreach(exports)
-    outreach = outreach._replace(calls=lookup(outreach.calls, good, ["run_id"], "semi"))
-    reports = materialize(combined_report(outreach, scope=["run_id"]), "run-reports")
+    # Without its calls a failed run has no report rows, so the other inputs need no such filter.
+    calls = salted_lookup(filter_reached(outreach.calls), good, ["run_id"], "semi")
+    reports = combined_report(outreach._replace(calls=calls), scope=["run_id"])
+    reports = materialize(reports, "run-reports")
     write_report_folders(reports, output, good)
     return reports
 

@@ -1,11 +1,12 @@
 """A Spark session with the settings that suit these jobs. Results do not depend on them."""
 
-from pyspark import SparkConf
 from pyspark.sql import SparkSession
 
 DEFAULT_SETTINGS = {
     # Split a skewed join even when the step after it then needs a shuffle of its own.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Join by hashing instead of sorting where every partition of one side turns out this small.
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     # Links and import pairs never expire, so streaming state has to live off the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -17,7 +18,7 @@ DEFAULT_SETTINGS = {
 def build_session(app_name: str = "reachbook") -> SparkSession:
     """Get or create a session. Settings given to ``spark-submit`` win over the defaults."""
     spark = SparkSession.builder.appName(app_name).getOrCreate()
-    submitted: SparkConf = spark.sparkContext.getConf()
+    submitted = spark.sparkContext.getConf()
     for setting, value in DEFAULT_SETTINGS.items():
         if not submitted.contains(setting):
             spark.conf.set(setting, value)

@@ -79,6 +79,8 @@ class Store:
     @contextmanager
     def delivery(self, delivery_id: str) -> Iterator["Draft"]:
         """Change tables within a ``with`` block. If the block fails, none of them changes."""
+        if self.has_applied(delivery_id):
+            raise RuntimeError(f"delivery {delivery_id} has been applied to {self.root} before")
         draft = self._draft()
         yield draft
         if self._draft().version != draft.version:

@@ -24,8 +24,12 @@ _TEXT = "sms_row_no bigint, sms_sent_on timestamp_ntz, sms_status string"
 FOLLOWUPS = Table(
     "call_followups", f"phone_number string, {_CALL}, {_TEXT}", key=("call_row_no", "sms_row_no")
 )
-_CALLS = Table("followup_calls", f"phone_number string, {_CALL}")
-_TEXTS = Table("followup_texts", f"phone_number string, {_TEXT}")
+
+# A follow-up lies in its call's clock hour or the next, so a call is filed under both. Matching on
+# the hour spreads a busy phone over many tasks, and leaves its other hours untouched.
+_SLOT = ("phone_number", "hour")
+_CALLS = Table("followup_calls", f"phone_number string, hour bigint, {_CALL}")
+_TEXTS = Table("followup_texts", f"phone_number string, hour bigint, {_TEXT}")
 
 
 def start_call_followups(
@@ -37,43 +41,32 @@ def start_call_followups(
     return start_merging(messages, store, FOLLOWUPS.name, _merge_batch, trigger)
 
 
-def pair_followups(calls: DataFrame, texts: DataFrame) -> DataFrame:
-    """Pair calls with the texts to their phone from the same moment to one hour later.
-
-    Such a text lies in the call's clock hour or the next. Joining on the hour too spreads a busy
-    phone over many tasks, and never compares rows that are far apart.
-    """
-    call_hour = time_slot("call_sent_on", FOLLOWUP_SECONDS)
-    calls = calls.withColumn("hour", F.explode(F.array(call_hour, call_hour + 1)))
-    texts = texts.withColumn("hour", time_slot("sms_sent_on", FOLLOWUP_SECONDS))
-    deadline = f"call_sent_on + INTERVAL {FOLLOWUP_SECONDS} SECONDS"
-    return (
-        lookup(calls, texts, ["phone_number", "hour"])
-        .where(f"sms_sent_on BETWEEN call_sent_on AND {deadline}")
-        .drop("hour")
-    )
-
-
 def _merge_batch(store: Store, delivery_id: str, messages: DataFrame) -> None:
+    messages = messages.withColumn("hour", time_slot("sent_on", FOLLOWUP_SECONDS))
     calls = messages.where("channel = 'voice'").selectExpr(
-        "phone_number", "row_no AS call_row_no", "sent_on AS call_sent_on"
+        *_SLOT, "row_no AS call_row_no", "sent_on AS call_sent_on"
     )
+    filed_calls = calls.withColumn("hour", F.expr("explode(array(hour, hour + 1))"))
     texts = messages.where("channel = 'sms'").selectExpr(
-        "phone_number", "row_no AS sms_row_no", "sent_on AS sms_sent_on",
-        "delivery_status AS sms_status",
+        *_SLOT, "row_no AS sms_row_no", "sent_on AS sms_sent_on", "delivery_status AS sms_status"
     )
     with store.delivery(delivery_id) as tables:
-        earlier_calls = tables.read(_CALLS, texts.select("phone_number"))
-        earlier_texts = tables.read(_TEXTS, calls.select("phone_number"))
+        earlier_calls = tables.read(_CALLS, texts.select(*_SLOT))
+        earlier_texts = tables.read(_TEXTS, filed_calls.select(*_SLOT))
         pairs = union_by_name([
-            pair_followups(earlier_calls, texts).withColumn("call_was_known", F.lit(True)),
-            pair_followups(calls, earlier_texts.unionByName(texts)),
+            _pairs(earlier_calls, texts).withColumn("call_was_known", F.lit(True)),
+            _pairs(filed_calls, earlier_texts.unionByName(texts)),
         ])
         pairs = materialize(pairs, "followups")
         unmatched = calls.join(pairs.select("call_row_no").distinct(), "call_row_no", "anti")
         no_longer_unmatched = pairs.where("call_was_known").select("call_row_no").distinct()
         tables.write({
             FOLLOWUPS: union_by_name([pairs, unmatched, deleting(no_longer_unmatched)]),
-            _CALLS: calls,
+            _CALLS: filed_calls,
             _TEXTS: texts,
         })
+
+
+def _pairs(filed_calls: DataFrame, texts: DataFrame) -> DataFrame:
+    end = f"call_sent_on + INTERVAL {FOLLOWUP_SECONDS} SECONDS"
+    return lookup(filed_calls, texts, _SLOT).where(f"sms_sent_on BETWEEN call_sent_on AND {end}")

@@ -47,7 +47,7 @@ _CHOICES = {
     "delivery_status": [None, "reached", "Reached ", "Busy", "Delivered", "Reached", "Reached"],
     "duration": [None, -1, 0, 7, 30, 31, 95, 86_400, 2**53 + 1],
     "response_value": [None, "", "1", "01", "1,2", "#"],
-    "tag1": _LABELS + ["spring"] * 8, "tag2": _LABELS, "tag3": _LABELS[:3], "tag4": [None],
+    "tag1": _LABELS + ["spring"] * 8, "tag2": _LABELS, "tag3": [None], "tag4": _LABELS[:4],
     "tag5": _NOTES,
     "url": [None, "", "u1", "U1", "u2"],
     "status": [

@@ -45,6 +45,7 @@ def test_each_rule_of_identity(spark):
             ("a1", "101", "101", "José Marlowe"), ("a2", "+101", "0101", 'MARLOWE, Jose "Pepe"'),
             ("a3", None, "1-01", "José Marlow"), ("a4", "101", "101", "José Marlowe"),
             ("a5", "101", "101", "José arlowe"), ("a1", None, "101", None),
+            ("a6", "101", "101", "José Marlowe\nc/o the bakery"),
         ],
         "shares that handset": [("b1", "101", "101", "Ines Marlowe")],
         "unknown on that handset": [("b2", "101", "101", None)],
@@ -61,6 +62,7 @@ def test_each_rule_of_identity(spark):
         "nothing known": [(None, None, None, None)],
         "nothing known either": [(None, None, "unknown", None)],
         **{f"at the desk {n}": [(f"h{n}", DESK, DESK, f"Desk Visitor {n}")] for n in range(20)},
+        **{f"without a real id {n}": [("0", None, f"2{n}", "Sam Okoro")] for n in range(6)},
         **{f"unknown at the desk {n}": [(f"i{n}", DESK, DESK, None)] for n in range(2)},
     }
     truth = [person for person, listings in persons.items() for _ in listings]

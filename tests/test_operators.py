@@ -81,10 +81,11 @@ def test_adaptive_execution_can_split_a_lookup_into_an_aggregate(spark, settings
 
 
 @pytest.mark.parametrize(("words", "most_others"), [(1, 5_000), (64, 1_000), (1 << 20, 0)])
-def test_a_sieve_keeps_its_keys_and_never_part_of_a_key(spark, words, most_others):
+def test_a_sieve_keeps_its_keys_and_never_part_of_a_key(spark, monkeypatch, words, most_others):
+    monkeypatch.setattr("reachbook.operators.sieve.FILTER_WORDS", words)
     rows = spark.range(10_000).selectExpr("nullif(id div 2, 0) AS key")
     keys = spark.range(500).selectExpr("nullif(int(id), 0) AS key")
-    kept = dict(sieve(rows, keys, words).groupBy("key").count().collect())
+    kept = dict(sieve(rows, keys).groupBy("key").count().collect())
     assert set(kept) >= {None, *range(1, 500)} and set(kept.values()) == {2}
     assert len(kept) <= 500 + most_others
 

@@ -53,6 +53,13 @@ def test_a_failed_delivery_changes_no_table(spark, store):
     assert [store.has_applied(name) for name in ("day/1*", "1*", "day/2")] == [True, False, False]
 
 
+def test_a_delivery_id_cannot_be_used_twice(spark, store):
+    deliver(store, "1", {LOG: rows(spark, ("a", 1))})
+    with pytest.raises(RuntimeError, match="has been applied"):
+        deliver(store, "1", {LOG: rows(spark, ("a", 1))})
+    assert_rows(store.read(LOG), [("a", 1)])
+
+
 def test_a_second_writer_is_noticed(spark, store):
     with pytest.raises(RuntimeError, match="another writer"), store.delivery("slow"):
         deliver(store, "fast", {KEYED: rows(spark, ("a", 1))})

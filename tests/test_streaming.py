@@ -1,5 +1,6 @@
 """The streaming jobs, fed out of order, restarted after every batch, and made to redo one."""
 
+import os
 from datetime import timedelta
 
 import pytest
@@ -74,12 +75,26 @@ def test_link_state(streamed):
     assert_rows(streamed("link_state").read(aggregates.LINK_STATE), expected)
 
 
-def test_each_import_pair_is_appended_once(streamed):
-    roster = streamed("roster").read(aggregates.ROSTER)
+def assert_first_listings(roster):
     pairs = by_hand.grouped(IMPORTS, "phone_number", "id").values()
     assert_rows(roster, [[rows[0][column] for column in roster.columns] for rows in pairs])
 
 
+def test_each_import_pair_is_appended_once(streamed):
+    assert_first_listings(streamed("roster").read(aggregates.ROSTER))
+
+
+def test_pairs_are_appended_once_when_batches_follow_without_a_restart(spark, store, tmp_path):
+    for batch, rows in enumerate(whole_files(IMPORTS, 4)):
+        path = tmp_path / "import_rows.parquet" / f"{batch}.parquet"
+        write_rows(path, "import_rows", rows)
+        os.utime(path, (0, 1_700_000_000 + batch * 30 * 86_400))
+    imports = stream_table(spark, str(tmp_path), "import_rows", maxFilesPerTrigger="1")
+    aggregates.start_import_dedup(imports, store).awaitTermination()
+    assert store.has_applied("roster-3")
+    assert_first_listings(store.read(aggregates.ROSTER))
+
+
 def test_hourly_delivery(streamed):
     full_hour = {"minute": 0, "second": 0, "microsecond": 0}
     hours = [row | {"hour": row["sent_on"].replace(**full_hour)} for row in MESSAGES]
