@@ -65,7 +65,7 @@ class Location:
 
         The file is built under another name and renamed, so readers never see half of it.
         """
-        draft = self._hadoop("fs.Path")(self._path.getParent(), f".draft-{uuid4().hex}")
+        draft = self._new_draft()
         with closing(self._system.create(draft)) as output:
             output.write(text.encode())
             for source in copies:
@@ -82,6 +82,7 @@ class Location:
         parts = [Location(self._spark, path) for path in paths]
         joined = Location(self._spark, f"{paths[0]}.joined")
         system = joined._system
+        self._system.mkdirs(self._path.getParent())
         same_system = system.getUri().equals(self._system.getUri())
         if same_system and system.hasPathCapability(joined._path, "fs.capability.paths.concat"):
             filled = [part._path for part in parts if system.getFileStatus(part._path).getLen()]
@@ -91,12 +92,17 @@ class Location:
         elif same_system and system.getScheme() == "file":
             target, *sources = (file._path.toUri().getPath() for file in (joined, *parts))
             _join_on_executors(self._spark, sources, target)
-            self._take_over(joined._path)
+            # Between two disks a rename is a copy, which must not be seen half done.
+            draft = self._new_draft()
+            system.rename(joined._path, draft)
+            self._take_over(draft)
         else:
             self.publish(copies=parts)
 
+    def _new_draft(self):
+        return self._hadoop("fs.Path")(self._path.getParent(), f".draft-{uuid4().hex}")
+
     def _take_over(self, draft) -> None:
-        self._system.mkdirs(self._path.getParent())
         if not self._system.rename(draft, self._path):
             # HDFS and object stores rename onto an existing file only when told to.
             overwrite = self._hadoop("fs.Options$Rename").OVERWRITE

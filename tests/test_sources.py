@@ -153,6 +153,16 @@ def test_folder_scans(spark, data_dir, tmp_path, scan, formats):
     assert_rows(unreadable.selectExpr(file_id), damaged)
 
 
+def test_no_file_in_a_folder_is_passed_over(spark, tmp_path):
+    (tmp_path / "run_id=1").mkdir()
+    written(tmp_path, {"a.csv": "n\n1", "_b.csv": "n\n2", "run_id=1/c.csv": "n\n3"})
+    rows, unreadable = paths.scan_csv(spark, str(tmp_path))
+    assert_rows(rows.select("file_name", "cells"), [("a.csv", ["1"]), ("_b.csv", ["2"])])
+    assert_rows(unreadable, [])
+    with pytest.raises(InputError, match="is not a folder"):
+        paths.scan_csv(spark, str(tmp_path / "mistyped"))
+
+
 def test_listed_files_are_stacked_by_header_and_typed(spark, tmp_path):
     contents = {"b.csv": "id,Amount (in `.`)\nS9,1.5\n", "a.XLSX": workbook_of(LATER_IMPORTS)}
     listed = written(tmp_path, contents)
