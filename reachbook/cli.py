@@ -80,7 +80,10 @@ def _stream(options: Namespace) -> None:
 
 def _table(options: Namespace) -> None:
     """Show or export a stored table."""
-    _deliver(Store(build_session(), options.store).read(STORED_TABLES[options.name]), options)
+    store, table = Store(build_session(), options.store), STORED_TABLES[options.name]
+    if not store.holds(table):
+        raise InputError(f"{options.store} has no table {table.name}")
+    _deliver(store.read(table), options)
 
 
 def _query(options: Namespace) -> None:

@@ -14,9 +14,10 @@ from pyspark.sql import functions as F
 
 from reachbook.errors import InputError
 from reachbook.operators.columns import require_columns, without_nulls
+from reachbook.session import shuffle_partitions
 
 # A hot key holds more than one row in this many. So there are fewer than this many of them, which
-# bounds their broadcast list at two numbers each.
+# bounds their broadcast list at two numbers each, and they have at most twice as many slices.
 MAX_HOT_KEYS = 100_000
 MAX_SLICES = 4_096
 LOOKUP_ROWS_PER_SLICE = 10_000
@@ -70,7 +71,10 @@ def salted_join(
     hot_right = _hot_keys(right, keys, rows_per_slice)
     left = _copy(_deal(left, keys, hot_left, left.columns, "_down"), keys, hot_right, "_across")
     right = _copy(_deal(right, keys, hot_right, right.columns, "_across"), keys, hot_left, "_down")
-    return lookup(left, right, [*keys, "_down", "_across"]).drop("_down", "_across")
+    # Judging by the inputs, Spark would broadcast a side or merge the cells into a few tasks. The
+    # hint and the fixed number of partitions prevent that.
+    left, right = _by_cell(left, keys), _by_cell(right, keys).drop(*keys)
+    return left.join(right.hint("merge"), "_cell").drop("_cell")
 
 
 def join_with_suffixes(
@@ -114,10 +118,9 @@ def _require_same_types(left: DataFrame, right: DataFrame, keys: Sequence[str])
 def _hot_keys(df: DataFrame, keys: Sequence[str], rows_per_slice: int) -> DataFrame:
     """The hashes of the hot keys, and the number of slices that each needs."""
     counts = df.groupBy(F.xxhash64(*keys).alias("_key_hash")).count()
-    least_hot = counts.selectExpr(f"greatest(sum(count) / {MAX_HOT_KEYS}, {rows_per_slice})")
-    return counts.where(F.col("count") > least_hot.scalar()).selectExpr(
-        "_key_hash", f"least(ceil(count / {rows_per_slice}), {MAX_SLICES}) AS _slices"
-    )
+    slice_rows = counts.selectExpr(f"greatest(sum(count) / {MAX_HOT_KEYS}, {rows_per_slice})")
+    slices = F.least(F.ceil(F.col("count") / slice_rows.scalar()), F.lit(MAX_SLICES))
+    return counts.select("_key_hash", slices.alias("_slices")).where("_slices > 1")
 
 
 def _with_slices(df: DataFrame, keys: Sequence[str], hot: DataFrame) -> DataFrame:
@@ -136,3 +139,13 @@ def _copy(df: DataFrame, keys: Sequence[str], hot: DataFrame, name: str) -> Data
     """Repeat each row for every slice of its key."""
     every = F.expr("explode(sequence(0L, coalesce(_slices, 1) - 1))")
     return _with_slices(df, keys, hot).withColumn(name, every).drop("_key_hash", "_slices")
+
+
+def _by_cell(df: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Partition by key and slices as one struct, within which nulls are equal.
+
+    The cast makes all its fields nullable. Sides that differ in that are shuffled once more.
+    """
+    cells = df.withColumn("_cell", F.struct(*keys, "_down", "_across")).drop("_down", "_across")
+    cells = cells.withColumn("_cell", F.col("_cell").cast(dict(cells.dtypes)["_cell"]))
+    return cells.repartition(shuffle_partitions(df.sparkSession), "_cell")

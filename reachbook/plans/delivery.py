@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from reachbook.functions.cells import parse_time
 from reachbook.plans.report import campaign_reports
 from reachbook.schemas import REPORT_COLUMNS, REPORT_HEADINGS
+from reachbook.session import shuffle_partitions
 from reachbook.sinks.csv_files import sink_csv, sink_csv_folders
 from reachbook.sources.paths import open_paths
 from reachbook.sources.pieces import named_rows
@@ -41,7 +42,7 @@ def write_report_folders(report: DataFrame, path: str, folders: DataFrame) -> No
     """Overwrite a subfolder of ``path`` for each row of ``folders``, a column of ``report``."""
     order = [*folders.columns, *_delivery_order()]
     # The work lies in the number of files, not their size, so small partitions must not be merged.
-    tasks = int(report.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    tasks = shuffle_partitions(report.sparkSession)
     ordered = report.repartitionByRange(tasks, *order).sortWithinPartitions(*order)
     sink_csv_folders(rename_report_columns(ordered), path, folders)
 

@@ -23,3 +23,8 @@ def build_session(app_name: str = "reachbook") -> SparkSession:
         if not submitted.contains(setting):
             spark.conf.set(setting, value)
     return spark
+
+
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The full width of a shuffle, for work that is not in proportion to its input's size."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))

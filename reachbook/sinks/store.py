@@ -72,8 +72,12 @@ class Store:
         """Whether a delivery with this id has been committed."""
         return self._log.last_child(f"*@{_file_name(delivery_id)}") is not None
 
+    def holds(self, table: Table) -> bool:
+        """Whether any committed delivery has written to a table."""
+        return table.name in self._draft().folders
+
     def read(self, table: Table) -> DataFrame:
-        """A table as of the latest commit."""
+        """A table as of the latest commit. One that was never written to is empty."""
         return self._draft().read(table)
 
     @contextmanager

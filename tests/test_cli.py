@@ -60,3 +60,5 @@ def test_merged_and_streamed_tables_can_be_exported(run, odd_dir, tmp_path):
     for table, keys in {"sms_status": messages, "link_state": links}.items():
         assert run("table", table, *store, "--parquet", tmp_path / table) == 0
         assert pq.read_table(tmp_path / table).num_rows == len(keys)
+    assert run("table", "report", *store, "--csv", tmp_path / "never made") == 1
+    assert not (tmp_path / "never made").exists()

@@ -66,6 +66,16 @@ def test_salting_spreads_one_key_over_all_tasks(spark):
     assert largest_share(joins.salted_join(table, rows, ["key"])) < 0.25
 
 
+def test_small_inputs_with_a_large_output_are_still_spread(spark, settings):
+    left = spark.range(0, 1_000, 1, 1).selectExpr("id AS a", "string(id div 1000) AS key")
+    with settings({
+        "spark.sql.autoBroadcastJoinThreshold": "1g",
+        "spark.sql.adaptive.coalescePartitions.enabled": "true",
+    }):
+        pairs = joins.salted_join(left, left.toDF("b", "key"), ["key"], rows_per_slice=50)
+        assert largest_share(pairs) < 0.25
+
+
 def test_adaptive_execution_can_split_a_lookup_into_an_aggregate(spark, settings):
     rows = spark.range(0, 200_000, 1, 16).selectExpr("id", "string(if(id % 3 = 0, 0, id)) AS key")
     joined = joins.lookup(rows, rows.groupBy("key").count(), ["key"])
