@@ -7,11 +7,12 @@ from pyspark.sql import functions as F
 FILTER_WORDS = 1 << 21
 
 
-def sieve(rows: DataFrame, keys: DataFrame) -> DataFrame:
+def sieve(rows: DataFrame, keys: DataFrame, how: str = "semi") -> DataFrame:
     """Keep the rows that agree with a row of ``keys`` in all its columns, and perhaps some others.
 
     This is a Bloom filter with two bits per key. It depends on the key alone, so every key keeps
-    all its rows or none, and the same keys pass in every table.
+    all its rows or none, and the same keys pass in every table. With ``how`` set to ``anti`` the
+    other rows are kept, which are certain to agree with no key.
     """
     types = dict(rows.dtypes)
     columns = ", ".join(f"CAST(`{column}` AS {types[column]})" for column in keys.columns)
@@ -20,4 +21,4 @@ def sieve(rows: DataFrame, keys: DataFrame) -> DataFrame:
     bits = f"(1L << int({key_hash} & 63) | 1L << int({key_hash} >> 6 & 63))"
     marked = keys.groupBy(F.expr(f"{word} AS _word")).agg(F.expr(f"bit_or({bits}) AS _bits"))
     passes = F.expr(f"{word} = _word AND (_bits & {bits}) = {bits}")
-    return rows.join(F.broadcast(marked), passes, "semi")
+    return rows.join(F.broadcast(marked), passes, how)
