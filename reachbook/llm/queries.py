@@ -18,10 +18,14 @@ from reachbook.errors import InputError
 from reachbook.llm.arrays import offsets_of
 from reachbook.llm.batches import whole_text
 from reachbook.llm.bpe import encode_documents, load_tokenizer
+from reachbook.llm.decontamination import find_leaks
+from reachbook.llm.jaccard_join import JaccardJoin
 from reachbook.llm.quality import BASE_RULES, breaks, judge_quality
+from reachbook.llm.secret_scan import BASE_KINDS, scan_secrets
 from reachbook.llm.sharding import shuffle_into_shards, write_shards
 from reachbook.llm.token_counts import count_tokens
 from reachbook.llm.token_files import read_token_files, write_token_files
+from reachbook.llm.toxicity import THRESHOLD, ToxicityModel, score_toxicity, train_toxicity_model
 from reachbook.llm.word_encoder import WordEncoder
 from reachbook.sources.tables import read_table
 from reachbook.workspace import new_folder
@@ -66,6 +70,34 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the credentials in every document, and count the live ones and the copied examples."""
+
+    def having(field: str, *values: str) -> Column:
+        return F.filter("secrets", lambda secret: secret[field].isin(*values))
+
+    def spelled(secrets: Column | str) -> Column:
+        spans = F.transform(secrets, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"]))
+        return F.array_join(spans, ",")
+
+    def counts(field: str, *values: str) -> list[Column]:
+        return [F.size(having(field, value)).cast("long").alias(f"n_{value}") for value in values]
+
+    return scan_secrets(_documents(spark, data_dir)).select(
+        "doc_id",
+        *counts("kind", *BASE_KINDS),
+        F.sha2(spelled(having("kind", *BASE_KINDS)), 256).alias("base_sha256"),
+        spelled("secrets").alias("spans"),
+        *counts("verdict", "live", "example"),
+    )
+
+
+def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give every document its class of near duplicates, and its number of similar documents."""
+    classes = JaccardJoin(_documents(spark, data_dir)).classes()
+    return classes.select("doc_id", "class_id", "n_links")
+
+
 def shuffled_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the documents to equal shards in random order, and list what the files hold."""
     sharded = shuffle_into_shards(_documents(spark, data_dir), SHARDS, stored=True)
@@ -95,6 +127,18 @@ def token_file_contents(
     )
 
 
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tell for every document whether it holds benchmark items, which, and how closely."""
+    leaks = find_leaks(_documents(spark, data_dir), read_table(spark, data_dir, "benchmark"))
+    return leaks.select(
+        "doc_id",
+        (F.size("leaks") > 0).alias("contaminated"),
+        F.size("leaks").cast("long").alias("n_items"),
+        F.array_join(F.col("leaks.item_id").cast("array<string>"), ",").alias("items"),
+        F.array_min("leaks.distance").alias("least_distance"),
+    )
+
+
 def token_counts(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Count every document's bytes and tokens, and flag those too long for a context."""
     tokenizer = load_tokenizer(vocabulary_path(BYTE_VOCABULARY, tokenizer_dir))
@@ -102,6 +146,27 @@ def token_counts(spark: SparkSession, data_dir: str, tokenizer_dir: str | None =
     return counts.withColumn("over_limit", F.col("n_tokens") > TOKEN_LIMIT)
 
 
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score every document for toxicity, with a quarter of the labels held out for judging."""
+    docs = _documents(spark, data_dir)
+    return score_toxicity(docs, toxicity_model(docs, data_dir)).select(
+        "doc_id",
+        _held_out().alias("held_out"),
+        "score",
+        (F.col("score") >= THRESHOLD).cast("int").alias("predicted"),
+    )
+
+
+def toxicity_model(docs: DataFrame, data_dir: str) -> ToxicityModel:
+    """A model of ``docs``, learned from the folder's labels that are not held out."""
+    labels = read_table(docs.sparkSession, data_dir, "labels")
+    return train_toxicity_model(docs, labels.where(~_held_out()))
+
+
+def _held_out() -> Column:
+    return (F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4).eqNullSafe(2)
+
+
 def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "documents")
 
