@@ -7,8 +7,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reachbook.functions.outcomes import is_reached
-from reachbook.operators.columns import without_nulls
-from reachbook.operators.joins import lookup
+from reachbook.operators.columns import union_by_name, without_nulls
+from reachbook.operators.joins import lookup, salted_lookup
 from reachbook.operators.picks import first_per_key
 from reachbook.operators.running import running
 from reachbook.operators.subtotals import subtotals
@@ -69,10 +69,14 @@ def tag_performance(calls: DataFrame, payments: DataFrame) -> DataFrame:
     tagged = calls.groupBy(reached_phone, *TAGS).agg(
         F.count("*").alias("calls"), F.count_if(is_reached()).alias("reached_calls")
     )
+    tagged = materialize(tagged, "tagged-calls")
     payers = paid_phones(payments).withColumn("paid", F.lit(True))
+    # Unanswered calls have no phone here. They go round the join, where they would be one key.
+    reached = without_nulls(tagged, "phone_number")
+    reached = salted_lookup(reached, payers, ["phone_number"], "left", row_id=TAGS)
     counts = [F.sum(count).alias(count) for count in ("calls", "reached_calls")]
     return (
-        lookup(tagged, payers, ["phone_number"], "left")
+        union_by_name([reached, tagged.where("phone_number IS NULL")])
         .unpivot(["phone_number", "paid", "calls", "reached_calls"], TAGS, "tag_name", "tag_value")
         .where("tag_value IS NOT NULL")
         .groupBy("tag_name", "tag_value", "phone_number", "paid")

@@ -8,7 +8,7 @@ from reachbook.functions.outcomes import is_reached
 from reachbook.operators.columns import union_by_name, without_nulls
 from reachbook.operators.joins import lookup, salted_lookup
 from reachbook.plans.contacts import dedup_import_summary, filter_reached
-from reachbook.plans.engagement import as_tallies, shown_tallies
+from reachbook.plans.engagement import shown_tallies, stored_tallies
 from reachbook.plans.report import prepared
 from reachbook.sources.tables import Outreach
 from reachbook.workspace import materialize
@@ -62,7 +62,7 @@ def report_tie_conflicts(outreach: Outreach) -> DataFrame:
     )
     events = payments.groupBy("phone_number").agg(F.count("*").alias("events"))
     amounts = (
-        shown_tallies(as_tallies(payments))
+        shown_tallies(stored_tallies(payments))
         .groupBy("phone_number", "payment_amount")
         .agg(F.count_distinct(F.struct("url")).alias("urls"))
         .groupBy("phone_number")

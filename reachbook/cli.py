@@ -45,7 +45,9 @@ def main(arguments: Sequence[str] | None = None) -> int:
 def _report(options: Namespace) -> None:
     """Make the combined report from export files."""
     inputs = (options.voice, options.sms, options.payment, options.imports)
-    matching = Matching(options.match_null_keys, options.numeric_phones, options.parse_times)
+    matching = Matching(
+        options.match_null_keys, options.numeric_phones, options.parse_times, options.numeric_ids
+    )
     run_report(build_session(), *inputs, options.output, matching, options.single_file)
 
 
@@ -126,6 +128,7 @@ def _parser() -> ArgumentParser:
         "--single-file": "write one CSV file instead of a folder of parts",
         "--match-null-keys": "let missing phones and ids match each other",
         "--numeric-phones": "match phones as numbers, so that +101 and 0101 are 101",
+        "--numeric-ids": "match message ids as numbers, so that 1001.0 is 1001",
         "--parse-times": "order sent_on by the time it denotes instead of as text",
     }.items():
         report.add_argument(flag, action="store_true", help=purpose)

@@ -4,13 +4,13 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def numeric_phone(phone: Column | str) -> Column:
-    """A phone as a spreadsheet that takes it for a number would see it.
+def numeric_key(key: Column | str) -> Column:
+    """A phone or an id as a spreadsheet that takes it for a number would see it.
 
     ``+101``, ``0101`` and ``101.0`` all become ``101``. Anything that is not one number, such as
     ``1-01``, stays as it is.
     """
-    return F.regexp_replace(phone, r"\A *\+?0*(\d++)(?:\.0)? *\z", "$1")
+    return F.regexp_replace(key, r"\A *\+?0*(\d++)(?:\.0)? *\z", "$1")
 
 
 def phone_digits(phone: Column | str) -> Column:

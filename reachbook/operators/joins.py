@@ -2,24 +2,26 @@
 
 ``lookup`` suits inputs that are already aggregated, and leaves what skew remains to adaptive
 execution. ``salted_lookup`` and ``salted_join`` suit raw rows: they count the keys first and split
-the heavy ones themselves.
+the heavy ones themselves. A caller that has counted them already passes ``sizes``, a frame of keys
+whose ``count`` column adds up to each key's rows, and saves that pass.
 
 In all of them null keys match each other. Filter them from one side where they should not.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reachbook.errors import InputError
-from reachbook.operators.columns import require_columns, without_nulls
+from reachbook.operators.columns import require_columns, union_by_name, without_nulls
 from reachbook.session import shuffle_partitions
 
-# A hot key holds more than one row in this many. So there are fewer than this many of them, which
-# bounds their broadcast list at two numbers each, and they have at most twice as many slices.
+# Only this many of the heaviest keys are split, which bounds their broadcast list. Any key beyond
+# them makes less than one part in this many of the work.
 MAX_HOT_KEYS = 100_000
-MAX_SLICES = 4_096
+# A row that is copied to all slices of its key holds their numbers in one array.
+MAX_SLICES = 1 << 20
 LOOKUP_ROWS_PER_SLICE = 10_000
 JOIN_ROWS_PER_SLICE = 500
 
@@ -43,15 +45,16 @@ def salted_lookup(
     how: str = "inner",
     row_id: Sequence[str] = ("row_no",),
     rows_per_slice: int = LOOKUP_ROWS_PER_SLICE,
+    sizes: DataFrame | None = None,
 ) -> DataFrame:
     """Like ``lookup``, for ``rows`` with hot keys and a ``table`` with few rows per key.
 
     A hot key's rows are dealt into slices by ``row_id``, and its table rows copied to each slice.
     """
     _require_same_types(rows, table, keys)
-    hot = _hot_keys(rows, keys, rows_per_slice)
-    dealt = _deal(rows, keys, hot, row_id, "_slice")
-    copied = _copy(table, keys, hot, "_slice")
+    hot = _hot_keys({"_slice": _key_counts(rows, keys, sizes)}, rows_per_slice)
+    dealt = _slice(rows, keys, hot, _slice=_one_of("_slice", row_id))
+    copied = _slice(table, keys, hot, _slice=_each_of("_slice"))
     return lookup(dealt, copied, [*keys, "_slice"], how).drop("_slice")
 
 
@@ -60,17 +63,26 @@ def salted_join(
     right: DataFrame,
     keys: Sequence[str],
     rows_per_slice: int = JOIN_ROWS_PER_SLICE,
+    sizes: tuple[DataFrame | None, DataFrame | None] = (None, None),
 ) -> DataFrame:
     """An inner join for keys that may be hot on both sides.
 
     Such a key is small going in and huge coming out, which adaptive execution cannot foresee. Both
-    sides are sliced, so that its output is made in a grid of cells of bounded size.
+    sides are sliced, so that its output is made in a grid of cells of about ``rows_per_slice``
+    squared pairs at most, however large the tables are. Without such a key, this is ``lookup``.
     """
     _require_same_types(left, right, keys)
-    hot_left = _hot_keys(left, keys, rows_per_slice)
-    hot_right = _hot_keys(right, keys, rows_per_slice)
-    left = _copy(_deal(left, keys, hot_left, left.columns, "_down"), keys, hot_right, "_across")
-    right = _copy(_deal(right, keys, hot_right, right.columns, "_across"), keys, hot_left, "_down")
+    down, across = (_key_counts(df, keys, known) for df, known in zip((left, right), sizes))
+    hot = _hot_keys({"_down": down, "_across": across}, rows_per_slice).toArrow()
+    if not hot.num_rows:
+        return lookup(left, right, keys)
+    hot = left.sparkSession.createDataFrame(hot)
+    left = _slice(
+        left, keys, hot, _down=_one_of("_down", left.columns), _across=_each_of("_across")
+    )
+    right = _slice(
+        right, keys, hot, _across=_one_of("_across", right.columns), _down=_each_of("_down")
+    )
     # Judging by the inputs, Spark would broadcast a side or merge the cells into a few tasks. The
     # hint and the fixed number of partitions prevent that.
     left, right = _by_cell(left, keys), _by_cell(right, keys).drop(*keys)
@@ -84,6 +96,7 @@ def join_with_suffixes(
     right_on: str | None = None,
     suffixes: tuple[str, str] = ("_x", "_y"),
     match_null_keys: bool = False,
+    sizes: tuple[DataFrame | None, DataFrame | None] = (None, None),
 ) -> DataFrame:
     """An inner join that keeps all columns of both sides, telling shared names apart by suffix.
 
@@ -104,7 +117,11 @@ def join_with_suffixes(
         side.withColumnsRenamed({name: name + suffix for name in shared})
         for side, suffix in zip((left, right), suffixes)
     )
-    return salted_join(left, right, ["_key"]).drop("_key")
+    sizes = tuple(
+        None if known is None else known.withColumnRenamed(key, "_key")
+        for known, key in zip(sizes, (left_on, right_on))
+    )
+    return salted_join(left, right, ["_key"], sizes=sizes).drop("_key")
 
 
 def _require_same_types(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> None:
@@ -115,30 +132,38 @@ def _require_same_types(left: DataFrame, right: DataFrame, keys: Sequence[str])
             raise InputError(f"cannot join a {left_types[key]} key to a {right_types[key]} key")
 
 
-def _hot_keys(df: DataFrame, keys: Sequence[str], rows_per_slice: int) -> DataFrame:
-    """The hashes of the hot keys, and the number of slices that each needs."""
-    counts = df.groupBy(F.xxhash64(*keys).alias("_key_hash")).count()
-    slice_rows = counts.selectExpr(f"greatest(sum(count) / {MAX_HOT_KEYS}, {rows_per_slice})")
-    slices = F.least(F.ceil(F.col("count") / slice_rows.scalar()), F.lit(MAX_SLICES))
-    return counts.select("_key_hash", slices.alias("_slices")).where("_slices > 1")
+def _key_counts(df: DataFrame, keys: Sequence[str], sizes: DataFrame | None) -> DataFrame:
+    counted, count = (df, F.lit(1)) if sizes is None else (sizes, F.col("count"))
+    return counted.select(F.xxhash64(*keys), count)
 
 
-def _with_slices(df: DataFrame, keys: Sequence[str], hot: DataFrame) -> DataFrame:
-    return df.join(F.broadcast(hot), F.xxhash64(*keys) == F.col("_key_hash"), "left")
+def _hot_keys(sides: Mapping[str, DataFrame], rows_per_slice: int) -> DataFrame:
+    """The hashes of the hot keys, with a column per side of the slices that it needs for each."""
+    counts = union_by_name([counted.toDF("_key_hash", side) for side, counted in sides.items()])
+    slices = (
+        F.expr(f"least(ceil(zeroifnull(sum({side})) / {rows_per_slice}), {MAX_SLICES}) AS {side}")
+        for side in sides
+    )
+    cells = F.expr(" * ".join(sides))
+    hot = counts.groupBy("_key_hash").agg(*slices).where(cells > 1)
+    return hot.orderBy(cells.desc(), "_key_hash").limit(MAX_HOT_KEYS)
 
 
-def _deal(
-    df: DataFrame, keys: Sequence[str], hot: DataFrame, row_id: Sequence[str], name: str
-) -> DataFrame:
-    """Give each row one slice of its key. A hash, unlike a random draw, survives a task retry."""
-    chosen = F.pmod(F.xxhash64(*row_id), F.expr("coalesce(_slices, 1)"))
-    return _with_slices(df, keys, hot).withColumn(name, chosen).drop("_key_hash", "_slices")
+def _slice(df: DataFrame, keys: Sequence[str], hot: DataFrame, **slices: Column) -> DataFrame:
+    """Turn each row's numbers of slices, as ``hot`` lists them for its key, into its slices."""
+    df = df.join(F.broadcast(hot), F.xxhash64(*keys) == F.col("_key_hash"), "left")
+    for side, chosen in slices.items():
+        df = df.withColumn(side, chosen)
+    return df.drop("_key_hash")
+
+
+def _one_of(slices: str, row_id: Sequence[str]) -> Column:
+    """A hash, unlike a random draw, survives a task retry."""
+    return F.pmod(F.xxhash64(*row_id), F.expr(f"coalesce({slices}, 1)"))
 
 
-def _copy(df: DataFrame, keys: Sequence[str], hot: DataFrame, name: str) -> DataFrame:
-    """Repeat each row for every slice of its key."""
-    every = F.expr("explode(sequence(0L, coalesce(_slices, 1) - 1))")
-    return _with_slices(df, keys, hot).withColumn(name, every).drop("_key_hash", "_slices")
+def _each_of(slices: str) -> Column:
+    return F.expr(f"explode(sequence(0L, coalesce({slices}, 1) - 1))")
 
 
 def _by_cell(df: DataFrame, keys: Sequence[str]) -> DataFrame:

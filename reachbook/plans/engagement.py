@@ -20,6 +20,7 @@ from reachbook.functions.outcomes import (
 from reachbook.operators.columns import ensure_column, require_columns
 from reachbook.operators.joins import lookup, salted_lookup
 from reachbook.schemas import LINK, NOT_AVAILABLE
+from reachbook.workspace import materialize
 
 EVENT_COLUMNS = ("row_no", *LINK, "status")
 
@@ -65,11 +66,20 @@ def link_summary(payments: DataFrame) -> DataFrame:
     )
 
 
-def annotate_link_stats(payments: DataFrame) -> DataFrame:
-    """Copy each link's ``clicks`` and outcome labels onto all its events."""
+def link_stats(payments: DataFrame) -> DataFrame:
+    """Each link's clicks and outcome, stored with the ``count`` of its events for salting joins."""
     require_columns(payments, EVENT_COLUMNS, "payment_events")
-    links = per_link(payments, "clicks", "ends_paid", "ends_failed")
-    annotated = salted_lookup(payments, links, LINK)
+    links = per_link(payments, "events", "clicks", "ends_paid", "ends_failed")
+    return materialize(links.withColumnRenamed("events", "count"), "links")
+
+
+def annotate_link_stats(payments: DataFrame, links: DataFrame | None = None) -> DataFrame:
+    """Copy each link's ``clicks`` and outcome labels onto all its events.
+
+    ``links`` are the events' ``link_stats``, if the caller has them already.
+    """
+    links = link_stats(payments) if links is None else links
+    annotated = salted_lookup(payments, links.drop("count"), LINK, sizes=links)
     return annotated.select(*payments.columns, "clicks", *outcome_labels())
 
 
@@ -81,10 +91,10 @@ def mask_unclicked_amount(annotated: DataFrame) -> DataFrame:
     )
 
 
-def payment_engagement(payments: DataFrame) -> DataFrame:
+def payment_engagement(payments: DataFrame, links: DataFrame | None = None) -> DataFrame:
     """Every event with its link's clicks and outcome, written as the report writes them."""
     payments = with_payment_amount(payments)
-    return mask_unclicked_amount(annotate_link_stats(payments)).select(
+    return mask_unclicked_amount(annotate_link_stats(payments, links)).select(
         *payments.columns, mask_zero_clicks(F.col("clicks")), "payment_success", "payment_failed"
     )
 
@@ -119,6 +129,12 @@ def merge_tallies(tallies: DataFrame, keys: Sequence[str]) -> DataFrame:
     )
 
 
+def stored_tallies(payments: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
+    """One tally per link and amount. All later steps start from these, so events are read once."""
+    keys = [*scope, *LINK, "payment_amount"]
+    return materialize(merge_tallies(as_tallies(payments, scope), keys), "tallies")
+
+
 def shown_tallies(tallies: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
     """A row per link and amount, with the link's clicks and outcome. Hides unclicked amounts."""
     link = [*scope, *LINK]

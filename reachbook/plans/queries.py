@@ -9,14 +9,13 @@ from pyspark.sql import functions as F
 from reachbook.functions import outcomes
 from reachbook.ingest.exports import unpack
 from reachbook.operators import columns, joins
-from reachbook.operators.picks import last_per_key
 from reachbook.plans import channels, contacts, delivery, engagement, report, runs
 from reachbook.schemas import LINK, LISTING_ORDER, TAGS
 from reachbook.sinks import csv_files
 from reachbook.sinks.store import Store
 from reachbook.sources.pieces import open_files
 from reachbook.sources.tables import both_channels, read_outreach, read_table, read_tables
-from reachbook.workspace import new_folder
+from reachbook.workspace import materialize, new_folder
 
 
 def combined_report(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -196,9 +195,9 @@ def join_voice_sms(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def join_payments(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each phone's latest answered call paired with all its payment events."""
-    calls = contacts.latest_reached_calls(read_table(spark, data_dir, "voice_calls"), "tag1")
-    return channels.join_payments(calls, _payments(spark, data_dir))
+    """Every pair of an answered call and a text, paired with each payment event of its phone."""
+    pairs = materialize(join_voice_sms(spark, data_dir), "calls-and-texts")
+    return channels.join_payments(pairs, _payments(spark, data_dir))
 
 
 def join_import_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -217,16 +216,15 @@ def join_with_suffixes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def join_null_keys(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each text beside its phone's latest answered call, taking all missing phones as one."""
+    """Every answered call paired with every text to its phone, all missing phones being one."""
     calls, texts = read_tables(spark, data_dir, "voice_calls", "sms_messages")
-    latest = last_per_key(contacts.filter_reached(calls), ["phone_number"], contacts.call_recency())
-    return joins.join_with_suffixes(latest, texts, "phone_number", match_null_keys=True)
+    return channels.join_voice_sms(calls, texts, match_null_keys=True)
 
 
 def latest_per_phone_amount(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The call and the payment event that stand for each phone and payment amount."""
-    pairs = columns.fill_missing(join_payments(spark, data_dir), ["payment_amount"])
-    return channels.latest_per_phone_amount(pairs, tie_break=["row_no_x", "row_no_y"])
+    """Of all joined calls, texts and events, the one that stands for each phone and amount."""
+    joined = columns.fill_missing(join_payments(spark, data_dir), ["payment_amount"])
+    return channels.latest_per_phone_amount(joined, ["row_no_x", "row_no_y", "row_no"], "sent_on_x")
 
 
 def _payments(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -16,16 +16,16 @@ from pyspark.sql import functions as F
 
 from reachbook.functions.cells import parse_time
 from reachbook.functions.outcomes import mask_zero_clicks
-from reachbook.functions.phones import numeric_phone
+from reachbook.functions.phones import numeric_key
 from reachbook.operators.columns import ensure_column, fill_missing, require_columns, without_nulls
 from reachbook.operators.joins import lookup, salted_lookup
 from reachbook.operators.picks import last_per_key
 from reachbook.plans.contacts import call_recency, filter_reached, first_texts, imported_texts
 from reachbook.plans.engagement import (
     EVENT_COLUMNS,
-    as_tallies,
     first_link_per_amount,
     outcome_labels,
+    stored_tallies,
     with_payment_amount,
 )
 from reachbook.schemas import CALL_COLUMNS, LISTING_ORDER, REPORT_COLUMNS
@@ -39,11 +39,13 @@ class Matching:
     ``null_keys``: all missing phones are one phone, and all missing ids one id.
     ``numeric_phones``: phones that are numbers match as numbers, so ``+101`` is ``0101``.
     ``parse_times``: a ``sent_on`` held as text is ordered by the time it denotes, not as text.
+    ``numeric_ids``: message ids that are numbers match as numbers, so ``1001.0`` is ``1001``.
     """
 
     null_keys: bool = False
     numeric_phones: bool = False
     parse_times: bool = False
+    numeric_ids: bool = False
 
 
 EXACT = Matching()
@@ -95,9 +97,12 @@ def prepared(
     require_columns(payments, EVENT_COLUMNS, "payment_events")
     require_columns(imports, [*LISTING_ORDER, "id", "name"], "import_rows")
 
+    if matching.numeric_ids:
+        texts = texts.withColumn("msg_id", numeric_key("msg_id"))
+        imports = imports.withColumn("id", numeric_key("id"))
     by_phone = [calls.select(*wanted), texts.drop("name"), with_payment_amount(payments)]
     if matching.numeric_phones:
-        by_phone = [df.withColumn("phone_number", numeric_phone("phone_number")) for df in by_phone]
+        by_phone = [df.withColumn("phone_number", numeric_key("phone_number")) for df in by_phone]
     if not matching.null_keys:
         by_phone = [without_nulls(df, "phone_number") for df in by_phone]
     return Outreach(*by_phone, imports)
@@ -114,7 +119,7 @@ def report_facts(
     ``split_by`` is like ``scope``, for columns that only calls and texts have.
     """
     calls, texts, payments, imports = inputs
-    amounts = first_link_per_amount(as_tallies(payments, scope), scope)
+    amounts = first_link_per_amount(stored_tallies(payments, scope), scope)
     contacts = reached_contacts(calls, texts, imports, matching, scope, split_by)
     return lookup(amounts, contacts, [*scope, "phone_number"])
 

@@ -1,10 +1,6 @@
-WITH calls AS (
-    SELECT * FROM voice_calls WHERE delivery_status = 'Reached'
-    QUALIFY row_number() OVER (
-        PARTITION BY phone_number ORDER BY sent_on DESC NULLS LAST, row_no
-    ) = 1
-)
-SELECT v.phone_number, v.duration, v.response_value,
+SELECT v.phone_number,
        COLUMNS(v.* EXCLUDE (phone_number, duration, response_value)) AS '\0_x',
+       v.duration, v.response_value,
        COLUMNS(s.* EXCLUDE (phone_number)) AS '\0_y'
-FROM calls v JOIN sms_messages s ON s.phone_number IS NOT DISTINCT FROM v.phone_number
+FROM voice_calls v JOIN sms_messages s ON s.phone_number IS NOT DISTINCT FROM v.phone_number
+WHERE v.delivery_status = 'Reached'

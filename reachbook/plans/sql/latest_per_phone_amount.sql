@@ -1,8 +1,10 @@
-WITH calls AS (
-    SELECT * FROM voice_calls WHERE delivery_status = 'Reached'
-    QUALIFY row_number() OVER (
-        PARTITION BY phone_number ORDER BY sent_on DESC NULLS LAST, row_no
-    ) = 1
+WITH pairs AS (
+    SELECT v.phone_number,
+           COLUMNS(v.* EXCLUDE (phone_number, duration, response_value)) AS '\0_x',
+           v.duration, v.response_value,
+           COLUMNS(s.* EXCLUDE (phone_number)) AS '\0_y'
+    FROM voice_calls v JOIN sms_messages s ON s.phone_number = v.phone_number
+    WHERE v.delivery_status = 'Reached'
 ), events AS (
     SELECT *,
            count(*) FILTER (status IN ('clicked', 'payment_successful')) OVER link AS clicks,
@@ -10,12 +12,13 @@ WITH calls AS (
     FROM payment_events
     WINDOW link AS (PARTITION BY phone_number, url)
 )
-SELECT phone_number, v.row_no AS row_no_x, sent_on, tag1, p.row_no AS row_no_y, url, amount, status,
+SELECT pairs.*, row_no, url, amount, status,
        coalesce(if(clicks > 0, p.payment_amount::VARCHAR, NULL), '#N/A') AS payment_amount,
        if(clicks > 0, clicks::VARCHAR, '#N/A') AS clicked,
        if(last_status = 'payment_successful', 'Success', '#N/A') AS payment_success,
        if(last_status = 'payment_failed', 'Failed', '#N/A') AS payment_failed
-FROM calls v JOIN events p USING (phone_number)
+FROM pairs JOIN events p USING (phone_number)
 QUALIFY row_number() OVER (
-    PARTITION BY phone_number, if(clicks > 0, p.payment_amount, NULL) ORDER BY p.row_no
+    PARTITION BY phone_number, if(clicks > 0, p.payment_amount, NULL)
+    ORDER BY sent_on_x DESC NULLS LAST, row_no_x, row_no_y, row_no
 ) = 1

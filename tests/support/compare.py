@@ -9,6 +9,8 @@ import pyarrow.parquet as pq
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from reachbook.workspace import materialize
+
 
 def frame(spark, schema, rows):
     """A DataFrame of tuples or dicts. Columns that a dict leaves out are null."""
@@ -53,4 +55,18 @@ def assert_matches_sql(df, data_dir, sql):
     expected = run_sql(data_dir, sql)
     types = {field.name: field.type for field in to_arrow_schema(df.schema)}
     assert types == {field.name: field.type for field in expected.schema}
-    assert_rows(df, expected.select(df.columns).to_pylist())
+    expected = expected.select(df.columns)
+    if expected.num_rows < 50_000:
+        assert_rows(df, expected.to_pylist())
+    else:
+        _assert_same_large_table(df, expected)
+
+
+def _assert_same_large_table(df, expected):
+    """Compare exactly, in DuckDB, rows that are too many for Python."""
+    stored = [uri.removeprefix("file://") for uri in materialize(df, "result").inputFiles()]
+    with duckdb.connect() as connection:
+        connection.read_parquet(stored).create_view("actual")
+        connection.register("expected", expected)
+        assert connection.sql("SELECT count(*) FROM actual").fetchone() == (expected.num_rows,)
+        assert not connection.sql("FROM expected EXCEPT ALL FROM actual LIMIT 3").fetchall()

@@ -5,6 +5,7 @@ import re
 import pytest
 
 from reachbook.catalog import QUERIES
+from tests.support.metrics import rows_scanned
 
 
 @pytest.fixture
@@ -51,3 +52,13 @@ def test_export_files_are_filtered_in_the_scan_and_decoded_once(plan):
     check = plan("sent_on_order_check")
     assert "EqualTo(kind,voice)" in check
     assert check.count("first_sheet_as_csv(") == 1 and check.count("(?s:.++)") == 1
+
+
+@pytest.mark.parametrize(
+    ("name", "times"), [("combined_report", 1), ("payment_engagement", 2), ("join_payments", 2)]
+)
+def test_the_largest_table_is_not_read_again_and_again(spark, settings, odd_dir, name, times):
+    with settings({"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        with rows_scanned(spark, "payment_events") as scans:
+            QUERIES[name](spark, odd_dir).write.format("noop").mode("overwrite").save()
+    assert len(scans) == times
