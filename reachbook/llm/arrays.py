@@ -7,7 +7,7 @@ import pyarrow as pa
 
 
 def utf8(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The bytes of texts laid end to end, and the offsets at which each begins and the last ends."""
+    """The bytes of texts laid end to end, and the offsets between the texts, 0 to the end."""
     texts = texts.cast(pa.binary())
     _, offsets, data = texts.buffers()
     offsets = np.frombuffer(offsets, np.int32, len(texts) + 1, 4 * texts.offset).astype(np.int64)

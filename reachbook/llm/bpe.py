@@ -79,7 +79,7 @@ class ByteTokenizer:
 
 
 def load_tokenizer(path: str) -> ByteTokenizer:
-    """Read a local ``tokenizers`` JSON file. One with steps that would change the ids is refused."""
+    """Read a local ``tokenizers`` JSON file, refusing one with steps that change the ids."""
     definition = json.loads(Path(path).read_text(encoding="utf-8"))
     model = definition["model"]
     pre_tokenizer = {"use_regex": True} | (definition["pre_tokenizer"] or {})

@@ -45,7 +45,7 @@ def find_leaks(
     error_rate: float = ERROR_RATE,
     block_chars: int = BLOCK_CHARS,
 ) -> DataFrame:
-    """Each row's ``doc_id`` and ``leaks``: the ``item_id`` and least ``distance`` of each item in it.
+    """Each row's ``doc_id`` and ``leaks``: the ``item_id`` and least ``distance`` of its items.
 
     An item is in a text if some part of the text is at most ``error_rate`` times the item's length
     from it, in insertions, deletions and substitutions. Items without a letter or digit are in no
@@ -101,7 +101,7 @@ class PieceIndex:
         ends, groups, places = self._verified_groups(joined)
         rows = np.searchsorted(offsets, ends) - 1
         starts = places - self._start[groups] - offsets[rows]
-        for row, number, start in set(zip(*map(np.ndarray.tolist, (rows, self._item[groups], starts)))):
+        for row, number, start in set(zip(rows.tolist(), self._item[groups].tolist(), starts)):
             item, budget = self._items[number], self._budgets[number]
             least = found[row].get(number, budget + 1)
             window = texts[row][max(start - budget, 0) : start + len(item) + budget]
@@ -110,8 +110,9 @@ class PieceIndex:
         return found
 
     def _verified_groups(self, text: str) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """For each hit whose group is there too: where it ends, the group, and where that begins."""
-        last, pieces = np.fromiter(chain.from_iterable(self._pieces.iter(text)), int).reshape(-1, 2).T
+        """For each hit whose group is there too: its end, the group, and where that begins."""
+        hits = np.fromiter(chain.from_iterable(self._pieces.iter(text)), int)
+        last, pieces = hits.reshape(-1, 2).T
         uses = self._uses.take(pieces)
         ends = last[row_of_each(uses)] + 1
         groups, reach = np.divmod(uses.flatten().to_numpy(), 1 << 32)

@@ -1,7 +1,7 @@
 """Restoring words that were disguised to slip past a filter, as a noisy channel.
 
-A writer may put a look-alike for a letter (``1d10t``), space a word out (``i d i o t``) or stretch a
-letter (``idiooot``). So each character of a suspicious span has several readings, each at a cost,
+A writer may put a look-alike for a letter (``1d10t``), space a word out (``i d i o t``) or stretch
+a letter (``idiooot``). So each character of a suspicious span has several readings, each at a cost,
 and together they form a lattice. Viterbi's algorithm finds the path that is likeliest under those
 costs and a character language model of the corpus. Leaving a character as it is always is one of
 the readings, so ordinary text stays as it was.

@@ -21,7 +21,8 @@ def infix_distance(pattern: str, text: str) -> int:
 def infix_distances(matches: Iterable[np.ndarray], lengths: np.ndarray) -> np.ndarray:
     """``infix_distance`` for many short patterns, each with a text of its own.
 
-    For each place in the texts, ``matches`` has the masks of the pattern places with that character.
+    For each place in the texts, ``matches`` has the masks of the pattern places with that
+    character.
     """
     ones = np.full(len(lengths), np.iinfo(np.uint64).max, np.uint64)
     return _least_distance(matches, lengths.astype(np.uint64), ones, np.minimum)

@@ -2,8 +2,8 @@
 
 A value's low bits are stored as they are. Its high bits are stored in unary: value ``i`` sets bit
 ``high + i`` of a bit vector. Reading value ``i`` means selecting the ``i``-th set bit, which starts
-from the stored place of every ``SELECT_STEP``-th. For ``n`` values up to ``u`` all this takes at most
-about ``2.2 + log2(u / n)`` bits each.
+from the stored place of every ``SELECT_STEP``-th. For ``n`` values up to ``u`` all this takes at
+most about ``2.2 + log2(u / n)`` bits each.
 
 Layout, little-endian: the header (count, low width, bytes of the bit vector; uint32 each), the
 select samples (uint32), the low bits, the bit vector.

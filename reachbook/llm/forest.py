@@ -29,7 +29,7 @@ _ODD_MIXER = np.uint32(0x9E3779B1)
 
 @dataclass(frozen=True)
 class Forest:
-    """Both recalls are the chance of finding a pair exactly at the threshold; closer pairs do better.
+    """A recall is the chance of finding a pair exactly at the threshold; closer pairs do better.
 
     A node with more than ``crowd`` leaves is crowded.
     """
@@ -87,7 +87,8 @@ def neighbourhoods(sets: DataFrame, threshold: float, forest: Forest) -> DataFra
     )
     # A node holds the nodes below it, so the highest one reached has the smallest leader.
     leaders = ", ".join(
-        f"coalesce(min(leader) FILTER (WHERE tree = {tree}), set_id)" for tree in range(forest.trees)
+        f"coalesce(min(leader) FILTER (WHERE tree = {tree}), set_id)"
+        for tree in range(forest.trees)
     )
     return lookup(below, reached, node).groupBy("set_id").agg(F.expr(f"array({leaders}) leaders"))
 

@@ -5,7 +5,7 @@
 3. The forest proposes candidates (``forest``), and only their texts are read again.
 4. Candidates are verified exactly (``tiles``), and links are closed into classes (``stars``).
 
-So no reported link is false, and a true one is missed with at most the chance that ``Forest`` allows.
+So no reported link is false, and a true one is missed no more often than ``Forest`` allows.
 """
 
 import numpy as np
@@ -32,8 +32,8 @@ class JaccardJoin:
 
     Words are parted by white space and compared in lower case. A text with fewer words than a
     shingle is similar only to texts with the same words, so null and empty texts form one class.
-    Each row is a document, also where ids repeat. A class is represented by its smallest ``doc_id``,
-    which is null only if all its ids are.
+    Each row is a document, also where ids repeat. A class is represented by its smallest
+    ``doc_id``, which is null only if all its ids are.
 
     Making a join finds its candidates. Each method then verifies them.
     """
@@ -93,7 +93,7 @@ class JaccardJoin:
         return verify_tiles(seats, self._threshold, self._words, report, schema)
 
     def _classified_sets(self) -> DataFrame:
-        """Each set with the ``n_links`` of its documents, and the ``first`` document of its class."""
+        """Each set with its documents' ``n_links``, and the ``first`` document of its class."""
         tallies = materialize(self._verify(_tally, "set_id long, root long, links long"), "links")
         edges = tallies.where("root < set_id").withColumnRenamed("set_id", "node")
         roots = flatten_to_stars(edges).selectExpr("node AS set_id", "root", "0L AS links")

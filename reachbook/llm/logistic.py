@@ -15,7 +15,7 @@ _EXAMPLES_PER_TASK = 20_000
 
 
 class LinearModel(NamedTuple):
-    """The log-odds of label 1 are the ``intercept`` plus the ``weights`` of the features present."""
+    """The log-odds of label 1 are the ``intercept`` plus the ``weights`` of a row's features."""
 
     weights: np.ndarray
     intercept: float

@@ -112,7 +112,7 @@ def _repeated_words(words: Column) -> Column:
 
     def covered(hashes: Column) -> Column:
         suspects = _starts_of_ties(F.transform(hashes, lambda key, i: _keyed(key, i + 1)))
-        spelled = F.transform(suspects, lambda start: _keyed(F.concat_ws(" ", window(start)), start))
+        spelled = F.transform(suspects, lambda at: _keyed(F.concat_ws(" ", window(at)), at))
         starts = F.sort_array(_starts_of_ties(spelled))
         all_differ = F.size(F.array_distinct(hashes)) == F.size(hashes)
         return F.when(all_differ, 0).otherwise(_let(starts, _words_covered))
@@ -141,7 +141,8 @@ def _starts_of_ties(windows: Column) -> Column:
 
 def _words_covered(starts: Column) -> Column:
     """Each window adds the words up to the next one's start, and at most its own."""
-    added = F.transform(starts, lambda at, i: F.least(F.get(starts, i + 1) - at, F.lit(WINDOW_WORDS)))
+    whole = F.lit(WINDOW_WORDS)
+    added = F.transform(starts, lambda at, i: F.least(F.get(starts, i + 1) - at, whole))
     return F.aggregate(added, F.lit(0), lambda total, more: total + more)
 
 

@@ -74,7 +74,7 @@ def shuffle_into_shards(
 
 
 def write_shards(sharded: DataFrame, folder: str) -> DataFrame:
-    """Write a new folder per shard, whose files hold runs of slots in order. Return what is stored."""
+    """Write and read back a new folder per shard, whose files hold runs of slots in order."""
     return write_table(sharded.sortWithinPartitions("shard", "slot"), folder, ["shard"])
 
 

@@ -32,8 +32,8 @@ def shingle_sets(texts: pa.Array, words_per_shingle: int) -> list[np.ndarray]:
 def overlaps(sets: Sequence[np.ndarray], left: np.ndarray, right: np.ndarray) -> np.ndarray:
     """How many shingles each set numbered in ``left`` shares with each in ``right``.
 
-    This is a product of 0/1 matrices over the shingles found in more than one set, a stretch of them
-    at a time. Near copies have few such shingles between them, however many copies there are.
+    This is a product of 0/1 matrices over the shingles found in more than one set, a stretch of
+    them at a time. Near copies have few such shingles between them, however many copies there are.
     """
     shingles = np.concatenate(sets)
     order = np.argsort(shingles)

@@ -1,9 +1,9 @@
 """Exact verification of candidate sets, in tiles of bounded size and without listing pairs.
 
 The trie nodes of one leader are verified together, so a text that meets the same neighbours in
-forty trees is shipped once. A group too large for a task is cut into blocks, and each pair of blocks
-is a tile of its own. A candidate pair belongs to its leader in the first tree where the two share a
-node, so it is verified in exactly one tile.
+forty trees is shipped once. A group too large for a task is cut into blocks, and each pair of
+blocks is a tile of its own. A candidate pair belongs to its leader in the first tree where the two
+share a node, so it is verified in exactly one tile.
 """
 
 from collections.abc import Callable
@@ -31,7 +31,7 @@ class Links(NamedTuple):
 
 
 def seat(members: DataFrame) -> DataFrame:
-    """Repeat each set for each ``leader`` that it shares, with that group's number of ``blocks``."""
+    """Repeat each set for each ``leader`` that it shares, with the ``blocks`` of that group."""
     seats = members.withColumn("leader", F.explode(F.array_distinct("leaders")))
     needed = f"ceil(greatest(count(*) / {BLOCK_SETS}, sum(n_bytes) / {BLOCK_BYTES}))"
     groups = seats.groupBy("leader").agg(

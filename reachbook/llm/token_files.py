@@ -38,7 +38,7 @@ _DOCUMENTS_PER_READ = 512
 
 
 def write_token_files(docs: DataFrame, folder: str, encoder: WordEncoder, end_id: int) -> None:
-    """Write every row's ids, followed by ``end_id``, to a new dataset in ascending ``doc_id`` order.
+    """Write each row's ids and ``end_id`` to a new dataset, in ascending order of ``doc_id``.
 
     A null or empty text is the end id alone. Null ids come first, and rows with one id are ordered
     by a hash of their text. There is a part per shuffle partition.
@@ -120,7 +120,7 @@ class TokenPart:
             self.doc_ids = pq.ParquetFile(file).read(use_threads=False)["doc_id"].combine_chunks()
 
     def read(self, start: int, stop: int) -> tuple[np.ndarray, pa.ListArray]:
-        """The offsets in this part, and the ids, of the documents from ``start`` before ``stop``."""
+        """The offsets in this part, and the ids, of documents ``start`` to before ``stop``."""
         offsets = self._bounds.select(start, stop + 1)
         begin, end = (self._id_bytes * offsets[[0, -1]]).tolist()
         with self._system.open_input_file(f"{self._path}.ids") as file:

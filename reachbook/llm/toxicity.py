@@ -42,7 +42,8 @@ class ToxicityModel(NamedTuple):
         """The chance that each text is toxic."""
         present = _features(self.characters.restore(texts), self.terms)
         weights = self.regression.weights[present.flatten().to_numpy()]
-        log_odds = self.regression.intercept + np.bincount(row_of_each(present), weights, len(texts))
+        evidence = np.bincount(row_of_each(present), weights, len(texts))
+        log_odds = self.regression.intercept + evidence
         return pa.array((1 + np.tanh(log_odds / 2)) / 2)
 
 

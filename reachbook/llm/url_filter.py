@@ -36,14 +36,15 @@ def split_url(url: Column | str = "url") -> tuple[Column, Column]:
     The path goes on to ``?``, ``#`` or the end.
     """
     host, path = (
-        F.coalesce(F.regexp_extract(url, "://([^/?#]*)([^?#]*)", group), F.lit("")) for group in (1, 2)
+        F.coalesce(F.regexp_extract(url, "://([^/?#]*)([^?#]*)", group), F.lit(""))
+        for group in (1, 2)
     )
     host = F.translate(host, string.ascii_uppercase, string.ascii_lowercase)
     return host.alias("host"), path.alias("path")
 
 
 def train_url_model(labelled: DataFrame, max_examples: int = MAX_EXAMPLES) -> LinearModel:
-    """Learn from a table of ``url`` and boolean ``blocked``; rows with a null in either are ignored.
+    """Learn from a table of ``url`` and boolean ``blocked``, ignoring rows with a null in those.
 
     Of more than ``max_examples`` different rows, that many are chosen by hash. A table without
     blocked URLs gives a model that blocks nothing.
@@ -57,7 +58,7 @@ def train_url_model(labelled: DataFrame, max_examples: int = MAX_EXAMPLES) -> Li
 def judge_urls(
     pages: DataFrame, model: LinearModel, rules: Sequence[UrlRule] = (), threshold: float = 0.5
 ) -> DataFrame:
-    """``page_id``, ``host``, ``path``, ``rule``, ``verdict`` and the model's ``score`` for each row.
+    """Each row's ``page_id``, ``host``, ``path``, ``rule``, ``verdict`` and learned ``score``.
 
     Of the rules that fit, the longest decides, and of equally long ones the first. Without one, a
     score from ``threshold`` on blocks. A null or malformed ``url`` is judged as an empty host and
@@ -72,14 +73,17 @@ def judge_urls(
         for rule in sorted(rules, key=lambda rule: -len(rule.host + rule.path))
     )
     weights = F.from_json(F.lit(json.dumps(model.weights.round(5).tolist())), "array<double>")
-    log_odds = F.aggregate(_features(), F.lit(model.intercept), lambda odds, slot: odds + weights[slot])
+    intercept = F.lit(model.intercept)
+    log_odds = F.aggregate(_features(), intercept, lambda odds, slot: odds + weights[slot])
     scored = pages.select("page_id", *split_url()).withColumns({
         "fit": F.coalesce(*fitting, F.lit(None).cast("array<string>")),
         "score": 1 / (1 + F.exp(-log_odds)),
     })
     learned = F.when(F.col("score") >= threshold, "block").otherwise("allow")
     rule, verdict = F.col("fit")[0], F.coalesce(F.col("fit")[1], learned)
-    return scored.select("page_id", host, path, rule.alias("rule"), verdict.alias("verdict"), "score")
+    return scored.select(
+        "page_id", host, path, rule.alias("rule"), verdict.alias("verdict"), "score"
+    )
 
 
 def _features() -> Column:
