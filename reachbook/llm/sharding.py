@@ -5,21 +5,26 @@ stretch of the output follow a multivariate hypergeometric law. So that matrix i
 partition then deals its rows out at random in exactly those numbers, the rows are exchanged, and
 each stretch is permuted once more. Every order of the rows is equally likely.
 
-A shard is cut into *cells* of about an input partition's rows, so no task holds a whole shard. The
-matrix is never held in one place either: each task derives its own row from the seed.
+An input partition, or *source*, is a block of rows of one Parquet file. Where a row goes depends on
+its place there alone, so it is the same however Spark splits the files or retries a task. A shard
+is cut into *cells*, so that no task holds a whole one. Nor is the matrix ever held in one place:
+each task derives the rows of its own sources from the seed.
 """
 
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
-from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from reachbook.errors import InputError
+from reachbook.session import shuffle_partitions
 from reachbook.workspace import materialize, write_table
 
+SOURCE_ROWS = 1 << 20
+
 
 def shuffle_into_shards(
     rows: DataFrame, shards: int, seed: int = 0, stored: bool = False
@@ -29,45 +34,50 @@ def shuffle_into_shards(
     Row counts of shards are at most one apart. No value is looked at, so nulls, copies and long
     texts are rows like any other. Columns already named ``shard`` or ``slot`` are replaced.
 
-    The rows are read twice, and must fall into the same partitions in the same order each time and
-    in any retry. Set ``stored`` if they come straight from files; otherwise they are stored first.
-    A seed gives the same result for the same files and split size.
+    Set ``stored`` if the rows are whole Parquet files as read; otherwise they are stored first. A
+    seed gives the same result for the same files and number of shuffle partitions.
     """
     if shards < 1:
         raise InputError("there must be at least one shard")
-    rows = rows.drop("shard", "slot")
     rows = rows if stored else materialize(rows, "unshuffled")
-    sent = _partition_sizes(rows)
-    cells_per_shard = -(-len(sent) // shards)
+    block = F.struct("_metadata.file_path", F.expr(f"_metadata.row_index div {SOURCE_ROWS}"))
+    placed = rows.select(
+        F.struct("*").dropFields("shard", "slot").alias("row"),
+        block.alias("block"),
+        (F.col("_metadata.row_index") % SOURCE_ROWS).alias("place"),
+    )
+    keys, sent = _sources(placed)
+    cells_per_shard = -(-shuffle_partitions(rows.sparkSession) // shards)
     cell_sizes = np.array([_even(size, cells_per_shard) for size in _even(sent.sum(), shards)])
     first_slots = (np.cumsum(cell_sizes, axis=1) - cell_sizes).ravel()
 
-    @F.arrow_udf("cell int, first_slot long, draw long")
-    def deal(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        source = TaskContext.get().partitionId()
+    def destinations(key: int) -> np.ndarray:
+        """For each place in a source: its cell, and the draw that orders it within the cell."""
+        source = np.flatnonzero(keys == key).item()
         counts = matrix_row(sent, cell_sizes.ravel(), source, seed)
         random = np.random.default_rng([seed, source])
-        cells = random.permutation(np.repeat(np.arange(len(counts), dtype=np.int32), counts))
-        left = len(cells)
+        cells = random.permutation(np.repeat(np.arange(len(counts)), counts))
+        return np.stack([cells, first_slots[cells], random.integers(1 << 63, size=len(cells))])
+
+    @F.arrow_udf("cell long, first_slot long, draw long")
+    def deal(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+        of_source = lru_cache(maxsize=1)(destinations)
         for batch in batches:
-            dealt, cells, left = cells[: len(batch)], cells[len(batch) :], left - len(batch)
-            if left < 0:
-                break
-            arrays = [dealt, first_slots[dealt], random.integers(1 << 63, size=len(dealt))]
-            yield pa.StructArray.from_arrays(arrays, ["cell", "first_slot", "draw"])
-        if left:
-            raise RuntimeError(f"partition {source} changed between two reads; leave out `stored`")
-
-    in_cell = Window.partitionBy("cell").orderBy("draw", "source")
+            sources, places = (column.to_numpy() for column in batch)
+            dealt = np.empty((3, len(places)), np.int64)
+            for key in np.unique(sources):
+                dealt[:, sources == key] = of_source(key)[:, places[sources == key]]
+            yield pa.StructArray.from_arrays(list(dealt), ["cell", "first_slot", "draw"])
+
+    in_cell = Window.partitionBy("cell").orderBy("to.draw")
     return (
-        rows.select(F.struct("*").alias("row"), F.spark_partition_id().alias("source"))
-        .withColumn("to", deal("source"))
-        .select("row", "source", "to.*")
+        placed.select("row", deal(F.xxhash64("block"), "place").alias("to"))
+        .withColumn("cell", F.col("to.cell").cast("int"))
         .repartitionById(cell_sizes.size, "cell")
         .select(
             "row",
             F.expr(f"int(cell div {cells_per_shard})").alias("shard"),
-            (F.col("first_slot") + F.row_number().over(in_cell) - 1).alias("slot"),
+            (F.col("to.first_slot") + F.row_number().over(in_cell) - 1).alias("slot"),
         )
         .select("row.*", "shard", "slot")
     )
@@ -84,8 +94,6 @@ def matrix_row(sent: np.ndarray, received: np.ndarray, source: int, seed: int) -
     The sources are halved again and again, and what a group receives is split between its halves by
     a draw seeded by the group. So all sources agree on the splits that they have in common.
     """
-    if source >= len(sent):
-        return np.zeros_like(received)
     low, high = 0, len(sent)
     while high - low > 1:
         middle = (low + high) // 2
@@ -111,10 +119,14 @@ def draw_without_replacement(urn: np.ndarray, size: int, random: np.random.Gener
     return drawn
 
 
-def _partition_sizes(rows: DataFrame) -> np.ndarray:
-    """One number per task. For Parquet it comes from the file footers."""
-    counts = dict(rows.groupBy(F.spark_partition_id()).count().collect())
-    return np.array([counts.get(source, 0) for source in range(max(counts, default=0) + 1)])
+def _sources(placed: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """A key and a row count for each block of each file. No column is read for this."""
+    blocks = placed.groupBy("block").agg(F.count("*").alias("rows"), F.max("place").alias("last"))
+    table = blocks.orderBy("block").select(F.xxhash64("block"), "rows", "last").toArrow()
+    keys, rows, last = (column.to_numpy() for column in table.columns)
+    if (rows != last + 1).any():
+        raise InputError("the rows are not whole Parquet files; leave out `stored`")
+    return keys, rows
 
 
 def _even(total: int, parts: int) -> np.ndarray:

@@ -6,8 +6,8 @@ from collections import Counter
 import numpy as np
 import pyarrow.parquet as pq
 import pytest
-from pyspark.errors import PythonException
 
+from reachbook.errors import InputError
 from reachbook.llm import queries, sharding
 from reachbook.llm.sharding import (
     draw_without_replacement,
@@ -15,6 +15,7 @@ from reachbook.llm.sharding import (
     shuffle_into_shards,
     write_shards,
 )
+from reachbook.workspace import materialize
 from tests.llm.corpus import plan_of
 from tests.support.compare import assert_rows, dicts
 
@@ -43,8 +44,9 @@ def test_odd_rows_keep_all_their_columns(docs, rows):
     assert_rows(sharded.select("shard", "slot"), places(len(rows), 5))
 
 
-def test_uneven_partitions_are_mixed_evenly_in_one_exchange(spark):
-    rows = spark.range(0, 20_000, 1, 10).where("id < 8000 OR id % 10 = 0")
+def test_uneven_partitions_are_mixed_evenly_in_one_exchange(spark, settings, monkeypatch):
+    monkeypatch.setattr(sharding, "SOURCE_ROWS", 700)
+    rows = materialize(spark.range(0, 20_000, 1, 10).where("id < 8000 OR id % 10 = 0"), "rows")
     sharded = shuffle_into_shards(rows, 3, stored=True)
     assert plan_of(sharded).count("Exchange") == 1
     assert_rows(sharded.select("shard", "slot"), places(9_200, 3))
@@ -52,19 +54,21 @@ def test_uneven_partitions_are_mixed_evenly_in_one_exchange(spark):
     order = np.argsort([row["id"] for row in dicts(sharded.orderBy("shard", "slot"))])
     assert abs(np.corrcoef(order, np.arange(len(order)))[0, 1]) < 0.04
     assert np.mean(np.diff(order) > 0) == pytest.approx(0.5, abs=0.02)
-    assert_rows(shuffle_into_shards(rows, 3, stored=True), dicts(sharded))
+    expected = dicts(sharded)
+    with settings({"spark.sql.files.minPartitionNum": "1"}):
+        assert_rows(shuffle_into_shards(rows, 3, stored=True), expected)
     assert shuffle_into_shards(rows, 3, seed=1, stored=True).intersect(sharded).count() < 10
 
 
 def test_a_later_filter_does_not_move_a_row(spark):
-    sharded = shuffle_into_shards(spark.range(0, 100, 1, 3), 4, stored=True)
-    assert dicts(sharded.where("id = 7")) == [row for row in dicts(sharded) if row["id"] == 7]
+    sharded = shuffle_into_shards(spark.range(0, 100, 1, 3), 4).drop("slot")
+    expected = [row for row in dicts(sharded) if row["id"] > 50 and row["shard"] == 2]
+    assert_rows(sharded.where("id > 50 AND shard = 2"), expected)
 
 
-def test_partitions_that_change_between_reads_are_noticed(spark, monkeypatch):
-    monkeypatch.setattr(sharding, "_partition_sizes", lambda rows: np.array([4, 6]))
-    with pytest.raises(PythonException, match="changed between two reads"):
-        shuffle_into_shards(spark.range(0, 10, 1, 2), 2, stored=True).collect()
+def test_filtered_files_are_not_taken_for_stored_ones(spark):
+    with pytest.raises(InputError, match="not whole Parquet files"):
+        shuffle_into_shards(materialize(spark.range(99), "rows").where("id > 0"), 2, stored=True)
 
 
 def test_files_hold_runs_of_slots_in_order(spark, tmp_path):
