@@ -7,11 +7,16 @@ spelling, at a number. Two aliases are one person if
 * they are one name at the home and at the listed number of a listing (a changed number), or
 * they are nearly the same name at one number (a misspelling).
 
-So namesakes at unrelated numbers stay apart, and so do different names on a shared handset. A
-placeholder number, which is home to very many names, is no evidence for either rule. Nor does a
-placeholder id, which comes with many numbers, say where a listing's home is.
+So namesakes at unrelated numbers stay apart, and so do different names on a shared handset.
+
+A *placeholder* is a number that stands in for people without one. It is no evidence for either
+rule, so its listings are told apart by their ids, and its calls and payments go to nobody. Callers
+may list placeholders. Others show in that nobody holds a real share of their listings, or in far
+more payment links than the calls to the number can explain.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -27,132 +32,167 @@ from reachbook.plans.engagement import per_link
 from reachbook.schemas import LISTING_ORDER
 from reachbook.workspace import materialize
 
-MAX_NAMES_PER_HANDSET = 12
-MAX_NUMBERS_PER_ID = 4
 # A misspelling changes at most one character in this many, so that "Jo Li" is not "Bo Li".
 CHARACTERS_PER_EDIT = 7
+# Some person has at least this share of the named listings of a real handset, in any spellings.
+HOLDER_SHARE = 1 / 6
+# A real handset has at most this many payment links, and as many again for each call to it.
+LINKS_PER_CALL = 10
+
+_MEASURES = ("calls", "reached_calls", "clicks", "paid_links", "collected")
 
 
-def resolve_contact_identities(texts: DataFrame, imports: DataFrame) -> DataFrame:
+def resolve_contact_identities(
+    texts: DataFrame, imports: DataFrame, placeholders: Sequence[str] = ()
+) -> DataFrame:
     """Every import row with its ``person_id``, and that person's usual name and number.
 
     The id is the place of the person's first listing, so it holds as further files are imported.
+    ``at_placeholder`` tells whether the row's home is one of ``placeholders``, or was seen to be
+    one.
     """
     listings = materialize(_with_home(texts, imports), "listings")
-    placeholders = (
-        without_nulls(listings, "home")
-        .groupBy(F.expr("home AS number"))
-        .agg(F.count_distinct("name_key").alias("names"))
-        .where(F.col("names") > MAX_NAMES_PER_HANDSET)
-        .selectExpr("number", "true AS placeholder")
-    )
-    named = without_nulls(listings, "name_key")
-    persons = connected_components(_same_person(named, placeholders)).drop("size")
-    named = (
-        _attach(named.withColumn("node", _alias(_anchor(), "name_key")), persons, "node")
-        .select(*listings.columns, F.coalesce("component", "node").alias("person"))
-    )
+    sightings = without_nulls(listings, "name_key", "home").groupBy("home", "listed", "name_key")
+    sightings = materialize(sightings.count(), "sightings")
+    misspellings = materialize(_misspellings(sightings), "misspellings")
+    unheld = _unheld_numbers(sightings, misspellings).union(_numbers(imports, placeholders))
+    unheld = materialize(unheld.distinct(), "placeholders")
+
+    flags = unheld.selectExpr("number AS home", "true AS at_placeholder")
+    listings = _attach(listings, flags, "home").fillna(False, "at_placeholder")
+    listings = materialize(listings, "placed-listings")
+    persons = connected_components(_same_person(sightings, misspellings, unheld)).drop("size")
+    named = without_nulls(listings, "name_key").withColumn("node", _alias(_anchor(), "name_key"))
+    named = _attach(named, persons, "node")
+    named = named.select(*listings.columns, F.coalesce("component", "node").alias("person"))
     named = materialize(named, "named-listings")
-    nameless = _place_nameless(listings.where("name_key IS NULL"), named, placeholders)
+    nameless = _place_nameless(listings.where("name_key IS NULL"), named)
     return _described(materialize(named.unionByName(nameless), "resolved-listings"))
 
 
 def person_outcomes(identities: DataFrame, calls: DataFrame, payments: DataFrame) -> DataFrame:
     """Calls and payments per person. Those of a shared handset go to the person listed most on it.
 
-    Those of a placeholder number go to nobody.
+    Nothing is left out. What belongs to nobody has a row for its number, without a ``person_id``,
+    in which ``uncredited`` says why: ``placeholder``, ``not_listed`` or ``no_number``.
     """
-    users = without_nulls(identities, "home").groupBy("home", "person_id").count()
-    owners = users.groupBy("home").agg(
-        F.min_by("person_id", F.struct(-F.col("count"), "person_id")).alias("person_id"),
-        F.count("*").alias("people"),
+    users = without_nulls(identities, "home").groupBy("home", "at_placeholder", "person_id").count()
+    owners = users.groupBy("home", "at_placeholder").agg(
+        F.min_by("person_id", F.struct(-F.col("count"), "person_id")).alias("person_id")
     )
     activity = union_by_name([
         calls.select(
             "phone_number", F.expr("1 AS calls"), is_reached().cast("int").alias("reached_calls")
         ),
         per_link(payments, "clicks", "ends_paid", "last_paid_amount").selectExpr(
-            "phone_number", "clicks", "int(ends_paid) AS paid_links",
+            "phone_number", "1 AS links", "clicks", "int(ends_paid) AS paid_links",
             "if(ends_paid, last_paid_amount, NULL) AS collected",
         ),
     ])
-    measures = ["calls", "reached_calls", "clicks", "paid_links", "collected"]
-    totals = [F.sum(measure).alias(measure) for measure in measures]
-    by_person = (
+    totals = [F.sum(measure).alias(measure) for measure in _MEASURES]
+    uncredited = f"""
+        CASE WHEN home IS NULL THEN 'no_number'
+             WHEN person_id IS NULL THEN 'not_listed'
+             WHEN at_placeholder OR links > {LINKS_PER_CALL} * (1 + zeroifnull(calls))
+             THEN 'placeholder' END
+    """
+    numbers = materialize(
         activity.groupBy(phone_digits("phone_number").alias("home"))
-        .agg(*totals)
-        .join(owners.where(F.col("people") <= MAX_NAMES_PER_HANDSET), "home")
-        .groupBy("person_id")
-        .agg(*totals)
+        .agg(*totals, F.sum("links").alias("links"))
+        .join(owners, "home", "left")
+        .withColumn("uncredited", F.expr(uncredited)),
+        "number-outcomes",
     )
+    credited = numbers.where("uncredited IS NULL").groupBy("person_id").agg(*totals)
     people = identities.groupBy("person_id", "person_name", "person_phone").agg(
         F.count("*").alias("listings")
     )
-    return people.join(by_person, "person_id", "left").fillna(0, measures)
+    rest = without_nulls(numbers, "uncredited").selectExpr(
+        "home AS person_phone", *_MEASURES, "uncredited"
+    )
+    everything = union_by_name([people.join(credited, "person_id", "left"), rest])
+    return everything.fillna(0, ["listings", *_MEASURES])
 
 
 def _with_home(texts: DataFrame, imports: DataFrame) -> DataFrame:
-    """Add the ``listed`` and ``home`` numbers. An unsent id is at home where first listed."""
+    """Add the ``listed`` and ``home`` numbers. An id tells of a home only if it has one number."""
     imports = imports.select(
         *LISTING_ORDER, "id", "phone_number", "name", phone_digits("phone_number").alias("listed")
     )
     claims = union_by_name([
-        texts.select(F.expr("msg_id AS id"), phone_digits("phone_number").alias("home"), "row_no"),
-        imports.selectExpr("id", "listed AS home", *LISTING_ORDER),
+        texts.select(F.expr("msg_id AS id"), phone_digits("phone_number").alias("texted")),
+        imports.select("id", "listed"),
     ])
-    texts_first = F.struct(F.isnull("row_no"), "row_no", *LISTING_ORDER)
-    homes = (
-        without_nulls(claims, "id", "home")
-        .groupBy("id", "home")
-        .agg(F.min(texts_first).alias("first_claim"))
-        .groupBy("id")
-        .agg(F.when(F.count("*") <= MAX_NUMBERS_PER_ID, F.min_by("home", "first_claim")))
+    by_id = without_nulls(claims, "id").groupBy("id").agg(
+        _only("texted").alias("texted"), _only("listed").alias("listed_elsewhere")
     )
-    return _attach(imports, homes.toDF("id", "home"), "id").withColumns(
-        {"home": F.coalesce("home", "listed"), "name_key": name_key("name")}
+    return _attach(imports, by_id, "id").select(
+        *imports.columns,
+        F.coalesce("texted", "listed", "listed_elsewhere").alias("home"),
+        name_key("name").alias("name_key"),
     )
 
 
-def _same_person(named: DataFrame, placeholders: DataFrame) -> DataFrame:
-    """Edges between the aliases of one person."""
-    sightings = without_nulls(named, "home").select("home", "listed", "name_key").distinct()
-    sightings = lookup(sightings, placeholders.selectExpr("number AS home"), ["home"], "anti")
-    sightings = materialize(sightings, "sightings")
-    moves = sightings.where("home != listed")
-    moves = lookup(moves, placeholders.selectExpr("number AS listed"), ["listed"], "anti")
-
+def _misspellings(sightings: DataFrame) -> DataFrame:
+    """Edges ``a``, ``b`` between the aliases at a ``number`` that are nearly the same name."""
     # A slip in a first letter can reorder the sorted words, so both orders are compared.
     backwards = F.array_join(F.reverse(F.split("name_key", " ")), " ")
     spellings = (
-        sightings.selectExpr("home AS number", "name_key")
-        .union(moves.select("listed", "name_key"))
+        sightings.selectExpr("explode(array_compact(array(home, listed))) AS number", "name_key")
         .withColumn("spelling", F.explode(F.array("name_key", backwards)))
         .distinct()
     )
     shorter = F.least(F.length("spelling_a"), F.length("spelling_b"))
-    misspelled = near_pairs(spellings, "number", "spelling").where(
-        F.col("distance") * CHARACTERS_PER_EDIT <= shorter
+    # Numbers in names are there to tell people apart: "Visitor 1" is no slip for "Visitor 2".
+    digits_a, digits_b = (F.regexp_substr(f"name_key_{side}", F.lit(r"\d+")) for side in "ab")
+    return (
+        near_pairs(spellings, "number", "spelling")
+        .where(F.col("distance") * CHARACTERS_PER_EDIT <= shorter)
+        .where(F.coalesce(digits_a == digits_b, F.lit(True)))
+        .select("number", *(_alias("number", f"name_key_{side}").alias(side) for side in "ab"))
     )
+
+
+def _unheld_numbers(sightings: DataFrame, misspellings: DataFrame) -> DataFrame:
+    """The numbers at which no name, with all its misspellings, has a holder's share of listings."""
+    names = connected_components(misspellings.select("a", "b"))
     return (
-        moves.select(_alias("home", "name_key"), _alias("listed", "name_key"))
-        .union(misspelled.select(_alias("number", "name_key_a"), _alias("number", "name_key_b")))
-        .toDF("a", "b")
+        lookup(sightings.withColumn("node", _alias("home", "name_key")), names, ["node"], "left")
+        .groupBy(F.expr("home AS number"), F.coalesce("component", "node"))
+        .agg(F.sum("count").alias("listings"))
+        .groupBy("number")
+        .agg(F.expr("max(listings) / sum(listings) AS share"))
+        .where(F.col("share") < HOLDER_SHARE)
+        .select("number")
     )
 
 
-def _place_nameless(nameless: DataFrame, named: DataFrame, placeholders: DataFrame) -> DataFrame:
-    """Give a listing without a name to the only person with its id, or else with its home.
+def _numbers(like: DataFrame, phones: Sequence[str]) -> DataFrame:
+    listed = F.explode(F.lit(list(phones)).cast("array<string>")).alias("phone")
+    return like.sparkSession.range(1).select(listed).select(phone_digits("phone"))
+
+
+def _same_person(
+    sightings: DataFrame, misspellings: DataFrame, placeholders: DataFrame
+) -> DataFrame:
+    """Edges between the aliases of one person."""
+    moves = sightings.where("home != listed")
+    for end in ("home", "listed"):
+        moves = lookup(moves, placeholders.toDF(end), [end], "anti")
+    misspelled = lookup(misspellings, placeholders, ["number"], "anti").drop("number")
+    return misspelled.union(moves.select(_alias("home", "name_key"), _alias("listed", "name_key")))
+
+
+def _place_nameless(nameless: DataFrame, named: DataFrame) -> DataFrame:
+    """Give a listing without a name to the only person with its id, or else on its handset.
 
-    Failing both, it is an unknown person at its home.
+    Failing both, it is an unknown person.
     """
     places = nameless.select("id", "home").distinct()
-    places = lookup(places, placeholders.withColumnRenamed("number", "home"), ["home"], "left")
-    for key in ("id", "home"):
-        only_person = F.when(F.min("person") == F.max("person"), F.min("person"))
-        known = without_nulls(named, key).groupBy(key).agg(only_person.alias(f"person_by_{key}"))
+    for key, others in {"id": named, "home": named.where("NOT at_placeholder")}.items():
+        known = without_nulls(others, key).groupBy(key).agg(_only("person").alias(f"by_{key}"))
         places = lookup(places, known, [key], "left")
-    unknown = F.when(F.col("placeholder"), _anchor(home=F.lit(None))).otherwise(_anchor())
-    person = F.coalesce("person_by_id", "person_by_home", unknown)
+    person = F.coalesce("by_id", "by_home", _anchor())
     return _attach(nameless, places, "id", "home").select(*nameless.columns, person.alias("person"))
 
 
@@ -173,10 +213,15 @@ def _attach(listings: DataFrame, table: DataFrame, *keys: str) -> DataFrame:
     return salted_lookup(listings, table, keys, "left", row_id=LISTING_ORDER)
 
 
-def _anchor(home: Column | str = "home") -> Column:
-    """Where a listing belongs: at its home, or without one at its id, or else by itself."""
-    at_id = F.concat(F.lit("id:"), "id")
-    return F.coalesce(home, at_id, F.concat_ws(":", F.lit("row"), *LISTING_ORDER))
+def _only(column: str) -> Column:
+    """A group's one value, or null if it has none or several."""
+    return F.when(F.min(column) == F.max(column), F.min(column))
+
+
+def _anchor() -> Column:
+    """Where a listing belongs: on its handset, or without one at its id, or else by itself."""
+    handset, at_id = F.expr("if(at_placeholder, NULL, home)"), F.concat(F.lit("id:"), "id")
+    return F.coalesce(handset, at_id, F.concat_ws(":", F.lit("row"), *LISTING_ORDER))
 
 
 def _alias(number: Column | str, name: str) -> Column:

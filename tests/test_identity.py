@@ -5,7 +5,11 @@ import random
 import unicodedata
 from collections import Counter
 from decimal import Decimal
+from pathlib import Path
 
+import pytest
+
+from reachbook.analytics.queries import collections_by_campaign
 from reachbook.identity import people, queries
 from reachbook.schemas import TABLE_SCHEMAS
 from tests.support import by_hand
@@ -14,7 +18,7 @@ from tests.support.compare import assert_rows, dicts, frame, stored_rows
 DESK = "555"
 
 
-def resolved(spark, listings):
+def resolved(spark, listings, placeholders=()):
     """Resolve listings given as (id, number texted or None, number listed, name)."""
     texts = [
         {"row_no": n, "msg_id": msg_id, "phone_number": texted}
@@ -25,6 +29,7 @@ def resolved(spark, listings):
     return people.resolve_contact_identities(
         frame(spark, TABLE_SCHEMAS["sms_messages"], texts),
         frame(spark, TABLE_SCHEMAS["import_rows"], imports),
+        placeholders,
     )
 
 
@@ -59,6 +64,13 @@ def test_each_rule_of_identity(spark):
         "another short name": [("f2", "106", "106", "Bo Li")],
         "once listed at the desk": [("g1", "107", DESK, "Omar Reyes")],
         "a namesake listed at the desk": [("g2", "108", DESK, "Omar Reyes")],
+        "thirteen spellings": [
+            (f"j{n}", "109", "109", f"Rosalind Whitake{letter}")
+            for n, letter in enumerate("abcdefghijklm")
+        ],
+        "a namesake at the desk": [("k1", DESK, DESK, "Sam Okoro")],
+        "another namesake at the desk": [("k2", DESK, DESK, "Sam Okoro"), ("k2", None, DESK, None)],
+        "an id listed under many numbers": [("m", "110", f"3{n}", "Tao Brandt") for n in range(6)],
         "nothing known": [(None, None, None, None)],
         "nothing known either": [(None, None, "unknown", None)],
         **{f"at the desk {n}": [(f"h{n}", DESK, DESK, f"Desk Visitor {n}")] for n in range(20)},
@@ -116,14 +128,15 @@ def test_outcomes_follow_the_person_across_numbers(spark):
     identities = resolved(spark, [
         ("a", "101", "102", "Kim Osei"), ("b", "102", "102", "Kim Osei"),
         ("c", "101", "101", "Kim Osei"), ("d", "101", "101", "Lena Voss"),
-    ])
+        ("e", DESK, DESK, "Sam Okoro"), ("f", DESK, DESK, "Sam Okoro"),
+    ], placeholders=[f"+{DESK}"])
     calls = [
         {"row_no": 1, "phone_number": "+101", "delivery_status": "Reached"},
         {"row_no": 2, "phone_number": "102"},
     ]
     payments = [
         (row_no, phone, "u", None, "payment_successful", Decimal(5))
-        for row_no, phone in enumerate(["101", "0102", "999"])
+        for row_no, phone in enumerate(["101", "0102", "999", DESK, None])
     ]
     outcomes = people.person_outcomes(
         identities,
@@ -131,6 +144,22 @@ def test_outcomes_follow_the_person_across_numbers(spark):
         frame(spark, TABLE_SCHEMAS["payment_events"], payments),
     )
     assert_rows(outcomes, [
-        ("1-0", "Kim Osei", "101", 3, 2, 1, 2, 2, Decimal(10)),
-        ("1-3", "Lena Voss", "101", 1, 0, 0, 0, 0, Decimal(0)),
+        ("1-0", "Kim Osei", "101", 3, 2, 1, 2, 2, Decimal(10), None),
+        ("1-3", "Lena Voss", "101", 1, 0, 0, 0, 0, Decimal(0), None),
+        ("1-4", "Sam Okoro", DESK, 1, 0, 0, 0, 0, Decimal(0), None),
+        ("1-5", "Sam Okoro", DESK, 1, 0, 0, 0, 0, Decimal(0), None),
+        (None, None, "999", 0, 0, 0, 1, 1, Decimal(5), "not_listed"),
+        (None, None, DESK, 0, 0, 0, 1, 1, Decimal(5), "placeholder"),
+        (None, None, None, 0, 0, 0, 1, 1, Decimal(5), "no_number"),
     ])
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "sf0.1"])
+def test_all_money_is_accounted_for_and_the_desks_goes_to_nobody(spark, sample_dir, scale):
+    data_dir = str(Path(sample_dir).with_name(scale))
+    outcomes = dicts(queries.person_outcomes(spark, data_dir))
+    placeholders = [row["person_phone"] for row in outcomes if row["uncredited"] == "placeholder"]
+    assert placeholders == ["999000000000"]
+    campaigns = dicts(collections_by_campaign(spark, data_dir))
+    for measure in ("paid_links", "collected"):
+        assert sum(row[measure] for row in outcomes) == sum(row[measure] for row in campaigns)
