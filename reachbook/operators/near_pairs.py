@@ -1,41 +1,22 @@
 """Finding all texts of a group that are one or two edits apart, without comparing all of them.
 
-Every text gets signatures, chosen so that two texts within two edits always share one. Only texts
-that do are compared, and a crowded group is spread over the cluster by signature.
+Two such texts become equal when up to two characters are deleted from each (Bocek, Hunt and
+Stiller, "Fast Similarity Search in Large Dictionaries", 2007), so only texts that share such a
+*signature* are compared. Few deletions need to be tried. The first edit lies where the two texts'
+common prefix ends, which is a fork in the trie of the group's texts, and the last lies at a fork in
+the trie of the reversed texts. A part that the texts share has no forks, and so costs nothing.
 
-* A short text signs with everything that deleting up to two characters makes of it (Bocek, Hunt
-  and Stiller, "Fast Similarity Search in Large Dictionaries", 2007).
-* A long text would have too many of those. But two edits leave one of its thirds intact and move it
-  by at most two places (Li, Deng, Wang and Feng, "Pass-Join", VLDB 2011).
-* In a group of a handful, comparing is cheaper than signing, so all share one signature.
+In a group of a handful, comparing is cheaper than signing, so all share one signature.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reachbook.operators.joins import salted_lookup
+from reachbook.operators.joins import salted_join, salted_lookup
+from reachbook.session import shuffle_partitions
 from reachbook.workspace import materialize
 
 HANDFUL = 16
-LONG_TEXT = 48
-
-_DELETIONS = """
-    flatten(transform(sequence(1, _length + 1), i ->
-        transform(sequence(i + 1, _length + 2), j ->
-            xxhash64(overlay(overlay(_text, '', j, 1), '', i, 1)))))
-"""
-# The thirds are those of the shorter text of a pair, whose length is n.
-_THIRDS = """
-    flatten(transform(sequence(_length - 2, _length), n ->
-        flatten(transform(sequence(0, 2), third ->
-            transform(sequence(-2, 2), shift ->
-                xxhash64(n, third, substr(_text, 1 + third * int(n / 3) + shift, int(n / 3))))))))
-"""
-_SIGNATURES = f"""
-    if(_texts <= {HANDFUL}, array(0L), array_union(
-        if(_length < {LONG_TEXT} + 2, {_DELETIONS}, array()),
-        if(_length >= {LONG_TEXT}, {_THIRDS}, array())))
-"""
 
 
 def near_pairs(texts: DataFrame, group: str, text: str) -> DataFrame:
@@ -46,11 +27,13 @@ def near_pairs(texts: DataFrame, group: str, text: str) -> DataFrame:
     """
     texts = materialize(texts, "texts")
     sizes = texts.groupBy(group).agg(F.count("*").alias("_texts")).where("_texts > 1")
-    signed = (
-        salted_lookup(texts, sizes, [group], row_id=[text], rows_per_slice=1_000)
-        .withColumns({"_text": F.col(text), "_length": F.length(text)})
-        .withColumn("_signature", F.explode(F.expr(_SIGNATURES)))
-    )
+    sized = salted_lookup(texts, sizes, [group], row_id=[text], rows_per_slice=1_000)
+    sized = materialize(sized.withColumn("_id", F.monotonically_increasing_id()), "grouped-texts")
+    few = F.col("_texts") <= HANDFUL
+    signed = sized.where(few).select(*texts.columns, F.lit(0).cast("long").alias("_signature"))
+    crowded = _signed(sized.where(~few), group, text).select(*signed.columns).distinct()
+    signed = signed.union(materialize(crowded, "signatures"))
+
     carried = [column for column in texts.columns if column != group]
     first, second = (
         signed.select(group, "_signature", *(F.col(name).alias(name + suffix) for name in carried))
@@ -58,11 +41,51 @@ def near_pairs(texts: DataFrame, group: str, text: str) -> DataFrame:
     )
     smaller, greater = F.col(f"{text}_a"), F.col(f"{text}_b")
     return (
-        # Spark sizes a side as it was before the signatures multiplied it, and might broadcast it.
-        first.join(second.hint("merge"), [group, "_signature"])
+        salted_join(first, second, [group, "_signature"])
         .where(smaller < greater)
         .withColumn("distance", F.levenshtein(smaller, greater, threshold=2))
         .where("distance > 0")
         .drop("_signature")
         .distinct()
     )
+
+
+def _signed(texts: DataFrame, group: str, text: str) -> DataFrame:
+    """Delete nothing or a character at a fork, then nothing, the next, or one at a back fork."""
+    nowhere = f"length(`{text}`) + 1"
+    deleted = f"overlay(overlay(`{text}`, '', _last, 1), '', _first, 1)"
+    return (
+        texts.join(_forks(texts, group, text), "_id")
+        .repartition(shuffle_partitions(texts.sparkSession), "_id")
+        .withColumn("_first", F.explode(F.expr(f"array_append(_forks, {nowhere})")))
+        .withColumn("_last", F.explode(F.expr(f"_back_forks || array(_first + 1, {nowhere})")))
+        .withColumn("_signature", F.xxhash64(F.expr(deleted)))
+    )
+
+
+def _forks(texts: DataFrame, group: str, text: str) -> DataFrame:
+    """For each text, the places at which another with the same start, or end, first differs."""
+    steps = (
+        texts.repartition(shuffle_partitions(texts.sparkSession), "_id")
+        .selectExpr("*", f"posexplode(array(`{text}`, reverse(`{text}`))) AS (_back, _read)")
+        .withColumn("_at", F.explode(F.expr("sequence(1, length(_read) + 1)")))
+        .selectExpr(
+            "_id",
+            "_back",
+            "if(_back = 1, length(_read) + 1 - _at, _at) AS place",
+            f"xxhash64(`{group}`, _back, left(_read, _at - 1)) AS node",
+            "if(_at > length(_read), -1, ascii(substr(_read, _at, 1))) AS next",
+        )
+    )
+    nodes = steps.groupBy("node").agg(
+        F.expr("count(*) AS count"), F.expr("min(next) < max(next) AS fork")
+    )
+    forks = materialize(nodes.where("fork"), "forks")
+    return (
+        salted_lookup(steps, forks, ["node"], "semi", row_id=["_id"], sizes=forks)
+        .groupBy("_id")
+        .agg(
+            F.expr("collect_list(place) FILTER (WHERE _back = 0) AS _forks"),
+            F.expr("collect_list(place) FILTER (WHERE _back = 1 AND place > 0) AS _back_forks"),
+        )
+    )

@@ -1,67 +1,54 @@
-"""The chance that a random walk ever reaches a goal state."""
+"""The chance that a random walk ever reaches a goal state.
+
+Each pass replaces every step by that step and the next, which doubles the length of the walks that
+the table stands for. So a loop that takes thousands of steps to leave takes a dozen passes.
+"""
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reachbook.operators.joins import lookup
 from reachbook.workspace import materialize
 
-# Up to this many states, the chain is one small linear system. Beyond it, Spark iterates.
-DIRECT_STATES = 1_000
-TOLERANCE = 1e-10
+# A walk that is still going with less than this chance no longer shows in a double.
+NEGLIGIBLE = 1e-16
+# Steps into a state with more ways out than this wait until it has fewer. Followed at once, they
+# would pair all its predecessors with all its successors. This changes the order of work only.
+HUB_STEPS = 256
 
 
-def reach_chances(steps: DataFrame, goal: str, direct_states: int = DIRECT_STATES) -> DataFrame:
+def reach_chances(steps: DataFrame, goal: str) -> DataFrame:
     """For each ``source`` state, the ``chance`` of reaching ``goal`` in any number of steps.
 
     ``steps`` has one row per ``source`` and ``target``, with its ``share``. What a source's shares
     lack of 1 is the chance that the walk ends there. It must be able to end from every state, and
     the goal is not a source.
     """
-    states = [row.source for row in steps.select("source").distinct().take(direct_states + 1)]
-    if len(states) > direct_states:
-        return _iterate(steps, goal)
-    return _solve(steps, sorted(states), goal)
-
-
-def _solve(steps: DataFrame, states: list[str], goal: str) -> DataFrame:
-    spark = steps.sparkSession
-    place = {state: at for at, state in enumerate([*states, goal])}
-    targets = spark.createDataFrame(pa.table({"target": list(place)}))
-    shares = np.zeros((len(states), len(place)))
-    for step in steps.join(targets, "target", "semi").collect():
-        shares[place[step.source], place[step.target]] = step.share
-    between, to_goal = shares[:, :-1], shares[:, -1]
-
-    # Solving only for states with a path to the goal keeps all others at exactly zero.
-    leads = to_goal > 0
-    while (more := (between @ leads > 0) & ~leads).any():
-        leads |= more
-    system = np.eye(leads.sum()) - between[np.ix_(leads, leads)]
-    chance = np.zeros(len(states))
-    chance[leads] = np.linalg.solve(system, to_goal[leads])
-    solved = {"source": pa.array(states, pa.string()), "chance": chance}
-    return spark.createDataFrame(pa.table(solved))
-
-
-def _iterate(steps: DataFrame, goal: str) -> DataFrame:
-    """Lengthen all walks a step at a time, until the chance of one still going is negligible."""
-    # Staying put changes no outcome, so self-steps are divided out instead of being waited out.
-    staying = steps.where("source = target").selectExpr("source", "share AS staying")
-    steps = lookup(steps, staying, ["source"], "left").selectExpr(
-        "source", "target", "if(source = target, 0, share / (1 - coalesce(staying, 0))) AS share"
+    walks = steps = materialize(steps.select("source", "target", "share"), "walks")
+    while widest := _ways_on(walks, goal).agg(F.max("count")).first()[0]:
+        walks = materialize(_doubled(walks, goal, has_hubs=widest > HUB_STEPS), "walks")
+    everyone = steps.withColumn("share", F.lit(0.0)).unionByName(walks)
+    return everyone.groupBy("source").agg(F.sum("share").alias("chance"))
+
+
+def _ways_on(walks: DataFrame, goal: str) -> DataFrame:
+    return walks.where(F.col("target") != goal).groupBy("source").count()
+
+
+def _doubled(walks: DataFrame, goal: str, has_hubs: bool) -> DataFrame:
+    marked, arrived = walks, F.col("target") == goal
+    stays = arrived
+    if has_hubs:
+        hubs = _ways_on(walks, goal).where(F.col("count") > HUB_STEPS)
+        for end in ("source", "target"):
+            marked = lookup(marked, hubs.toDF(end, f"{end}_ways"), [end], "left")
+        stays |= F.expr("source_ways IS NULL AND target_ways IS NOT NULL")
+    longer = lookup(marked.where(~stays), walks.toDF("target", "next", "next_share"), ["target"])
+    return (
+        marked.where(stays)
+        .select(*walks.columns)
+        .union(longer.selectExpr("source", "next", "share * next_share"))
+        .groupBy("source", "target")
+        .agg(F.sum("share").alias("share"))
+        .where(arrived | (F.col("share") >= NEGLIGIBLE))
     )
-    steps = materialize(steps, "steps")
-    walks = steps.selectExpr("source", "0D AS chance", "1D AS going").distinct()
-    share, nothing = F.col("share"), F.lit(0.0)
-    onward = F.when(F.col("target") == goal, 1.0).otherwise(F.coalesce("chance", nothing))
-    while not walks.where(F.col("going") > TOLERANCE).isEmpty():
-        ahead = lookup(steps, walks.withColumnRenamed("source", "target"), ["target"], "left")
-        longer = ahead.groupBy("source").agg(
-            F.sum(share * onward).alias("chance"),
-            F.sum(share * F.coalesce("going", nothing)).alias("going"),
-        )
-        walks = materialize(longer, "walks")
-    return walks.drop("going")

@@ -2,18 +2,18 @@
 
 import itertools
 import random
+import string
 
 import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from reachbook.errors import InputError
-from reachbook.operators import joins
+from reachbook.operators import joins, walks
 from reachbook.operators.components import connected_components
-from reachbook.operators.near_pairs import LONG_TEXT, near_pairs
+from reachbook.operators.near_pairs import near_pairs
 from reachbook.operators.running import asof_join, position_block, running
 from reachbook.operators.sieve import sieve
-from reachbook.operators.walks import reach_chances
 from tests.support.by_hand import edit_distance
 from tests.support.compare import assert_rows, dicts, frame
 
@@ -76,6 +76,18 @@ def test_small_inputs_with_a_large_output_are_still_spread(spark, settings):
         assert largest_share(pairs) < 0.25
 
 
+@pytest.mark.parametrize("unrelated", [0, 300_000])
+def test_join_cells_stay_bounded_as_unrelated_rows_are_added(spark, monkeypatch, unrelated):
+    monkeypatch.setattr(joins, "MAX_HOT_KEYS", 5)
+    sides, by_cell = [], joins._by_cell
+    monkeypatch.setattr(joins, "_by_cell", lambda df, keys: sides.append(df) or by_cell(df, keys))
+    rows = spark.range(-2_000, unrelated).selectExpr("id", "greatest(id, -1) AS key")
+    joins.salted_join(rows, rows.toDF("other", "key"), ["key"], rows_per_slice=100)
+    cells = (side.where("key = -1").groupBy("_down", "_across").count() for side in sides)
+    down, across = (side.agg(F.max("count")).first()[0] for side in cells)
+    assert down * across < 2 * 100**2
+
+
 def test_adaptive_execution_can_split_a_lookup_into_an_aggregate(spark, settings):
     rows = spark.range(0, 200_000, 1, 16).selectExpr("id", "string(if(id % 3 = 0, 0, id)) AS key")
     joined = joins.lookup(rows, rows.groupBy("key").count(), ["key"])
@@ -98,6 +110,7 @@ def test_a_sieve_keeps_its_keys_and_never_part_of_a_key(spark, monkeypatch, word
     kept = dict(sieve(rows, keys).groupBy("key").count().collect())
     assert set(kept) >= {None, *range(1, 500)} and set(kept.values()) == {2}
     assert len(kept) <= 500 + most_others
+    assert sieve(rows, keys, "anti").count() == 10_000 - 2 * len(kept)
 
 
 def test_suffix_join_names_columns_and_checks_keys(spark):
@@ -163,7 +176,7 @@ def test_near_pairs_equal_comparing_all_pairs(spark):
         return text
 
     groups = {}
-    for length in (1, 4, 9, *range(LONG_TEXT - 2, LONG_TEXT + 4), 80):
+    for length in (1, 4, 9, *range(46, 52), 80):
         text = "".join(draw.choices(letters, k=length))
         groups[f"crowded {length}"] = {edited(text) for _ in range(70)}
         groups[f"handful {length}"] = {edited(text) for _ in range(6)}
@@ -178,11 +191,37 @@ def test_near_pairs_equal_comparing_all_pairs(spark):
     assert_rows(found, expected)
 
 
-@pytest.mark.parametrize("direct_states", [0, 100])
-def test_walks_with_loops_and_dead_ends(spark, direct_states):
+def test_long_texts_with_a_common_start_and_end_are_not_all_compared(spark):
+    draw = random.Random(8)
+    cores = ["".join(draw.choices(string.ascii_lowercase, k=12)) for _ in range(20_000)]
+    near = [(core, core[:3] + "~" + core[3:-1]) for core in cores[:50]]
+
+    def framed(core):
+        return f"the long and very common start {core} and a common ending"
+
+    rows = [("one", framed(core)) for core in {*cores, *itertools.chain(*near)}]
+    found = near_pairs(frame(spark, "team string, text string", rows), "team", "text")
+    assert_rows(found, [("one", framed(a), framed(b), edit_distance(a, b)) for a, b in near])
+
+
+def test_a_loop_of_thousands_of_steps_takes_a_dozen_passes(spark, monkeypatch):
+    passes, doubled = [], walks._doubled
+    monkeypatch.setattr(walks, "_doubled", lambda *a, **k: passes.append(1) or doubled(*a, **k))
+    steps = frame(spark, "source string, target string, share double", [
+        ("a", "b", 0.99), ("b", "a", 0.99), ("b", "goal", 0.01),
+    ])
+    from_b = 0.01 / (1 - 0.99**2)
+    chances = dict(walks.reach_chances(steps, "goal").collect())
+    assert chances == pytest.approx({"a": 0.99 * from_b, "b": from_b}, rel=1e-12)
+    assert len(passes) == 12
+
+
+@pytest.mark.parametrize("hub_steps", [2, 100])
+def test_walks_with_loops_and_dead_ends(spark, monkeypatch, hub_steps):
+    monkeypatch.setattr(walks, "HUB_STEPS", hub_steps)
     steps = frame(spark, "source string, target string, share double", [
         ("a", "a", 0.5), ("a", "b", 0.25), ("a", "dead", 0.125),
         ("b", "goal", 0.5), ("b", "a", 0.002), ("dead", "dead", 0.999),
     ])
-    chances = dict(reach_chances(steps, "goal", direct_states).collect())
+    chances = dict(walks.reach_chances(steps, "goal").collect())
     assert chances == {"a": pytest.approx(0.25 / 0.999), "b": pytest.approx(0.5 / 0.999), "dead": 0}
