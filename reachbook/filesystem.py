@@ -8,7 +8,8 @@ from collections.abc import Sequence
 from contextlib import closing
 from uuid import uuid4
 
-from pyspark.sql import SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 _COPY_BUFFER_BYTES = 1 << 20
 
@@ -18,6 +19,24 @@ def literal_path(path: str) -> str:
     return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
 
 
+def path_of_uri(uri: str) -> Column:
+    """A column of URIs as the plain ``path`` that ``binaryFile`` scans report."""
+    short = F.regexp_replace(uri, r"\A(\w+):///", "$1:/")
+    return F.url_decode(F.replace(short, F.lit("+"), F.lit("%2B"))).alias("path")
+
+
+def files_of(scan: DataFrame) -> DataFrame:
+    """The ``path`` of each file that Spark has listed for a scan, also the empty ones it skips.
+
+    This is the list that Spark holds anyway. It becomes a table without passing through Python.
+    """
+    spark = scan.sparkSession
+    uris = spark._jvm.scala.Predef.genericWrapArray(scan._jdf.inputFiles()).toVector()
+    as_text = spark._jvm.org.apache.spark.sql.Encoders.STRING()
+    table = spark._jsparkSession.createDataset(uris, as_text)
+    return DataFrame(table.toDF(), spark).select(path_of_uri("value"))
+
+
 class Location:
     """A file or folder on a mounted disk, in HDFS or in an object store."""
 
@@ -37,6 +56,10 @@ class Location:
     def is_folder(self) -> bool:
         return self._system.isDirectory(self._path)
 
+    def size(self) -> int:
+        """The bytes of a file, or of all files below a folder."""
+        return self._system.getContentSummary(self._path).getLength()
+
     def children(self) -> list[str]:
         """The full paths of a folder's entries, sorted. A folder that is not there has none."""
         if not self.is_folder():
@@ -49,10 +72,13 @@ class Location:
         joined = self._hadoop("util.StringUtils").join("\0", jvm.java.util.Arrays.asList(objects))
         return sorted(joined.split("\0")) if joined else []
 
+    def matching(self, pattern: str) -> list[str]:
+        """The full paths of the entries of a folder whose names match a glob pattern."""
+        return [entry.getPath().toString() for entry in self._glob(pattern)]
+
     def last_child(self, pattern: str) -> str | None:
         """The greatest name in a folder that matches a glob pattern, if any does."""
-        glob = self._hadoop("fs.Path")(f"{literal_path(self.full_path())}/{pattern}")
-        entries = self._system.globStatus(glob)
+        entries = self._glob(pattern)
         return entries[-1].getPath().getName() if entries else None
 
     def read_text(self) -> str:
@@ -99,6 +125,10 @@ class Location:
         else:
             self.publish(copies=parts)
 
+    def _glob(self, pattern: str):
+        glob = self._hadoop("fs.Path")(f"{literal_path(self.full_path())}/{pattern}")
+        return self._system.globStatus(glob) or []
+
     def _new_draft(self):
         return self._hadoop("fs.Path")(self._path.getParent(), f".draft-{uuid4().hex}")
 

@@ -7,7 +7,7 @@ from reachbook.errors import InputError
 from reachbook.operators.columns import union_by_name, without_nulls
 from reachbook.operators.running import running, with_range_block
 from reachbook.schemas import LISTING_ORDER
-from reachbook.sinks.store import Store, Table
+from reachbook.sinks.store import Store, Table, Touched
 from reachbook.workspace import materialize
 
 NAME_HISTORY = Table(
@@ -15,6 +15,7 @@ NAME_HISTORY = Table(
     "phone_number string, version_no bigint, name string, listings bigint, from_file_no bigint, "
     "from_line_no bigint, to_file_no bigint",
     key=("phone_number", "version_no"),
+    bucket_by="phone_number",
 )
 _FILES = Table("name_history_files", "file_no bigint")
 
@@ -29,7 +30,7 @@ def merge_name_history(store: Store, delivery_id: str, imports: DataFrame) -> No
     with store.delivery(delivery_id) as tables:
         imports = _new_files_only(imports, tables.read(_FILES))
         listings = without_nulls(imports, "phone_number", "name")
-        known = tables.read(NAME_HISTORY, listings.select("phone_number"))
+        known = tables.read(NAME_HISTORY, Touched(listings.select("phone_number")))
         tables.write({
             NAME_HISTORY: _continued(known.where("to_file_no IS NULL"), listings),
             _FILES: imports.select("file_no").distinct(),

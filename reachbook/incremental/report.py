@@ -20,26 +20,30 @@ from reachbook.plans.report import (
     render,
 )
 from reachbook.schemas import CALL_COLUMNS, LINK, LISTING_ORDER, REPORT_COLUMNS, fields
-from reachbook.sinks.store import Draft, Store, Table, replacing
+from reachbook.sinks.store import Draft, Store, Table, Touched, replacing
 from reachbook.sources.tables import Outreach
-from reachbook.workspace import materialize
 
 REPORT = Table(
     "report",
     fields(*REPORT_COLUMNS, payment_amount="string"),
     key=("phone_number", "payment_amount"),
+    bucket_by="phone_number",
 )
 
-_CALLS = Table("report_calls", fields("row_no", "phone_number", *CALL_COLUMNS))
-_TEXTS = Table("report_texts", fields(*TEXT_COLUMNS))
+_CALLS = Table(
+    "report_calls", fields("row_no", "phone_number", *CALL_COLUMNS), bucket_by="phone_number"
+)
+_TEXTS = Table("report_texts", fields(*TEXT_COLUMNS), bucket_by="phone_number")
+_TEXTS_BY_ID = Table("report_texts_by_id", fields("msg_id", "phone_number"), bucket_by="msg_id")
 _TALLIES = Table(
     "report_tallies",
     fields(
         *LINK, "payment_amount", first_row_no="bigint", last_row_no="bigint", clicks="bigint",
         ends_paid="boolean", ends_failed="boolean",
     ),
+    bucket_by="phone_number",
 )
-_LISTINGS = Table("report_listings", fields("id", "name", *LISTING_ORDER))
+_LISTINGS = Table("report_listings", fields("id", "name", *LISTING_ORDER), bucket_by="id")
 
 
 def merge_into_report(
@@ -58,7 +62,10 @@ def merge_into_report(
         return
     delivery = prepared(Outreach(calls.drop("name"), texts, payments, imports))
     with store.delivery(delivery_id) as tables:
-        phones = materialize(_touched_phones(tables, delivery), "touched-phones")
+        if _TEXTS.name in tables.folders and _TEXTS_BY_ID.name not in tables.folders:
+            # A store from before texts were also kept by id gains that table first.
+            tables.write({_TEXTS_BY_ID: tables.read(_TEXTS)})
+        phones = Touched(_touched_phones(tables, delivery))
         tables.write(_reductions(delivery))
         tables.write({REPORT: replacing(tables.read(REPORT, phones), _report_of(tables, phones))})
 
@@ -68,6 +75,7 @@ def _reductions(delivery: Outreach) -> dict[Table, DataFrame]:
     return {
         _CALLS: last_per_key(filter_reached(delivery.calls), ["phone_number"], call_recency()),
         _TEXTS: first_per_key(texts, ["phone_number", "msg_id"], ["row_no"]),
+        _TEXTS_BY_ID: without_nulls(texts, "msg_id"),
         _TALLIES: merge_tallies(as_tallies(delivery.payments), [*LINK, "payment_amount"]),
         _LISTINGS: first_listings(delivery.imports),
     }
@@ -75,14 +83,14 @@ def _reductions(delivery: Outreach) -> dict[Table, DataFrame]:
 
 def _touched_phones(tables: Draft, delivery: Outreach) -> DataFrame:
     """The phones in a delivery, and those of earlier texts that its imports list."""
-    ids = without_nulls(delivery.imports, "id").selectExpr("id AS msg_id")
-    rows = (delivery.calls, delivery.texts, delivery.payments, tables.read(_TEXTS, ids))
-    return union_by_name([df.select("phone_number") for df in rows]).distinct()
+    ids = Touched(without_nulls(delivery.imports, "id").selectExpr("id AS msg_id"))
+    rows = (delivery.calls, delivery.texts, delivery.payments, tables.read(_TEXTS_BY_ID, ids))
+    return union_by_name([df.select("phone_number") for df in rows])
 
 
-def _report_of(tables: Draft, phones: DataFrame) -> DataFrame:
+def _report_of(tables: Draft, phones: Touched) -> DataFrame:
     calls, texts, tallies = (tables.read(table, phones) for table in (_CALLS, _TEXTS, _TALLIES))
-    listings = tables.read(_LISTINGS, texts.selectExpr("msg_id AS id"))
+    listings = tables.read(_LISTINGS, Touched(texts.selectExpr("msg_id AS id")))
     contacts = reached_contacts(calls, texts, listings)
     facts = lookup(first_link_per_amount(tallies), contacts, ["phone_number"])
     return project_report_columns(render(facts))

@@ -5,12 +5,12 @@ from pyspark.sql import functions as F
 
 from reachbook.operators.columns import without_nulls
 from reachbook.schemas import TABLE_SCHEMAS, fields
-from reachbook.sinks.store import Store, Table
+from reachbook.sinks.store import Store, Table, Touched
 
 _LISTING = fields("msg_id", "row_no", "phone_number", "sent_on", "delivery_status")
 MESSAGES = Table("sms_status", f"{_LISTING}, first_status string, listings bigint", key=("msg_id",))
 WITHOUT_ID = Table("sms_without_id", TABLE_SCHEMAS["sms_messages"], key=("row_no",))
-_LISTINGS = Table("sms_listings", _LISTING)
+_LISTINGS = Table("sms_listings", _LISTING, bucket_by="msg_id")
 
 
 def merge_sms_statuses(store: Store, delivery_id: str, texts: DataFrame) -> None:
@@ -23,7 +23,7 @@ def merge_sms_statuses(store: Store, delivery_id: str, texts: DataFrame) -> None
         return
     with store.delivery(delivery_id) as tables:
         listed = without_nulls(texts, "msg_id")
-        earlier = tables.read(_LISTINGS, listed.select("msg_id"))
+        earlier = tables.read(_LISTINGS, Touched(listed.select("msg_id")))
         latest = ("phone_number", "sent_on", "delivery_status")
         messages = earlier.unionByName(listed.select(*earlier.columns)).groupBy("msg_id").agg(
             F.max("row_no").alias("row_no"),

@@ -4,16 +4,22 @@ A delivery writes only its changes, each table's to a new folder, and then publi
 commit file that lists the folders in force. Nothing is edited in place. So a stop before the commit
 leaves the previous tables readable, a restart simply does the delivery again, and a delivery that
 has its commit file is not applied twice. A store takes one writer at a time.
+
+Rows are laid out by a hash bucket of one column, and sorted by it. A delivery reads only the
+buckets of the keys that it touches, and Parquet's statistics skip the row groups and pages of the
+others.
 """
 
 import json
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import dataclass
+from functools import cached_property
 from urllib.parse import quote
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+import numpy as np
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -21,8 +27,11 @@ from reachbook.concurrency import side_by_side
 from reachbook.filesystem import Location, literal_path
 from reachbook.operators.joins import lookup
 from reachbook.operators.picks import last_per_key
-from reachbook.operators.sieve import sieve
+from reachbook.workspace import materialize
 
+BUCKETS = 1 << 16
+# Touched buckets this close are read as one range, so a scan's filter has at most 64 ranges.
+_BUCKET_GAP = BUCKETS // 64
 _LIVE = "_deleted IS NOT TRUE"
 
 
@@ -30,13 +39,39 @@ _LIVE = "_deleted IS NOT TRUE"
 class Table:
     """A stored table. Written rows replace those with the same ``key``, or else are appended.
 
-    An ``archive`` is one that deliveries only add to and never read, so it is never rewritten.
+    Deliveries look its rows up by the column ``bucket_by``, if at all. An ``archive`` is one that
+    they only add to and never read, so it is never rewritten.
     """
 
     name: str
     schema: str
     key: tuple[str, ...] = ()
     archive: bool = False
+    bucket_by: str | None = None
+
+
+class Touched:
+    """The keys whose rows a delivery reads. Their first column is a table's ``bucket_by``.
+
+    They are worked out once, when a table that has rows is first read.
+    """
+
+    def __init__(self, keys: DataFrame):
+        self._given = keys
+
+    @cached_property
+    def keys(self) -> DataFrame:
+        """The distinct keys. Being stored, they are broadcast only if they really are few."""
+        return materialize(self._given.distinct(), "touched-keys")
+
+    @cached_property
+    def buckets(self) -> str:
+        """An SQL condition that holds in their buckets, and for rows stored without a bucket."""
+        used = self.keys.select(_bucket(self.keys.columns[0])).distinct()
+        buckets = np.sort(used.toArrow()[0].to_numpy())
+        runs = np.split(buckets, np.flatnonzero(np.diff(buckets) > _BUCKET_GAP) + 1)
+        ranges = [f"_bucket BETWEEN {run[0]} AND {run[-1]}" for run in runs if len(run)]
+        return " OR ".join(["_bucket IS NULL", *ranges])
 
 
 def deleting(keys: DataFrame) -> DataFrame:
@@ -59,7 +94,9 @@ def replacing(old: DataFrame, new: DataFrame) -> DataFrame:
 class Store:
     """The tables under ``root``.
 
-    A table that has gathered more than ``max_folders`` is rewritten as one, to keep reads fast.
+    Once a table has more than ``max_folders``, its latest are merged into one to keep reads fast.
+    An older folder takes part only when those after it add up to half its size, so small deliveries
+    never rewrite a large history.
     """
 
     def __init__(self, spark: SparkSession, root: str, max_folders: int = 16):
@@ -107,51 +144,74 @@ class Draft:
     version: int
     folders: dict[str, list[str]]
 
-    def read(self, table: Table, touched: DataFrame | None = None) -> DataFrame:
-        """A table's rows. With ``touched``, those of its keys, and all rows of a few other keys.
+    def read(self, table: Table, touched: Touched | None = None) -> DataFrame:
+        """A table's rows, or only those of the ``touched`` keys.
 
         For a keyed table, the columns of ``touched`` must be part of the key.
         """
-        folders = self.folders.get(table.name, [])
-        if table.key and len(folders) > 1:
-            # The first folder holds most rows. Only the later changes need to be grouped by key.
-            rows = self._scan(table, folders[:1], touched)
-            changes = self._scan(table, folders[1:], touched)
-            latest = last_per_key(changes, table.key, ["_version", F.expr(_LIVE)])
-            rows = lookup(rows, changes, table.key, "anti").unionByName(latest)
-        else:
-            rows = self._scan(table, folders, touched)
+        rows = self._latest(table, self.folders.get(table.name, []), touched)
         return rows.where(_LIVE).drop("_version", "_deleted")
 
     def write(self, changes: Mapping[Table, DataFrame]) -> None:
-        """Write the changes of some tables side by side. A draft writes each table only once."""
+        """Write the changes of some tables side by side. A draft writes a keyed table only once."""
         side_by_side(self.store.spark, self._extend, changes, changes.values())
 
+    def _latest(
+        self, table: Table, folders: list[str], touched: Touched | None = None
+    ) -> DataFrame:
+        """What some folders come to, deletions included."""
+        if not table.key or len(folders) < 2:
+            return self._scan(table, folders, touched)
+        # The first folder holds most rows. Only the later changes need to be grouped by key.
+        rows = self._scan(table, folders[:1], touched)
+        changes = self._scan(table, folders[1:], touched)
+        latest = last_per_key(changes, table.key, ["_version", F.expr(_LIVE)])
+        return lookup(rows, changes, table.key, "anti").unionByName(latest)
+
     def _extend(self, table: Table, rows: DataFrame) -> None:
         folders = self.folders.setdefault(table.name, [])
         folders.append(self._new_folder(table, rows))
         if len(folders) > self.store.max_folders and not table.archive:
-            self.folders[table.name] = [self._new_folder(table, self.read(table))]
+            sizes = [Location(self.store.spark, self._path(folder)).size() for folder in folders]
+            first = len(folders) - 2
+            while first and sizes[first - 1] <= 2 * sum(sizes[first:]):
+                first -= 1
+            merged = self._latest(table, folders[first:]) if first else self.read(table)
+            folders[first:] = [self._new_folder(table, merged)]
 
     def _new_folder(self, table: Table, rows: DataFrame) -> str:
         folder = f"{table.name}/{self.version:010d}-{uuid4().hex}"
         stored = rows.withColumn("_version", F.lit(self.version))
-        stored.to(StructType.fromDDL(_stored_schema(table))).write.parquet(self._path(folder))
+        stored = stored.to(StructType.fromDDL(_stored_schema(table)))
+        if table.bucket_by:
+            # Rebalancing merges small buckets into one file, and splits that of a hot key.
+            stored = stored.withColumn("_bucket", _bucket(table.bucket_by))
+            stored = stored.hint("rebalance", "_bucket")
+            stored = stored.sortWithinPartitions("_bucket", table.bucket_by)
+        stored.write.parquet(self._path(folder))
         return folder
 
-    def _scan(self, table: Table, folders: list[str], touched: DataFrame | None) -> DataFrame:
+    def _scan(self, table: Table, folders: list[str], touched: Touched | None) -> DataFrame:
         spark, schema = self.store.spark, _stored_schema(table)
-        if not folders:
-            return spark.sql(f"SELECT inline(CAST(NULL AS array<struct<{schema}>>)) WHERE false")
-        rows = spark.read.schema(schema).parquet(*(literal_path(self._path(f)) for f in folders))
-        return rows if touched is None else sieve(rows, touched)
+        if folders:
+            paths = [literal_path(self._path(folder)) for folder in folders]
+            rows = spark.read.schema(schema).parquet(*paths)
+        else:
+            rows = spark.sql(f"SELECT inline(CAST(NULL AS array<struct<{schema}>>)) WHERE false")
+        if touched is not None:
+            rows = lookup(rows.where(touched.buckets), touched.keys, touched.keys.columns, "semi")
+        return rows.drop("_bucket")
 
     def _path(self, folder: str) -> str:
         return f"{self.store.root}/{folder}"
 
 
 def _stored_schema(table: Table) -> str:
-    return f"{table.schema}, _version bigint, _deleted boolean"
+    return f"{table.schema}, _version bigint, _deleted boolean, _bucket int"
+
+
+def _bucket(column: str) -> Column:
+    return F.pmod(F.xxhash64(F.col(column).cast("string")), BUCKETS).cast("int")
 
 
 def _file_name(delivery_id: str) -> str:

@@ -10,9 +10,9 @@ from pyspark.sql.streaming import StreamingQuery
 
 from reachbook.functions.times import time_slot
 from reachbook.operators.columns import union_by_name, without_nulls
-from reachbook.operators.joins import lookup
+from reachbook.operators.joins import salted_join
 from reachbook.plans.contacts import filter_reached
-from reachbook.sinks.store import Store, Table, deleting
+from reachbook.sinks.store import Store, Table, Touched, deleting
 from reachbook.sources.tables import both_channels
 from reachbook.streaming.sink import UNTIL_CAUGHT_UP, Trigger, start_merging
 from reachbook.workspace import materialize
@@ -28,8 +28,10 @@ FOLLOWUPS = Table(
 # A follow-up lies in its call's clock hour or the next, so a call is filed under both. Matching on
 # the hour spreads a busy phone over many tasks, and leaves its other hours untouched.
 _SLOT = ("phone_number", "hour")
-_CALLS = Table("followup_calls", f"phone_number string, hour bigint, {_CALL}")
-_TEXTS = Table("followup_texts", f"phone_number string, hour bigint, {_TEXT}")
+_CALLS, _TEXTS = (
+    Table(name, f"phone_number string, hour bigint, {columns}", bucket_by="phone_number")
+    for name, columns in (("followup_calls", _CALL), ("followup_texts", _TEXT))
+)
 
 
 def start_call_followups(
@@ -51,8 +53,8 @@ def _merge_batch(store: Store, delivery_id: str, messages: DataFrame) -> None:
         *_SLOT, "row_no AS sms_row_no", "sent_on AS sms_sent_on", "delivery_status AS sms_status"
     )
     with store.delivery(delivery_id) as tables:
-        earlier_calls = tables.read(_CALLS, texts.select(*_SLOT))
-        earlier_texts = tables.read(_TEXTS, filed_calls.select(*_SLOT))
+        earlier_calls = tables.read(_CALLS, Touched(texts.select(*_SLOT)))
+        earlier_texts = tables.read(_TEXTS, Touched(filed_calls.select(*_SLOT)))
         pairs = union_by_name([
             _pairs(earlier_calls, texts).withColumn("call_was_known", F.lit(True)),
             _pairs(filed_calls, earlier_texts.unionByName(texts)),
@@ -69,4 +71,5 @@ def _merge_batch(store: Store, delivery_id: str, messages: DataFrame) -> None:
 
 def _pairs(filed_calls: DataFrame, texts: DataFrame) -> DataFrame:
     end = f"call_sent_on + INTERVAL {FOLLOWUP_SECONDS} SECONDS"
-    return lookup(filed_calls, texts, _SLOT).where(f"sms_sent_on BETWEEN call_sent_on AND {end}")
+    in_slot = salted_join(filed_calls, texts, _SLOT)
+    return in_slot.where(f"sms_sent_on BETWEEN call_sent_on AND {end}")

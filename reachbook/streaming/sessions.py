@@ -11,7 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 from reachbook.functions.outcomes import is_reached
 from reachbook.functions.times import time_slot
 from reachbook.operators.columns import without_nulls
-from reachbook.sinks.store import Store, Table, replacing
+from reachbook.sinks.store import Store, Table, Touched, replacing
 from reachbook.sources.tables import both_channels
 from reachbook.streaming.sink import UNTIL_CAUGHT_UP, Trigger, start_merging
 
@@ -22,6 +22,7 @@ SESSIONS = Table(
     "phone_number string, first_sent_on timestamp_ntz, last_sent_on timestamp_ntz, calls bigint, "
     "texts bigint, reached boolean",
     key=("phone_number", "first_sent_on"),
+    bucket_by="phone_number",
 )
 
 
@@ -71,5 +72,5 @@ def _combine(spans: DataFrame, group: Column) -> DataFrame:
 
 def _merge_batch(store: Store, delivery_id: str, spans: DataFrame) -> None:
     with store.delivery(delivery_id) as tables:
-        stored = tables.read(SESSIONS, spans.select("phone_number"))
+        stored = tables.read(SESSIONS, Touched(spans.select("phone_number")))
         tables.write({SESSIONS: replacing(stored, merge_spans(stored.unionByName(spans)))})

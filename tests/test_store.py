@@ -5,9 +5,10 @@ from types import SimpleNamespace
 import pytest
 from pyspark.errors import PySparkException
 
-from reachbook.sinks.store import Store, Table, deleting, replacing
+from reachbook.sinks.store import Store, Table, Touched, deleting, replacing
 from reachbook.workspace import materialize, shared_folder
 from tests.support.compare import assert_rows, frame
+from tests.support.metrics import rows_scanned
 
 KEYED = Table("keyed", "key string, value int", key=("key",))
 LOG = Table("log", "key string, value int")
@@ -35,6 +36,28 @@ def test_rows_are_inserted_updated_and_deleted(spark, tmp_path, max_folders):
     assert_rows(store.read(LOG), [("a", 1), ("a", 1)])
 
 
+def test_one_key_reads_a_small_part_of_a_large_history(spark, store):
+    history = Table("history", KEYED.schema, bucket_by="key")
+    pairs = spark.range(4_000_000).selectExpr("string(id div 2) AS key", "1 AS value")
+    deliver(store, "1", {history: pairs})
+    with store.delivery("2") as tables, rows_scanned(spark, "/history/") as scans:
+        touched = Touched(rows(spark, ("7", 0)).select("key"))
+        assert_rows(tables.read(history, touched), [("7", 1)] * 2)
+    # That is one Parquet page of each file.
+    assert 0 < sum(scans) <= 0.05 * 4_000_000
+
+
+def test_small_deliveries_do_not_rewrite_a_large_history(spark, tmp_path):
+    store = Store(spark, str(tmp_path), max_folders=2)
+    deliver(store, "1", {KEYED: spark.range(20_000).selectExpr("string(id) AS key", "0 AS value")})
+    history = set(store.read(KEYED).inputFiles())
+    deliver(store, "2", {KEYED: deleting(rows(spark, ("1", 0), ("2", 0)).select("key"))})
+    deliver(store, "3", {KEYED: rows(spark, ("2", 3), ("3", 3))})
+    deliver(store, "4", {KEYED: rows(spark, ("3", 4))})
+    assert history < set(store.read(KEYED).inputFiles())
+    assert_rows(store.read(KEYED).where("int(key) < 4"), [("0", 0), ("2", 3), ("3", 4)])
+
+
 def test_replacing_writes_only_what_differs(spark, store):
     old, new = [("same", 1), ("changed", 1), ("gone", 1)], [("same", 1), ("changed", 2), ("new", 1)]
     deliver(store, "1", {KEYED: rows(spark, *old)})
