@@ -58,24 +58,44 @@ def import_file_contribution(imports: DataFrame) -> DataFrame:
 def slipped_import_rows(texts: DataFrame, imports: DataFrame) -> DataFrame:
     """Import rows whose phone column has slipped by a line, with the number that belongs there.
 
-    Such a row lists not the number that its own id was first ``texted`` at, but that of the row
-    above or below it. Numbers are compared by their digits.
+    A row *proves* a slip if it lists not the number that its own id was first ``texted`` at, but
+    that of the row above, or below. A *stretch* is a run of rows of which none speaks against a
+    slip in that direction, which an unsent id never does. Of a stretch with a proof, all rows
+    between proofs are returned, and those beyond that show half of one. Numbers are compared by
+    their digits.
     """
     sent = texts.select("msg_id", "row_no", phone_digits("phone_number"))
     sent = without_nulls(sent.toDF("id", "row_no", "texted"), "id", "texted")
     sent = first_per_key(sent, ["id"], ["row_no"]).drop("row_no")
     rows = imports.select(*LISTING_ORDER, "id", "phone_number")
     rows = materialize(salted_lookup(rows, sent, ["id"], "left", LISTING_ORDER), "texted-listings")
-    row = F.struct(*rows.columns)
-    neighbours = running(
-        rows, ["file_no"], ["line_no"], {"above": (F.max, row)}, position_block("line_no", bits=16),
-        include_current=False,
+    stretch = ["file_no", "upwards", "stretch"]
+    judged = materialize(_in_stretches(rows), "stretches")
+    proven = judged.where("borrowed AND wrong").groupBy(*stretch).agg(
+        F.min("line_no").alias("first_proof"), F.max("line_no").alias("last_proof")
     )
-    listed = phone_digits("own.phone_number")
     return (
-        neighbours.withColumn("below", row)
-        .selectExpr("stack(2, below, above, above, below) AS (own, other)")
-        .where((listed == F.col("other.texted")) & (listed != F.col("own.texted")))
-        .select("own.*")
+        salted_lookup(judged, proven, stretch, row_id=["line_no"])
+        .where("borrowed OR wrong OR line_no BETWEEN first_proof AND last_proof")
+        .select(*LISTING_ORDER, "id", "phone_number", "texted")
         .distinct()
     )
+
+
+def _in_stretches(rows: DataFrame) -> DataFrame:
+    """The rows that may have slipped, once per direction. What an unsent id hides is null."""
+    lane, block = ["file_no", "upwards"], position_block("place", bits=16)
+    both_ways = rows.withColumn("listed", phone_digits("phone_number")).selectExpr(
+        "*", "stack(2, false, line_no, true, ~line_no) AS (upwards, place)"
+    )
+    neighbour = {"neighbour": (F.max, F.struct("place", "texted"))}
+    compared = running(both_ways, lane, ["place"], neighbour, block, include_current=False)
+    compared = compared.selectExpr(
+        "* EXCEPT (neighbour, listed)",
+        "listed = neighbour.texted AS borrowed",
+        "listed != texted AS wrong",
+    )
+    against = F.expr("NOT coalesce(borrowed, wrong, true)")
+    numbered = {"stretch": (F.sum, against.cast("bigint"))}
+    stretches = running(materialize(compared, "neighbours"), lane, ["place"], numbered, block)
+    return stretches.where(~against).where("wrong IS NOT FALSE")

@@ -8,8 +8,24 @@ WITH numbers AS (
     FROM sms_messages JOIN numbers USING (phone_number)
     WHERE digits IS NOT NULL
     GROUP BY msg_id
+), compared AS (
+    SELECT file_no, line_no, id, phone_number, texted, direction, digits != texted AS wrong,
+           digits = lag(texted) OVER (
+               PARTITION BY file_no, direction ORDER BY direction * line_no
+           ) AS borrowed
+    FROM import_rows LEFT JOIN numbers USING (phone_number) LEFT JOIN sent USING (id),
+         (VALUES (1), (-1)) AS directions (direction)
+), stretches AS (
+    SELECT *, NOT coalesce(borrowed, wrong, true) AS against,
+           count(*) FILTER (against) OVER (
+               PARTITION BY file_no, direction ORDER BY line_no
+           ) AS stretch
+    FROM compared
 )
-SELECT file_no, line_no, id, phone_number, texted
-FROM import_rows LEFT JOIN numbers USING (phone_number) LEFT JOIN sent USING (id)
-WINDOW in_file AS (PARTITION BY file_no ORDER BY line_no)
-QUALIFY digits != texted AND digits IN (lag(texted) OVER in_file, lead(texted) OVER in_file)
+SELECT DISTINCT file_no, line_no, id, phone_number, texted
+FROM stretches
+WHERE NOT against AND wrong IS NOT FALSE
+WINDOW whole AS (PARTITION BY file_no, direction, stretch)
+QUALIFY (borrowed OR wrong) AND bool_or(borrowed AND wrong) OVER whole
+     OR line_no BETWEEN min(line_no) FILTER (borrowed AND wrong) OVER whole
+                    AND max(line_no) FILTER (borrowed AND wrong) OVER whole
