@@ -9,9 +9,6 @@ from reachbook.operators.columns import without_nulls
 from reachbook.plans.contacts import call_recency
 from reachbook.schemas import DELIVERED
 
-# Longer durations are logging faults, and would dominate a linear model.
-LONGEST_CALL_SECONDS = 600
-
 _LABELS = ("response_value", "language", "tag1", "tag3", "tag4")
 _AMOUNTS = (
     "calls", "reached_calls", "keypresses", "mean_listen", "longest_listen", "texts", "delivered",
@@ -33,7 +30,7 @@ def payment_propensity(
 def phone_features(calls: DataFrame, texts: DataFrame) -> DataFrame:
     """Per reached phone: its latest answered call's labels, and its activity on a log scale."""
     duration = F.col("duration")
-    listened = F.when(is_reached() & duration.between(0, LONGEST_CALL_SECONDS), duration)
+    listened = F.when(is_reached() & (duration >= 0), duration)
     latest_answered = F.when(is_reached(), F.struct(*call_recency()))
     called = without_nulls(calls, "phone_number").groupBy("phone_number").agg(
         F.count("*").alias("calls"),
