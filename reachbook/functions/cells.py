@@ -39,5 +39,18 @@ def parse_amount(cell: Column) -> Column:
 
 def amount_text(cell: Column) -> Column:
     """A plain number with two decimals, so that 100 and 100.0 agree; other text as written."""
-    number = F.when(cell.rlike(_PLAIN_NUMBER), cell.try_cast("decimal(38,2)"))
-    return F.coalesce(number.cast("string"), cell)
+    rounded = F.coalesce(cell.try_cast("decimal(38,2)").cast("string"), _rounded_as_text(cell))
+    return F.when(cell.rlike(_PLAIN_NUMBER), rounded).otherwise(cell)
+
+
+def _rounded_as_text(number: Column) -> Column:
+    """Round a number that no decimal type holds to cents, with halves away from zero."""
+    decimals = F.rpad(F.regexp_extract(number, r"\.(\d+)", 1), 3, "0")
+    cents = F.concat(F.lit("0"), F.regexp_extract(number, r"\d+", 0), F.left(decimals, F.lit(2)))
+    # Adding a cent raises the last digit that is not a nine, and turns the nines after it to zeros.
+    head = F.rtrim(cents, F.lit("9"))
+    raised = F.translate(F.right(head, F.lit(1)), "012345678", "123456789")
+    one_more = F.rpad(F.overlay(head, raised, F.length(head)), F.length(cents), "0")
+    rounded = F.when(F.right(decimals, F.lit(1)) >= "5", one_more).otherwise(cents)
+    sign = F.when(number.startswith("-"), "-").otherwise("")
+    return F.concat(sign, F.regexp_replace(rounded, r"\A0*(\d+)(\d\d)\z", "$1.$2"))

@@ -15,6 +15,7 @@ FILE_COLUMNS = ("run_id", "file_id", "kind", "file_name", "verdict", "problem",
 FILE_FIELDS = fields(*FILE_COLUMNS, data_rows="bigint")
 ROW_COLUMNS = ("run_id", "file_id", "line_no")
 
+_READABLE = ("sound", "missing_columns")
 _ALL_COLUMNS = {
     column: header
     for layout in EXPORT_LAYOUTS.values()
@@ -37,10 +38,15 @@ class Exports:
         """The files that are not sound, each with its ``problem``."""
         return self.files.where("verdict != 'sound'")
 
-    def rows(self, kind: str) -> DataFrame:
-        """The data rows of one kind, as text."""
+    def kinds_with_names(self) -> set[str]:
+        """The kinds of which a sound file has a ``name`` column."""
+        named = self.stored.where("section = 'files' AND verdict = 'sound' AND has_name")
+        return {file.kind for file in named.select("kind").distinct().collect()}
+
+    def rows(self, kind: str, *extra: str) -> DataFrame:
+        """The data rows of one kind as text, with any ``extra`` columns of other kinds."""
         of_kind = self.stored.where(F.col("section") == kind)
-        return of_kind.select(*ROW_COLUMNS, *EXPORT_LAYOUTS[kind].columns)
+        return of_kind.select(*ROW_COLUMNS, *EXPORT_LAYOUTS[kind].columns, *extra)
 
 
 def with_verdict(pieces: DataFrame) -> DataFrame:
@@ -73,6 +79,11 @@ def with_verdict(pieces: DataFrame) -> DataFrame:
     })
 
 
+def is_readable() -> Column:
+    """Whether a file's ``verdict`` says that its rows can be read, whatever its headers."""
+    return F.col("verdict").isin(*_READABLE)
+
+
 def check_files(pieces: DataFrame) -> DataFrame:
     """One row per file: whether it can be used, which headers are off, and how many rows it has."""
     return with_verdict(file_facts(pieces)).select(
@@ -90,12 +101,14 @@ def sound_rows(pieces: DataFrame, kind: str) -> DataFrame:
 def unpack(pieces: DataFrame, accept: Sequence[str] = ("sound",)) -> Exports:
     """Store the verdicts of all files, and the rows of those whose verdict is accepted."""
     judged = with_verdict(pieces).where((F.col("piece_no") == 0) | F.col("verdict").isin(*accept))
+    judged = judged.withColumn("has_name", F.array_contains("header", "name"))
     is_file = F.isnull("line_no")
     file_only = [column for column in FILE_COLUMNS if column not in ROW_COLUMNS]
     table = named_rows(judged, _ALL_COLUMNS, with_files=True).select(
         *ROW_COLUMNS,
         *_ALL_COLUMNS,
         *(F.when(is_file, F.col(column)).alias(column) for column in file_only),
+        F.when(is_file, F.col("has_name")).alias("has_name"),
         F.when(is_file, "files").otherwise(F.col("kind")).alias("section"),
     )
     return Exports(materialize(table, "exports", partition_by=["section"]))
@@ -107,13 +120,12 @@ def import_rosters(pieces: DataFrame) -> tuple[DataFrame, DataFrame]:
     Files are stacked by column name, a column that one lacks being null in its rows. The roster
     keeps the whole first row of every phone and id pair.
     """
-    readable = ("sound", "missing_columns")
-    exports = unpack(pieces.where("kind = 'imports'"), accept=readable)
+    exports = unpack(pieces.where("kind = 'imports'"), accept=_READABLE)
     order = ["file_id", "line_no"]
     roster = first_per_key(exports.rows("imports"), ["run_id", "phone_number", "id"], order)
     return (
         roster.select("run_id", *EXPORT_LAYOUTS["imports"].columns, *order),
-        exports.files.where(~F.col("verdict").isin(*readable)),
+        exports.files.where(~is_readable()),
     )
 
 

@@ -1,4 +1,4 @@
-"""Checks and loads over the ``export_files`` table of a data folder.
+"""Checking, loading and cleaning the inputs in a data folder.
 
 Loads keep their tables in ``output``, by default a new place in the shared folder.
 """
@@ -7,11 +7,12 @@ from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
-from reachbook.ingest import exports, loading
+from reachbook.ingest import cleaning, exports, loading
 from reachbook.sinks.store import Store
-from reachbook.sources.pieces import open_files
-from reachbook.sources.tables import read_table
-from reachbook.workspace import new_folder, write_table
+from reachbook.sources.pieces import file_facts, open_files
+from reachbook.sources.tables import read_outreach, read_table
+from reachbook.sources.typed import column_profiles
+from reachbook.workspace import materialize, new_folder, write_table
 
 
 def export_file_check(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -19,6 +20,23 @@ def export_file_check(spark: SparkSession, data_dir: str) -> DataFrame:
     return exports.check_files(open_files(read_table(spark, data_dir, "export_files")))
 
 
+def infer_export_types(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """The type and value range of every export's columns, with a table of the unusable files."""
+    files = read_table(spark, data_dir, "export_files")
+    pieces = materialize(open_files(files, mark_dates=True), "pieces")
+    judged = exports.with_verdict(pieces)
+    unusable = file_facts(judged).where(~exports.is_readable()).select(*exports.FILE_COLUMNS)
+    write_table(unusable, f"{output or new_folder(spark, 'export-types')}/unusable_files")
+    return column_profiles(judged.where(exports.is_readable()).select(*pieces.columns))
+
+
+def clean_inputs(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Store the inputs with tidy phones, ids and statuses, and list how that alters the report."""
+    given = read_outreach(spark, data_dir)
+    cleaned = cleaning.store_cleaned(given, output or new_folder(spark, "cleaned"))
+    return cleaning.report_changes(given, cleaned)
+
+
 def import_roster_from_files(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:

@@ -49,8 +49,9 @@ def run_report(
 ) -> DataFrame:
     """Write the report of one run to ``output_path``, and return its rows.
 
-    Where import files list an id more than once, the earlier in ``import_paths`` counts. Raises
-    ``InputError``, naming the file or column, if the run cannot be made.
+    Where import files list an id more than once, the earlier in ``import_paths`` counts. If none of
+    them has a ``name`` column, names come from the voice file. Raises ``InputError``, naming the
+    file or column, if the run cannot be made.
     """
     pieces = open_paths(spark, [voice_path, sms_path, payment_path, *import_paths]).withColumns({
         "run_id": F.lit(1),
@@ -64,7 +65,10 @@ def run_report(
         log.warning("Skipping import file %s, which %s", file.file_name, file.problem)
     if len(unsound) == len(import_paths):
         raise InputError("the run has no CSV or XLSX import file")
-    report = combined_report(_as_outreach(exports), matching)
+    outreach = _as_outreach(exports)
+    if "imports" not in exports.kinds_with_names():
+        outreach = outreach._replace(imports=outreach.imports.drop("name"))
+    report = combined_report(outreach, matching)
     return write_report(report, output_path, single_file, matching.parse_times)
 
 
@@ -134,7 +138,8 @@ def _as_outreach(exports: Exports) -> Outreach:
     """The four inputs with their cells left as text, ordered by file and then by line."""
     row_no = F.expr("CAST(file_id AS decimal(19,0)) * 1000000000000000BD + line_no")
     calls, texts, payments = (
-        exports.rows(kind).withColumn("row_no", row_no) for kind in ("voice", "sms", "payment")
+        rows.withColumn("row_no", row_no)
+        for rows in (exports.rows("voice", "name"), exports.rows("sms"), exports.rows("payment"))
     )
     return Outreach(
         calls,

@@ -35,16 +35,19 @@ def file_format(file_name: str) -> Column:
     return F.when(name.rlike(r"(?i)\.csv\z"), "csv").when(name.rlike(r"(?i)\.xlsx\z"), "xlsx")
 
 
-def open_files(files: DataFrame) -> DataFrame:
-    """Cut files given as rows of ``file_id``, ``file_name`` and binary ``content`` into pieces."""
+def open_files(files: DataFrame, mark_dates: bool = False, spread: bool = True) -> DataFrame:
+    """Cut files given as rows of ``file_id``, ``file_name`` and binary ``content`` into pieces.
+
+    With ``mark_dates``, a workbook's date cells begin with ``DATE_MARK``. Decoding costs far more
+    than moving the bytes, so files are first ``spread`` evenly, unless a scan of files has done so.
+    """
     identity = [column for column in files.columns if column != "content"]
     content, texts = F.col("content"), F.col("texts")
     csv_text = F.when(F.col("format") == "csv", F.try_validate_utf8(content.cast("string")))
-    workbook_text = workbook_as_csv(F.when(F.col("format") == "xlsx", content))
+    workbook_text = workbook_as_csv(F.when(F.col("format") == "xlsx", content), mark_dates)
     cut = split_pieces(without_byte_order_mark(F.col("text")), RECORDS_PER_PIECE)
     decoded = (
-        # Decoding costs far more than moving the bytes, so files are spread evenly first.
-        files.repartition("file_id")
+        (files.repartition("file_id") if spread else files)
         .withColumns({"format": file_format("file_name"), "found": F.isnotnull(content)})
         .withColumn("text", F.coalesce(csv_text, workbook_text))
         # Filters do not pass a generator, so a later one cannot make Spark decode a file twice.
@@ -79,6 +82,11 @@ def reading_problem() -> Column:
     )
 
 
+def unreadable_files(pieces: DataFrame) -> DataFrame:
+    """One row per file that could not be read, with its ``problem``."""
+    return file_facts(pieces).withColumn("problem", reading_problem()).where("problem IS NOT NULL")
+
+
 def cell_rows(pieces: DataFrame, missing: tuple[str, ...] = MISSING_TOKENS) -> DataFrame:
     """One row per data row, with its ``line_no`` and ``cells`` as long as the header."""
     return _lines(pieces.where("piece_no > 0"), missing).withColumn("cells", F.expr(

@@ -27,6 +27,10 @@ from pyspark.sql import functions as F
 # Ship this module with its tasks, so that executors do not need the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+# XML cannot hold this character, so no text cell of a workbook begins with it.
+DATE_MARK = "\uffff"
+_LAST_ROW = 1_048_576
+
 # The ids of the built-in number formats that show a date or a time.
 _DATE_FORMAT_IDS = {*range(14, 23), *range(27, 37), *range(45, 48), *range(50, 59)}
 _FORMAT_LITERALS = re.compile(r'"[^"]*"|\[[^]]*]|[\\_*].')
@@ -37,24 +41,25 @@ _DAMAGE = (
 )
 
 
-def workbook_as_csv(content: Column) -> Column:
+def workbook_as_csv(content: Column, mark_dates: bool = False) -> Column:
     """The first sheet in tab order as CSV text, or null for null or damaged content."""
+    mark = DATE_MARK if mark_dates else ""
 
     @F.arrow_udf("string")
     def first_sheet_as_csv(contents: pa.Array) -> pa.Array:
-        return pa.array([sheet_text(content.as_py()) for content in contents], pa.string())
+        return pa.array([sheet_text(content.as_py(), mark) for content in contents], pa.string())
 
     return first_sheet_as_csv(content)
 
 
-def sheet_text(content: bytes | None) -> str | None:
-    """One workbook's first sheet as CSV text."""
+def sheet_text(content: bytes | None, date_mark: str = "") -> str | None:
+    """One workbook's first sheet as CSV text, with ``date_mark`` before each date cell."""
     if content is None:
         return None
     text = io.StringIO()
     try:
         with ZipFile(io.BytesIO(content)) as archive:
-            csv.writer(text).writerows(_Workbook(archive).rows())
+            csv.writer(text).writerows(_Workbook(archive, date_mark).rows())
     except _DAMAGE:
         return None
     return text.getvalue()
@@ -63,8 +68,8 @@ def sheet_text(content: bytes | None) -> str | None:
 class _Workbook:
     """The parts of a workbook that give the cells of its first sheet their meaning."""
 
-    def __init__(self, archive: ZipFile):
-        self.archive = archive
+    def __init__(self, archive: ZipFile, date_mark: str):
+        self.archive, self.date_mark = archive, date_mark
         book_path = self._related_parts("")["officeDocument"]
         parts = self._related_parts(book_path)
         book = self._part(book_path)
@@ -78,19 +83,24 @@ class _Workbook:
         self.date_styles = _date_styles(self._part(parts.get("styles")))
 
     def rows(self) -> Iterator[list[str | None]]:
-        """The sheet's rows. Skipped cells are None; a row without any content is left out."""
+        """The sheet's rows from the first with content to the last. Skipped cells are None."""
         row_tag, cell_tag = self.namespace + "row", self.namespace + "c"
         column_number = cache(_column_number)
+        number, last_filled = 0, None
         with self.archive.open(self.sheet_path) as sheet:
             for _, row in ElementTree.iterparse(sheet):
                 if row.tag != row_tag:
                     continue
-                values, column = {}, 0
+                values, column, number = {}, 0, int(row.get("r", number + 1))
+                if not 0 < number <= _LAST_ROW:
+                    raise ValueError(f"{number} is not a row")
                 for cell in row.iter(cell_tag):
                     column = column_number(cell.get("r", "").rstrip("0123456789")) or column + 1
                     if len(cell):
                         values[column] = self._value(cell)
                 if values:
+                    yield from [[None]] * (number - (last_filled or number) - 1)
+                    last_filled = max(number, last_filled or 0)
                     yield [values.get(column) for column in range(1, max(values) + 1)]
                 row.clear()
 
@@ -125,11 +135,12 @@ class _Workbook:
         if kind == "b":
             return "True" if stored == "1" else "False"
         if kind == "d":
-            return _time_text(datetime.fromisoformat(stored))
+            return self.date_mark + _time_text(datetime.fromisoformat(stored))
         if kind != "n":
             return stored
         if cell.get("s", "0") in self.date_styles:
-            return _date_text(float(stored), self.counts_from_1904)
+            text = _date_text(float(stored), self.counts_from_1904)
+            return text and self.date_mark + text
         return _number_text(stored)
 
 

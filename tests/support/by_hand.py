@@ -24,6 +24,10 @@ def grouped(rows, *keys):
     return dict(groups)
 
 
+class DateCell(str):
+    """The text of a workbook cell that holds a date."""
+
+
 @dataclass
 class ExportFile:
     file_id: int
@@ -230,7 +234,7 @@ def _sheet(content):
         if 't="' in attributes:
             return shared[int(stored)] if 't="s"' in attributes else string(xml)
         if re.search('s="[12]"', attributes):
-            return str(start + timedelta(seconds=round(float(stored) * 86_400)))
+            return DateCell(start + timedelta(seconds=round(float(stored) * 86_400)))
         return np.format_float_positional(float(stored), trim="-")
 
     rows = []

@@ -68,5 +68,5 @@ def _assert_same_large_table(df, expected):
     with duckdb.connect() as connection:
         connection.read_parquet(stored).create_view("actual")
         connection.register("expected", expected)
-        assert connection.sql("SELECT count(*) FROM actual").fetchone() == (expected.num_rows,)
+        assert connection.sql("SELECT count(*) FROM actual").fetchall() == [(expected.num_rows,)]
         assert not connection.sql("FROM expected EXCEPT ALL FROM actual LIMIT 3").fetchall()

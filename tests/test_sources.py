@@ -12,7 +12,7 @@ from reachbook.sources import paths
 from reachbook.sources.pieces import RECORDS_PER_PIECE, cell_rows, file_facts, open_files
 from reachbook.sources.workbook import sheet_text
 from tests.support import by_hand
-from tests.support.compare import assert_rows, frame
+from tests.support.compare import assert_rows, dicts, frame
 from tests.support.files import FIRST_IMPORTS, LATER_IMPORTS, csv_rows, workbook, workbook_of
 
 TINY_SPLITS = {"spark.sql.files.maxPartitionBytes": "97", "spark.sql.files.openCostInBytes": "0"}
@@ -29,10 +29,10 @@ def written(folder, contents):
     return [str(folder / name) for name in contents]
 
 
-def jumbled_text(draw, length):
+def jumbled_text(draw, length, *more_tokens):
     """Deliberately corrupted CSV, made up of whatever can confuse a reader."""
     tokens = ['"', '"', '""', ",", ",", ',"', '",', "\n", "\n", "\r\n", "\\", " ", "a", "é🙂", "NA"]
-    return "".join(draw.choices(tokens, k=length))
+    return "".join(draw.choices([*tokens, *more_tokens], k=length))
 
 
 def expected_lines(texts):
@@ -65,6 +65,20 @@ def test_split_by_split_reading_agrees_with_pythons_reader(spark, settings, tmp_
     assert_rows(lines(pieces), expected_lines(texts))
 
 
+def test_lone_carriage_returns_give_the_same_rows_at_any_file_size(spark, settings, tmp_path):
+    draw = random.Random(4)
+    ends = ["\r", "\n\r", "\r\r", "\r\n", "\n\r\n", "\r\r\n", ""]
+    texts = [mark + "a,b\n1,2" + end for mark in ("", "\ufeff") for end in ends] + ["\r"]
+    texts += [jumbled_text(draw, 120, "\r", "\r") + end for end in ends * 5]
+    listed = written(tmp_path, {f"{number}.csv": text for number, text in enumerate(texts)})
+    with settings(TINY_SPLITS):
+        by_split = paths.open_paths(spark, listed, whole_file_bytes=0)
+    whole = opened(spark, *texts)
+    assert_rows(lines(by_split), dicts(lines(whole)))
+    facts = "file_id", "header", "data_rows"
+    assert_rows(file_facts(by_split).select(*facts), dicts(file_facts(whole).select(*facts)))
+
+
 @pytest.mark.parametrize("whole_file_bytes", [0, paths.WHOLE_FILE_BYTES])
 def test_both_readers_number_long_files_and_judge_bad_ones(spark, tmp_path, whole_file_bytes):
     count = 2 * RECORDS_PER_PIECE + 1
@@ -125,6 +139,11 @@ def test_workbook_dates_from_1904_and_rows_that_are_only_formatted():
     assert csv_rows(sheet_text(content)) == [["2024-01-31 09:00:00"]]
 
 
+def test_blank_rows_between_data_rows_are_kept():
+    rows = csv_rows(sheet_text(workbook_of(",\na,b\n1,2\n,\n3,4\n,\n")))
+    assert rows == [["a", "b"], ["1", "2"], [""], ["3", "4"]]
+
+
 def test_no_damage_to_a_workbook_raises():
     content, draw = workbook_of(FIRST_IMPORTS), random.Random(3)
     for _ in range(3_000):
@@ -185,3 +204,11 @@ def test_a_list_with_an_unusable_file_is_an_error(spark, tmp_path, names, messag
     written(tmp_path, {"a.xls": FIRST_IMPORTS})
     with pytest.raises(InputError, match=message):
         paths.scan_multi_file(spark, [str(tmp_path / name) for name in names])
+
+
+def test_files_left_out_of_a_stack_are_reported(spark, tmp_path):
+    listed = written(tmp_path, {"empty.csv": "", "good.csv": "id\nS1\n"})
+    rows, unreadable = paths.stack_readable(spark, [*listed, str(tmp_path / "lost.csv")])
+    assert_rows(rows, [(2, 1, "S1")])
+    problems = [(1, "is not a readable .csv file"), (3, "was not found")]
+    assert_rows(unreadable.select("file_no", "problem"), problems)
