@@ -2,8 +2,8 @@
 
     spark-submit --py-files reachbook.zip corpus_pipeline.py DATA_FOLDER OUTPUT_FOLDER
 
-Every stage takes ``(spark, docs, sf_dir)`` and works on all that the one before it kept. All but the
-last return the columns they were given, whatever those are called. A null text is treated as an
+Every stage takes ``(spark, docs, sf_dir)`` and works on all that the one before it kept. All but
+the last return the columns they were given, whatever those are called. A null text is treated as an
 empty one, and no documents give no documents.
 """
 
@@ -45,12 +45,12 @@ def remove_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep every row, with its credentials masked and, where that changed it, ``n_chars`` renewed."""
+    """Keep every row, with its credentials masked and its ``n_chars`` to match."""
     return redact_secrets(docs, length_column="n_chars" if "n_chars" in docs.columns else None)
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Each row's ``doc_id``, ``token_ids`` and ``n_tokens``, and a digest of what they decode to."""
+    """Each row's ``doc_id``, ``token_ids`` and ``n_tokens``, and a digest of the decoded text."""
     tokenizer = load_tokenizer(vocabulary_path(BYTE_VOCABULARY))
     return encode_documents(docs, tokenizer, decode=True).select(
         "doc_id",
