@@ -4,7 +4,7 @@ A writer may put a look-alike for a letter (``1d10t``), space a word out (``i d
 a letter (``idiooot``). So each character of a suspicious span has several readings, each at a cost,
 and together they form a lattice. Viterbi's algorithm finds the path that is likeliest under those
 costs and a character language model of the corpus. Leaving a character as it is always is one of
-the readings, so ordinary text stays as it was.
+the readings, so ordinary text stays as it was. A doubled letter alone raises no suspicion.
 """
 
 import re
@@ -24,14 +24,18 @@ from reachbook.llm.characters import translate
 # The letters that digits and signs stand for in leetspeak.
 LOOK_ALIKES = {
     "0": "o", "1": "il", "3": "e", "4": "a", "5": "s", "6": "g", "7": "t", "8": "b", "9": "g",
-    "@": "a", "$": "s", "!": "i", "|": "il", "+": "t",
+    "@": "a", "$": "s", "!": "i", "|": "il", "+": "t", "*": "aeiou",
 }
-SEPARATORS = " .-_*"
+SEPARATORS = " .-_*\N{ZERO WIDTH SPACE}"
 
 # What the channel charges for each reading, as a negative log-probability.
 LOOK_ALIKE_COST = 1.5
-SPACING_COST = 0.3
-REPETITION_COST = 1.0
+# Dropping one of three or more equal characters, and one of only two.
+STRETCH_COST = 0.3
+DOUBLING_COST = 4.0
+# Dropping a single separator, and keeping one of a series between single characters.
+SPLIT_COST = 2.0
+SERIES_BREAK_COST = 3.0
 # The model knows signs only as ends of words. This is for the choice of one inside a span.
 SIGN_COST = 5.0
 
@@ -41,10 +45,11 @@ _BREAK, _FOREIGN, _SYMBOLS = 0, 27, 28
 _CONTEXTS = _SYMBOLS ** (ORDER - 1)
 _LETTER_SYMBOLS = {letter: symbol for symbol, letter in enumerate(string.ascii_lowercase, 1)}
 
-_SIGN, _GAP = f"[{re.escape(''.join(LOOK_ALIKES))}]", f"[{re.escape(SEPARATORS)}]"
+_SIGN = f"[{re.escape(''.join(LOOK_ALIKES).replace('*', ''))}]"
+_GAP = f"[{re.escape(SEPARATORS)}]"
 _SUSPICIOUS = "|".join([
     rf"\pL{_SIGN}|{_SIGN}\pL",
-    rf"[^\s]{_GAP}[^\s]{_GAP}[^\s]",
+    rf"\pL[{re.escape(SEPARATORS.strip())}]\pL|\S{_GAP}\S{_GAP}\S",
     *(letter * 3 for letter in string.ascii_lowercase),
 ])
 
@@ -78,6 +83,8 @@ class CharacterModel:
             following = {}
             for context, (so_far, path) in states.items():
                 for written, symbol, cost in readings:
+                    if symbol is None and context == _BREAK:
+                        continue
                     after, cost = context, cost + so_far
                     if symbol is not None and (symbol or context):
                         gram = context * _SYMBOLS + symbol
@@ -132,21 +139,29 @@ def _symbol(character: str) -> int:
 
 
 def _lattice(span: str) -> Iterator[list[tuple[str, int | None, float]]]:
-    """Each character's readings: what is written for it, the symbol read if any, and the cost."""
+    """Each character's readings: what is written for it, the symbol read, and the cost.
+
+    A reading without a symbol drops the character, and is open only to paths inside a word.
+    """
     body = span.rstrip()
+    end = len(body.rstrip(SEPARATORS))
     last_letter = max((i for i, character in enumerate(body) if character.isalpha()), default=0)
     for i, character in enumerate(body):
         symbol = _symbol(character)
-        # After a word, punctuation is free and a run of one sign is charged once.
-        punctuates = character in ("!", body[i + 1 : i + 2]) or character not in LOOK_ALIKES
-        is_free = symbol or character == " " or (punctuates and i > last_letter)
-        readings = [(character, symbol, 0.0 if is_free else SIGN_COST)]
+        if character in SEPARATORS and 0 < i < end:
+            series = character in body[max(i - 2, 0) : i - 1] + body[i + 2 : i + 3]
+            keeping, dropping = (SERIES_BREAK_COST, 0.0) if series else (0.0, SPLIT_COST)
+            readings = [(character, _BREAK, keeping), ("", None, dropping)]
+        else:
+            # After a word, punctuation is free and a run of one sign is charged once.
+            punctuates = character in ("!", body[i + 1 : i + 2]) or character not in LOOK_ALIKES
+            is_free = symbol or (punctuates and i > last_letter)
+            readings = [(character, symbol, 0.0 if is_free else SIGN_COST)]
+            if i and character == body[i - 1]:
+                stretched = character * 3 in body[max(i - 2, 0) : i + 2]
+                readings.append(("", None, STRETCH_COST if stretched else DOUBLING_COST))
         for letter in LOOK_ALIKES.get(character, ""):
             readings.append((letter, _LETTER_SYMBOLS[letter], LOOK_ALIKE_COST))
-        if character in SEPARATORS and i < len(body) - 1:
-            readings.append(("", None, SPACING_COST))
-        elif i and character == body[i - 1]:
-            readings.append(("", None, REPETITION_COST))
         yield readings
     yield [(span[len(body) :], _BREAK, 0.0)]
 

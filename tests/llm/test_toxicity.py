@@ -17,7 +17,8 @@ from tests.support.compare import assert_rows, dicts, frame, stored_rows
 DISGUISES = {
     "1d10t": "idiot", "M0R0N!": "moron!", "s t u p i d": "stupid", "i.d.i.o.t": "idiot",
     "scuuuum": "scum", "tr@sh": "trash", "p4th3t1c": "pathetic", "l 0 s 3 r,": "loser,",
-    "$tuuupiiid": "stupid", "c-l-o-w-n": "clown",
+    "$tuuupiiid": "stupid", "c-l-o-w-n": "clown", "st*pid": "stupid", "id-iot": "idiot",
+    "w o r t h l e s s": "worthless", "w0r7h1355": "worthless",
 }
 
 
@@ -36,6 +37,9 @@ def test_disguises_are_undone_and_plain_text_is_left(spark, model):
 @pytest.mark.parametrize("span", ["1d10t", "a b 5 ", "th3$$", "x!!1.1", "ooo|"])
 def test_viterbi_finds_the_cheapest_of_all_paths(model, span):
     def cost(path):
+        symbols = [0, *(symbol for _, symbol, _ in path)]
+        if (0, None) in itertools.pairwise(symbols):
+            return np.inf
         grams = count_grams(pa.array(["".join(written for written, _, _ in path)]))
         seen = np.flatnonzero(grams)
         return grams[seen] @ model.characters._costs[seen] + sum(cost for _, _, cost in path)
