@@ -3,7 +3,8 @@
 1. One pass reduces each text to a fingerprint of its shingle set and its paths in an LSH forest.
 2. Documents with the same set collapse into one, so copies cost nothing from here on.
 3. The forest proposes candidates (``forest``), and only their texts are read again.
-4. Candidates are verified exactly (``tiles``), and links are closed into classes (``stars``).
+4. Candidates are verified exactly (``tiles``), very large groups of them in parts (``crowds``).
+5. Links are closed into classes (``stars``).
 
 So no reported link is false, and a true one is missed no more often than ``Forest`` allows.
 """
@@ -89,7 +90,7 @@ class JaccardJoin:
     def _verify(self, report, schema: str) -> DataFrame:
         texts = self._docs.select(_text_hash(), whole_text().alias("text"))
         wanted = sieve(texts, self._members.select("text_hash")).dropDuplicates(["text_hash"])
-        seats = seat(self._members).join(wanted, "text_hash")
+        seats = seat(self._members, wanted, self._threshold, self._words)
         return verify_tiles(seats, self._threshold, self._words, report, schema)
 
     def _classified_sets(self) -> DataFrame:

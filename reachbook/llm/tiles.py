@@ -14,12 +14,17 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from reachbook.llm.crowds import split_crowds
 from reachbook.llm.shingles import overlaps, shingle_sets
-from reachbook.operators.joins import lookup
+from reachbook.operators.joins import lookup, salted_lookup
 from reachbook.session import shuffle_partitions
+from reachbook.workspace import materialize
 
 BLOCK_SETS = 512
 BLOCK_BYTES = 2 << 20
+# A text is shipped once per block. Beyond this many, it costs less to split the group first.
+CROWD_BLOCKS = 16
+_GROUP = ("leader", "part")
 
 
 class Links(NamedTuple):
@@ -30,14 +35,21 @@ class Links(NamedTuple):
     jaccard: np.ndarray
 
 
-def seat(members: DataFrame) -> DataFrame:
-    """Repeat each set for each ``leader`` that it shares, with the ``blocks`` of that group."""
+def seat(
+    members: DataFrame, texts: DataFrame, threshold: float, words_per_shingle: int
+) -> DataFrame:
+    """Repeat each set, with its text, for each ``leader`` and ``part`` in which it is not alone."""
     seats = members.withColumn("leader", F.explode(F.array_distinct("leaders")))
-    needed = f"ceil(greatest(count(*) / {BLOCK_SETS}, sum(n_bytes) / {BLOCK_BYTES}))"
-    groups = seats.groupBy("leader").agg(
-        F.count("*").alias("size"), F.expr(f"least({needed}, count(*)) AS blocks")
-    )
-    return lookup(seats, groups.where("size > 1").drop("size"), ["leader"])
+    seats = seats.withColumn("part", F.lit(0).cast("long"))
+    groups = materialize(_blocks_needed(seats), "candidate-groups")
+    crowded = F.col("blocks") > CROWD_BLOCKS
+    plain = lookup(seats, groups.where(~crowded), _GROUP).join(texts, "text_hash")
+    if groups.where(crowded).isEmpty():
+        return plain
+    crowds = salted_lookup(seats, groups.where(crowded), _GROUP, "semi", row_id=["set_id"])
+    crowds = split_crowds(crowds.join(texts, "text_hash"), threshold, words_per_shingle)
+    parts = salted_lookup(crowds, _blocks_needed(crowds), _GROUP, row_id=["set_id"])
+    return plain.unionByName(parts)
 
 
 def verify_tiles(
@@ -50,9 +62,10 @@ def verify_tiles(
     """Find the links in each tile of seated sets with their ``text``, and ``report`` on them."""
 
     def verify(key: tuple, tile: pa.Table) -> pa.Table:
-        return report(tile, _links(tile, *(k.as_py() for k in key), threshold, words_per_shingle))
+        leader, _, low, high = (value.as_py() for value in key)
+        return report(tile, _links(tile, leader, low, high, threshold, words_per_shingle))
 
-    tile = "leader", "low_block", "high_block"
+    tile = *_GROUP, "low_block", "high_block"
     return (
         seats.selectExpr("*", "pmod(xxhash64(set_id), blocks) AS block")
         .selectExpr("*", "explode(sequence(0, blocks - 1)) AS other")
@@ -77,6 +90,14 @@ def smallest_connected(ids: np.ndarray, links: Links) -> np.ndarray:
     return ascending[parent[rank]]
 
 
+def _blocks_needed(seats: DataFrame) -> DataFrame:
+    needed = f"ceil(greatest(count(*) / {BLOCK_SETS}, sum(n_bytes) / {BLOCK_BYTES}))"
+    groups = seats.groupBy(*_GROUP).agg(
+        F.count("*").alias("size"), F.expr(f"least({needed}, count(*)) AS blocks")
+    )
+    return groups.where("size > 1").drop("size")
+
+
 def _links(
     tile: pa.Table, leader: int, low_block: int, high_block: int, threshold: float, words: int
 ) -> Links:

@@ -8,10 +8,12 @@ import pytest
 
 from reachbook.errors import InputError
 from reachbook.llm import queries, shingles, tiles
+from reachbook.llm.crowds import split_crowds
 from reachbook.llm.forest import DEPTH, Forest, depth_for, neighbourhoods, recall_at, trie_paths
 from reachbook.llm.jaccard_join import JaccardJoin
 from reachbook.llm.stars import flatten_to_stars
 from tests.llm.corpus import documents, numbered, prose
+from tests.support.by_hand import grouped
 from tests.support.compare import assert_rows, dicts, frame
 
 
@@ -66,8 +68,18 @@ def test_links_and_classes_are_exact_when_groups_are_cut_into_tiles(spark, setti
         assert_rows(join.classes(), [(*row, first[shingle_set(texts[row[0]])]) for row in expected])
         links = all_links({key: texts[key] for key in first.values()})
         assert 0.8 in links.values()
-        assert_rows(join.pairs(), [(*pair, similarity) for pair, similarity in links.items()])
         assert_rows(join.deduplicated().select("doc_id"), {(row[1],) for row in expected})
+        monkeypatch.setattr(tiles, "CROWD_BLOCKS", 2)
+        assert_rows(join.pairs(), [(*pair, similarity) for pair, similarity in links.items()])
+
+
+def test_a_crowd_that_only_shares_a_passage_falls_apart(spark):
+    texts = [prose("passage", 60) + prose(n, 44) for n in range(200)]
+    texts.append(texts[0][:84])
+    rows = [(n, 0, " ".join(words)) for n, words in enumerate(texts)]
+    parted = split_crowds(frame(spark, "n int, leader bigint, text string", rows), 0.8, 5)
+    parts = grouped(dicts(parted), "part").values()
+    assert [{row["n"] for row in part} for part in parts if len(part) > 1] == [{0, 200}]
 
 
 def test_classes_of_the_sample(spark, sample_dir, sample_texts):
