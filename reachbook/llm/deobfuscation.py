@@ -32,7 +32,7 @@ SEPARATORS = " .-_*\N{ZERO WIDTH SPACE}"
 LOOK_ALIKE_COST = 1.5
 # Dropping one of three or more equal characters, and one of only two.
 STRETCH_COST = 0.3
-DOUBLING_COST = 4.0
+DOUBLING_COST = 7.0
 # Dropping a single separator, and keeping one of a series between single characters.
 SPLIT_COST = 2.0
 SERIES_BREAK_COST = 3.0

@@ -18,7 +18,7 @@ DISGUISES = {
     "1d10t": "idiot", "M0R0N!": "moron!", "s t u p i d": "stupid", "i.d.i.o.t": "idiot",
     "scuuuum": "scum", "tr@sh": "trash", "p4th3t1c": "pathetic", "l 0 s 3 r,": "loser,",
     "$tuuupiiid": "stupid", "c-l-o-w-n": "clown", "st*pid": "stupid", "id-iot": "idiot",
-    "w o r t h l e s s": "worthless", "w0r7h1355": "worthless",
+    "w o r t h l e s s": "worthless", "w0r7hl3ss": "worthless",
 }
 
 
