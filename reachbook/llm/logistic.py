@@ -1,4 +1,4 @@
-"""Logistic regression on sets of numbered features."""
+"""Logistic regression on sets of numbered features, and samples to fit it to."""
 
 from typing import NamedTuple
 
@@ -21,6 +21,13 @@ class LinearModel(NamedTuple):
     intercept: float
 
 
+def bounded_sample(rows: DataFrame, at_most: int) -> DataFrame:
+    """The rows with the smallest hashes. About twice as many reach the task that picks them."""
+    draw = F.pmod(F.xxhash64(*rows.columns), 1 << 62)
+    likely = rows.where(draw / (1 << 62) <= 2 * at_most / max(rows.count(), 1))
+    return likely.orderBy(draw).limit(at_most)
+
+
 def fit_logistic(examples: DataFrame, n_features: int, penalty: float) -> LinearModel:
     """Fit to rows with a ``label`` of 0 or 1 and their ``features``, numbered below ``n_features``.
 

@@ -18,7 +18,7 @@ from reachbook.llm.arrays import lists, row_of_each, tally
 from reachbook.llm.batches import id_and_text, map_texts, sliced, text_column
 from reachbook.llm.characters import LETTER, lower_words
 from reachbook.llm.deobfuscation import CharacterModel, train_character_model
-from reachbook.llm.logistic import LinearModel, fit_logistic
+from reachbook.llm.logistic import LinearModel, bounded_sample, fit_logistic
 from reachbook.workspace import materialize
 
 THRESHOLD = 0.3
@@ -57,14 +57,12 @@ def train_toxicity_model(
     toxic example every text scores under 0.1.
     """
     characters = train_character_model(docs)
-    chosen = (
+    known = (
         labels.where("doc_id IS NOT NULL AND toxic IS NOT NULL")
         .groupBy("doc_id")
         .agg(F.max(F.col("toxic").cast("int")).alias("label"))
-        .orderBy(F.xxhash64("doc_id"))
-        .limit(max_examples)
     )
-    labelled = id_and_text(docs).join(F.broadcast(chosen), "doc_id")
+    labelled = id_and_text(docs).join(F.broadcast(bounded_sample(known, max_examples)), "doc_id")
     distinct = labelled.groupBy("text").agg(F.max("label").alias("label"))
     restored = map_texts(distinct, lambda texts: [characters.restore(texts)], "text string")
     examples = materialize(restored, "restored-examples")

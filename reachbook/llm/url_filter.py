@@ -13,7 +13,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reachbook.llm.logistic import LinearModel, fit_logistic
+from reachbook.llm.logistic import LinearModel, bounded_sample, fit_logistic
 
 GRAM_SIZES = (3, 4, 5)
 FEATURE_SLOTS = 1 << 15
@@ -50,7 +50,7 @@ def train_url_model(labelled: DataFrame, max_examples: int = MAX_EXAMPLES) -> Li
     blocked URLs gives a model that blocks nothing.
     """
     rows = labelled.select("url", "blocked").dropna().distinct()
-    sample = rows.orderBy(F.xxhash64("url", "blocked")).limit(max_examples)
+    sample = bounded_sample(rows, max_examples)
     examples = sample.select(F.col("blocked").alias("label"), *split_url())
     return fit_logistic(examples.withColumn("features", _features()), FEATURE_SLOTS, PENALTY)
 
