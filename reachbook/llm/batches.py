@@ -6,13 +6,14 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 # Working arrays take some tens of bytes per byte of text, so this bounds a worker's memory.
 SLICE_BYTES = 2 << 20
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
 def whole_text(column: Column | str = "text") -> Column:
@@ -20,14 +21,25 @@ def whole_text(column: Column | str = "text") -> Column:
     return F.make_valid_utf8(F.coalesce(column, F.lit("")))
 
 
+def use_small_batches(spark: SparkSession) -> None:
+    """Have the session send Python one slice at a time, unless its owner has chosen a size.
+
+    Spark's own size is 64 MB, of which each task holds several copies outside the JVM's heap.
+    """
+    if spark.conf.get(_BATCH_BYTES, None) is None:
+        spark.conf.set(_BATCH_BYTES, SLICE_BYTES)
+
+
 def id_and_text(docs: DataFrame) -> DataFrame:
-    """Only the two columns that operators use, so that no other can clash with theirs."""
+    """Start an operator: keep only the two columns it uses, so that no other can clash."""
+    use_small_batches(docs.sparkSession)
     return docs.select("doc_id", whole_text().alias("text"))
 
 
 def slices(texts: pa.Array) -> Iterator[slice]:
-    """Consecutive runs of texts, each with one text and at most ``SLICE_BYTES`` more."""
-    run = np.cumsum(pc.binary_length(texts).to_numpy(), dtype=np.int64) // SLICE_BYTES
+    """Consecutive runs of texts, each with at most ``SLICE_BYTES`` before its last text."""
+    sizes = pc.binary_length(texts).to_numpy()
+    run = (np.cumsum(sizes, dtype=np.int64) - sizes) // SLICE_BYTES
     cuts = [0, *(np.flatnonzero(np.diff(run)) + 1).tolist(), len(texts)]
     return (slice(start, end) for start, end in pairwise(cuts))
 
@@ -56,6 +68,7 @@ def map_texts(
 
 def text_column(function: Callable[[pa.Array], pa.Array], data_type: str) -> Column:
     """A function of ``text`` as a column. The rest of each row stays in the JVM."""
+    use_small_batches(SparkSession.active())
 
     @F.arrow_udf(data_type)
     def apply(texts: pa.Array) -> pa.Array:

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from reachbook.errors import InputError
 from reachbook.llm.arrays import offsets_from, python_values, row_of_each
-from reachbook.llm.batches import slices, whole_text
+from reachbook.llm.batches import slices, use_small_batches, whole_text
 from reachbook.llm.characters import LETTER, NUMBER, code_points, lower_words
 from reachbook.llm.edit_distance import infix_distance, infix_distances
 from reachbook.workspace import materialize
@@ -149,6 +149,7 @@ def _with_leaks(
     """Each input row as the struct ``row``, beside its ``leaks``."""
     if not 0 <= error_rate < 1:
         raise InputError("the error rate must be at least 0 and less than 1")
+    use_small_batches(docs.sparkSession)
     items = benchmark.groupBy(whole_text().alias("text")).agg(F.min("item_id").alias("item_id"))
     blocks = -(-(items.agg(F.sum(F.length("text"))).first()[0] or 0) // block_chars)
     marked = docs.select(F.struct("*").alias("row"), F.array().cast(_LEAKS).alias("leaks"))

@@ -74,7 +74,16 @@ def test_slices_hold_every_text_once_and_are_bounded(monkeypatch):
     monkeypatch.setattr(batches, "SLICE_BYTES", 10)
     texts = ["x" * size for size in (3, 0, 8, 50, 1, 9, 9, 0)]
     parts = [texts[part] for part in batches.slices(pa.array(texts))]
-    assert sum(parts, []) == texts and all(len("".join(part[1:])) <= 10 for part in parts)
+    assert sum(parts, []) == texts and all(len("".join(part[:-1])) <= 10 for part in parts)
+
+
+def test_python_is_sent_about_a_slice_at_a_time(spark):
+    def sizes(sent):
+        return (pa.record_batch({"bytes": [batch.nbytes]}) for batch in sent)
+
+    docs = spark.range(0, 1_000, 1, 1).selectExpr("id AS doc_id", "repeat('x', 10000) AS text")
+    sent = batches.id_and_text(docs).mapInArrow(sizes, "bytes long")
+    assert max(row["bytes"] for row in dicts(sent)) < 1.1 * batches.SLICE_BYTES
 
 
 def test_documents_make_the_round_trip_without_a_shuffle(docs, rows, tokenizer, byte_library):
