@@ -2,20 +2,21 @@
 
 import json
 import string
-from itertools import pairwise
+from array import array
+from collections.abc import Iterator
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
-from tokenizers import Tokenizer
+import pyarrow.compute as pc
+from tokenizers import Tokenizer, normalizers
 
-from reachbook.llm.arrays import cut, flat_map_distinct, lists, offsets_from, python_values, utf8
+from reachbook.llm.arrays import cut, flat_map_distinct, lists, python_values, utf8
 from reachbook.llm.characters import translate
 
 # Together these bound what a task remembers at about 100 MB.
 REMEMBERED_WORDS = 400_000
 REMEMBERED_WORD_CHARS = 32
-_WORDS_PER_CALL = 1_000
 
 # The steps before BPE in lower-casing word tokenizers. None looks across white space, a full stop
 # or a comma that follows a letter.
@@ -30,6 +31,7 @@ _WORD_SPLIT = {
     "behavior": "Removed",
     "invert": True,
 }
+_BYTE_SPELLING = {"type": "ByteLevel", "add_prefix_space": False, "use_regex": False}
 _BLANKS, _STOPS = " \t\n", ".,"
 
 
@@ -52,28 +54,34 @@ class WordEncoder:
         """The ids of each text."""
         if self._by_word:
             return flat_map_distinct(_words(texts), self._encode_words)
-        encoded = (self._tokenizer.encode(t, add_special_tokens=False) for t in python_values(texts))
-        return pa.array([encoding.ids for encoding in encoded], pa.list_(pa.uint32()))
+        encode = self._tokenizer.encode
+        ids = [encode(text, add_special_tokens=False).ids for text in python_values(texts)]
+        return pa.array(ids, pa.list_(pa.uint32()))
 
     def _encode_words(self, padded: pa.Array) -> pa.ListArray:
-        words = [word.lstrip(_BLANKS) for word in python_values(padded)]
-        known = self._remembered
-        new = self._ask_library(list({word for word in words if word not in known}))
-        packed = pa.array([known[word] if word in known else new[word] for word in words], "binary")
-        if len(known) < REMEMBERED_WORDS:
-            known.update(item for item in new.items() if len(item[0]) <= REMEMBERED_WORD_CHARS)
-        data, offsets = utf8(packed)
+        words = python_values(pc.ascii_ltrim(padded, _BLANKS))
+        packed = list(map(self._remembered.get, words))
+        unknown = {word for word, ids in zip(words, packed) if ids is None}
+        new = {word: array("I", ids).tobytes() for word, ids in self._ask_library(unknown)}
+        if len(self._remembered) < REMEMBERED_WORDS:
+            self._remembered |= {w: new[w] for w in new if len(w) <= REMEMBERED_WORD_CHARS}
+        packed = [new[word] if ids is None else ids for word, ids in zip(words, packed)]
+        data, offsets = utf8(pa.array(packed, pa.binary()))
         return lists(data.view(np.uint32), offsets // 4)
 
-    def _ask_library(self, words: list[str]) -> dict[str, bytes]:
-        packed = []
-        for start in range(0, len(words), _WORDS_PER_CALL):
-            some = words[start : start + _WORDS_PER_CALL]
-            encoding = self._tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
-            ids = np.array(encoding.ids, np.uint32).tobytes()
-            offsets = 4 * np.searchsorted(encoding.word_ids, np.arange(len(some) + 1))
-            packed += [ids[begin:end] for begin, end in pairwise(offsets.tolist())]
-        return dict(zip(words, packed))
+    def _ask_library(self, words: set[str]) -> Iterator[tuple[str, list[int]]]:
+        """A word of letters is one pre-token. Those skip the splitter, the costliest step."""
+        tokenizer, spell = self._tokenizer, normalizers.ByteLevel().normalize_str
+        letters = list(filter(str.isalpha, words))
+        normal = tokenizer.normalizer.normalize_str(" ".join(letters))
+        forms = zip(letters, normal.split(" "), spell(normal).split(spell(" ")))
+        pre_tokens = {word: spelled for word, normalized, spelled in forms if normalized.isalpha()}
+        merge = tokenizer.model.tokenize
+        for word in words:
+            if word in pre_tokens:
+                yield word, [token.id for token in merge(pre_tokens[word])]
+            else:
+                yield word, tokenizer.encode(word, add_special_tokens=False).ids
 
 
 def _treats_words_apart(definition: dict) -> bool:
@@ -81,8 +89,8 @@ def _treats_words_apart(definition: dict) -> bool:
     added = "".join(token["content"] for token in definition["added_tokens"])
     return (
         (definition["normalizer"] or {}).get("normalizers") == _WORD_NORMALIZERS
-        and steps[:1] == [_WORD_SPLIT]
-        and all(step["type"] == "ByteLevel" for step in steps[1:])
+        and steps[:-1] == [_WORD_SPLIT]
+        and _BYTE_SPELLING.items() <= steps[-1].items()
         and not set(added) & set(_BLANKS + _STOPS)
     )
 
