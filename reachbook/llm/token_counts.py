@@ -9,6 +9,7 @@ its rows, are sent to the tasks that read the texts. Only the rare ones are shuf
 """
 
 from collections.abc import Iterator
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -28,8 +29,6 @@ from reachbook.workspace import materialize
 # Together these bound the table that is sent to every task at 10 MB.
 COMMON_PRE_TOKENS = 250_000
 COMMON_PRE_TOKEN_BYTES = 32
-# A task adds up its tallies of pre-tokens whenever it holds this many.
-_PENDING_ROWS = 1_000_000
 
 
 def count_tokens(
@@ -41,14 +40,8 @@ def count_tokens(
     """
     docs = id_and_text(docs)
     vocabulary = materialize(piece_counts(docs, tokenizer), "pre-tokens")
-    common = (
-        vocabulary.where(F.octet_length("pre_token") <= COMMON_PRE_TOKEN_BYTES)
-        .where("occurrences > 1")
-        .orderBy(F.desc("occurrences"))
-        .limit(common_pre_tokens)
-        .select("pre_token", "pieces")
-    )
-    terms = materialize(_terms(docs, tokenizer, common.toArrow()), "pre-token-frequencies")
+    common = _commonest(vocabulary, common_pre_tokens)
+    terms = materialize(_terms(docs, tokenizer, common), "pre-token-frequencies")
     rare = terms.join(vocabulary, "pre_token").selectExpr("row", "frequency * pieces AS n_tokens")
     started = terms.where("pre_token IS NULL").select("row", "doc_id", "n_bytes", "n_tokens")
     return (
@@ -66,20 +59,10 @@ def count_tokens(
 def piece_counts(docs: DataFrame, tokenizer: ByteTokenizer) -> DataFrame:
     """Each distinct ``pre_token`` of the corpus, with its ``occurrences`` and ``pieces``."""
 
-    def add_up(tallies: list[pa.StructArray]) -> list[pa.RecordBatch]:
-        table = pa.Table.from_struct_array(pa.chunked_array(tallies))
-        totals = table.group_by("values", use_threads=False).aggregate([("counts", "sum")])
-        return totals.rename_columns({"values": "pre_token", "counts_sum": "n"}).to_batches()
-
     def occurrences(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tallies = []
         for batch in sliced(batches):
-            tallies.append(tokenizer.pre_tokenize(batch["text"]).flatten().value_counts())
-            if sum(map(len, tallies)) >= _PENDING_ROWS:
-                yield from add_up(tallies)
-                tallies = []
-        if tallies:
-            yield from add_up(tallies)
+            counted = tokenizer.pre_tokenize(batch["text"]).flatten().value_counts()
+            yield pa.record_batch(counted.flatten(), ["pre_token", "n"])
 
     @F.arrow_udf("int")
     def pieces(pre_tokens: pa.Array) -> pa.Array:
@@ -95,6 +78,16 @@ def piece_counts(docs: DataFrame, tokenizer: ByteTokenizer) -> DataFrame:
     )
 
 
+def _commonest(vocabulary: DataFrame, at_most: int) -> pa.Table:
+    """The most frequent short pre-tokens. A histogram of under 256 levels finds where to cut."""
+    short = vocabulary.where(F.octet_length("pre_token") <= COMMON_PRE_TOKEN_BYTES)
+    level = F.floor(4 * F.log2("occurrences"))
+    histogram = sorted(short.groupBy(level).count().collect(), reverse=True)
+    so_far = accumulate(count for _, count in histogram)
+    too_low = next((low for (low, _), total in zip(histogram, so_far) if total > at_most), -1)
+    return short.where(level > too_low).select("pre_token", "pieces").toArrow()
+
+
 def _terms(docs: DataFrame, tokenizer: ByteTokenizer, common: pa.Table) -> DataFrame:
     """A row per document with the sum over its common pre-tokens, and one for each of its others.
 
