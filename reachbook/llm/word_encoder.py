@@ -2,8 +2,8 @@
 
 import json
 import string
-from array import array
-from collections.abc import Iterator
+from itertools import chain, compress
+from operator import attrgetter
 from pathlib import Path
 
 import numpy as np
@@ -11,15 +11,14 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer, normalizers
 
-from reachbook.llm.arrays import cut, flat_map_distinct, lists, python_values, utf8
-from reachbook.llm.characters import translate
+from reachbook.llm.arrays import cut, flat_map_distinct, lists, offsets_from, python_values, utf8
+from reachbook.llm.characters import LETTER, byte_classes, translate
 
-# Together these bound what a task remembers at about 100 MB.
-REMEMBERED_WORDS = 400_000
-REMEMBERED_WORD_CHARS = 32
+# A task remembers the ids of the first words it meets, which include the common ones.
+REMEMBERED_BYTES = 4 << 20
 
-# The steps before BPE in lower-casing word tokenizers. None looks across white space, a full stop
-# or a comma that follows a letter.
+# The steps before BPE in lower-casing word tokenizers. None looks across white space, or from a
+# letter of Latin-1 to the punctuation after it.
 _WORD_NORMALIZERS = [
     {"type": "NFC"},
     {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "},
@@ -32,7 +31,7 @@ _WORD_SPLIT = {
     "invert": True,
 }
 _BYTE_SPELLING = {"type": "ByteLevel", "add_prefix_space": False, "use_regex": False}
-_BLANKS, _STOPS = " \t\n", ".,"
+_BLANKS, _STOPS = " \t\n", ".,:;!?)#$%&*"
 
 
 class WordEncoder:
@@ -47,41 +46,47 @@ class WordEncoder:
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._by_word = _treats_words_apart(json.loads(definition))
-        self._remembered: dict[str, bytes] = {}
+        self._words = pa.array([], pa.string())
+        self._ids = self._encode_whole(self._words)
         self.greatest_id = max(self._tokenizer.get_vocab().values())
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
         """The ids of each text."""
         if self._by_word:
             return flat_map_distinct(_words(texts), self._encode_words)
+        return self._encode_whole(texts)
+
+    def _encode_whole(self, texts: pa.Array) -> pa.ListArray:
         encode = self._tokenizer.encode
         ids = [encode(text, add_special_tokens=False).ids for text in python_values(texts)]
         return pa.array(ids, pa.list_(pa.uint32()))
 
     def _encode_words(self, padded: pa.Array) -> pa.ListArray:
-        words = python_values(pc.ascii_ltrim(padded, _BLANKS))
-        packed = list(map(self._remembered.get, words))
-        unknown = {word for word, ids in zip(words, packed) if ids is None}
-        new = {word: array("I", ids).tobytes() for word, ids in self._ask_library(unknown)}
-        if len(self._remembered) < REMEMBERED_WORDS:
-            self._remembered |= {w: new[w] for w in new if len(w) <= REMEMBERED_WORD_CHARS}
-        packed = [new[word] if ids is None else ids for word, ids in zip(words, packed)]
-        data, offsets = utf8(pa.array(packed, pa.binary()))
-        return lists(data.view(np.uint32), offsets // 4)
-
-    def _ask_library(self, words: set[str]) -> Iterator[tuple[str, list[int]]]:
+        remembered = len(self._words)
+        words = pa.concat_arrays([self._words, pc.ascii_ltrim(padded, _BLANKS)]).dictionary_encode()
+        ids = pa.concat_arrays([self._ids, self._encode_new(words.dictionary[remembered:])])
+        if words.dictionary.nbytes <= REMEMBERED_BYTES:
+            self._words, self._ids = words.dictionary, ids
+        return ids.take(words.indices[remembered:])
+
+    def _encode_new(self, words: pa.Array) -> pa.ListArray:
         """A word of letters is one pre-token. Those skip the splitter, the costliest step."""
         tokenizer, spell = self._tokenizer, normalizers.ByteLevel().normalize_str
-        letters = list(filter(str.isalpha, words))
-        normal = tokenizer.normalizer.normalize_str(" ".join(letters))
-        forms = zip(letters, normal.split(" "), spell(normal).split(spell(" ")))
-        pre_tokens = {word: spelled for word, normalized, spelled in forms if normalized.isalpha()}
-        merge = tokenizer.model.tokenize
-        for word in words:
-            if word in pre_tokens:
-                yield word, [token.id for token in merge(pre_tokens[word])]
-            else:
-                yield word, tokenizer.encode(word, add_special_tokens=False).ids
+        single = _all_letters(words)
+        normal = tokenizer.normalizer.normalize_str(" ".join(python_values(words.filter(single))))
+        single[single.copy()] = still_single = _all_letters(pa.array(normal.split(), pa.string()))
+        pre_tokens = compress(spell(normal).split(spell(" ")), still_single.tolist())
+        tokens = list(map(tokenizer.model.tokenize, pre_tokens))
+        ids = np.fromiter(map(attrgetter("id"), chain.from_iterable(tokens)), np.uint32)
+        merged = lists(ids, offsets_from(list(map(len, tokens))))
+        both = pa.concat_arrays([merged, self._encode_whole(words.filter(~single))])
+        return both.take(np.where(single, np.cumsum(single), len(merged) + np.cumsum(~single)) - 1)
+
+
+def _all_letters(words: pa.Array) -> np.ndarray:
+    data, offsets = utf8(words)
+    others = np.diff(offsets_from(byte_classes(data) != LETTER)[offsets])
+    return (others == 0) & (np.diff(offsets) > 0)
 
 
 def _treats_words_apart(definition: dict) -> bool:
@@ -101,7 +106,9 @@ def _words(texts: pa.Array) -> pa.ListArray:
     def among(characters: str) -> np.ndarray:
         return translate(data, np.isin(range(128), list(characters.encode()))).view(bool)
 
+    letters = among(string.ascii_letters)
+    letters[1:] |= (data[:-1] == 0xC3) & (data[1:] != 0x97) & (data[1:] != 0xB7)  # À-ÿ but × and ÷
     starts = np.append(among(_BLANKS), True)
-    starts[1:-1] |= among(string.ascii_letters)[:-1] & among(_STOPS)[1:]
+    starts[1:-1] |= letters[:-1] & among(_STOPS)[1:]
     starts[offsets] = True
     return cut(data, offsets, starts)

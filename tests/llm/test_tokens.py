@@ -26,7 +26,7 @@ TRICKY = [
     " ", " ", "  ", "\n", "\t", "\r\n", " ", "　", "\x1c", "\x85", "'", "'s", "'re", "'l",
     "l", "'S", "a", "the", "É", "é", "́", "ΟΔΟΣ", "İ", "1", "²", "٣", ".", ",", "!",
     "🙂", "日本", "\U00010d50", "<|endoftext|>", "<|ENDOFTEXT|>", "<|endof", "text|>",
-    "<|startoftext|>", "ab" * 30,
+    "<|startoftext|>", "ab" * 30, "×", "ß", "\u0958", "$",
 ]
 TEXTS = st.lists(
     st.lists(st.sampled_from(TRICKY) | st.characters(codec="utf-8"), max_size=25).map("".join),
