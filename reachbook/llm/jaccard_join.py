@@ -3,8 +3,9 @@
 1. One pass reduces each text to a fingerprint of its shingle set and its paths in an LSH forest.
 2. Documents with the same set collapse into one, so copies cost nothing from here on.
 3. The forest proposes candidates (``forest``), and only their texts are read again.
-4. Candidates are verified exactly (``tiles``), very large groups of them in parts (``crowds``).
-5. Links are closed into classes (``stars``).
+4. Large families of near copies are proved similar as a whole (``cores``).
+5. Other candidates are verified exactly (``tiles``), very large groups in parts (``crowds``).
+6. Links are closed into classes (``stars``).
 
 So no reported link is false, and a true one is missed no more often than ``Forest`` allows.
 """
@@ -18,6 +19,14 @@ from pyspark.sql import functions as F
 
 from reachbook.llm.arrays import lists
 from reachbook.llm.batches import id_and_text, map_texts, whole_text
+from reachbook.llm.cores import (
+    CoreRule,
+    all_connected,
+    all_similar,
+    core_tallies,
+    mark_cores,
+    without_cores,
+)
 from reachbook.llm.forest import Forest, neighbourhoods, trie_paths
 from reachbook.llm.shingles import shingle_sets
 from reachbook.llm.stars import flatten_to_stars
@@ -51,6 +60,8 @@ class JaccardJoin:
         self._sets = materialize(_distinct_sets(self._sketches), "shingle-sets")
         members = neighbourhoods(self._sets, threshold, forest).join(self._sets, "set_id")
         self._members = materialize(members.drop("paths", "set_hash"), "candidates")
+        texts = docs.select(_text_hash(), whole_text().alias("text"))
+        self._texts = sieve(texts, self._members.select("text_hash")).dropDuplicates(["text_hash"])
 
     def pairs(self) -> DataFrame:
         """``left_id``, ``right_id`` and ``jaccard`` for each link between different shingle sets.
@@ -58,7 +69,8 @@ class JaccardJoin:
         A set is named by its smallest ``doc_id``, the ``copy_of`` in ``classes``.
         """
         id_type = dict(self._docs.dtypes)["doc_id"]
-        return self._verify(_list_pairs, f"left_id {id_type}, right_id {id_type}, jaccard double")
+        schema = f"left_id {id_type}, right_id {id_type}, jaccard double"
+        return self._verify(without_cores(self._members), _list_pairs, schema)
 
     def classes(self) -> DataFrame:
         """Each row's ``doc_id``, ``class_id``, ``n_links`` and ``copy_of``.
@@ -66,7 +78,7 @@ class JaccardJoin:
         A class holds the documents that chains of links connect. ``n_links`` counts the other rows
         that are themselves similar, copies included.
         """
-        sets = self._classified_sets().selectExpr(
+        sets = self._classified_sets(all_similar).selectExpr(
             "set_hash", "first.doc_id AS class_id", "n_links", "doc_id AS copy_of"
         )
         rows = self._sketches.select("doc_id", "set_hash", "row")
@@ -74,7 +86,7 @@ class JaccardJoin:
 
     def deduplicated(self) -> DataFrame:
         """One whole row per class: that with the smallest id, and on a tie the smallest hash."""
-        sets = self._classified_sets().where("n_links > 0").select("set_hash", "first")
+        sets = self._classified_sets(all_connected).where("n_links > 0").select("set_hash", "first")
         contested = materialize(
             lookup(self._sketches.select("set_hash", "text_hash").distinct(), sets, ["set_hash"])
             .selectExpr("text_hash", "text_hash != first.text_hash AS loses"),
@@ -87,15 +99,18 @@ class JaccardJoin:
         winners = firsts.join(contested.where("loses"), "text_hash", "anti")
         return sieve(rows, keys, "anti").unionByName(winners).select("row.*")
 
-    def _verify(self, report, schema: str) -> DataFrame:
-        texts = self._docs.select(_text_hash(), whole_text().alias("text"))
-        wanted = sieve(texts, self._members.select("text_hash")).dropDuplicates(["text_hash"])
-        seats = seat(self._members, wanted, self._threshold, self._words)
+    def _verify(self, members: DataFrame, report, schema: str) -> DataFrame:
+        seats = seat(members, self._texts, self._threshold, self._words)
         return verify_tiles(seats, self._threshold, self._words, report, schema)
 
-    def _classified_sets(self) -> DataFrame:
-        """Each set with its documents' ``n_links``, and the ``first`` document of its class."""
-        tallies = materialize(self._verify(_tally, "set_id long, root long, links long"), "links")
+    def _classified_sets(self, rule: CoreRule) -> DataFrame:
+        """Each set with its documents' ``n_links``, and the ``first`` document of its class.
+
+        All of a core count as linked, so only ``all_similar`` gives exact numbers above zero.
+        """
+        members = mark_cores(self._members, self._texts, self._threshold, self._words, rule)
+        verified = self._verify(members, _tally, "set_id long, root long, links long")
+        tallies = materialize(verified.union(core_tallies(members)), "links")
         edges = tallies.where("root < set_id").withColumnRenamed("set_id", "node")
         roots = flatten_to_stars(edges).selectExpr("node AS set_id", "root", "0L AS links")
         linked = (

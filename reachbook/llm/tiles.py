@@ -4,6 +4,9 @@ The trie nodes of one leader are verified together, so a text that meets the sam
 forty trees is shipped once. A group too large for a task is cut into blocks, and each pair of
 blocks is a tile of its own. A candidate pair belongs to its leader in the first tree where the two
 share a node, so it is verified in exactly one tile.
+
+Pairs within a core (see ``cores``) are settled already. A group's main core therefore has *inner*
+blocks of its own, which meet only the *outer* blocks of the group's other sets.
 """
 
 from collections.abc import Callable
@@ -11,7 +14,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reachbook.llm.crowds import split_crowds
@@ -22,9 +25,10 @@ from reachbook.workspace import materialize
 
 BLOCK_SETS = 512
 BLOCK_BYTES = 2 << 20
-# A text is shipped once per block. Beyond this many, it costs less to split the group first.
+# A text is shipped once per outer block. Beyond this many, it costs less to split the group first.
 CROWD_BLOCKS = 16
 _GROUP = ("leader", "part")
+_SET_COLUMNS = ("set_id", "doc_id", "copies", "n_shingles", "leaders", "core", "text")
 
 
 class Links(NamedTuple):
@@ -38,11 +42,11 @@ class Links(NamedTuple):
 def seat(
     members: DataFrame, texts: DataFrame, threshold: float, words_per_shingle: int
 ) -> DataFrame:
-    """Repeat each set, with its text, for each ``leader`` and ``part`` in which it is not alone."""
+    """Repeat each set, with its text, for each ``leader`` and ``part`` with a pair to verify."""
     seats = members.withColumn("leader", F.explode(F.array_distinct("leaders")))
     seats = seats.withColumn("part", F.lit(0).cast("long"))
     groups = materialize(_blocks_needed(seats), "candidate-groups")
-    crowded = F.col("blocks") > CROWD_BLOCKS
+    crowded = F.col("outer_blocks") > CROWD_BLOCKS
     plain = lookup(seats, groups.where(~crowded), _GROUP).join(texts, "text_hash")
     if groups.where(crowded).isEmpty():
         return plain
@@ -66,11 +70,15 @@ def verify_tiles(
         return report(tile, _links(tile, leader, low, high, threshold, words_per_shingle))
 
     tile = *_GROUP, "low_block", "high_block"
+    inside, draw = F.col("core") == F.col("main_core"), F.xxhash64("set_id")
+    outer, inner = F.col("outer_blocks"), F.col("inner_blocks")
+    block = F.when(inside, outer + F.pmod(draw, inner)).otherwise(F.pmod(draw, outer))
+    met = F.when(inside, outer).otherwise(outer + inner)
     return (
-        seats.selectExpr("*", "pmod(xxhash64(set_id), blocks) AS block")
-        .selectExpr("*", "explode(sequence(0, blocks - 1)) AS other")
+        seats.withColumn("block", block)
+        .withColumn("other", F.explode(F.sequence(F.lit(0), met - 1)))
         .selectExpr("*", "least(block, other) AS low_block", "greatest(block, other) AS high_block")
-        .select(*tile, "block", "set_id", "doc_id", "copies", "n_shingles", "leaders", "text")
+        .select(*tile, "block", *_SET_COLUMNS)
         # Near copies compress so well that, going by bytes, Spark would merge their tiles.
         .repartition(shuffle_partitions(seats.sparkSession), *tile)
         .groupBy(*tile)
@@ -90,12 +98,32 @@ def smallest_connected(ids: np.ndarray, links: Links) -> np.ndarray:
     return ascending[parent[rank]]
 
 
+def blocks_for(sets: Column, n_bytes: Column) -> Column:
+    """How many blocks hold this many sets, with this much text."""
+    return F.least(F.ceil(F.greatest(sets / BLOCK_SETS, n_bytes / BLOCK_BYTES)), sets)
+
+
 def _blocks_needed(seats: DataFrame) -> DataFrame:
-    needed = f"ceil(greatest(count(*) / {BLOCK_SETS}, sum(n_bytes) / {BLOCK_BYTES}))"
-    groups = seats.groupBy(*_GROUP).agg(
-        F.count("*").alias("size"), F.expr(f"least({needed}, count(*)) AS blocks")
+    """``main_core``, ``inner_blocks`` and ``outer_blocks`` of each group with a pair to verify."""
+    sets, n_bytes = F.col("sets"), F.col("n_bytes")
+    inner_sets, inner_bytes = F.zeroifnull("main.sets"), F.zeroifnull("main.n_bytes")
+    return (
+        seats.groupBy(*_GROUP, "core")
+        .agg(F.count("*").alias("sets"), F.sum(n_bytes).alias("n_bytes"))
+        .groupBy(*_GROUP)
+        .agg(
+            F.expr("max(struct(sets, n_bytes, core)) FILTER (WHERE core IS NOT NULL) AS main"),
+            F.sum(sets).alias("sets"),
+            F.sum(n_bytes).alias("n_bytes"),
+        )
+        .where(sets > F.greatest(inner_sets, F.lit(1)))
+        .select(
+            *_GROUP,
+            F.col("main.core").alias("main_core"),
+            blocks_for(inner_sets, inner_bytes).alias("inner_blocks"),
+            blocks_for(sets - inner_sets, n_bytes - inner_bytes).alias("outer_blocks"),
+        )
     )
-    return groups.where("size > 1").drop("size")
 
 
 def _links(
@@ -109,6 +137,8 @@ def _links(
     owned = together.any(axis=2) & (leaders[rows[:, None], together.argmax(axis=2)] == leader)
     if low_block == high_block:
         owned = np.triu(owned, 1)
+    cores = tile["core"].fill_null(-1).to_numpy()
+    owned &= (cores[rows, None] != cores[columns]) | (cores[columns] < 0)
     down, across = sizes[rows, None], sizes[columns]
     owned &= np.minimum(down, across) / np.maximum(down, across) >= threshold
 

@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 
 from reachbook.errors import InputError
-from reachbook.llm import queries, shingles, tiles
+from reachbook.llm import cores, jaccard_join, queries, shingles, tiles
 from reachbook.llm.crowds import split_crowds
 from reachbook.llm.forest import DEPTH, Forest, depth_for, neighbourhoods, recall_at, trie_paths
 from reachbook.llm.jaccard_join import JaccardJoin
@@ -73,6 +73,53 @@ def test_links_and_classes_are_exact_when_groups_are_cut_into_tiles(spark, setti
         assert_rows(join.pairs(), [(*pair, similarity) for pair, similarity in links.items()])
 
 
+def test_a_family_of_near_copies_is_settled_without_tiles(spark, monkeypatch):
+    monkeypatch.setattr(tiles, "BLOCK_SETS", 20)
+    seated = []
+
+    def counting(seats, *arguments):
+        seated.append(seats.count())
+        return tiles.verify_tiles(seats, *arguments)
+
+    monkeypatch.setattr(jaccard_join, "verify_tiles", counting)
+    base = prose("family", 300)
+    family = [" ".join([*base[:n], f"edit{n}", *base[n + 1 :]]) for n in range(300)]
+    join = JaccardJoin(numbered(spark, [*family, family[5]]))
+    assert_rows(join.classes().drop("copy_of"), [(n, 0, 300) for n in range(301)])
+    assert_rows(join.deduplicated().select("doc_id"), [(0,)])
+    assert seated == [0, 0]
+
+
+def test_links_are_exact_where_a_crowd_has_a_core(spark, monkeypatch):
+    monkeypatch.setattr(tiles, "BLOCK_SETS", 20)
+    monkeypatch.setattr(tiles, "CROWD_BLOCKS", 2)
+    texts = related_texts()
+    classes = JaccardJoin(numbered(spark, texts.values())).classes()
+    assert_rows(classes.drop("copy_of"), classes_by_hand(texts))
+
+
+@pytest.mark.parametrize("threshold", [0.5, 0.8, 0.9])
+def test_every_pair_of_a_core_is_similar(threshold):
+    draw = np.random.default_rng(5)
+    sets = [
+        np.union1d(draw.permutation(100)[lacking:], 1_000 * n + np.arange(added)).astype(np.uint64)
+        for n, (lacking, added) in enumerate(itertools.product(range(0, 30, 2), repeat=2), 1)
+    ]
+    core = list(map(set, itertools.compress(sets, cores.all_similar(sets[:7], sets, threshold))))
+    assert 1 < len(core) < len(sets)
+    assert min(len(a & b) / len(a | b) for a, b in itertools.combinations(core, 2)) >= threshold
+
+
+def test_a_connected_core_follows_chains_from_the_first_anchor_only():
+    first, far, *sets = (np.arange(n, n + 100, dtype=np.uint64) for n in (0, 500, 20, 10, 505, 60))
+    assert cores.all_connected([first, far], sets, 0.8).tolist() == [True, True, False, False]
+
+
+@pytest.mark.parametrize("rule", [cores.all_similar, cores.all_connected])
+def test_a_block_of_anchors_alone_admits_nothing(rule):
+    assert not len(rule([np.arange(9, dtype=np.uint64)], [], 0.8))
+
+
 def test_a_crowd_that_only_shares_a_passage_falls_apart(spark):
     texts = [prose("passage", 60) + prose(n, 44) for n in range(200)]
     texts.append(texts[0][:84])
