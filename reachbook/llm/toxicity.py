@@ -1,8 +1,9 @@
 """Scoring documents for toxicity, after undoing the disguises of their words.
 
 Texts are restored by ``deobfuscation``. A logistic regression then scores the *terms* present in
-the whole restored text: its words and their stems. So one insult weighs as much in a long document
-as in a short one. The terms are learned from labels, in whatever languages the corpus has.
+the whole restored text, which are words and their stems, and how closely they stand in its worst
+passage. So an abusive passage is not diluted by a long document, while a few doubtful words strewn
+over one count for little. The terms are learned from labels, in whatever languages the corpus has.
 """
 
 from collections.abc import Iterator
@@ -14,7 +15,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reachbook.llm.arrays import lists, row_of_each, tally
+from reachbook.llm.arrays import lists, offsets_from, row_of_each, tally
 from reachbook.llm.batches import id_and_text, map_texts, sliced, text_column
 from reachbook.llm.characters import LETTER, lower_words
 from reachbook.llm.deobfuscation import CharacterModel, train_character_model
@@ -25,10 +26,18 @@ THRESHOLD = 0.3
 MAX_EXAMPLES = 30_000
 MAX_TERMS = 20_000
 STEM_LENGTHS = (4, 6)
+# A long text holds nearly every word by chance. So an example counts fully for a term only if that
+# makes up one in this many of its words, and otherwise in proportion.
+PROMINENT_WORDS = 50
 # A term is a feature if it is in this many toxic examples, and they are this share of its examples.
-MIN_TOXIC_EXAMPLES = 3
-MIN_TOXIC_SHARE = 0.8
-PENALTY = 0.1
+MIN_TOXIC_EXAMPLES = 1.5
+MIN_TOXIC_SHARE = 0.7
+# Each level of telling words per passage is a feature too.
+PASSAGE_WORDS = 200
+DENSITY_LEVELS = (1, 1.5, 2, 3, 4, 6, 8)
+PENALTY = 0.3
+# Examples are counted in whole parts, so that their sums do not depend on the order of tasks.
+_PARTS = 1_000_000
 
 
 class ToxicityModel(NamedTuple):
@@ -68,7 +77,8 @@ def train_toxicity_model(
     examples = materialize(restored, "restored-examples")
     terms = _telling_terms(examples)
     features = map_texts(examples, lambda texts: [_features(texts, terms)], "features array<int>")
-    return ToxicityModel(characters, terms, fit_logistic(features, len(terms), PENALTY))
+    regression = fit_logistic(features, len(terms) + len(DENSITY_LEVELS), PENALTY)
+    return ToxicityModel(characters, terms, regression)
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
@@ -96,18 +106,21 @@ def _telling_terms(examples: DataFrame) -> pa.StringArray:
             rows, word_numbers, forms = _words_and_forms(batch["text"])
             terms = pa.concat_arrays(forms).dictionary_encode()
             numbers = terms.indices.to_numpy().reshape(len(forms), -1)
-            rows, numbers = _present(rows, word_numbers, numbers)
+            lengths = np.bincount(rows)
+            rows, numbers, times = _present(rows, word_numbers, numbers)
+            parts = np.minimum(_PARTS * PROMINENT_WORDS * times // lengths[rows], _PARTS)
+            toxic_parts = parts * batch["label"].to_numpy()[rows]
             yield pa.record_batch({
                 "term": terms.dictionary,
-                "n": np.bincount(numbers),
-                "toxic": np.bincount(numbers, batch["label"].to_numpy()[rows]).astype(np.int64),
+                "n": np.bincount(numbers, parts).astype(np.int64),
+                "toxic": np.bincount(numbers, toxic_parts).astype(np.int64),
             })
 
     return (
         examples.mapInArrow(count, "term string, n long, toxic long")
         .groupBy("term")
         .agg(F.sum("n").alias("n"), F.sum("toxic").alias("toxic"))
-        .where(f"toxic >= {MIN_TOXIC_EXAMPLES} AND toxic >= {MIN_TOXIC_SHARE} * n")
+        .where(f"toxic >= {MIN_TOXIC_EXAMPLES * _PARTS} AND toxic >= {MIN_TOXIC_SHARE} * n")
         .orderBy(F.desc("toxic"), "term")
         .limit(MAX_TERMS)
         .toArrow()["term"]
@@ -116,11 +129,25 @@ def _telling_terms(examples: DataFrame) -> pa.StringArray:
 
 
 def _features(texts: pa.Array, terms: pa.StringArray) -> pa.ListArray:
-    """For each text, the places in ``terms`` of the terms that it has."""
+    """For each text, the places in ``terms`` of its terms, and after those its density levels."""
     rows, word_numbers, forms = _words_and_forms(texts)
     numbers = pc.index_in(pa.concat_arrays(forms), terms).fill_null(-1).to_numpy()
-    rows, numbers = _present(rows, word_numbers, numbers.reshape(len(forms), -1))
-    return lists(numbers.astype(np.int32), np.searchsorted(rows, np.arange(len(texts) + 1)))
+    numbers = numbers.reshape(len(forms), -1)
+    density = _peak_density(rows, (numbers >= 0).any(axis=0)[word_numbers], len(texts))
+    dense_rows, levels = np.nonzero(density[:, None] >= DENSITY_LEVELS)
+    rows, numbers, _ = _present(rows, word_numbers, numbers)
+    rows, numbers = np.append(rows, dense_rows), np.append(numbers, len(terms) + levels)
+    by_row = numbers[np.argsort(rows, kind="stable")].astype(np.int32)
+    return lists(by_row, offsets_from(np.bincount(rows, minlength=len(texts))))
+
+
+def _peak_density(rows: np.ndarray, telling: np.ndarray, n_texts: int) -> np.ndarray:
+    """The most telling words in any passage of each text. A shorter text is scaled up to one."""
+    places = np.flatnonzero(telling) + PASSAGE_WORDS * rows[telling]
+    from_each = np.searchsorted(places, places + PASSAGE_WORDS) - np.arange(len(places))
+    peaks = np.zeros(n_texts, np.int64)
+    np.maximum.at(peaks, rows[telling], from_each)
+    return peaks * PASSAGE_WORDS / np.bincount(rows, minlength=n_texts).clip(1, PASSAGE_WORDS)
 
 
 def _words_and_forms(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, list[pa.StringArray]]:
@@ -134,8 +161,9 @@ def _words_and_forms(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, list[pa.S
 
 def _present(
     rows: np.ndarray, word_numbers: np.ndarray, terms_of_words: np.ndarray
-) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct pairs of a text and a term, given each word's terms, or -1, in a column."""
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Each pair of a text and a term, and its count. A word's terms, or -1, are in a column."""
     relevant = (terms_of_words >= 0).any(axis=0)[word_numbers]
     pairs = rows[relevant] << 32 | terms_of_words[:, word_numbers[relevant]]
-    return np.divmod(tally(pairs[pairs >= 0])[0], 1 << 32)
+    distinct, times = tally(pairs[pairs >= 0])
+    return *np.divmod(distinct, 1 << 32), times

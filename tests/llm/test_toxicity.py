@@ -7,7 +7,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from reachbook.llm import deobfuscation, queries
+from reachbook.llm import deobfuscation, queries, toxicity
 from reachbook.llm.deobfuscation import count_grams, restore_texts
 from reachbook.llm.toxicity import THRESHOLD, drop_toxic, score_toxicity, train_toxicity_model
 from reachbook.sources.tables import read_table
@@ -55,6 +55,24 @@ def test_disguised_insults_count_even_at_the_end_of_a_long_text(model):
     assert harmless < THRESHOLD < plain == disguised
 
 
+def test_peak_density_is_that_of_the_worst_passage_of_each_text():
+    draw, passage = np.random.default_rng(1), toxicity.PASSAGE_WORDS
+    texts = [draw.random(words) < 0.1 for words in (0, 1, 30, 199, 200, 201, 0, 1_500, 40, 0)]
+    rows = np.repeat(np.arange(len(texts)), list(map(len, texts)))
+    by_hand = [
+        max(text[at : at + passage].sum() for at in range(len(text) + 1))
+        * max(passage / max(len(text), 1), 1)
+        for text in texts
+    ]
+    assert toxicity._peak_density(rows, np.concatenate(texts), len(texts)) == pytest.approx(by_hand)
+
+
+def test_a_score_does_not_depend_on_the_texts_beside_it(model):
+    texts = ["", "the idiot", "moron and scum", "the and of it " * 99, "?"]
+    alone = [model.score(pa.array([text]))[0].as_py() for text in texts]
+    assert model.score(pa.array(texts)).tolist() == alone
+
+
 def test_held_out_accuracy_on_the_sample(spark, sample_dir, sample_texts):
     scores = {row["doc_id"]: row for row in dicts(queries.toxicity_scores(spark, sample_dir))}
     assert scores.keys() == sample_texts.keys()
@@ -66,7 +84,7 @@ def test_held_out_accuracy_on_the_sample(spark, sample_dir, sample_texts):
         np.mean([scores[row["doc_id"]]["predicted"] for row in labels if row["toxic"] == label])
         for label in (0, 1)
     ]
-    assert flagged[0] < 0.03 and flagged[1] > 0.6
+    assert flagged[0] < 0.03 and flagged[1] > 0.85
 
 
 def test_held_out_labels_do_not_reach_the_model(spark, sample_dir, model, tmp_path):
