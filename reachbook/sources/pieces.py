@@ -35,11 +35,14 @@ def file_format(file_name: str) -> Column:
     return F.when(name.rlike(r"(?i)\.csv\z"), "csv").when(name.rlike(r"(?i)\.xlsx\z"), "xlsx")
 
 
-def open_files(files: DataFrame, mark_dates: bool = False, spread: bool = True) -> DataFrame:
+def open_files(
+    files: DataFrame, mark_dates: bool = False, spread: bool = True, deal: bool = True
+) -> DataFrame:
     """Cut files given as rows of ``file_id``, ``file_name`` and binary ``content`` into pieces.
 
     With ``mark_dates``, a workbook's date cells begin with ``DATE_MARK``. Decoding costs far more
     than moving the bytes, so files are first ``spread`` evenly, unless a scan of files has done so.
+    Without ``deal``, a file's pieces stay in the task that decoded it.
     """
     identity = [column for column in files.columns if column != "content"]
     content, texts = F.col("content"), F.col("texts")
@@ -56,15 +59,16 @@ def open_files(files: DataFrame, mark_dates: bool = False, spread: bool = True)
     last = F.try_element_at(texts, F.lit(-1))
     readable, full_pieces = last != "", F.array_size(texts).cast("bigint") - 2
     data_rows = full_pieces * RECORDS_PER_PIECE + F.array_size(split_records(last))
-    return (
+    pieces = (
         decoded.withColumns({
             "header": F.when(readable, F.get(texts, 0)),
             "data_rows": F.when(readable, F.greatest(data_rows, F.lit(0))),
         })
         .select("*", F.posexplode_outer(F.when(readable, texts)).alias("piece_no", "text"))
         .drop("texts")
-        .repartition("file_id", "piece_no")
-        .withColumns({"piece_no": F.zeroifnull("piece_no"), "header": header_cells("header")})
+    )
+    return (pieces.repartition("file_id", "piece_no") if deal else pieces).withColumns(
+        {"piece_no": F.zeroifnull("piece_no"), "header": header_cells("header")}
     )
 
 

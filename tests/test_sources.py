@@ -99,6 +99,15 @@ def test_both_readers_number_long_files_and_judge_bad_ones(spark, tmp_path, whol
     )
 
 
+def test_only_the_pieces_of_bigger_files_are_shuffled(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(paths, "SMALL_FILE_BYTES", 4)
+    small, bigger = written(tmp_path, {"small.csv": "a\n1\n", "bigger.csv": "a\n22\n"})
+    alone, both = (paths.open_paths(spark, listed) for listed in ([small], [small, bigger]))
+    plans = (df._jdf.queryExecution().optimizedPlan().toString() for df in (alone, both))
+    assert [plan.count("RepartitionByExpression") for plan in plans] == [0, 1]
+    assert_rows(cell_rows(both).select("file_id", "cells"), [(1, ["1"]), (2, ["22"])])
+
+
 def test_huge_cells_and_lone_carriage_returns_are_kept_whole(spark):
     huge = 'x",\n' * 300_000
     text = 'a,b\n"' + huge.replace('"', '""') + '",c\rd\n'
