@@ -47,6 +47,14 @@ def cut(data: np.ndarray, offsets: np.ndarray, starts: np.ndarray) -> pa.ListArr
     return lists(strings(data, cuts), np.searchsorted(cuts, offsets))
 
 
+def runs(inside: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where the longest runs of flagged bytes start and end. None crosses one of ``offsets``."""
+    joined = np.zeros(len(inside) + 1, bool)
+    joined[1:-1] = inside[:-1] & inside[1:]
+    joined[offsets] = False
+    return np.flatnonzero(inside & ~joined[:-1]), np.flatnonzero(inside & ~joined[1:]) + 1
+
+
 def flat_map_distinct(
     rows: pa.ListArray, function: Callable[[pa.Array], pa.ListArray]
 ) -> pa.ListArray:
