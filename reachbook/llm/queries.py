@@ -18,11 +18,14 @@ from reachbook.errors import InputError
 from reachbook.llm.arrays import offsets_of
 from reachbook.llm.batches import whole_text
 from reachbook.llm.bpe import encode_documents, load_tokenizer
+from reachbook.llm.collocations import mine_collocations
 from reachbook.llm.decontamination import find_leaks
 from reachbook.llm.jaccard_join import JaccardJoin
+from reachbook.llm.manifest import write_manifest
 from reachbook.llm.quality import BASE_RULES, breaks, judge_quality
 from reachbook.llm.secret_scan import BASE_KINDS, scan_secrets
 from reachbook.llm.sharding import shuffle_into_shards, write_shards
+from reachbook.llm.simhash import simhash_components
 from reachbook.llm.token_counts import count_tokens
 from reachbook.llm.token_files import read_token_files, write_token_files
 from reachbook.llm.toxicity import THRESHOLD, ToxicityModel, score_toxicity, train_toxicity_model
@@ -36,6 +39,7 @@ END_ID = 1
 TOKEN_LIMIT = 512
 SHARDS = 24
 ROW_OVERHEAD_BYTES = 8
+PHRASES_PER_LANGUAGE = 2_000
 
 
 def vocabulary_path(name: str, tokenizer_dir: str | None = None) -> str:
@@ -157,6 +161,29 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def manifest_audit(spark: SparkSession, data_dir: str, copy: DataFrame) -> DataFrame:
+    """Make the documents' manifest, and check every row of a ``copy`` of them by its proof."""
+    manifest = write_manifest(_documents(spark, data_dir), new_folder(spark, "manifest"))
+    siblings = F.transform("proof", lambda step: F.concat(step["before"], step["after"]))
+    return manifest.verify(copy).select(
+        *("doc_id", "leaf", "subroot", "root"),
+        F.sha2(F.array_join(siblings, ""), 256).alias("proof_sha256"),
+        *("folded_root", "verified"),
+    )
+
+
+def top_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List each language's phrases whose words belong together most closely."""
+    phrases = mine_collocations(_documents(spark, data_dir))
+    return phrases.where(F.col("rank") <= PHRASES_PER_LANGUAGE)
+
+
+def simhash_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give every document its SimHash, and the first document that close fingerprints lead to."""
+    in_hex = F.lpad(F.lower(F.hex("fingerprint")), 16, "0")
+    return simhash_components(_documents(spark, data_dir)).withColumn("fingerprint", in_hex)
+
+
 def toxicity_model(docs: DataFrame, data_dir: str) -> ToxicityModel:
     """A model of ``docs``, learned from the folder's labels that are not held out."""
     labels = read_table(docs.sparkSession, data_dir, "labels")

@@ -4,6 +4,7 @@ Every step is an aggregation and a join, so no node's neighbours have to meet in
 edge is ever collected. The number of edges never grows.
 """
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -19,6 +20,18 @@ def flatten_to_stars(edges: DataFrame) -> DataFrame:
     return edges
 
 
+def spanning_edges(left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Within a task: shrink links to one edge from each node to the smallest that they lead to."""
+    ids, ends = np.unique(np.append(left, right), return_inverse=True)
+    (left, right), parent = ends.reshape(2, -1), np.arange(len(ids))
+    while (apart := parent[left] != parent[right]).any():
+        left, right = parent[left[apart]], parent[right[apart]]
+        np.minimum.at(parent, np.maximum(left, right), np.minimum(left, right))
+        while (parent[parent] != parent).any():
+            parent = parent[parent]
+    return ids[ids[parent] < ids], ids[parent][ids[parent] < ids]
+
+
 def _are_stars(edges: DataFrame) -> bool:
     """No node with an edge to a smaller one has any other edge."""
     ends = edges.selectExpr("stack(2, node, true, root, false) AS (vertex, points)")
