@@ -1,34 +1,61 @@
-"""What jobs really read, from the events that Spark records as they run."""
+"""What jobs really did, from the events that Spark records as they run."""
 
 from contextlib import contextmanager
+from typing import NamedTuple
 
 _PATH_LENGTH = "spark.sql.maxMetadataStringLength"
 
 
+class Step(NamedTuple):
+    """An operator of the plan of some ``query``, with the counts that it recorded."""
+
+    query: int
+    name: str
+    description: str
+    counts: dict[str, int]
+
+
 @contextmanager
-def rows_scanned(spark, path_part):
-    """A list that, after the block, has the rows of each scan it ran of paths with some part."""
-    record, scans = spark._jsparkSession.sharedState().statusStore(), []
-    as_list = spark._jvm.scala.jdk.javaapi.CollectionConverters.asJava
+def steps_run(spark, kind=""):
+    """A list that, after the block, has the steps of all queries it ran, or those of one kind."""
+    record, steps = spark._jsparkSession.sharedState().statusStore(), []
+
+    def each(sequence):
+        return map(sequence.apply, range(sequence.size()))
 
     def last_execution():
-        spark.range(0).count()
+        spark.range(0).collect()
         spark._jsc.sc().listenerBus().waitUntilEmpty()
         return record.executionsList().last().executionId()
 
-    first = last_execution()
+    first = last_execution() + 1
     spark.conf.set(_PATH_LENGTH, 10_000)
     try:
-        yield scans
+        yield steps
     finally:
         spark.conf.unset(_PATH_LENGTH)
     for execution in range(first, last_execution()):
-        recorded = as_list(record.executionMetrics(execution).toSeq())
+        recorded = each(record.executionMetrics(execution).toVector())
         values = {pair._1(): pair._2() for pair in recorded}
-        for node in as_list(record.planGraph(execution).allNodes()):
-            if node.name().startswith("Scan") and path_part in node.desc():
-                scans += [
-                    int(values[metric.accumulatorId()].replace(",", ""))
-                    for metric in as_list(node.metrics())
-                    if metric.name() == "number of output rows" and metric.accumulatorId() in values
-                ]
+        for node in each(record.planGraph(execution).allNodes()):
+            if not node.name().startswith(kind):
+                continue
+            counts = {
+                metric.name(): int(values[metric.accumulatorId()].replace(",", ""))
+                for metric in each(node.metrics())
+                if metric.metricType() == "sum" and metric.accumulatorId() in values
+            }
+            steps.append(Step(execution, node.name().strip(), node.desc(), counts))
+
+
+@contextmanager
+def rows_scanned(spark, path_part):
+    """A list that, after the block, has the rows of each scan it ran of paths with some part."""
+    scans = []
+    with steps_run(spark, "Scan") as steps:
+        yield scans
+    scans += [
+        step.counts["number of output rows"]
+        for step in steps
+        if path_part in step.description and "number of output rows" in step.counts
+    ]
