@@ -9,14 +9,12 @@ Tasks then exchange their counts in *lanes*, which take cells by hash. So the cr
 spread over all tasks, and the exchange has a row for a run of cells, not for each.
 """
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
 
-from reachbook.llm.arrays import lists, offsets_from, tally
-from reachbook.session import shuffle_partitions
+from reachbook.llm.arrays import lists, tally
 
 ID_BITS = 18
 TILE_BITS = 10
@@ -55,45 +53,22 @@ def count_cells(cells: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return tuple(map(np.concatenate, zip(*counted)))
 
 
-def lanes_for(occurrences: int, tasks: int) -> int:
-    """Enough lanes that none has more distinct cells than a step holds."""
-    return max(tasks, min(occurrences, 1 << 2 * ID_BITS) // PAIRS_PER_STEP)
+def lanes_for(distinct: int, tasks: int) -> int:
+    """Enough lanes that none has more than a step's worth of so many distinct keys."""
+    return max(tasks, distinct // PAIRS_PER_STEP)
 
 
-def lane_counts(cells: np.ndarray, lanes: int) -> dict[str, pa.Array]:
-    """Count occurrences into a row for each ``lane``, with its ``cells`` and their ``counts``."""
-    cells, counts = count_cells(cells)
-    lane = (cells.view(np.uint64) * _ODD_MIXER >> np.uint64(32)) % np.uint64(lanes)
-    lane = lane.astype(np.min_scalar_type(lanes))
-    order, sizes = np.argsort(lane, kind="stable"), np.bincount(lane)
-    offsets = offsets_from(sizes[sizes > 0])
-    return {
-        "lane": pa.array(np.flatnonzero(sizes)),
-        "cells": lists(cells[order], offsets),
-        "counts": lists(counts[order].astype(np.int32), offsets),
-    }
+def deal(keys: np.ndarray, lanes: range, **columns: pa.Array) -> dict[str, pa.Array]:
+    """Deal entries out by their keys: a row for each ``lane``, with a list for each column."""
+    lane = (keys.view(np.uint64) * _ODD_MIXER >> np.uint64(32)) % np.uint64(len(lanes))
+    order = np.argsort(lane.astype(np.min_scalar_type(len(lanes))), kind="stable")
+    used, sizes = tally(lane.view(np.int64))
+    offsets = np.append(0, np.cumsum(sizes))
+    dealt = {name: lists(column.take(order), offsets) for name, column in columns.items()}
+    return {"lane": pa.array(lanes.start + used), **dealt}
 
 
-def frequent_pairs(partial: DataFrame, min_count: int) -> DataFrame:
-    """Add up ``lane_counts`` to the ``left``, ``right`` and ``n`` of pairs with ``min_count``."""
-
-    def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        cells, counts = _summed(
-            (batch["cells"].flatten().to_numpy(), batch["counts"].flatten().to_numpy())
-            for batch in batches
-        )
-        left, right = pairs_of(cells[counts >= min_count])
-        yield pa.record_batch({"left": left, "right": right, "n": counts[counts >= min_count]})
-
-    return (
-        partial.select("lane", "cells", "counts")
-        .repartition(shuffle_partitions(partial.sparkSession), "lane")
-        .groupBy("lane")
-        .applyInArrow(merge, "left long, right long, n long")
-    )
-
-
-def _summed(runs: Iterable[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
+def summed(runs: Iterable[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
     """Merge any number of coordinate lists, holding only the result and a step's worth more."""
     held, added = [], 0
     for run in runs:

@@ -30,11 +30,13 @@ from reachbook.llm.pair_tiles import (
     ID_BITS,
     PAIRS_PER_STEP,
     cells_of,
-    frequent_pairs,
-    lane_counts,
+    count_cells,
+    deal,
     lanes_for,
+    pairs_of,
+    summed,
 )
-from reachbook.llm.ranking import commonest
+from reachbook.llm.ranking import among_commonest
 from reachbook.operators.columns import ensure_column, union_by_name
 from reachbook.session import shuffle_partitions
 from reachbook.workspace import materialize
@@ -50,7 +52,7 @@ RANKED_WORD_BYTES = 48
 FILTER_WORDS = 1 << 21
 
 _ODD_MIXER = np.uint64(0x9E3779B97F4A7C15)
-_PARTIAL = "lane long, cells array<long>, counts array<int>, lang string, phrase string, n long"
+_LANE = "lane long, cells array<long>, langs array<string>, phrases array<string>, n array<int>"
 
 
 class PhraseCounts(NamedTuple):
@@ -120,11 +122,12 @@ class _Words:
             yield hashes
             hashes = (hashes[:-1] ^ hashes[:-1] >> np.uint64(29)) * _ODD_MIXER + hashes[1:]
 
-    def longer_phrases(self, levels: Sequence[Level]) -> tuple[np.ndarray, np.ndarray]:
-        """The phrases to count after ``levels``: cells where they have one, and else places."""
+    def longer_phrases(self, levels: Sequence[Level]) -> tuple[np.ndarray, pa.Table]:
+        """The phrases to count after ``levels``: the cells of some, and the others spelled out."""
         keys = _word_keys(self.spellings, self.langs)
         ids, possible = levels[0].ranked.get_indexer(keys)[self.codes], None
-        for level, hashes in zip(levels, self.hashes(keys)):
+        by_length = self.hashes(keys)
+        for level, hashes in zip(levels, by_length):
             if possible is not None:
                 ids = np.full(len(hashes), -1)
                 ids[addressed] = level.ranked.get_indexer(cells)
@@ -134,18 +137,14 @@ class _Words:
             possible = unbroken & frequent[:-1] & frequent[1:]
             addressed = possible & (ids[:-1] >= 0) & (ids[1:] >= 0)
             cells = cells_of(ids[:-1][addressed], ids[1:][addressed])
-        return cells, np.flatnonzero(possible & ~addressed)
-
-    def spelled(self, places: np.ndarray, length: int) -> dict[str, pa.Array]:
-        """``lang``, ``phrase`` and ``n`` of the phrases that begin at some places."""
-        words = (self.spellings.take(self.codes[places + step]) for step in range(length))
-        phrases = pa.table({
-            "lang": self.langs.take(self.codes[places]),
-            "phrase": pc.binary_join_element_wise(*words, " "),
+        places = np.flatnonzero(possible & ~addressed)
+        words = (self.spellings.take(self.codes[places + step]) for step in range(len(levels) + 1))
+        return cells, pa.table({
+            "hash": next(by_length)[places],
+            "langs": self.langs.take(self.codes[places]),
+            "phrases": pc.binary_join_element_wise(*words, " "),
+            "n": np.ones(len(places), np.int32),
         })
-        groups = phrases.group_by(["lang", "phrase"], use_threads=False)
-        counts = groups.aggregate([([], "count_all")]).rename_columns({"count_all": "n"})
-        return {name: counts[name].combine_chunks() for name in counts.column_names}
 
 
 def _count_words(texts: DataFrame) -> DataFrame:
@@ -154,24 +153,24 @@ def _count_words(texts: DataFrame) -> DataFrame:
             counts = np.bincount(words.codes)
             yield pa.record_batch({"lang": words.langs, "phrase": words.spellings, "n": counts})
 
-    return _totals(texts.mapInArrow(count, "lang string, phrase string, n long"))
+    partial = texts.mapInArrow(count, "lang string, phrase string, n long")
+    return partial.groupBy("lang", "phrase").agg(F.sum("n").alias("n"))
 
 
-def _rank(frequent: DataFrame, length: int) -> tuple[Level, DataFrame]:
-    """The level of the frequent phrases of one length, and the spelling of each ``id`` in it."""
+def _rank(frequent: DataFrame, length: int) -> tuple[Level, pa.Table]:
+    """The level of the frequent phrases of one length, and the spellings of those it ranks."""
     if length == 1:
         eligible = F.octet_length("phrase") + F.octet_length("lang") <= RANKED_WORD_BYTES
     else:
-        eligible = F.isnotnull("left")
-    head = commonest(frequent.where(eligible), "n", RANKED_PHRASES)
+        eligible = F.isnotnull("cell")
+    head = frequent.where(eligible & among_commonest(frequent.where(eligible), "n", RANKED_PHRASES))
     ranked = head.toArrow().sort_by([("n", "descending")])
     if length == 1:
         keys = pd.Index(_word_keys(ranked["phrase"], ranked["lang"]), dtype=object)
     else:
-        keys = pd.Index(cells_of(ranked["left"].to_numpy(), ranked["right"].to_numpy()))
+        keys = pd.Index(ranked["cell"].to_numpy())
     others = _bloom_filter(frequent.join(head, ["lang", "phrase"], "anti"), length)
-    spellings = ranked.select(["lang", "phrase"]).append_column("id", [np.arange(len(ranked))])
-    return Level(keys, others), frequent.sparkSession.createDataFrame(spellings)
+    return Level(keys, others), ranked.select(["lang", "phrase"])
 
 
 def _bloom_filter(phrases: DataFrame, length: int) -> np.ndarray:
@@ -192,41 +191,67 @@ def _bloom_filter(phrases: DataFrame, length: int) -> np.ndarray:
 
 
 def _count_longer(
-    texts: DataFrame, levels: Sequence[Level], spellings: DataFrame, at_most: int, min_count: int
+    texts: DataFrame, levels: Sequence[Level], spellings: pa.Table, at_most: int, min_count: int
 ) -> DataFrame:
-    """The frequent phrases of the next length, with the ids of their parts where both have one."""
-    lanes = lanes_for(at_most, shuffle_partitions(texts.sparkSession))
-    schema = to_arrow_schema(StructType.fromDDL(_PARTIAL))
-
-    def rows_of(columns: dict[str, pa.Array]) -> pa.RecordBatch:
-        size = len(next(iter(columns.values())))
-        arrays = [columns.get(field.name, pa.nulls(size, field.type)) for field in schema]
-        return pa.record_batch(arrays, schema=schema)
+    """The frequent phrases of the next length, with their ``cell`` where both parts have an id."""
+    tasks = shuffle_partitions(texts.sparkSession)
+    by_cell = range(lanes_for(min(at_most, 1 << 2 * ID_BITS), tasks))
+    by_spelling = range(-lanes_for(at_most, tasks), 0)
+    schema = to_arrow_schema(StructType.fromDDL(_LANE))
+
+    def lanes_of(held: list[tuple[np.ndarray, pa.Table]]) -> Iterator[pa.RecordBatch]:
+        cells, counts = count_cells(np.concatenate([cells for cells, _ in held]))
+        spelled = _totals(pa.concat_tables(spelled for _, spelled in held))
+        columns = {name: spelled[name].combine_chunks() for name in ("langs", "phrases", "n")}
+        for rows in (
+            deal(cells, by_cell, cells=pa.array(cells), n=pa.array(counts)),
+            deal(spelled["hash"].to_numpy(), by_spelling, **columns),
+        ):
+            absent = {field.name: pa.nulls(len(rows["lane"]), field.type) for field in schema}
+            yield pa.record_batch(list((absent | rows).values()), schema=schema)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held = np.empty(0, np.int64)
+        held = []
         for words in map(_Words, sliced(batches)):
-            cells, places = words.longer_phrases(levels)
-            yield rows_of(words.spelled(places, len(levels) + 1))
-            if len(held := np.append(held, cells)) >= PAIRS_PER_STEP:
-                yield rows_of(lane_counts(held, lanes))
-                held = held[:0]
-        yield rows_of(lane_counts(held, lanes))
-
-    partial = materialize(texts.mapInArrow(count, _PARTIAL), "phrase-tallies")
-    last_words = spellings.selectExpr("id AS right", "substring_index(phrase, ' ', -1) AS last")
-    addressed = (
-        frequent_pairs(partial.where("lane IS NOT NULL"), min_count)
-        .join(F.broadcast(spellings.withColumnRenamed("id", "left")), "left")
-        .join(F.broadcast(last_words), "right")
-        .selectExpr("lang", "concat_ws(' ', phrase, last) AS phrase", "n", "left", "right")
+            held.append(words.longer_phrases(levels))
+            if sum(len(cells) + len(spelled) for cells, spelled in held) >= PAIRS_PER_STEP:
+                yield from lanes_of(held)
+                held = []
+        if held:
+            yield from lanes_of(held)
+
+    def merge(key: tuple, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        if key[0].as_py() in by_cell:
+            yield from _frequent_cells(batches, spellings, min_count).to_batches()
+        else:
+            yield from _frequent_spellings(batches, min_count).to_batches()
+
+    lanes = texts.mapInArrow(count, _LANE).repartition(tasks, "lane").groupBy("lane")
+    return lanes.applyInArrow(merge, "lang string, phrase string, n long, cell long")
+
+
+def _frequent_cells(lane: Iterator[pa.RecordBatch], ranked: pa.Table, min_count: int) -> pa.Table:
+    cells, counts = summed(
+        (batch["cells"].flatten().to_numpy(), batch["n"].flatten().to_numpy()) for batch in lane
     )
-    spelled = _totals(partial.where("phrase IS NOT NULL")).where(F.col("n") >= min_count)
-    return union_by_name([addressed, spelled])
+    cells, counts = cells[counts >= min_count], counts[counts >= min_count]
+    left, right = map(ranked.take, pairs_of(cells))
+    last_words = pc.replace_substring_regex(right["phrase"], ".* ", "")
+    phrases = pc.binary_join_element_wise(left["phrase"], last_words, " ")
+    return pa.table({"lang": left["lang"], "phrase": phrases, "n": counts, "cell": cells})
+
+
+def _frequent_spellings(lane: Iterator[pa.RecordBatch], min_count: int) -> pa.Table:
+    entries = pa.Table.from_batches(lane).select(["langs", "phrases", "n"])
+    totals = _totals(pa.table(list(map(pc.list_flatten, entries.columns)), ["lang", "phrase", "n"]))
+    frequent = totals.filter(pc.greater_equal(totals["n"], min_count))
+    return frequent.append_column("cell", pa.nulls(len(frequent), pa.int64()))
 
 
-def _totals(counts: DataFrame) -> DataFrame:
-    return counts.groupBy("lang", "phrase").agg(F.sum("n").alias("n"))
+def _totals(counts: pa.Table) -> pa.Table:
+    """The sum of ``n`` by all other columns."""
+    groups = counts.group_by(counts.drop_columns("n").column_names, use_threads=False)
+    return groups.aggregate([("n", "sum")]).rename_columns({"n_sum": "n"})
 
 
 def _word_keys(words: pa.Array, langs: pa.Array) -> list[str]:

@@ -17,10 +17,10 @@ def with_rank(
     return counted.withColumn(name, F.col(name) + (first - 1))
 
 
-def commonest(rows: DataFrame, count: str, at_most: int) -> DataFrame:
-    """No more than so many rows, with the greatest ``count``. A small histogram finds the cut."""
+def among_commonest(rows: DataFrame, count: str, at_most: int) -> Column:
+    """True for at most so many rows, those of greatest ``count``. A histogram finds the cut."""
     level = F.floor(16 * F.log2(count))
     histogram = sorted(rows.groupBy(level).count().collect(), reverse=True)
     so_far = accumulate(size for _, size in histogram)
     too_low = next((low for (low, _), total in zip(histogram, so_far) if total > at_most), -1)
-    return rows.where(level > too_low)
+    return level > too_low

@@ -5,11 +5,11 @@ number of pieces. So pieces are counted once per distinct pre-token of the corpu
 vocabulary is joined to the documents' frequencies.
 
 The join has two halves. The commonest pre-tokens, which would be its hot keys and make up most of
-its rows, are sent to the tasks that read the texts. Only the rare ones are shuffled.
+its rows, are sent to the tasks that read the texts. Only the others are shuffled, with salt for
+any that is frequent all the same, such as a long ruler line.
 """
 
 from collections.abc import Iterator
-from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -23,7 +23,9 @@ from pyspark.sql.types import StructType
 from reachbook.llm.arrays import row_of_each, tally
 from reachbook.llm.batches import id_and_text, sliced
 from reachbook.llm.bpe import ByteTokenizer
+from reachbook.llm.ranking import among_commonest
 from reachbook.operators.columns import union_by_name
+from reachbook.operators.joins import salted_lookup
 from reachbook.workspace import materialize
 
 # Together these bound the table that is sent to every task at 10 MB.
@@ -40,9 +42,14 @@ def count_tokens(
     """
     docs = id_and_text(docs)
     vocabulary = materialize(piece_counts(docs, tokenizer), "pre-tokens")
-    common = _commonest(vocabulary, common_pre_tokens)
+    short = F.octet_length("pre_token") <= COMMON_PRE_TOKEN_BYTES
+    is_common = short & among_commonest(vocabulary.where(short), "occurrences", common_pre_tokens)
+    common = vocabulary.where(is_common).select("pre_token", "pieces").toArrow()
     terms = materialize(_terms(docs, tokenizer, common), "pre-token-frequencies")
-    rare = terms.join(vocabulary, "pre_token").selectExpr("row", "frequency * pieces AS n_tokens")
+    others = vocabulary.where(~is_common).withColumnRenamed("occurrences", "count")
+    rare = salted_lookup(
+        terms.where("pre_token IS NOT NULL"), others, ["pre_token"], row_id=["row"], sizes=others
+    ).selectExpr("row", "frequency * pieces AS n_tokens")
     started = terms.where("pre_token IS NULL").select("row", "doc_id", "n_bytes", "n_tokens")
     return (
         union_by_name([started, rare])
@@ -78,16 +85,6 @@ def piece_counts(docs: DataFrame, tokenizer: ByteTokenizer) -> DataFrame:
     )
 
 
-def _commonest(vocabulary: DataFrame, at_most: int) -> pa.Table:
-    """The most frequent short pre-tokens. A histogram of under 256 levels finds where to cut."""
-    short = vocabulary.where(F.octet_length("pre_token") <= COMMON_PRE_TOKEN_BYTES)
-    level = F.floor(4 * F.log2("occurrences"))
-    histogram = sorted(short.groupBy(level).count().collect(), reverse=True)
-    so_far = accumulate(count for _, count in histogram)
-    too_low = next((low for (low, _), total in zip(histogram, so_far) if total > at_most), -1)
-    return short.where(level > too_low).select("pre_token", "pieces").toArrow()
-
-
 def _terms(docs: DataFrame, tokenizer: ByteTokenizer, common: pa.Table) -> DataFrame:
     """A row per document with the sum over its common pre-tokens, and one for each of its others.
 

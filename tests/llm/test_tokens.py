@@ -21,6 +21,7 @@ from reachbook.llm.token_files import TokenPart, read_token_files, write_token_f
 from reachbook.llm.word_encoder import WordEncoder
 from tests.llm.corpus import numbered, plan_of
 from tests.support.compare import assert_rows, dicts, frame
+from tests.support.metrics import steps_run
 
 TRICKY = [
     " ", " ", "  ", "\n", "\t", "\r\n", " ", "　", "\x1c", "\x85", "'", "'s", "'re", "'l",
@@ -190,3 +191,12 @@ def test_token_files_of_the_sample(spark, sample_dir, sample_texts, word_library
         expected.append((doc_id, start, len(ids), zlib.crc32(ids)))
         start += len(ids)
     assert_rows(queries.token_file_contents(spark, sample_dir), expected)
+
+
+def test_a_long_pre_token_in_every_document_is_salted(spark, tokenizer, byte_library):
+    text = "title\n" + "=" * 80
+    docs = spark.range(25_000).selectExpr("id AS doc_id", f"'{text}' AS text")
+    with steps_run(spark, "Generate") as steps:
+        counts = count_tokens(docs, tokenizer).groupBy("n_tokens").count()
+        assert_rows(counts, [(len(byte_library.encode(text).ids), 25_000)])
+    assert [step.counts["number of output rows"] for step in steps] == [3]
