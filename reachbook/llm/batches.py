@@ -21,6 +21,11 @@ def whole_text(column: Column | str = "text") -> Column:
     return F.make_valid_utf8(F.coalesce(column, F.lit("")))
 
 
+def text_hash() -> Column:
+    """Sixteen bytes that stand for a row's whole text."""
+    return F.substring(F.unhex(F.sha2(whole_text(), 256)), 1, 16).alias("text_hash")
+
+
 def use_small_batches(spark: SparkSession) -> None:
     """Have the session send Python one slice at a time, unless its owner has chosen a size.
 

@@ -1,20 +1,16 @@
 """Finding benchmark items in documents, also where they were slightly edited.
 
-An item that may have ``k`` errors is cut into ``k + 1`` pieces. Wherever it occurs, one piece must
-occur unchanged, so one scan for exact pieces misses nothing. Each hit is then verified with Myers'
-bit-parallel edit distance, in two steps (Navarro and Baeza-Yates, IPL 1999). By the same argument
-some *group* of ``g`` neighbouring pieces has fewer than ``g`` errors, and a group fits a machine
-word. So chance hits are dismissed in bulk, and only the rest are compared with the whole item.
-
 Texts are compared in lower case, with one space for every run of anything but letters and digits.
-The corpus is not shuffled. The benchmark goes to the tasks in blocks, with a scan for each block.
+The matching itself is by pieces and Myers' distance (see ``item_index``).
+
+A compact index of the benchmark goes to the tasks that read the corpus, which is neither shuffled
+nor stored. A benchmark too large for one index takes a scan for each block of it. Those store only
+their hits, and only the rows that may have one are joined to them.
 """
 
-from collections import defaultdict
-from collections.abc import Iterator, Sequence
-from itertools import chain, pairwise
+from collections.abc import Iterator
+from itertools import compress
 
-import ahocorasick
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -22,155 +18,120 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reachbook.errors import InputError
-from reachbook.llm.arrays import offsets_from, python_values, row_of_each
-from reachbook.llm.batches import slices, use_small_batches, whole_text
-from reachbook.llm.characters import LETTER, NUMBER, code_points, lower_words
-from reachbook.llm.edit_distance import infix_distance, infix_distances
+from reachbook.llm.arrays import python_values, row_of_each
+from reachbook.llm.batches import slices, text_column, text_hash, whole_text
+from reachbook.llm.characters import LETTER, NUMBER, lower_words
+from reachbook.llm.item_index import ItemIndex
+from reachbook.operators.columns import union_by_name
+from reachbook.operators.joins import lookup
+from reachbook.operators.sieve import sieve
 from reachbook.workspace import materialize
 
 ERROR_RATE = 0.1
-# About this much benchmark text is matched in one scan. Its index takes a hundred times as much.
-BLOCK_CHARS = 2_000_000
+# A shorter item, such as "No.", occurs in ordinary sentences by chance. It has to be a whole line.
+SHORT_ITEM_CHARS = 25
+# About this much benchmark text is matched in one scan, which bounds its index at 80 MB.
+BLOCK_CHARS = 16_000_000
 
 _LEAKS = "array<struct<item_id: long, distance: int>>"
-_WORD_BITS = 64
-# Groups tell characters apart by their lowest bits only, which can only let more hits through.
-_ALPHABET = 128
-_HITS_PER_STEP = 8_192
 
 
 def find_leaks(
     docs: DataFrame,
     benchmark: DataFrame,
     error_rate: float = ERROR_RATE,
-    block_chars: int = BLOCK_CHARS,
+    short_item_chars: int = SHORT_ITEM_CHARS,
 ) -> DataFrame:
     """Each row's ``doc_id`` and ``leaks``: the ``item_id`` and least ``distance`` of its items.
 
     An item is in a text if some part of the text is at most ``error_rate`` times the item's length
-    from it, in insertions, deletions and substitutions. Items without a letter or digit are in no
-    text, and null and empty texts hold no item. Items with equal texts count once, by the least id.
+    from it, in insertions, deletions and substitutions. Starting or ending inside a word counts as
+    one. An item of fewer than ``short_item_chars`` must be that close to a whole line.
+
+    Texts of any length are searched to their end. Items without a letter or digit are in no text,
+    and null and empty texts hold no item. Items with equal texts count once, by the least id.
     """
-    marked = _with_leaks(docs.select("doc_id", "text"), benchmark, error_rate, block_chars)
+    marked = _with_leaks(docs.select("doc_id", "text"), benchmark, error_rate, short_item_chars)
     return marked.select("row.doc_id", F.sort_array("leaks").alias("leaks"))
 
 
 def drop_contaminated(
-    docs: DataFrame, benchmark: DataFrame, error_rate: float = ERROR_RATE
+    docs: DataFrame,
+    benchmark: DataFrame,
+    error_rate: float = ERROR_RATE,
+    short_item_chars: int = SHORT_ITEM_CHARS,
 ) -> DataFrame:
     """The whole rows in which ``find_leaks`` finds nothing."""
-    marked = _with_leaks(docs, benchmark, error_rate, BLOCK_CHARS)
+    marked = _with_leaks(docs, benchmark, error_rate, short_item_chars)
     return marked.where(F.size("leaks") == 0).select("row.*")
 
 
 def normalize(texts: pa.Array) -> list[str]:
     """Texts as they are compared."""
-    return python_values(pc.binary_join(lower_words(texts, made_of=(LETTER, NUMBER)), " "))
-
-
-class PieceIndex:
-    """The pieces of normalised items, and the groups in which their hits are first verified."""
-
-    def __init__(self, items: Sequence[str], error_rate: float):
-        self._items = items
-        self._budgets = [int(round(len(item) * error_rate, 9)) for item in items]
-        groups, uses = [], defaultdict(list)
-        for number, (item, budget) in enumerate(zip(items, self._budgets)):
-            for cuts in _grouped_cuts(len(item), budget):
-                for start, end in pairwise(cuts):
-                    uses[item[start:end]].append(len(groups) << 32 | end - cuts[0])
-                groups.append((number, cuts[0], cuts[-1] - cuts[0], len(cuts) - 2))
-        self._item, self._start, self._length, self._errors = np.array(groups, int).reshape(-1, 4).T
-        self._masks = np.zeros((len(groups), _ALPHABET), np.uint64)
-        bits = np.uint64(1) << np.arange(_WORD_BITS, dtype=np.uint64)
-        for masks, (number, start, length, _) in zip(self._masks, groups):
-            letters = code_points(items[number][start : start + length]) % _ALPHABET
-            np.bitwise_or.at(masks, letters, bits[:length])
-        self._uses = pa.array(list(uses.values()), pa.list_(pa.int64()))
-        self._pieces = ahocorasick.Automaton(ahocorasick.STORE_INTS)
-        for number, piece in enumerate(uses):
-            self._pieces.add_word(piece, number)
-        self._pieces.make_automaton()
-
-    def search(self, texts: Sequence[str]) -> list[dict[int, int]]:
-        """For each normalised text, the least distance of each item in it, by the item's number."""
-        found = [{} for _ in texts]
-        if not len(self._uses):
-            return found
-        joined, offsets = "".join(texts), offsets_from(list(map(len, texts)))
-        ends, groups, places = self._verified_groups(joined)
-        rows = np.searchsorted(offsets, ends) - 1
-        starts = places - self._start[groups] - offsets[rows]
-        for row, number, start in set(zip(rows.tolist(), self._item[groups].tolist(), starts)):
-            item, budget = self._items[number], self._budgets[number]
-            least = found[row].get(number, budget + 1)
-            window = texts[row][max(start - budget, 0) : start + len(item) + budget]
-            if least and (distance := infix_distance(item, window)) < least:
-                found[row][number] = distance
-        return found
-
-    def _verified_groups(self, text: str) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """For each hit whose group is there too: its end, the group, and where that begins."""
-        hits = np.fromiter(chain.from_iterable(self._pieces.iter(text)), int)
-        last, pieces = hits.reshape(-1, 2).T
-        uses = self._uses.take(pieces)
-        ends = last[row_of_each(uses)] + 1
-        groups, reach = np.divmod(uses.flatten().to_numpy(), 1 << 32)
-        places = ends - reach
-        letters = (code_points(text) % _ALPHABET).astype(np.uint8)
-        passed = np.zeros(len(groups), bool)
-        for first in range(0, len(groups), _HITS_PER_STEP):
-            some = slice(first, first + _HITS_PER_STEP)
-            lengths, errors = self._length[groups[some]], self._errors[groups[some]]
-            tables, begins = groups[some] * _ALPHABET, places[some] - errors
-            matches = (
-                self._masks.take(tables + letters.take(begins + step, mode="clip"))
-                for step in range((lengths + 2 * errors).max())
-            )
-            passed[some] = infix_distances(matches, lengths) <= errors
-        return ends[passed], groups[passed], places[passed]
-
-
-def _grouped_cuts(length: int, budget: int) -> list[list[int]]:
-    """Where the ``budget + 1`` pieces of an item begin and end, in groups that fit a word."""
-    if not length:
-        return []
-    pieces = budget + 1
-    covered = min(length, pieces * _WORD_BITS)
-    cuts = [covered * piece // pieces for piece in range(pieces + 1)]
-    groups = -(-pieces // (_WORD_BITS * pieces // covered))
-    bounds = (pieces * group // groups for group in range(groups + 1))
-    return [cuts[first : last + 1] for first, last in pairwise(bounds)]
+    words = (lower_words(texts[part], made_of=(LETTER, NUMBER)) for part in slices(texts))
+    return [text for some in words for text in python_values(pc.binary_join(some, " "))]
+
+
+class Matcher:
+    """A table of items, indexed to be found within texts or, if they are short, as their lines."""
+
+    def __init__(self, items: pa.Table, error_rate: float, short_item_chars: int):
+        ids, texts = items["item_id"].to_pylist(), normalize(items["text"].combine_chunks())
+        lengths = np.array(list(map(len, texts)))
+        short = (lengths > 0) & (lengths < short_item_chars)
+        self._longest_line = 2 * short_item_chars
+        (self._short_ids, self._short), (self._long_ids, self._long) = (
+            (list(compress(ids, some)), ItemIndex(list(compress(texts, some)), error_rate, whole))
+            for some, whole in ((short, True), ((lengths > 0) & ~short, False))
+        )
+
+    def leaks(self, texts: pa.Array) -> pa.ListArray:
+        """The id and least distance of each item in each text."""
+        leaks = [
+            [(self._long_ids[number], distance) for number, distance in found.items()]
+            for found in self._long.search(normalize(texts))
+        ]
+        for (row, number), distance in self._as_lines(texts).items():
+            leaks[row].append((self._short_ids[number], distance))
+        return pa.array(leaks, pa.list_(pa.struct({"item_id": pa.int64(), "distance": pa.int32()})))
+
+    def _as_lines(self, texts: pa.Array) -> dict[tuple[int, int], int]:
+        """The least distance between a text's lines and a short item, by their numbers."""
+        least = {}
+        if len(self._short):
+            split = pc.split_pattern(texts, "\n")
+            lines = normalize(split.flatten())
+            fitting = [0 < len(line) < self._longest_line for line in lines]
+            rows = compress(row_of_each(split).tolist(), fitting)
+            for row, found in zip(rows, self._short.search(list(compress(lines, fitting)))):
+                for number, distance in found.items():
+                    least[row, number] = min(distance, least.get((row, number), distance))
+        return least
 
 
 def _with_leaks(
-    docs: DataFrame, benchmark: DataFrame, error_rate: float, block_chars: int
+    docs: DataFrame, benchmark: DataFrame, error_rate: float, short_item_chars: int
 ) -> DataFrame:
     """Each input row as the struct ``row``, beside its ``leaks``."""
     if not 0 <= error_rate < 1:
         raise InputError("the error rate must be at least 0 and less than 1")
-    use_small_batches(docs.sparkSession)
     items = benchmark.groupBy(whole_text().alias("text")).agg(F.min("item_id").alias("item_id"))
-    blocks = -(-(items.agg(F.sum(F.length("text"))).first()[0] or 0) // block_chars)
-    marked = docs.select(F.struct("*").alias("row"), F.array().cast(_LEAKS).alias("leaks"))
-    for block in range(blocks):
-        # Storing the rows between blocks keeps a task from holding the indexes of several.
-        marked = materialize(marked, "leaks") if block else marked
-        chosen = items.where(F.pmod(F.xxhash64("text"), blocks) == block).toArrow()
-        marked = marked.withColumn("leaks", F.concat("leaks", _leaks_of(chosen, error_rate)))
-    return marked
-
-
-def _leaks_of(items: pa.Table, error_rate: float) -> Column:
-    ids, patterns = items["item_id"].to_pylist(), normalize(items["text"].combine_chunks())
-    leak = pa.struct({"item_id": pa.int64(), "distance": pa.int32()})
-
-    @F.arrow_udf(_LEAKS)
-    def leaks(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        index = PieceIndex(patterns, error_rate)
-        for texts in batches:
-            found = chain.from_iterable(index.search(normalize(texts[s])) for s in slices(texts))
-            rows = [[(ids[number], distance) for number, distance in row.items()] for row in found]
-            yield pa.array(rows, pa.list_(leak))
-
-    return leaks(whole_text("row.text"))
+    blocks = -(-(items.agg(F.sum(F.length("text"))).first()[0] or 1) // BLOCK_CHARS)
+
+    def searches() -> Iterator[Column]:
+        for block in range(blocks):
+            chosen = items.where(F.pmod(F.xxhash64("text"), blocks) == block).toArrow()
+            yield text_column(Matcher(chosen, error_rate, short_item_chars).leaks, _LEAKS)
+
+    row, none = F.struct("*").alias("row"), F.array().cast(_LEAKS)
+    if blocks == 1:
+        return docs.select(row, next(searches()).alias("leaks"))
+    hits = union_by_name([
+        materialize(docs.select(text_hash(), F.explode(search).alias("leak")).distinct(), "leaks")
+        for search in searches()
+    ])
+    leaks = hits.groupBy("text_hash").agg(F.collect_list("leak").alias("leaks"))
+    rows, keys = docs.select(row, text_hash()), hits.select("text_hash")
+    suspects = lookup(sieve(rows, keys), leaks, ["text_hash"], "left")
+    marked = union_by_name([suspects, sieve(rows, keys, "anti")])
+    return marked.select("row", F.coalesce("leaks", none).alias("leaks"))

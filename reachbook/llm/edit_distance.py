@@ -1,41 +1,113 @@
 """The fewest edits that make a pattern occur in a text, by bit vectors (Myers, JACM 1999).
 
 A column of the dynamic programme is held as two bit vectors, of the places where it goes up and
-down by one. The same steps serve one pattern of any length, in Python's unbounded integers, and
-many patterns of up to 64 characters side by side, in arrays.
+down by one. One pattern of any length has them in Python's unbounded integers. Many patterns run
+side by side in arrays, with a machine word for every 64 characters.
 """
 
-from collections.abc import Iterable
+from collections.abc import Iterator, Sequence
+from typing import NamedTuple
 
 import numpy as np
 
+_WORD_BITS = 64
+# Symbols are matched by digits of this many bits, so tables stay small for any alphabet.
+_DIGIT_BITS = 6
+_SYMBOLS_PER_STEP = 1 << 18
+# Arrays pay off from this many patterns for each of their words.
+_BULK_FROM = 16
 
-def infix_distance(pattern: str, text: str) -> int:
+
+class Spans(NamedTuple):
+    """Stretches of one array of ``symbols``. No pattern has the symbol 0, which matches nothing."""
+
+    symbols: np.ndarray
+    starts: np.ndarray
+    ends: np.ndarray
+
+    def one(self, number: int) -> list[int]:
+        """The symbols of one stretch."""
+        return self.symbols[self.starts[number] : self.ends[number]].tolist()
+
+    def columns(self, numbers: np.ndarray) -> np.ndarray:
+        """Some stretches as the columns of a matrix, filled up with 0."""
+        starts, ends = self.starts[numbers], self.ends[numbers]
+        places = starts + np.arange((ends - starts).max())[:, None]
+        return self.symbols.take(places, mode="clip") * (places < ends)
+
+
+def infix_distance(pattern: Sequence, text: Sequence) -> int:
     """The least edit distance between a non-empty ``pattern`` and any part of ``text``."""
-    masks = dict.fromkeys(text + pattern, 0)
-    for place, character in enumerate(pattern):
-        masks[character] |= 1 << place
-    return _least_distance(map(masks.get, text), len(pattern), (1 << len(pattern)) - 1, min)
+    return min(_last_row(pattern, text, skipping_costs=0))
+
 
+def whole_distance(pattern: Sequence, text: Sequence) -> int:
+    """The edit distance between a non-empty ``pattern`` and all of ``text``."""
+    return list(_last_row(pattern, text, skipping_costs=1))[-1]
 
-def infix_distances(matches: Iterable[np.ndarray], lengths: np.ndarray) -> np.ndarray:
-    """``infix_distance`` for many short patterns, each with a text of its own.
 
-    For each place in the texts, ``matches`` has the masks of the pattern places with that
-    character.
-    """
-    ones = np.full(len(lengths), np.iinfo(np.uint64).max, np.uint64)
-    return _least_distance(matches, lengths.astype(np.uint64), ones, np.minimum)
+def infix_distances(patterns: Spans, texts: Spans) -> np.ndarray:
+    """``infix_distance`` for many patterns, each with a text of its own."""
+    lengths = patterns.ends - patterns.starts
+    distances, by_length = np.zeros(len(lengths), int), np.argsort(lengths)
+    words, firsts = np.unique(-(-lengths[by_length] // _WORD_BITS), return_index=True)
+    for count, alike in zip(words.tolist(), np.split(by_length, firsts[1:])):
+        step = -(-_SYMBOLS_PER_STEP // (count * _WORD_BITS))
+        for some in np.split(alike, range(step, len(alike), step)):
+            if len(some) < _BULK_FROM * count:
+                distances[some] = [infix_distance(patterns.one(at), texts.one(at)) for at in some]
+            else:
+                matches = _matches(patterns.columns(some), texts.columns(some), count)
+                distances[some] = _side_by_side(matches, lengths[some], count)
+    return distances
 
 
-def _least_distance(matches, length, ones, minimum):
-    up, down, last = ones, ones ^ ones, length - 1
-    distance = least = length
-    for match in matches:
-        level = (((match & up) + up) ^ up) | match | down
-        rises, falls = down | ~(level | up), up & level
+def _last_row(pattern: Sequence, text: Sequence, skipping_costs: int) -> Iterator[int]:
+    masks = {}
+    for place, character in enumerate(pattern):
+        masks[character] = masks.get(character, 0) | 1 << place
+    distance, last, ones = len(pattern), len(pattern) - 1, (1 << len(pattern)) - 1
+    up, down = ones, 0
+    yield distance
+    for character in text:
+        up, down, rises, falls = _advance(masks.get(character, 0), up, down, skipping_costs, 0)
+        up, down = up & ones, down & ones
+        yield (distance := distance + (rises >> last & 1) - (falls >> last & 1))
+
+
+def _matches(patterns: np.ndarray, texts: np.ndarray, words: int) -> Iterator[np.ndarray]:
+    """For each place in the texts, the words of the masks of pattern places with its symbol."""
+    digits, tables = 1 << _DIGIT_BITS, {}
+    firsts = digits * np.arange(patterns.shape[1])
+    for shift in range(0, int(max(patterns.max(), texts.max(initial=0))).bit_length(), _DIGIT_BITS):
+        tables[shift] = np.zeros((words, digits * len(firsts)), np.uint64)
+        for place, slots in enumerate(firsts + (patterns >> shift & digits - 1)):
+            tables[shift][place // _WORD_BITS][slots] |= np.uint64(1 << place % _WORD_BITS)
+    for symbols in texts:
+        masks = ~np.uint64(0)
+        for shift, table in tables.items():
+            masks = masks & table.take(firsts + (symbols >> shift & digits - 1), axis=1)
+        yield masks
+
+
+def _side_by_side(matches: Iterator[np.ndarray], lengths: np.ndarray, words: int) -> np.ndarray:
+    up, down = [~np.uint64(0)] * words, [np.uint64(0)] * words
+    distance = least = lengths.astype(np.uint64)
+    last = (distance - 1) % _WORD_BITS
+    for masks in matches:
+        rises = falls = np.uint64(0)
+        for word, match in enumerate(masks):
+            carried = rises >> _WORD_BITS - 1, falls >> _WORD_BITS - 1
+            up[word], down[word], rises, falls = _advance(match, up[word], down[word], *carried)
         distance = distance + (rises >> last & 1) - (falls >> last & 1)
-        least = minimum(least, distance)
-        rises, falls = rises << 1, falls << 1
-        up, down = (falls | ~(level | rises)) & ones, rises & level & ones
+        least = np.minimum(least, distance)
     return least
+
+
+def _advance(match, up, down, rose, fell):
+    """The next column and where it differs, given whether the row above ``rose`` or ``fell``."""
+    vertical, match = match | down, match | fell
+    horizontal = (((match & up) + up) ^ up) | match
+    rises, falls = down | ~(horizontal | up), up & horizontal
+    above = rises << 1 | rose
+    return falls << 1 | fell | ~(vertical | above), above & vertical, rises, falls

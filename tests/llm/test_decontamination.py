@@ -1,25 +1,37 @@
 """Benchmark matching, against the textbook dynamic programme."""
 
 import random
+import re
 
+import numpy as np
 import pytest
 
-from reachbook.llm import queries
-from reachbook.llm.decontamination import PieceIndex, drop_contaminated, find_leaks
-from reachbook.llm.edit_distance import infix_distance
+from reachbook.llm import decontamination, item_index, queries
+from reachbook.llm.arrays import offsets_from
+from reachbook.llm.decontamination import drop_contaminated, find_leaks
+from reachbook.llm.edit_distance import Spans, infix_distance, infix_distances, whole_distance
+from reachbook.llm.item_index import ItemIndex
 from tests.llm.corpus import LONG_TEXT, numbered, plan_of, prose
+from tests.support.by_hand import edit_distance
 from tests.support.compare import assert_rows, dicts, frame, stored_rows
+from tests.support.metrics import steps_run
 
 ITEMS = "item_id bigint, text string"
+INSTRUCTION = "read the following question with care and then answer it with the best of options"
 
 
 def distance_by_hand(pattern, text):
-    row = [0] * (len(text) + 1)
+    letters, places = np.array(list(text)), np.arange(len(text) + 1)
+    row = np.zeros(len(text) + 1, int)
     for wanted in pattern:
-        above, row = row, [row[0] + 1]
-        for at, character in enumerate(text):
-            row.append(min(above[at] + (character != wanted), above[at + 1] + 1, row[at] + 1))
-    return min(row)
+        row = np.append(row[0] + 1, np.minimum(row[:-1] + (letters != wanted), row[1:] + 1))
+        row = np.minimum.accumulate(row - places) + places
+    return int(row.min())
+
+
+def matches_by_hand(items, text, error_rate=0.1, distance=distance_by_hand):
+    distances = {number: distance(f" {item} ", f" {text} ") for number, item in enumerate(items)}
+    return {n: d for n, d in distances.items() if d <= error_rate * len(items[n]) + 1e-9}
 
 
 def edited(text, edits, draw):
@@ -39,6 +51,19 @@ def test_bit_vectors_give_the_edit_distance():
     for size in (1, 2, 7, 63, 64, 65, 150) * 8:
         pattern, text = ("".join(draw.choices("ab🙂", k=k)) for k in (size, draw.randrange(120)))
         assert infix_distance(pattern, text) == distance_by_hand(pattern, text)
+        assert whole_distance(pattern, text) == edit_distance(pattern, text)
+
+
+@pytest.mark.parametrize("alphabet", [(1, 2, 3), (1, 65, 4_097)])
+def test_many_patterns_side_by_side_give_the_same_distances(alphabet):
+    draw = np.random.default_rng(1)
+    sizes = np.repeat([1, 20, 63, 64, 65, 128, 129, 200], 70)
+    patterns, texts = (
+        Spans(draw.choice(alphabet, offsets[-1]).astype(np.uint16), offsets[:-1], offsets[1:])
+        for offsets in map(offsets_from, (sizes, draw.integers(0, 250, len(sizes))))
+    )
+    expected = [infix_distance(patterns.one(at), texts.one(at)) for at in range(len(sizes))]
+    assert infix_distances(patterns, texts).tolist() == expected
 
 
 @pytest.mark.parametrize("error_rate", [0, 0.01, 0.1, 0.25])
@@ -54,19 +79,47 @@ def test_pieces_miss_no_match_within_the_budget(error_rate):
         for item in items
         for n, share in enumerate([0, error_rate, 1.3 * error_rate, 1.7 * error_rate + 0.02] * 4)
     ]
-    expected = [
-        {
-            number: distance
-            for number, item in enumerate(items)
-            if (distance := infix_distance(item, text)) <= error_rate * len(item) + 1e-9
-        }
-        for text in texts
-    ]
-    assert PieceIndex(items, error_rate).search(texts) == expected
+    expected = [matches_by_hand(items, text, error_rate) for text in texts]
+    assert ItemIndex(items, error_rate).search(texts) == expected
+
+
+@pytest.mark.parametrize("own_words", [2, 8, 16, 70])
+def test_no_match_is_missed_among_items_that_share_text(own_words):
+    draw = random.Random(3)
+    owns = [" ".join(prose(n, own_words)) for n in range(40)]
+    templates = [f"{INSTRUCTION} {{}}", f"{{}} {INSTRUCTION}", f"question {{}} {INSTRUCTION} ok"]
+    items = [templates[n % 3].format(own) for n, own in enumerate(owns)]
+
+    def spoiled(n):
+        """Deliberately corrupted, with the edits spread evenly over what is not shared."""
+        letters, edits = list(owns[n]), len(items[n]) // 10 + n % 2
+        for at in np.linspace(0, len(letters) - 1, edits, dtype=int):
+            letters[at] = "é"
+        return templates[n % 3].format("".join(letters))
+
+    texts = [INSTRUCTION, *map(spoiled, range(12))]
+    texts += ["so " + edited(item, len(item) // 9, draw) for item in items[:12]]
+    expected = [matches_by_hand(items, text, distance=infix_distance) for text in texts]
+    assert ItemIndex(items, 0.1).search(texts) == expected and any(expected)
+
+
+def test_quoting_a_shared_instruction_costs_no_work_for_each_item(monkeypatch):
+    items = [f"{INSTRUCTION} {' '.join(prose(n, 20))}" for n in range(4_000)]
+    texts = [items[0], *(" ".join([INSTRUCTION, *prose(f"text {n}", 300)]) for n in range(99))]
+    compared = []
+
+    def counting(patterns, windows):
+        compared.append(len(patterns.starts))
+        return infix_distances(patterns, windows)
+
+    monkeypatch.setattr(item_index, "infix_distances", counting)
+    assert ItemIndex(items, 0.1).search(texts) == [{0: 0}] + [{}] * 99
+    assert sum(compared) < 20 * len(texts)
 
 
 @pytest.mark.parametrize("block_chars", [300, 1_000_000])
-def test_items_are_found_through_case_punctuation_and_edits(spark, block_chars):
+def test_items_are_found_through_case_punctuation_and_edits(spark, monkeypatch, block_chars):
+    monkeypatch.setattr(decontamination, "BLOCK_CHARS", block_chars)
     first, second = prose(1, 30), prose(2, 30)
     items = enumerate([" ".join(first), " ".join(second), " ".join(first), None, "?!"], 1)
     docs = numbered(spark, [
@@ -75,10 +128,32 @@ def test_items_are_found_through_case_punctuation_and_edits(spark, block_chars):
         " ".join(first[:15]),
         " ".join(first[15:]),
     ])
-    found = find_leaks(docs.coalesce(1), frame(spark, ITEMS, items), block_chars=block_chars)
+    found = find_leaks(docs.coalesce(1), frame(spark, ITEMS, items))
     assert leaks_of(found) == {0: [(1, 0)], 1: [(1, 0), (2, 4)], 2: [], 3: []}
 
 
+def test_a_short_item_must_be_a_whole_line_and_never_matches_inside_a_word(spark):
+    items = frame(spark, ITEMS, [(1, "No."), (2, "A"), (3, "The capital is Paris.")])
+    docs = numbered(spark, [
+        "another note", "no, it is a line", "Well?\r\n  NO!\r\nand\nno",
+        "x\nthe capitol is paris\n", "they say the capital is Paris", "the capital\nis Paris",
+    ])
+    as_lines = {0: [], 1: [], 2: [(1, 0)], 3: [(3, 1)], 4: [], 5: []}
+    assert leaks_of(find_leaks(docs, items)) == as_lines
+    as_words = as_lines | {1: [(1, 0), (2, 0)], 4: [(3, 0)], 5: [(3, 0)]}
+    assert leaks_of(find_leaks(docs, items, short_item_chars=0)) == as_words
+
+
+def test_a_benchmark_of_several_blocks_stores_only_hits(spark, docs, monkeypatch):
+    monkeypatch.setattr(decontamination, "BLOCK_CHARS", 100)
+    items = frame(spark, ITEMS, [(None, LONG_TEXT[-200:]), (2, "the same row twice")])
+    clean = [row for row in dicts(docs) if row["text"] not in (LONG_TEXT, "the same row twice")]
+    with steps_run(spark) as steps:
+        assert_rows(drop_contaminated(docs, items), clean)
+    writes = [step for step in steps if "InsertInto" in step.name]
+    assert len(writes) == 3 and all(w.description.endswith("[text_hash, leak]") for w in writes)
+
+
 def test_odd_rows_are_searched_to_their_ends_without_a_shuffle(spark, docs):
     items = frame(spark, ITEMS, [(None, LONG_TEXT[-200:]), (2, "the same row twice")])
     kept = drop_contaminated(docs, items)
@@ -94,3 +169,26 @@ def test_leaks_of_the_sample(spark, sample_dir, sample_texts):
         queries.benchmark_leaks(spark, sample_dir).select("doc_id", "contaminated"),
         [(i, any(item in text for item in items)) for i, text in sample_texts.items()],
     )
+
+
+def test_edited_plants_are_found_as_the_dynamic_programme_finds_them(
+    spark, sample_dir, sample_texts, tmp_path
+):
+    def normalized(text):
+        return " ".join(re.findall(r"[^\W_]+", text.lower()))
+
+    draw = random.Random(4)
+    items = [row["text"] for row in stored_rows(sample_dir, "benchmark")][:12]
+    hosts = [text for text in sample_texts.values() if len(text) < 500]
+    texts = [
+        host + edited(item, round(len(item) * share), draw) + host[:40]
+        for host, item, share in zip(hosts, items * 5, np.repeat([0, 0.05, 0.11, 0.13, 0.2], 12))
+    ]
+    numbered(spark, texts).write.parquet(str(tmp_path / "documents.parquet"))
+    frame(spark, ITEMS, enumerate(items)).write.parquet(str(tmp_path / "benchmark.parquet"))
+    found = [matches_by_hand(list(map(normalized, items)), normalized(text)) for text in texts]
+    assert 24 < sum(map(bool, found)) < 48
+    assert_rows(queries.benchmark_leaks(spark, str(tmp_path)), [
+        (n, bool(leaks), len(leaks), ",".join(map(str, leaks)), min(leaks.values(), default=None))
+        for n, leaks in enumerate(found)
+    ])
