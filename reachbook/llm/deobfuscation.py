@@ -1,15 +1,20 @@
 """Restoring words that were disguised to slip past a filter, as a noisy channel.
 
-A writer may put a look-alike for a letter (``1d10t``), space a word out (``i d i o t``) or stretch
-a letter (``idiooot``). So each character of a suspicious span has several readings, each at a cost,
-and together they form a lattice. Viterbi's algorithm finds the path that is likeliest under those
-costs and a character language model of the corpus. Leaving a character as it is always is one of
-the readings, so ordinary text stays as it was. A doubled letter alone raises no suspicion.
+A writer may put a look-alike for a letter (``1d10t``), part letters by any spaces or punctuation
+(``i d i o t``, ``i/d/i/o/t``) or repeat them (``iddiooot``). So the characters of a span have
+several readings, each at a cost, and together they form a lattice. Viterbi's algorithm finds the
+path that is likeliest under those costs and a character language model of the corpus. Leaving a
+character as it is always is one of the readings, so text like the corpus's own stays as it was.
+
+Most spans have no other reading. Most of the rest merely have a double letter, and are decoded only
+where the model finds them that much likelier without it.
 """
 
 import re
 import string
+import unicodedata
 from collections.abc import Iterator
+from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
@@ -19,21 +24,22 @@ from pyspark.sql import functions as F
 
 from reachbook.llm.arrays import cut, lists, offsets_of, python_values, utf8
 from reachbook.llm.batches import id_and_text, map_texts, sliced
-from reachbook.llm.characters import translate
+from reachbook.llm.characters import code_points, translate
 
 # The letters that digits and signs stand for in leetspeak.
 LOOK_ALIKES = {
     "0": "o", "1": "il", "3": "e", "4": "a", "5": "s", "6": "g", "7": "t", "8": "b", "9": "g",
     "@": "a", "$": "s", "!": "i", "|": "il", "+": "t", "*": "aeiou",
 }
-SEPARATORS = " .-_*\N{ZERO WIDTH SPACE}"
+# The look-alikes that are also put between letters.
+PARTING_SIGNS = "*|+"
 
 # What the channel charges for each reading, as a negative log-probability.
 LOOK_ALIKE_COST = 1.5
 # Dropping one of three or more equal characters, and one of only two.
 STRETCH_COST = 0.3
 DOUBLING_COST = 7.0
-# Dropping a single separator, and keeping one of a series between single characters.
+# Dropping a single gap, and keeping one of a series of equal gaps between single characters.
 SPLIT_COST = 2.0
 SERIES_BREAK_COST = 3.0
 # The model knows signs only as ends of words. This is for the choice of one inside a span.
@@ -45,12 +51,12 @@ _BREAK, _FOREIGN, _SYMBOLS = 0, 27, 28
 _CONTEXTS = _SYMBOLS ** (ORDER - 1)
 _LETTER_SYMBOLS = {letter: symbol for symbol, letter in enumerate(string.ascii_lowercase, 1)}
 
-_SIGN = f"[{re.escape(''.join(LOOK_ALIKES).replace('*', ''))}]"
-_GAP = f"[{re.escape(SEPARATORS)}]"
-_SUSPICIOUS = "|".join([
-    rf"\pL{_SIGN}|{_SIGN}\pL",
-    rf"\pL[{re.escape(SEPARATORS.strip())}]\pL|\S{_GAP}\S{_GAP}\S",
-    *(letter * 3 for letter in string.ascii_lowercase),
+_SIGNS = re.escape("".join(LOOK_ALIKES))
+_GAP = rf"[^\pL\pM\pN{_SIGNS}]+"
+# Spans with a look-alike by a letter, with a gap between a letter and more, or with several gaps.
+_SIGNS_OR_GAPS = "|".join([
+    rf"\pL(?:{_GAP})?[{_SIGNS}]|[{_SIGNS}](?:{_GAP})?\pL",
+    rf"\pL{_GAP}\pL|[{_SIGNS}]{_GAP}[{_SIGNS}]{_GAP}[{_SIGNS}]",
 ])
 
 
@@ -67,10 +73,13 @@ class CharacterModel:
         self._costs = -np.log(chances).astype(np.float32).ravel()
 
     def restore(self, texts: pa.Array) -> pa.StringArray:
-        """Texts in lower case, with each suspicious span in its likeliest reading."""
+        """Texts in lower case, with each span in its likeliest reading."""
         spans = _spans(pc.utf8_lower(texts))
         coded = spans.flatten().dictionary_encode()
-        suspicious = pc.match_substring_regex(coded.dictionary, _SUSPICIOUS)
+        suspicious = pc.or_(
+            pc.match_substring_regex(coded.dictionary, _SIGNS_OR_GAPS),
+            self._has_unlikely_repeat(coded.dictionary),
+        )
         readings = map(self.decode, python_values(coded.dictionary.filter(suspicious)))
         restored = pc.replace_with_mask(coded.dictionary, suspicious, pa.array(readings, "string"))
         return pc.binary_join(lists(restored.take(coded.indices), offsets_of(spans)), "")
@@ -98,6 +107,21 @@ class CharacterModel:
             backwards.append(written)
         return "".join(reversed(backwards))
 
+    def _has_unlikely_repeat(self, spans: pa.Array) -> np.ndarray:
+        """Whether dropping a repeated letter of each span gains more than the channel charges."""
+        points = code_points("\0".join(python_values(pc.replace_substring(spans, "\0", " "))))
+        symbols = np.pad(_symbols(points), ORDER)
+        repeats = np.append(False, points[1:] == points[:-1]) & (symbols[ORDER:-ORDER] != _BREAK)
+        places = np.flatnonzero(repeats)
+        around = symbols[places + np.arange(1, 2 * ORDER)[:, None]]
+        kept, dropped = (
+            (self._costs[grams] * (grams > 0)).sum(axis=0)
+            for grams in map(_grams, (around, np.delete(around, ORDER - 1, axis=0)))
+        )
+        unlikely = places[repeats[places - 1] | (kept - dropped > DOUBLING_COST)]
+        spans_of = np.searchsorted(np.flatnonzero(points == 0), unlikely)
+        return np.bincount(spans_of, minlength=len(spans)) > 0
+
 
 def train_character_model(docs: DataFrame) -> CharacterModel:
     """Count the character n-grams within the words of all texts. There are at most 28 ** 4."""
@@ -124,57 +148,74 @@ def count_grams(texts: pa.Array) -> np.ndarray:
     """How often each symbol follows each context. A context does not reach into the word before."""
     data, offsets = utf8(pc.ascii_lower(texts))
     data = np.insert(data, offsets[1:], ord(" "))
-    table = np.array([_symbol(chr(byte)) for byte in range(128)] + [_FOREIGN] * 128)
-    symbols = translate(data[data >> 6 != 0b10], table)
+    counts = np.bincount(_grams(_symbols(data[data >> 6 != 0b10])), minlength=_SYMBOLS**ORDER)
+    counts[_BREAK] = 0
+    return counts
+
+
+def _grams(symbols: np.ndarray) -> np.ndarray:
+    """Each symbol with its context, as one number, along the first axis."""
     grams, in_word = symbols.astype(np.int32), symbols[:-1] > 0
     for _ in range(ORDER - 1):
         grams[1:] = grams[:-1] * in_word * _SYMBOLS + symbols[1:]
-    counts = np.bincount(grams, minlength=_SYMBOLS**ORDER)
-    counts[_BREAK] = 0
-    return counts
+    return grams
+
+
+def _symbols(points: np.ndarray) -> np.ndarray:
+    table = np.array([_symbol(chr(point)) for point in range(128)] + [_FOREIGN])
+    return translate(np.minimum(points, 128).astype(np.uint8, copy=False), table)
 
 
 def _symbol(character: str) -> int:
     return _LETTER_SYMBOLS.get(character, _FOREIGN if character.isalpha() else _BREAK)
 
 
+def _is_gap(character: str) -> bool:
+    return unicodedata.category(character)[0] not in "LMN" and character not in LOOK_ALIKES
+
+
 def _lattice(span: str) -> Iterator[list[tuple[str, int | None, float]]]:
-    """Each character's readings: what is written for it, the symbol read, and the cost.
+    """The readings of each character or whole gap: what is written, the symbol read, and the cost.
 
-    A reading without a symbol drops the character, and is open only to paths inside a word.
+    A reading without a symbol drops it, and is open only to paths inside a word.
     """
-    body = span.rstrip()
-    end = len(body.rstrip(SEPARATORS))
-    last_letter = max((i for i, character in enumerate(body) if character.isalpha()), default=0)
-    for i, character in enumerate(body):
-        symbol = _symbol(character)
-        if character in SEPARATORS and 0 < i < end:
-            series = character in body[max(i - 2, 0) : i - 1] + body[i + 2 : i + 3]
+    units = []
+    for is_gap, run in groupby(span, _is_gap):
+        units += ["".join(run)] if is_gap else run
+    ending = units.pop() if units and _is_gap(units[-1][0]) else ""
+    last_letter = max((i for i, unit in enumerate(units) if unit.isalpha()), default=0)
+    for i, unit in enumerate(units):
+        symbol, near = _symbol(unit), units[max(i - 2, 0) : i + 3]
+        if (_is_gap(unit[0]) or unit in PARTING_SIGNS) and 0 < i < len(units) - 1:
+            series = unit in units[max(i - 2, 0) : i - 1] + units[i + 2 : i + 3]
             keeping, dropping = (SERIES_BREAK_COST, 0.0) if series else (0.0, SPLIT_COST)
-            readings = [(character, _BREAK, keeping), ("", None, dropping)]
+            readings = [(unit, _BREAK, keeping), ("", None, dropping)]
         else:
             # After a word, punctuation is free and a run of one sign is charged once.
-            punctuates = character in ("!", body[i + 1 : i + 2]) or character not in LOOK_ALIKES
+            punctuates = unit in ("!", *units[i + 1 : i + 2]) or unit not in LOOK_ALIKES
             is_free = symbol or (punctuates and i > last_letter)
-            readings = [(character, symbol, 0.0 if is_free else SIGN_COST)]
-            if i and character == body[i - 1]:
-                stretched = character * 3 in body[max(i - 2, 0) : i + 2]
+            readings = [(unit, symbol, 0.0 if is_free else SIGN_COST)]
+            if i and unit == units[i - 1]:
+                stretched = unit * 3 in "".join(near)
                 readings.append(("", None, STRETCH_COST if stretched else DOUBLING_COST))
-        for letter in LOOK_ALIKES.get(character, ""):
+        for letter in LOOK_ALIKES.get(unit, ""):
             readings.append((letter, _LETTER_SYMBOLS[letter], LOOK_ALIKE_COST))
         yield readings
-    yield [(span[len(body) :], _BREAK, 0.0)]
+    yield [(ending, _BREAK, 0.0)]
 
 
 def _spans(texts: pa.Array) -> pa.ListArray:
-    """Cut texts after white space, but not between lone characters, which may spell a word."""
+    """Cut texts before each word, but not between lone characters, which may spell one."""
     data, offsets = utf8(texts)
     starts = np.append(True, data <= ord(" "))
     starts[offsets] = True
-    cuts = np.flatnonzero(starts)
-    counted = [chr(byte).isalnum() or chr(byte) in LOOK_ALIKES for byte in range(128)]
+    cuts = np.flatnonzero(starts)[:-1]
+    counted = [not _is_gap(chr(byte)) for byte in range(128)]
     is_character = translate(data, np.array(counted + [False] * 64 + [True] * 64))
-    lone = np.add.reduceat(is_character, cuts[:-1], dtype=np.int32) == 1
-    starts[cuts[1:-1][lone[:-1] & lone[1:]]] = False
+    sizes = np.add.reduceat(is_character, cuts, dtype=np.int32)
+    starts[cuts[sizes == 0]] = False
+    cuts, lone = cuts[sizes > 0], sizes[sizes > 0] == 1
+    in_one_text = np.diff(np.searchsorted(offsets, cuts, "right")) == 0
+    starts[cuts[1:][lone[:-1] & lone[1:] & in_one_text]] = False
     starts[offsets] = True
     return cut(data, offsets, starts)

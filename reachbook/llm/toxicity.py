@@ -1,9 +1,13 @@
 """Scoring documents for toxicity, after undoing the disguises of their words.
 
-Texts are restored by ``deobfuscation``. A logistic regression then scores the *terms* present in
-the whole restored text, which are words and their stems, and how closely they stand in its worst
-passage. So an abusive passage is not diluted by a long document, while a few doubtful words strewn
-over one count for little. The terms are learned from labels, in whatever languages the corpus has.
+Texts are restored by ``deobfuscation``, and their words and character n-grams are hashed to slots
+(``word_features``). The labels show which slots are *telling*, in any language. A logistic
+regression then scores the telling slots of the whole text, and how densely telling words stand in
+it and in its worst passage. So an abusive passage is not diluted by a long document, while a few
+doubtful words strewn over one count for little.
+
+An n-gram is telling only if different words show it to be. One that is known from a single insult
+says nothing about other words that have it, as "worth" has nothing to do with "worthless".
 """
 
 from collections.abc import Iterator
@@ -11,7 +15,6 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -20,36 +23,37 @@ from reachbook.llm.batches import id_and_text, map_texts, sliced, text_column
 from reachbook.llm.characters import LETTER, lower_words
 from reachbook.llm.deobfuscation import CharacterModel, train_character_model
 from reachbook.llm.logistic import LinearModel, bounded_sample, fit_logistic
+from reachbook.llm.word_features import WordFeatures
 from reachbook.workspace import materialize
 
 THRESHOLD = 0.3
 MAX_EXAMPLES = 30_000
-MAX_TERMS = 20_000
-STEM_LENGTHS = (4, 6)
-# A long text holds nearly every word by chance. So an example counts fully for a term only if that
+# A long text holds nearly every word by chance. So an example counts fully for a word only if that
 # makes up one in this many of its words, and otherwise in proportion.
-PROMINENT_WORDS = 50
-# A term is a feature if it is in this many toxic examples, and they are this share of its examples.
-MIN_TOXIC_EXAMPLES = 1.5
+PROMINENT_WORDS = 100
+# A slot is telling if it is in this many toxic examples, and they are this share of its examples.
+# Each word adds at most one example to its n-grams.
+MIN_TOXIC_EXAMPLES = 2.2
 MIN_TOXIC_SHARE = 0.7
-# Each level of telling words per passage is a feature too.
+# Each level of telling words is a feature too: in a text's worst passage, and in its average one.
 PASSAGE_WORDS = 200
-DENSITY_LEVELS = (1, 1.5, 2, 3, 4, 6, 8)
+PEAK_LEVELS = (1, 2, 3, 4, 6, 8)
+MEAN_LEVELS = (1, 2, 3)
 PENALTY = 0.3
 # Examples are counted in whole parts, so that their sums do not depend on the order of tasks.
 _PARTS = 1_000_000
 
 
 class ToxicityModel(NamedTuple):
-    """The language model that restores a text, and the weights of the terms that it then shows."""
+    """The language model that restores a text, and all telling ``slots``, sorted, with weights."""
 
     characters: CharacterModel
-    terms: pa.StringArray
+    slots: np.ndarray
     regression: LinearModel
 
     def score(self, texts: pa.Array) -> pa.DoubleArray:
         """The chance that each text is toxic."""
-        present = _features(self.characters.restore(texts), self.terms)
+        present = _features(self.characters.restore(texts), self.slots)
         weights = self.regression.weights[present.flatten().to_numpy()]
         evidence = np.bincount(row_of_each(present), weights, len(texts))
         log_odds = self.regression.intercept + evidence
@@ -59,7 +63,7 @@ class ToxicityModel(NamedTuple):
 def train_toxicity_model(
     docs: DataFrame, labels: DataFrame, max_examples: int = MAX_EXAMPLES
 ) -> ToxicityModel:
-    """Learn the language model from all ``docs``, and the terms from ``labels`` (doc_id, toxic).
+    """Learn the language model from all ``docs``, and the weights from ``labels`` (doc_id, toxic).
 
     Of more than ``max_examples`` labelled documents, that many are chosen by hash. Null labels are
     ignored, copies of a text count once, and of conflicting labels the toxic one holds. Without a
@@ -75,16 +79,16 @@ def train_toxicity_model(
     distinct = labelled.groupBy("text").agg(F.max("label").alias("label"))
     restored = map_texts(distinct, lambda texts: [characters.restore(texts)], "text string")
     examples = materialize(restored, "restored-examples")
-    terms = _telling_terms(examples)
-    features = map_texts(examples, lambda texts: [_features(texts, terms)], "features array<int>")
-    regression = fit_logistic(features, len(terms) + len(DENSITY_LEVELS), PENALTY)
-    return ToxicityModel(characters, terms, regression)
+    slots = _telling_slots(_word_counts(examples))
+    features = map_texts(examples, lambda texts: [_features(texts, slots)], "features array<int>")
+    regression = fit_logistic(features, len(slots) + len(PEAK_LEVELS + MEAN_LEVELS), PENALTY)
+    return ToxicityModel(characters, slots, regression)
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """``doc_id`` and ``score``, from 0 to 1, of every row. Only the text enters a score.
 
-    A null or empty text scores as any other without a telling term.
+    It is read whole, however long. A null or empty one scores as any without a telling word.
     """
     return docs.select("doc_id", _score(model).alias("score"))
 
@@ -98,72 +102,77 @@ def _score(model: ToxicityModel) -> Column:
     return text_column(model.score, "double")
 
 
-def _telling_terms(examples: DataFrame) -> pa.StringArray:
-    """The at most ``MAX_TERMS`` terms that mostly toxic examples have, commonest first."""
+def _word_counts(examples: DataFrame) -> DataFrame:
+    """Each word as ``text``, with its parts of all examples, ``n``, and of ``toxic`` ones."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in sliced(batches):
-            rows, word_numbers, forms = _words_and_forms(batch["text"])
-            terms = pa.concat_arrays(forms).dictionary_encode()
-            numbers = terms.indices.to_numpy().reshape(len(forms), -1)
-            lengths = np.bincount(rows)
-            rows, numbers, times = _present(rows, word_numbers, numbers)
+            words = lower_words(batch["text"], made_of=[LETTER])
+            coded, lengths = words.flatten().dictionary_encode(), words.value_lengths().to_numpy()
+            pairs, times = tally(row_of_each(words) << 32 | coded.indices.to_numpy())
+            rows, numbers = np.divmod(pairs, 1 << 32)
             parts = np.minimum(_PARTS * PROMINENT_WORDS * times // lengths[rows], _PARTS)
             toxic_parts = parts * batch["label"].to_numpy()[rows]
             yield pa.record_batch({
-                "term": terms.dictionary,
+                "text": coded.dictionary,
                 "n": np.bincount(numbers, parts).astype(np.int64),
                 "toxic": np.bincount(numbers, toxic_parts).astype(np.int64),
             })
 
-    return (
-        examples.mapInArrow(count, "term string, n long, toxic long")
-        .groupBy("term")
-        .agg(F.sum("n").alias("n"), F.sum("toxic").alias("toxic"))
-        .where(f"toxic >= {MIN_TOXIC_EXAMPLES * _PARTS} AND toxic >= {MIN_TOXIC_SHARE} * n")
-        .orderBy(F.desc("toxic"), "term")
-        .limit(MAX_TERMS)
-        .toArrow()["term"]
-        .combine_chunks()
+    partial = examples.mapInArrow(count, "text string, n long, toxic long")
+    return partial.groupBy("text").agg(F.sum("n").alias("n"), F.sum("toxic").alias("toxic"))
+
+
+def _telling_slots(words: DataFrame) -> np.ndarray:
+    """All slots that mostly toxic examples have. The number of slots bounds how many those are."""
+
+    def spread(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in sliced(batches):
+            features = WordFeatures(batch["text"])
+            counts = batch.select(["n", "toxic"]).take(features.owns)
+            support = counts["toxic"].to_numpy().copy()
+            support[features.distinct :] = support[features.distinct :].clip(max=_PARTS)
+            columns = [features.slots, support, *counts.columns]
+            yield pa.record_batch(columns, ["slot", "support", "n", "toxic"])
+
+    enough = f"sum(support) >= {MIN_TOXIC_EXAMPLES * _PARTS}"
+    telling = (
+        words.mapInArrow(spread, "slot int, support long, n long, toxic long")
+        .groupBy("slot")
+        .agg(F.expr(f"{enough} AND sum(toxic) >= {MIN_TOXIC_SHARE} * sum(n) AS telling"))
+        .where("telling")
     )
+    return np.sort(telling.toArrow()["slot"].to_numpy())
 
 
-def _features(texts: pa.Array, terms: pa.StringArray) -> pa.ListArray:
-    """For each text, the places in ``terms`` of its terms, and after those its density levels."""
-    rows, word_numbers, forms = _words_and_forms(texts)
-    numbers = pc.index_in(pa.concat_arrays(forms), terms).fill_null(-1).to_numpy()
-    numbers = numbers.reshape(len(forms), -1)
-    density = _peak_density(rows, (numbers >= 0).any(axis=0)[word_numbers], len(texts))
-    dense_rows, levels = np.nonzero(density[:, None] >= DENSITY_LEVELS)
-    rows, numbers, _ = _present(rows, word_numbers, numbers)
-    rows, numbers = np.append(rows, dense_rows), np.append(numbers, len(terms) + levels)
-    by_row = numbers[np.argsort(rows, kind="stable")].astype(np.int32)
-    return lists(by_row, offsets_from(np.bincount(rows, minlength=len(texts))))
+def _features(texts: pa.Array, slots: np.ndarray) -> pa.ListArray:
+    """For each text, the places in ``slots`` of those it has, and after them its density levels."""
+    found = WordFeatures(texts)
+    places = np.searchsorted(slots, found.slots)
+    telling = np.append(slots, -1)[places] == found.slots
+    of_words = _lists_by(found.owns[telling], places[telling], found.distinct)
+    is_telling = of_words.value_lengths().to_numpy()[found.words] > 0
+    used = of_words.take(found.words[is_telling])
+    pairs = np.unique(found.rows[is_telling][row_of_each(used)] << 32 | used.flatten().to_numpy())
+
+    count = len(texts)
+    peak = _peak_density(found.rows, is_telling, count)
+    passages = np.maximum(np.bincount(found.rows, minlength=count) / PASSAGE_WORDS, 1)
+    mean = np.bincount(found.rows[is_telling], minlength=count) / passages
+    reached = np.hstack([peak[:, None] >= PEAK_LEVELS, mean[:, None] >= MEAN_LEVELS])
+    (rows, places), (dense_rows, levels) = np.divmod(pairs, 1 << 32), np.nonzero(reached)
+    return _lists_by(np.append(rows, dense_rows), np.append(places, len(slots) + levels), count)
 
 
 def _peak_density(rows: np.ndarray, telling: np.ndarray, n_texts: int) -> np.ndarray:
-    """The most telling words in any passage of each text. A shorter text is scaled up to one."""
+    """The most telling words in any passage of each text."""
     places = np.flatnonzero(telling) + PASSAGE_WORDS * rows[telling]
     from_each = np.searchsorted(places, places + PASSAGE_WORDS) - np.arange(len(places))
     peaks = np.zeros(n_texts, np.int64)
     np.maximum.at(peaks, rows[telling], from_each)
-    return peaks * PASSAGE_WORDS / np.bincount(rows, minlength=n_texts).clip(1, PASSAGE_WORDS)
-
-
-def _words_and_forms(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, list[pa.StringArray]]:
-    """Each word's text and number, and the distinct words: whole, then as stems like ``idio-``."""
-    words = lower_words(texts, made_of=[LETTER])
-    coded = words.flatten().dictionary_encode()
-    stems = (pc.utf8_slice_codeunits(coded.dictionary, 0, length) for length in STEM_LENGTHS)
-    forms = [coded.dictionary, *(pc.binary_join_element_wise(stem, "", "-") for stem in stems)]
-    return row_of_each(words), coded.indices.to_numpy(), forms
-
-
-def _present(
-    rows: np.ndarray, word_numbers: np.ndarray, terms_of_words: np.ndarray
-) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Each pair of a text and a term, and its count. A word's terms, or -1, are in a column."""
-    relevant = (terms_of_words >= 0).any(axis=0)[word_numbers]
-    pairs = rows[relevant] << 32 | terms_of_words[:, word_numbers[relevant]]
-    distinct, times = tally(pairs[pairs >= 0])
-    return *np.divmod(distinct, 1 << 32), times
+    return peaks
+
+
+def _lists_by(owners: np.ndarray, values: np.ndarray, count: int) -> pa.ListArray:
+    in_order = values[np.argsort(owners, kind="stable")].astype(np.int32)
+    return lists(in_order, offsets_from(np.bincount(owners, minlength=count)))

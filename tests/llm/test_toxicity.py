@@ -1,6 +1,8 @@
 """Deobfuscation and toxicity scores. The insults and their disguises are made up for the tests."""
 
 import itertools
+import math
+import re
 import zlib
 
 import numpy as np
@@ -10,15 +12,18 @@ import pytest
 from reachbook.llm import deobfuscation, queries, toxicity
 from reachbook.llm.deobfuscation import count_grams, restore_texts
 from reachbook.llm.toxicity import THRESHOLD, drop_toxic, score_toxicity, train_toxicity_model
+from reachbook.llm.word_features import BASE, SLOT_BITS
 from reachbook.sources.tables import read_table
-from tests.llm.corpus import numbered
+from tests.llm.corpus import numbered, prose
 from tests.support.compare import assert_rows, dicts, frame, stored_rows
 
 DISGUISES = {
     "1d10t": "idiot", "M0R0N!": "moron!", "s t u p i d": "stupid", "i.d.i.o.t": "idiot",
     "scuuuum": "scum", "tr@sh": "trash", "p4th3t1c": "pathetic", "l 0 s 3 r,": "loser,",
     "$tuuupiiid": "stupid", "c-l-o-w-n": "clown", "st*pid": "stupid", "id-iot": "idiot",
-    "w o r t h l e s s": "worthless", "w0r7hl3ss": "worthless",
+    "w o r t h l e s s": "worthless", "w0r7hl3ss": "worthless", "stuupid": "stupid",
+    "iddiot": "idiot", "morron": "moron", "s  c  u  m": "scum", "t/r/a/s/h": "trash",
+    "c / l / o / w / n": "clown", "m|o|r|o|n": "moron", "l·o·s·e·r": "loser",
 }
 
 
@@ -27,6 +32,25 @@ def model(spark, sample_dir):
     return queries.toxicity_model(read_table(spark, sample_dir, "documents"), sample_dir)
 
 
+def slots_by_hand(word):
+    spaced = f" {word} "
+    grams = {spaced, *(spaced[at : at + 5] for at in range(len(spaced) - 4))}
+    hashes = (sum(ord(letter) * BASE**n for n, letter in enumerate(gram, 1)) for gram in grams)
+    return {value % 2**64 >> 64 - SLOT_BITS for value in hashes}
+
+
+def score_by_hand(model, text):
+    weights = dict(zip(model.slots.tolist(), model.regression.weights))
+    restored = model.characters.restore(pa.array([text]))[0].as_py()
+    words = [slots_by_hand(word) & weights.keys() for word in re.findall(r"[^\W\d_]+", restored)]
+    telling = list(map(bool, words))
+    peak = max(sum(telling[at : at + 200]) for at in range(len(words) + 1))
+    mean = sum(telling) / max(len(words) / 200, 1)
+    levels = [peak >= n for n in toxicity.PEAK_LEVELS] + [mean >= n for n in toxicity.MEAN_LEVELS]
+    log_odds = model.regression.intercept + sum(map(weights.get, set().union(*words)))
+    return 1 / (1 + math.exp(-log_odds - model.regression.weights[len(weights) :] @ levels))
+
+
 def test_disguises_are_undone_and_plain_text_is_left(spark, model):
     plain = ["", "it is 2024, a well-known fact.", "the end!!\nand  ünï 🙂"]
     texts = [f"The {disguised} and" for disguised in DISGUISES] + plain
@@ -55,15 +79,36 @@ def test_disguised_insults_count_even_at_the_end_of_a_long_text(model):
     assert harmless < THRESHOLD < plain == disguised
 
 
+def test_words_that_merely_begin_like_insults_are_harmless(model):
+    clean = ["", "the path to morocco is worth it", "a stupendous idiom"]
+    assert len(set(model.score(pa.array(clean)).tolist())) == 1
+    words = "stupid", "idiot", "moron"
+    parted = ["you " + " ".join(map(gap.join, words)) for gap in ("", "  ", "/", " - ")]
+    scores = model.score(pa.array([clean[0], "you stuupid iddiot morron", *parted])).tolist()
+    assert scores[0] < THRESHOLD < min(scores[1:])
+
+
+def test_scores_equal_those_worked_out_by_hand(spark, model, sample_texts):
+    texts = [text for text in sample_texts.values() if len(text) < 4_000][:250]
+    expected = [score_by_hand(model, text) for text in texts]
+    assert min(expected) < THRESHOLD < max(expected)
+    scores = score_toxicity(numbered(spark, texts), model).orderBy("doc_id")
+    assert [row["score"] for row in dicts(scores)] == pytest.approx(expected)
+
+
+def test_every_telling_word_is_learned_however_many_there_are(spark):
+    words = {word + "x" for word in prose("insults", 40_000)}
+    counts = frame(spark, "text string, n long, toxic long", [(w, 10**7, 10**7) for w in words])
+    slots = toxicity._telling_slots(counts)
+    features = toxicity._features(pa.array(words), slots)
+    assert len(words) > 30_000 and features.value_lengths().to_numpy().all()
+
+
 def test_peak_density_is_that_of_the_worst_passage_of_each_text():
     draw, passage = np.random.default_rng(1), toxicity.PASSAGE_WORDS
     texts = [draw.random(words) < 0.1 for words in (0, 1, 30, 199, 200, 201, 0, 1_500, 40, 0)]
     rows = np.repeat(np.arange(len(texts)), list(map(len, texts)))
-    by_hand = [
-        max(text[at : at + passage].sum() for at in range(len(text) + 1))
-        * max(passage / max(len(text), 1), 1)
-        for text in texts
-    ]
+    by_hand = [max(text[at : at + passage].sum() for at in range(len(text) + 1)) for text in texts]
     assert toxicity._peak_density(rows, np.concatenate(texts), len(texts)) == pytest.approx(by_hand)
 
 
@@ -92,7 +137,7 @@ def test_held_out_labels_do_not_reach_the_model(spark, sample_dir, model, tmp_pa
     labels = read_table(spark, sample_dir, "labels").selectExpr("doc_id", flipped)
     labels.write.parquet(str(tmp_path / "labels.parquet"))
     again = queries.toxicity_model(read_table(spark, sample_dir, "documents"), str(tmp_path))
-    assert again.terms == model.terms
+    assert again.slots.tolist() == model.slots.tolist()
     assert again.regression.weights == pytest.approx(model.regression.weights, abs=0.01)
 
 
