@@ -3,7 +3,7 @@
 1. One pass reduces each text to a fingerprint of its shingle set and its paths in an LSH forest.
 2. Documents with the same set collapse into one, so copies cost nothing from here on.
 3. The forest proposes candidates (``forest``), and only their texts are read again.
-4. Large families of near copies are proved similar as a whole (``cores``).
+4. Near copies become one group (``families``), and close ones are proved similar (``cores``).
 5. Other candidates are verified exactly (``tiles``), very large groups in parts (``crowds``).
 6. Links are closed into classes (``stars``).
 
@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reachbook.llm.arrays import lists
-from reachbook.llm.batches import id_and_text, map_texts, whole_text
+from reachbook.llm.batches import id_and_text, map_texts, text_hash, whole_text
 from reachbook.llm.cores import (
     CoreRule,
     all_connected,
@@ -27,6 +27,7 @@ from reachbook.llm.cores import (
     mark_cores,
     without_cores,
 )
+from reachbook.llm.families import merge_overlapping
 from reachbook.llm.forest import Forest, neighbourhoods, trie_paths
 from reachbook.llm.shingles import shingle_sets
 from reachbook.llm.stars import flatten_to_stars
@@ -58,9 +59,10 @@ class JaccardJoin:
         self._docs, self._threshold, self._words = docs, threshold, words_per_shingle
         self._sketches = materialize(_sketch(docs, words_per_shingle, forest), "sketches")
         self._sets = materialize(_distinct_sets(self._sketches), "shingle-sets")
-        members = neighbourhoods(self._sets, threshold, forest).join(self._sets, "set_id")
+        members = merge_overlapping(neighbourhoods(self._sets, threshold, forest))
+        members = members.join(self._sets, "set_id")
         self._members = materialize(members.drop("paths", "set_hash"), "candidates")
-        texts = docs.select(_text_hash(), whole_text().alias("text"))
+        texts = docs.select(text_hash(), whole_text().alias("text"))
         self._texts = sieve(texts, self._members.select("text_hash")).dropDuplicates(["text_hash"])
 
     def pairs(self) -> DataFrame:
@@ -92,7 +94,7 @@ class JaccardJoin:
             .selectExpr("text_hash", "text_hash != first.text_hash AS loses"),
             "contested-texts",
         )
-        rows = self._docs.select(_text_hash(), F.struct("*").alias("row"))
+        rows = self._docs.select(text_hash(), F.struct("*").alias("row"))
         keys = contested.select("text_hash")
         order = F.isnull("row.doc_id"), "row.doc_id", F.xxhash64(F.col("row").cast("string"))
         firsts = first_per_key(sieve(rows, keys), ["text_hash"], order)
@@ -128,10 +130,6 @@ class JaccardJoin:
         )
 
 
-def _text_hash() -> Column:
-    return F.substring(F.unhex(F.sha2(whole_text(), 256)), 1, 16).alias("text_hash")
-
-
 def _precedence() -> Column:
     return F.struct(F.isnull("doc_id").alias("nameless"), "doc_id", "text_hash")
 
@@ -143,7 +141,7 @@ def _sketch(docs: DataFrame, words_per_shingle: int, forest: Forest) -> DataFram
         fingerprints = list(map(xxhash.xxh3_128_digest, sets))
         return [fingerprints, list(map(len, sets)), pc.binary_length(texts), paths]
 
-    hashed = id_and_text(docs).select("*", _text_hash())
+    hashed = id_and_text(docs).select("*", text_hash())
     columns = "set_hash binary, n_shingles long, n_bytes int, paths array<long>"
     return map_texts(hashed, sketch, columns).withColumn("row", F.monotonically_increasing_id())
 

@@ -6,7 +6,8 @@ blocks is a tile of its own. A candidate pair belongs to its leader in the first
 share a node, so it is verified in exactly one tile.
 
 Pairs within a core (see ``cores``) are settled already. A group's main core therefore has *inner*
-blocks of its own, which meet only the *outer* blocks of the group's other sets.
+blocks of its own, which meet only the *outer* blocks of the group's other sets, unless it is too
+small for that to pay.
 """
 
 from collections.abc import Callable
@@ -107,6 +108,9 @@ def _blocks_needed(seats: DataFrame) -> DataFrame:
     """``main_core``, ``inner_blocks`` and ``outer_blocks`` of each group with a pair to verify."""
     sets, n_bytes = F.col("sets"), F.col("n_bytes")
     inner_sets, inner_bytes = F.zeroifnull("main.sets"), F.zeroifnull("main.n_bytes")
+    inner, undivided = blocks_for(inner_sets, inner_bytes), blocks_for(sets, n_bytes)
+    outer = blocks_for(sets - inner_sets, n_bytes - inner_bytes)
+    ships_less = sets * outer + (sets - inner_sets) * inner < sets * undivided
     return (
         seats.groupBy(*_GROUP, "core")
         .agg(F.count("*").alias("sets"), F.sum(n_bytes).alias("n_bytes"))
@@ -119,9 +123,9 @@ def _blocks_needed(seats: DataFrame) -> DataFrame:
         .where(sets > F.greatest(inner_sets, F.lit(1)))
         .select(
             *_GROUP,
-            F.col("main.core").alias("main_core"),
-            blocks_for(inner_sets, inner_bytes).alias("inner_blocks"),
-            blocks_for(sets - inner_sets, n_bytes - inner_bytes).alias("outer_blocks"),
+            F.when(ships_less, F.col("main.core")).alias("main_core"),
+            F.when(ships_less, inner).otherwise(0).alias("inner_blocks"),
+            F.when(ships_less, outer).otherwise(undivided).alias("outer_blocks"),
         )
     )
 

@@ -15,6 +15,7 @@ from reachbook.llm.stars import flatten_to_stars
 from tests.llm.corpus import documents, numbered, prose
 from tests.support.by_hand import grouped
 from tests.support.compare import assert_rows, dicts, frame
+from tests.support.metrics import steps_run
 
 
 def shingle_set(text):
@@ -90,6 +91,21 @@ def test_a_family_of_near_copies_is_settled_without_tiles(spark, monkeypatch):
     assert seated == [0, 0]
 
 
+@pytest.mark.parametrize("changed", [2, 3])
+def test_a_loose_family_is_shipped_no_more_often_than_by_plain_tiles(spark, monkeypatch, changed):
+    monkeypatch.setattr(tiles, "BLOCK_SETS", 100)
+    draw, base, texts = random.Random(6), prose("loose", 150), {}
+    for n in range(600):
+        edits = draw.sample(range(150), changed)
+        texts[n] = " ".join(f"{word}{n}" if at in edits else word for at, word in enumerate(base))
+    join, expected = JaccardJoin(numbered(spark, texts.values())), classes_by_hand(texts)
+    with steps_run(spark, "Exchange") as steps:
+        assert_rows(join.classes().drop("copy_of"), expected)
+        assert_rows(join.deduplicated().select("doc_id"), {(row[1],) for row in expected})
+    shipped = [s.counts["shuffle records written"] for s in steps if "low_block" in s.description]
+    assert shipped and max(shipped) <= 600 * 6
+
+
 def test_links_are_exact_where_a_crowd_has_a_core(spark, monkeypatch):
     monkeypatch.setattr(tiles, "BLOCK_SETS", 20)
     monkeypatch.setattr(tiles, "CROWD_BLOCKS", 2)
