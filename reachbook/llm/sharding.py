@@ -32,7 +32,8 @@ def shuffle_into_shards(
     """Add each row's ``shard`` and its ``slot`` there, both gapless from 0.
 
     Row counts of shards are at most one apart. No value is looked at, so nulls, copies and long
-    texts are rows like any other. Columns already named ``shard`` or ``slot`` are replaced.
+    texts are rows like any other. Columns already named ``shard`` or ``slot`` are replaced, and
+    those of any other name are kept, ``_metadata`` included.
 
     Set ``stored`` if the rows are whole Parquet files as read; otherwise they are stored first. A
     seed gives the same result for the same files and number of shuffle partitions.
@@ -40,24 +41,19 @@ def shuffle_into_shards(
     if shards < 1:
         raise InputError("there must be at least one shard")
     rows = rows if stored else materialize(rows, "unshuffled")
-    block = F.struct("_metadata.file_path", F.expr(f"_metadata.row_index div {SOURCE_ROWS}"))
+    file = rows.metadataColumn("_metadata")
+    place = file["row_index"] % SOURCE_ROWS
     placed = rows.select(
         F.struct("*").dropFields("shard", "slot").alias("row"),
-        block.alias("block"),
-        (F.col("_metadata.row_index") % SOURCE_ROWS).alias("place"),
+        F.struct(file["file_path"], file["row_index"] - place).alias("block"),
+        place.alias("place"),
     )
     keys, sent = _sources(placed)
     cells_per_shard = -(-shuffle_partitions(rows.sparkSession) // shards)
     cell_sizes = np.array([_even(size, cells_per_shard) for size in _even(sent.sum(), shards)])
-    first_slots = (np.cumsum(cell_sizes, axis=1) - cell_sizes).ravel()
 
     def destinations(key: int) -> np.ndarray:
-        """For each place in a source: its cell, and the draw that orders it within the cell."""
-        source = np.flatnonzero(keys == key).item()
-        counts = matrix_row(sent, cell_sizes.ravel(), source, seed)
-        random = np.random.default_rng([seed, source])
-        cells = random.permutation(np.repeat(np.arange(len(counts)), counts))
-        return np.stack([cells, first_slots[cells], random.integers(1 << 63, size=len(cells))])
+        return deal_source(sent, cell_sizes, np.flatnonzero(keys == key).item(), seed)
 
     @F.arrow_udf("cell long, first_slot long, draw long")
     def deal(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
@@ -88,6 +84,15 @@ def write_shards(sharded: DataFrame, folder: str) -> DataFrame:
     return write_table(sharded.sortWithinPartitions("shard", "slot"), folder, ["shard"])
 
 
+def deal_source(sent: np.ndarray, cell_sizes: np.ndarray, source: int, seed: int) -> np.ndarray:
+    """For each place in a source: its cell, that cell's first slot, and its draw in the cell."""
+    first_slots = (np.cumsum(cell_sizes, axis=1) - cell_sizes).ravel()
+    counts = matrix_row(sent, cell_sizes.ravel(), source, seed)
+    random = np.random.default_rng([seed, source])
+    cells = random.permutation(np.repeat(np.arange(len(counts)), counts))
+    return np.stack([cells, first_slots[cells], random.integers(1 << 63, size=len(cells))])
+
+
 def matrix_row(sent: np.ndarray, received: np.ndarray, source: int, seed: int) -> np.ndarray:
     """One row of the random matrix with row sums ``sent`` and column sums ``received``.
 

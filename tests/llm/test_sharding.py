@@ -10,6 +10,7 @@ import pytest
 from reachbook.errors import InputError
 from reachbook.llm import queries, sharding
 from reachbook.llm.sharding import (
+    deal_source,
     draw_without_replacement,
     matrix_row,
     shuffle_into_shards,
@@ -38,6 +39,20 @@ def test_rows_drawn_apart_add_up_to_exact_sizes_beyond_a_billion():
     assert (matrix.sum(axis=1) == sent).all() and (matrix.sum(axis=0) == received).all()
 
 
+def test_all_orders_of_a_tiny_table_are_equally_likely():
+    sent, cell_sizes, orders = np.array([2, 1, 1]), np.array([[2, 0], [1, 1]]), Counter()
+    for seed in range(4_800):
+        cells, _, draws = np.hstack([deal_source(sent, cell_sizes, at, seed) for at in range(3)])
+        orders[tuple(np.lexsort([draws, cells]))] += 1
+    # A uniform shuffle stays below this chi-square in 999 of 1,000 trials.
+    assert len(orders) == 24 and sum((n - 200) ** 2 / 200 for n in orders.values()) < 49.7
+
+
+def test_a_column_may_be_named_like_the_file_metadata(spark):
+    rows = spark.range(9).selectExpr("id", "'mine' AS _metadata")
+    assert_rows(shuffle_into_shards(rows, 2).drop("shard", "slot"), dicts(rows))
+
+
 def test_odd_rows_keep_all_their_columns(docs, rows):
     sharded = shuffle_into_shards(docs.selectExpr("*", "'old' AS shard", "'old' AS slot"), 5)
     assert_rows(sharded.drop("shard", "slot"), dicts(docs))
