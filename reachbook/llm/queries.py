@@ -1,7 +1,8 @@
 """The corpus operators on a data folder. Each query takes ``(spark, data_dir)``.
 
-The folder holds ``documents`` (doc_id, text, source), ``labels`` (doc_id, toxic) and ``benchmark``
-(item_id, text). Vocabulary files lie in ``tokenizer_dir``, by default the one in ``TOKENIZER_DIR``.
+The folder holds ``documents`` (doc_id, text, lang, source, n_chars), ``labels`` (doc_id, toxic),
+``benchmark`` (item_id, text) and ``pages`` (page_id, url). Vocabulary files lie in
+``tokenizer_dir``, by default the one in ``TOKENIZER_DIR``.
 """
 
 import os
@@ -29,6 +30,8 @@ from reachbook.llm.simhash import simhash_components
 from reachbook.llm.token_counts import count_tokens
 from reachbook.llm.token_files import read_token_files, write_token_files
 from reachbook.llm.toxicity import THRESHOLD, ToxicityModel, score_toxicity, train_toxicity_model
+from reachbook.llm.url_filter import UrlRule, judge_urls, train_url_model
+from reachbook.llm.url_labels import starter_labels
 from reachbook.llm.word_encoder import WordEncoder
 from reachbook.sources.tables import read_table
 from reachbook.workspace import new_folder
@@ -40,6 +43,12 @@ TOKEN_LIMIT = 512
 SHARDS = 24
 ROW_OVERHEAD_BYTES = 8
 PHRASES_PER_LANGUAGE = 2_000
+URL_RULES = (
+    UrlRule("block", "net", "/"),
+    UrlRule("allow", "example.net", "/en/"),
+    UrlRule("block", "example.com", "/de/"),
+    UrlRule("allow", "org", "/fr/"),
+)
 
 
 def vocabulary_path(name: str, tokenizer_dir: str | None = None) -> str:
@@ -131,6 +140,12 @@ def token_file_contents(
     )
 
 
+def url_verdicts(spark: SparkSession, data_dir: str, labels: DataFrame | None = None) -> DataFrame:
+    """Allow or block every page: by a rule if one fits, and else as learned from labelled URLs."""
+    model = train_url_model(starter_labels(spark) if labels is None else labels)
+    return judge_urls(read_table(spark, data_dir, "pages"), model, URL_RULES)
+
+
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tell for every document whether it holds benchmark items, which, and how closely."""
     leaks = find_leaks(_documents(spark, data_dir), read_table(spark, data_dir, "benchmark"))

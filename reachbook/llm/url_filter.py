@@ -62,7 +62,8 @@ def judge_urls(
 
     Of the rules that fit, the longest decides, and of equally long ones the first. Without one, a
     score from ``threshold`` on blocks. A null or malformed ``url`` is judged as an empty host and
-    path. Repeated rows are each judged, other columns are ignored, and no rows give no rows.
+    path, and one of any length is judged whole. Repeated rows are each judged, other columns are
+    ignored, and no rows give no rows.
     """
     host, path = F.col("host"), F.col("path")
     fitting = (
@@ -95,7 +96,8 @@ def _features() -> Column:
     def slots(part: str, size: int) -> Column:
         marked = F.concat(F.lit("^"), F.regexp_replace(F.lower(part), "[0-9]", "0"), F.lit("$"))
         grams = F.regexp_extract_all(marked, F.lit(f"(?s)(?=(.{{{size}}}))."))
-        return F.transform(grams, lambda gram: F.pmod(F.hash(F.lit(part), gram), FEATURE_SLOTS))
+        hashes = F.transform(grams, lambda gram: F.xxhash64(F.lit(part), gram))
+        return F.transform(hashes, lambda value: F.pmod(value, FEATURE_SLOTS).cast("int"))
 
     every = (slots(part, size) for part in ("host", "path") for size in GRAM_SIZES)
     return F.array_distinct(F.concat(*every))

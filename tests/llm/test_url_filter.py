@@ -1,15 +1,20 @@
 """URL rules and the URL classifier. All addresses are made up for the tests."""
 
+import math
 import random
 import re
+from urllib.parse import urlsplit
 
 import numpy as np
 import pytest
+import xxhash
 
+from reachbook.llm import queries
 from reachbook.llm.logistic import LinearModel
 from reachbook.llm.url_filter import FEATURE_SLOTS, UrlRule, judge_urls, train_url_model
+from reachbook.llm.url_labels import starter_labels
 from tests.llm.corpus import plan_of, prose
-from tests.support.compare import assert_rows, dicts, frame
+from tests.support.compare import assert_rows, dicts, frame, stored_rows
 
 LABELLED = "url string, blocked boolean"
 ALLOW_ALL = LinearModel(np.zeros(FEATURE_SLOTS), -1.0)
@@ -32,6 +37,21 @@ def labelled_urls(seed, count):
         yield f"https://{host}.example/{path}/{draw.randrange(999)}", blocked
 
 
+@pytest.fixture(scope="module")
+def starter_model(spark):
+    return train_url_model(starter_labels(spark))
+
+
+def score_by_hand(model, **parts):
+    slots = set()
+    for part, text in parts.items():
+        marked, seed = f"^{re.sub('[0-9]', '0', text.lower())}$", xxhash.xxh64(part.encode(), 42)
+        grams = (marked[at : at + n] for n in (3, 4, 5) for at in range(len(marked) - n + 1))
+        hashes = (xxhash.xxh64_intdigest(gram.encode(), seed.intdigest()) for gram in grams)
+        slots |= {value % FEATURE_SLOTS for value in hashes}
+    return 1 / (1 + math.exp(-model.intercept - model.weights[list(slots)].sum()))
+
+
 def test_urls_are_split_and_the_longest_rule_wins(spark):
     long_path = "/" + "p" * 100_000
     cases = {
@@ -71,3 +91,35 @@ def test_without_blocked_examples_nothing_is_blocked(spark, examples):
     model = train_url_model(frame(spark, LABELLED, examples))
     judged = judge_urls(pages(spark, ["http://b/", None]), model)
     assert_rows(judged.select("verdict"), [["allow"]] * 2)
+
+
+def test_verdicts_of_the_sample_equal_those_worked_out_by_hand(spark, sample_dir, starter_model):
+    rules = {"example.net/en/": "allow", "example.com/de/": "block", "org/fr/": "allow"}
+    rules["net/"] = "block"
+    judged = {row["page_id"]: row for row in dicts(queries.url_verdicts(spark, sample_dir))}
+    for page in stored_rows(sample_dir, "pages"):
+        url = urlsplit(page["url"])
+        rule = next((rule for rule in rules if f".{rule}" in url.netloc + url.path), None)
+        score = score_by_hand(starter_model, host=url.netloc, path=url.path)
+        verdict = rules.get(rule, "block" if score >= 0.5 else "allow")
+        expected = [url.netloc, url.path, rule, verdict, pytest.approx(score, abs=0.001)]
+        assert list(judged.pop(page["page_id"]).values())[1:] == expected
+    assert not judged
+
+
+def test_a_path_alone_can_block_a_page(spark, starter_model):
+    verdicts = {
+        "/": "allow", "/en/garden/roses.html": "allow", "/en/best-casino-bonus.html": "block",
+        "/order/cheap-viagra-pills": "block", "/xxx/porn": "block",
+    }
+    urls = [f"https://unseen.example{path}" for path in verdicts]
+    judged = judge_urls(pages(spark, urls), starter_model)
+    assert_rows(judged.select("path", "verdict"), verdicts.items())
+
+
+def test_the_starter_labels_carry_over_to_held_out_sites_and_paths(spark):
+    labels, held_out = starter_labels(spark), "crc32(part) % 4 = 0"
+    model = train_url_model(labels.where(f"NOT {held_out}"))
+    unseen = labels.where(held_out).selectExpr("blocked AS page_id", "url")
+    judged = dicts(judge_urls(unseen, model))
+    assert np.mean([(row["verdict"] == "block") == row["page_id"] for row in judged]) > 0.7
