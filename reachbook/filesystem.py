@@ -1,6 +1,7 @@
 """The few file operations that DataFrames do not offer, on Spark's own Hadoop file systems."""
 
 import itertools
+import json
 import os
 import re
 import shutil
@@ -8,10 +9,13 @@ from collections.abc import Sequence
 from contextlib import closing
 from uuid import uuid4
 
+from pyspark.errors import IllegalArgumentException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 _COPY_BUFFER_BYTES = 1 << 20
+# Bounds the filter of a scan's files at half a megabyte.
+_FILE_FILTER_WORDS = 1 << 16
 
 
 def literal_path(path: str) -> str:
@@ -37,6 +41,24 @@ def files_of(scan: DataFrame) -> DataFrame:
     return DataFrame(table.toDF(), spark).select(path_of_uri("value"))
 
 
+def among_files(uris: DataFrame, count: int) -> Column:
+    """A condition on a scan that holds for ``count`` files, each a ``uri``, and for few others.
+
+    It is a Bloom filter of the file's path alone, so Spark applies it before opening any file.
+    """
+    size = min(count + 1, _FILE_FILTER_WORDS)
+
+    def word_and_bits(uri: str) -> tuple[Column, Column]:
+        bits = (f"1L << int(xxhash64({uri}) >> {shift} & 63)" for shift in (0, 6, 12))
+        return F.expr(f"int(pmod(xxhash64({uri}) >> 18, {size}))"), F.expr(" | ".join(bits))
+
+    word, bits = word_and_bits("uri")
+    marked = dict(uris.groupBy(word).agg(F.bit_or(bits)).collect())
+    words = F.from_json(F.lit(json.dumps([marked.get(at, 0) for at in range(size)])), "array<long>")
+    word, bits = word_and_bits("_metadata.file_path")
+    return words[word].bitwiseAND(bits) == bits
+
+
 class Location:
     """A file or folder on a mounted disk, in HDFS or in an object store."""
 
@@ -76,6 +98,15 @@ class Location:
         """The full paths of the entries of a folder whose names match a glob pattern."""
         return [entry.getPath().toString() for entry in self._glob(pattern)]
 
+    def scan_path(self, pattern: str) -> str | None:
+        """What to scan for the matches of a glob pattern in a folder, or None if there are none."""
+        folder = literal_path(self.full_path()).rstrip("/")
+        try:
+            return f"{folder}/{pattern}" if self._glob(pattern) else None
+        except IllegalArgumentException:
+            # Hadoop cannot match patterns in a folder where any name has a colon.
+            return f"{folder}/" if self.is_folder() else None
+
     def last_child(self, pattern: str) -> str | None:
         """The greatest name in a folder that matches a glob pattern, if any does."""
         entries = self._glob(pattern)

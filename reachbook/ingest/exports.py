@@ -100,7 +100,7 @@ def sound_rows(pieces: DataFrame, kind: str) -> DataFrame:
 
 def unpack(pieces: DataFrame, accept: Sequence[str] = ("sound",)) -> Exports:
     """Store the verdicts of all files, and the rows of those whose verdict is accepted."""
-    judged = with_verdict(pieces).where((F.col("piece_no") == 0) | F.col("verdict").isin(*accept))
+    judged = with_verdict(pieces).where(F.expr("first_line = 0") | F.col("verdict").isin(*accept))
     judged = judged.withColumn("has_name", F.array_contains("header", "name"))
     is_file = F.isnull("line_no")
     file_only = [column for column in FILE_COLUMNS if column not in ROW_COLUMNS]

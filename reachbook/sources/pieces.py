@@ -7,7 +7,8 @@ small and independent, so one large file is cut into cells by many tasks. Column
 * ``format``: csv, xlsx or null, by the file's ending alone;
 * ``found``: whether the file had any content to read;
 * ``header`` and ``data_rows``: its first row and the count of the others, null if it is unreadable;
-* ``piece_no`` and ``text``. Every file, readable or not, has a piece 0, which holds no data rows.
+* ``text``, and the number of its first data row as ``first_line``. Every file, readable or not,
+  has a piece whose first line is 0, which holds no data rows.
 """
 
 from collections.abc import Mapping
@@ -67,14 +68,17 @@ def open_files(
         .select("*", F.posexplode_outer(F.when(readable, texts)).alias("piece_no", "text"))
         .drop("texts")
     )
-    return (pieces.repartition("file_id", "piece_no") if deal else pieces).withColumns(
-        {"piece_no": F.zeroifnull("piece_no"), "header": header_cells("header")}
+    first_line = F.expr(f"greatest((piece_no - 1L) * {RECORDS_PER_PIECE} + 1, 0)")
+    return (
+        (pieces.repartition("file_id", "piece_no") if deal else pieces)
+        .withColumns({"first_line": first_line, "header": header_cells("header")})
+        .drop("piece_no")
     )
 
 
 def file_facts(pieces: DataFrame) -> DataFrame:
     """One row per file, readable or not."""
-    return pieces.where("piece_no = 0").drop("piece_no", "text")
+    return pieces.where("first_line = 0").drop("first_line", "text")
 
 
 def reading_problem() -> Column:
@@ -93,7 +97,7 @@ def unreadable_files(pieces: DataFrame) -> DataFrame:
 
 def cell_rows(pieces: DataFrame, missing: tuple[str, ...] = MISSING_TOKENS) -> DataFrame:
     """One row per data row, with its ``line_no`` and ``cells`` as long as the header."""
-    return _lines(pieces.where("piece_no > 0"), missing).withColumn("cells", F.expr(
+    return _lines(pieces.where("first_line > 0"), missing).withColumn("cells", F.expr(
         "concat(slice(cells, 1, size(header)), "
         "array_repeat(string(NULL), size(header) - size(cells)))"
     ))
@@ -111,7 +115,7 @@ def named_rows(
     ``with_files`` adds one row per file, with a null ``line_no``.
     """
     if not with_files:
-        pieces = pieces.where("piece_no > 0")
+        pieces = pieces.where("first_line > 0")
     located = pieces.withColumn("_places", F.transform(
         F.lit(list(columns.values())),
         lambda header: F.array_position("header", header).cast("int") - 1,
@@ -124,9 +128,9 @@ def _lines(pieces: DataFrame, missing: tuple[str, ...]) -> DataFrame:
     def cells(record: Column) -> Column:
         return F.transform(split_cells(record), lambda cell: null_if_missing(cell, missing))
 
-    records = F.when(F.col("piece_no") > 0, split_records("text"))
+    records = F.when(F.col("first_line") > 0, split_records("text"))
     return (
         pieces.select("*", F.posexplode_outer(F.transform(records, cells)).alias("_at", "cells"))
-        .withColumn("line_no", F.expr(f"(piece_no - 1L) * {RECORDS_PER_PIECE} + _at + 1"))
-        .drop("piece_no", "text", "_at")
+        .withColumn("line_no", F.expr("first_line + _at"))
+        .drop("first_line", "text", "_at")
     )

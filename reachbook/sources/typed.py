@@ -21,7 +21,6 @@ from reachbook.errors import InputError
 from reachbook.sources.paths import MAX_COLUMNS, open_paths
 from reachbook.sources.pieces import cell_rows, file_facts, unreadable_files
 from reachbook.sources.workbook import DATE_MARK
-from reachbook.workspace import materialize
 
 _WHOLE = r"\A *[+-]?[0-9]+ *\z"
 _DECIMAL = r"\A *[+-]?([0-9]++\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)? *\z"
@@ -46,7 +45,7 @@ def read_export(
     A Spark type in ``types`` replaces the one inferred for that header. ``order_column`` names an
     added column that numbers the data rows. A file that cannot be read is an ``InputError``.
     """
-    pieces = materialize(open_paths(spark, [path], mark_dates=True), "pieces")
+    pieces = open_paths(spark, [path], mark_dates=True, reused=True)
     if bad := unreadable_files(pieces).first():
         raise InputError(f"{bad.file_name} {bad.problem}")
     columns = _typed_columns(pieces, _cells(pieces)).orderBy("column_no").take(MAX_COLUMNS + 1)

@@ -8,13 +8,17 @@ from decimal import Decimal
 import pytest
 
 from reachbook.errors import InputError
-from reachbook.sources import paths
+from reachbook.filesystem import Location
+from reachbook.sources import listing, paths
 from reachbook.sources.pieces import RECORDS_PER_PIECE, cell_rows, file_facts, open_files
 from reachbook.sources.workbook import sheet_text
 from tests.support import by_hand
 from tests.support.compare import assert_rows, dicts, frame
 from tests.support.files import FIRST_IMPORTS, LATER_IMPORTS, csv_rows, workbook, workbook_of
+from tests.support.metrics import steps_run
 
+LISTED = "position bigint, path string"
+BATCH_LINES = "spark.sql.execution.arrow.maxRecordsPerBatch"
 TINY_SPLITS = {"spark.sql.files.maxPartitionBytes": "97", "spark.sql.files.openCostInBytes": "0"}
 
 
@@ -65,13 +69,16 @@ def test_split_by_split_reading_agrees_with_pythons_reader(spark, settings, tmp_
     assert_rows(lines(pieces), expected_lines(texts))
 
 
-def test_lone_carriage_returns_give_the_same_rows_at_any_file_size(spark, settings, tmp_path):
+@pytest.mark.parametrize("batch_lines", [1, 3, 10_000])
+def test_lone_carriage_returns_give_the_same_rows_at_any_file_size(
+    spark, settings, tmp_path, batch_lines
+):
     draw = random.Random(4)
     ends = ["\r", "\n\r", "\r\r", "\r\n", "\n\r\n", "\r\r\n", ""]
     texts = [mark + "a,b\n1,2" + end for mark in ("", "\ufeff") for end in ends] + ["\r"]
     texts += [jumbled_text(draw, 120, "\r", "\r") + end for end in ends * 5]
     listed = written(tmp_path, {f"{number}.csv": text for number, text in enumerate(texts)})
-    with settings(TINY_SPLITS):
+    with settings(TINY_SPLITS | {BATCH_LINES: batch_lines}):
         by_split = paths.open_paths(spark, listed, whole_file_bytes=0)
     whole = opened(spark, *texts)
     assert_rows(lines(by_split), dicts(lines(whole)))
@@ -99,6 +106,27 @@ def test_both_readers_number_long_files_and_judge_bad_ones(spark, tmp_path, whol
     )
 
 
+@pytest.mark.parametrize("note", ["plain", 'two\nlines, "quoted"'])
+def test_a_large_file_is_scanned_once_and_its_lines_stay_in_place(
+    spark, settings, tmp_path, monkeypatch, note
+):
+    monkeypatch.setattr(paths, "WHOLE_FILE_BYTES", 0)
+    count, text = 100_000, io.StringIO()
+    csv.writer(text).writerows([["n", "note"], *([n, note] for n in range(1, count + 1))])
+    written(tmp_path, {"large.csv": text.getvalue()})
+    with settings({"spark.sql.files.maxPartitionBytes": "200k"}), steps_run(spark) as steps:
+        rows = paths.scan_csv(spark, str(tmp_path)).rows.drop("file_name")
+        assert_rows(rows, [(n, ["n", "note"], [str(n), note]) for n in range(1, count + 1)])
+
+    (scan,) = (step for step in steps if step.name == "Scan text")
+    (body,) = (step for step in steps if "middle:binary" in step.description)
+    with_all_text = {step.name for step in steps if step.query in (scan.query, body.query)}
+    assert not with_all_text & {"Exchange", "Sort", "Window"}
+    assert sum(step.counts.get("shuffle records written", 0) for step in steps) < count / 500
+    # The header is the one record that the first split set aside.
+    assert any("EqualTo(first_line,0)" in step.description for step in steps)
+
+
 def test_only_the_pieces_of_bigger_files_are_shuffled(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(paths, "SMALL_FILE_BYTES", 4)
     small, bigger = written(tmp_path, {"small.csv": "a\n1\n", "bigger.csv": "a\n22\n"})
@@ -221,3 +249,51 @@ def test_files_left_out_of_a_stack_are_reported(spark, tmp_path):
     assert_rows(rows, [(2, 1, "S1")])
     problems = [(1, "is not a readable .csv file"), (3, "was not found")]
     assert_rows(unreadable.select("file_no", "problem"), problems)
+
+
+def test_a_table_of_paths_may_repeat_miss_and_spell_files_in_any_way(spark, tmp_path):
+    for folder in ("_drafts", "b [1]", "odd"):
+        (tmp_path / folder).mkdir()
+    names = ["a.csv", "_drafts/.h.CSV", "b [1]/é+%{1}.csv", "b [1]/é+%{2}.csv", "odd/1.csv"]
+    names += ["odd/2.csv", "odd/unlisted.csv"]
+    listed = written(tmp_path, {name: f"id\n{n}" for n, name in enumerate(names)})[:-1]
+    written(tmp_path, {"odd/log 12:30.txt": "", "odd/empty.csv": ""})
+    again = [f"file://{tmp_path}/a.csv", f"{tmp_path}//odd/../a.csv"]
+    bad = ["odd/lost.csv", "lost/a.csv", "_lost.xlsx", "odd/empty.csv", "a.txt"]
+    every = [*listed, *again, *(f"{tmp_path}/{name}" for name in bad), None]
+    table = frame(spark, LISTED, [(10 * n, path) for n, path in enumerate(every)])
+
+    rows, unreadable = paths.stack_readable(spark, table)
+    assert_rows(rows, [(10 * n, 1, str(cell)) for n, cell in enumerate([*range(6), 0, 0])])
+    problems = ["was not found"] * 3 + ["is not a readable .csv file"]
+    problems += ["is neither a .csv nor an .xlsx file"] * 2
+    assert_rows(unreadable.select("file_no", "problem"), zip(range(80, 140, 10), problems))
+
+
+@pytest.mark.parametrize(("max_patterns", "patterns"), [(1_000, 6), (2, 2), (1, 1)])
+def test_a_long_list_is_found_by_few_patterns_and_only_its_files_are_read(
+    spark, tmp_path, monkeypatch, max_patterns, patterns
+):
+    names = [f"year{n % 2}/day{n % 3}/part{n}.csv" for n in range(90)]
+    for name in names:
+        (tmp_path / name).parent.mkdir(parents=True, exist_ok=True)
+    listed = written(tmp_path, {name: f"id\n{n}" for n, name in enumerate(names)})[:30]
+    asked = []
+    monkeypatch.setattr(listing, "MAX_PATTERNS", max_patterns)
+    monkeypatch.setattr(listing, "Location", lambda *at: asked.append(at) or Location(*at))
+    with steps_run(spark) as steps:
+        pieces = paths.open_paths(spark, frame(spark, LISTED, enumerate(listed)), reused=True)
+    assert_rows(cell_rows(pieces).select("file_id", "cells"), [(n, [str(n)]) for n in range(30)])
+    assert len(asked) == patterns
+    scans = (step for step in steps if step.name == "Scan binaryFile")
+    (reading,) = (scan for scan in scans if "content:binary" in scan.description)
+    assert 30 <= reading.counts["number of files read"] <= 33
+
+
+@pytest.mark.parametrize(
+    ("rows", "message"),
+    [([], "no files"), ([(1, "a.csv"), (1, "b.csv")], "position"), ([(None, "a.csv")], "position")],
+)
+def test_a_table_of_paths_needs_a_position_for_each(spark, rows, message):
+    with pytest.raises(InputError, match=message):
+        paths.scan_multi_file(spark, frame(spark, LISTED, rows))
