@@ -4,7 +4,8 @@
 
 Every stage takes ``(spark, docs, sf_dir)`` and works on all that the one before it kept. All but
 the last return the columns they were given, whatever those are called. A null text is treated as an
-empty one, and no documents give no documents.
+empty one, a text of any length is read whole, and no documents give no documents. Only ``doc_id``
+and ``text`` are needed.
 """
 
 import argparse
