@@ -1,38 +1,69 @@
 """A small table of labelled URLs to start from. Labels from your own crawl will do better.
 
-``labelled_urls.csv`` lists made-up site names and paths, each with its label. None was taken from a
-crawl. Every unwanted category shows in some names and in some paths, and the allowed ones include
-harmless look-alikes. Each entry stands for several addresses that differ in their other parts.
+The addresses are made up, on reserved domains, and none comes from the pages that are judged. Most
+show one topic, in their host or only in their path, among parts that both labels share. So a
+model learns these topics and their spellings, and nothing of others.
 """
 
-import csv
 import random
-import string
 from collections.abc import Iterator
-from importlib.resources import files
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
-URLS_PER_ENTRY = 8
+URLS_PER_TOPIC = 16
+# Allowed addresses with random names, which teach that an unfamiliar name is no reason to block.
+URLS_WITHOUT_TOPIC = 600
+
+# The topics of unwanted pages and of ordinary ones, by category.
+BLOCKED_TOPICS = {
+    "gambling": "casino poker bets betting jackpot roulette slots",
+    "adult": "xxx porn adult sexcams escort nudes",
+    "drugs": "pills viagra cialis steroids no-prescription",
+    "piracy": "warez keygen cracked torrents",
+    "fraud": "verify-account claim-prize giveaway payday-loans",
+    "advertising": "adserver popup-ads tracker backlinks spam",
+}
+ALLOWED_TOPICS = {
+    "news": "news herald weather sports elections zeitung journal noticias",
+    "reference": "wiki dictionary archive museum library biblioteca",
+    "education": "university courses lectures research schule ecole",
+    "software": "developer docs download opensource account",
+    "daily life": "recipes garden travel books photos hospital jobs",
+    "look-alikes": "essex alphabet diabetes pillow soundtrack crackers roads",
+}
+
 # Parts of an address that say nothing about it.
 _SUBDOMAINS = ("", "", "www.", "m.", "blog.")
 _DOMAINS = ("example.com", "example.org", "example.net", "example", "test")
 _SECTIONS = ("", "", "/en", "/de", "/fr", "/es")
 _ENDINGS = ("", "/", "/index.html", "/7", "/42/", "/318.html", "/2650", "/9104/")
+_FILLERS = "best city club daily free live my new online top world zone".split()
 
 
 def starter_labels(spark: SparkSession) -> DataFrame:
-    """Each ``url`` with ``blocked``, its ``category``, and the ``part`` of it that was labelled."""
-    entries = (files(__package__) / "labelled_urls.csv").read_text(encoding="utf-8").splitlines()
-    return spark.createDataFrame(pa.Table.from_pylist(list(_urls(list(csv.DictReader(entries))))))
-
-
-def _urls(entries: list[dict[str, str]]) -> Iterator[dict]:
-    draw = random.Random(0)
-    for entry in entries * URLS_PER_ENTRY:
-        part, any_name = entry["part"], "".join(draw.choices(string.ascii_lowercase, k=7))
-        site, path = (any_name, part) if part.startswith("/") else (part, "")
-        host = f"{draw.choice(_SUBDOMAINS)}{site}.{draw.choice(_DOMAINS)}"
-        url = f"https://{host}{draw.choice(_SECTIONS)}{path}{draw.choice(_ENDINGS)}"
-        yield entry | {"url": url, "blocked": entry["blocked"] == "true"}
+    """About 1,700 rows of ``url``, ``blocked`` and ``category``, the same at every call."""
+    return spark.createDataFrame(pa.Table.from_pylist(list(_labelled_urls(random.Random(0)))))
+
+
+def _labelled_urls(draw: random.Random) -> Iterator[dict]:
+    for category, topics in (BLOCKED_TOPICS | ALLOWED_TOPICS).items():
+        for topic in topics.split():
+            for number in range(URLS_PER_TOPIC):
+                url = _address(topic, in_host=number % 2 == 0, draw=draw)
+                yield {"url": url, "blocked": category in BLOCKED_TOPICS, "category": category}
+    for number in range(URLS_WITHOUT_TOPIC):
+        url = _address(_any_name(draw), in_host=number % 2 == 0, draw=draw)
+        yield {"url": url, "blocked": False, "category": "other"}
+
+
+def _address(topic: str, in_host: bool, draw: random.Random) -> str:
+    words = [topic, *draw.sample([draw.choice(_FILLERS), _any_name(draw)], draw.randrange(2))]
+    name = draw.choice(["", "-"]).join(draw.sample(words, len(words)))
+    site, page = (name, "") if in_host else (_any_name(draw), f"/{name}")
+    host = f"{draw.choice(_SUBDOMAINS)}{site}.{draw.choice(_DOMAINS)}"
+    return f"https://{host}{draw.choice(_SECTIONS)}{page}{draw.choice(_ENDINGS)}"
+
+
+def _any_name(draw: random.Random) -> str:
+    return "".join(draw.choice("bcdfghklmnprstvz") + draw.choice("aeiou") for _ in range(3))

@@ -117,9 +117,9 @@ def test_a_path_alone_can_block_a_page(spark, starter_model):
     assert_rows(judged.select("path", "verdict"), verdicts.items())
 
 
-def test_the_starter_labels_carry_over_to_held_out_sites_and_paths(spark):
-    labels, held_out = starter_labels(spark), "crc32(part) % 4 = 0"
+def test_the_starter_labels_carry_over_to_held_out_hosts(spark):
+    labels, held_out = starter_labels(spark), "crc32(parse_url(url, 'HOST')) % 4 = 0"
     model = train_url_model(labels.where(f"NOT {held_out}"))
     unseen = labels.where(held_out).selectExpr("blocked AS page_id", "url")
     judged = dicts(judge_urls(unseen, model))
-    assert np.mean([(row["verdict"] == "block") == row["page_id"] for row in judged]) > 0.7
+    assert np.mean([(row["verdict"] == "block") == row["page_id"] for row in judged]) > 0.9
