@@ -1,5 +1,7 @@
 """Ways to see through the spelling of a phone number."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -17,3 +19,9 @@ def phone_digits(phone: Column | str) -> Column:
     """A phone's significant digits however it is punctuated, or null if it has none."""
     digits = F.regexp_replace(F.trim(phone), r"\.0\z|\D", "")
     return F.regexp_substr(digits, F.lit(r"[1-9]\d*"))
+
+
+def is_among(digits: str, phones: Sequence[str]) -> Column:
+    """Whether a column of ``phone_digits`` has one of some phones, however those are spelled."""
+    listed = [phone_digits(F.lit(phone)) for phone in phones]
+    return F.coalesce(F.col(digits).isin(listed), F.lit(False))

@@ -10,9 +10,8 @@ spelling, at a number. Two aliases are one person if
 So namesakes at unrelated numbers stay apart, and so do different names on a shared handset.
 
 A *placeholder* is a number that stands in for people without one. It is no evidence for either
-rule, so its listings are told apart by their ids, and its calls and payments go to nobody. Callers
-may list placeholders. Others show in that nobody holds a real share of their listings, or in far
-more payment links than the calls to the number can explain.
+rule, so its listings are told apart by their ids, and its calls and payments go to nobody. Only the
+caller says which numbers are placeholders. How many people a number has is reported, to help.
 """
 
 from collections.abc import Sequence
@@ -22,7 +21,7 @@ from pyspark.sql import functions as F
 
 from reachbook.functions.names import name_key
 from reachbook.functions.outcomes import is_reached
-from reachbook.functions.phones import phone_digits
+from reachbook.functions.phones import is_among, phone_digits
 from reachbook.operators.columns import union_by_name, without_nulls
 from reachbook.operators.components import connected_components
 from reachbook.operators.joins import lookup, salted_lookup
@@ -34,10 +33,6 @@ from reachbook.workspace import materialize
 
 # A misspelling changes at most one character in this many, so that "Jo Li" is not "Bo Li".
 CHARACTERS_PER_EDIT = 7
-# Some person has at least this share of the named listings of a real handset, in any spellings.
-HOLDER_SHARE = 1 / 6
-# A real handset has at most this many payment links, and as many again for each call to it.
-LINKS_PER_CALL = 10
 
 _MEASURES = ("calls", "reached_calls", "clicks", "paid_links", "collected")
 
@@ -48,20 +43,14 @@ def resolve_contact_identities(
     """Every import row with its ``person_id``, and that person's usual name and number.
 
     The id is the place of the person's first listing, so it holds as further files are imported.
-    ``at_placeholder`` tells whether the row's home is one of ``placeholders``, or was seen to be
-    one.
+    ``at_placeholder`` tells whether the row's home is one of ``placeholders``. ``home_people``
+    counts the persons at that home; a great many suggest a placeholder that was not named.
     """
-    listings = materialize(_with_home(texts, imports), "listings")
-    sightings = without_nulls(listings, "name_key", "home").groupBy("home", "listed", "name_key")
-    sightings = materialize(sightings.count(), "sightings")
-    misspellings = materialize(_misspellings(sightings), "misspellings")
-    unheld = _unheld_numbers(sightings, misspellings).union(_numbers(imports, placeholders))
-    unheld = materialize(unheld.distinct(), "placeholders")
-
-    flags = unheld.selectExpr("number AS home", "true AS at_placeholder")
-    listings = _attach(listings, flags, "home").fillna(False, "at_placeholder")
-    listings = materialize(listings, "placed-listings")
-    persons = connected_components(_same_person(sightings, misspellings, unheld)).drop("size")
+    flag = is_among("home", placeholders).alias("at_placeholder")
+    listings = materialize(_with_home(texts, imports).select("*", flag), "listings")
+    sightings = without_nulls(listings, "name_key", "home").select("home", "listed", "name_key")
+    sightings = materialize(sightings.distinct(), "sightings")
+    persons = connected_components(_same_person(sightings, placeholders)).drop("size")
     named = without_nulls(listings, "name_key").withColumn("node", _alias(_anchor(), "name_key"))
     named = _attach(named, persons, "node")
     named = named.select(*listings.columns, F.coalesce("component", "node").alias("person"))
@@ -85,20 +74,19 @@ def person_outcomes(identities: DataFrame, calls: DataFrame, payments: DataFrame
             "phone_number", F.expr("1 AS calls"), is_reached().cast("int").alias("reached_calls")
         ),
         per_link(payments, "clicks", "ends_paid", "last_paid_amount").selectExpr(
-            "phone_number", "1 AS links", "clicks", "int(ends_paid) AS paid_links",
+            "phone_number", "clicks", "int(ends_paid) AS paid_links",
             "if(ends_paid, last_paid_amount, NULL) AS collected",
         ),
     ])
     totals = [F.sum(measure).alias(measure) for measure in _MEASURES]
-    uncredited = f"""
+    uncredited = """
         CASE WHEN home IS NULL THEN 'no_number'
              WHEN person_id IS NULL THEN 'not_listed'
-             WHEN at_placeholder OR links > {LINKS_PER_CALL} * (1 + zeroifnull(calls))
-             THEN 'placeholder' END
+             WHEN at_placeholder THEN 'placeholder' END
     """
     numbers = materialize(
         activity.groupBy(phone_digits("phone_number").alias("home"))
-        .agg(*totals, F.sum("links").alias("links"))
+        .agg(*totals)
         .join(owners, "home", "left")
         .withColumn("uncredited", F.expr(uncredited)),
         "number-outcomes",
@@ -133,12 +121,13 @@ def _with_home(texts: DataFrame, imports: DataFrame) -> DataFrame:
     )
 
 
-def _misspellings(sightings: DataFrame) -> DataFrame:
-    """Edges ``a``, ``b`` between the aliases at a ``number`` that are nearly the same name."""
+def _misspellings(sightings: DataFrame, placeholders: Sequence[str]) -> DataFrame:
+    """Edges ``a``, ``b`` between the aliases at a real number that are nearly the same name."""
     # A slip in a first letter can reorder the sorted words, so both orders are compared.
     backwards = F.array_join(F.reverse(F.split("name_key", " ")), " ")
     spellings = (
         sightings.selectExpr("explode(array_compact(array(home, listed))) AS number", "name_key")
+        .where(~is_among("number", placeholders))
         .withColumn("spelling", F.explode(F.array("name_key", backwards)))
         .distinct()
     )
@@ -149,38 +138,16 @@ def _misspellings(sightings: DataFrame) -> DataFrame:
         near_pairs(spellings, "number", "spelling")
         .where(F.col("distance") * CHARACTERS_PER_EDIT <= shorter)
         .where(F.coalesce(digits_a == digits_b, F.lit(True)))
-        .select("number", *(_alias("number", f"name_key_{side}").alias(side) for side in "ab"))
+        .select(*(_alias("number", f"name_key_{side}").alias(side) for side in "ab"))
     )
 
 
-def _unheld_numbers(sightings: DataFrame, misspellings: DataFrame) -> DataFrame:
-    """The numbers at which no name, with all its misspellings, has a holder's share of listings."""
-    names = connected_components(misspellings.select("a", "b"))
-    return (
-        lookup(sightings.withColumn("node", _alias("home", "name_key")), names, ["node"], "left")
-        .groupBy(F.expr("home AS number"), F.coalesce("component", "node"))
-        .agg(F.sum("count").alias("listings"))
-        .groupBy("number")
-        .agg(F.expr("max(listings) / sum(listings) AS share"))
-        .where(F.col("share") < HOLDER_SHARE)
-        .select("number")
-    )
-
-
-def _numbers(like: DataFrame, phones: Sequence[str]) -> DataFrame:
-    listed = F.explode(F.lit(list(phones)).cast("array<string>")).alias("phone")
-    return like.sparkSession.range(1).select(listed).select(phone_digits("phone"))
-
-
-def _same_person(
-    sightings: DataFrame, misspellings: DataFrame, placeholders: DataFrame
-) -> DataFrame:
+def _same_person(sightings: DataFrame, placeholders: Sequence[str]) -> DataFrame:
     """Edges between the aliases of one person."""
-    moves = sightings.where("home != listed")
-    for end in ("home", "listed"):
-        moves = lookup(moves, placeholders.toDF(end), [end], "anti")
-    misspelled = lookup(misspellings, placeholders, ["number"], "anti").drop("number")
-    return misspelled.union(moves.select(_alias("home", "name_key"), _alias("listed", "name_key")))
+    real = ~is_among("home", placeholders) & ~is_among("listed", placeholders)
+    moves = sightings.where("home != listed").where(real)
+    moves = moves.select(_alias("home", "name_key"), _alias("listed", "name_key"))
+    return _misspellings(sightings, placeholders).union(moves)
 
 
 def _place_nameless(nameless: DataFrame, named: DataFrame) -> DataFrame:
@@ -206,7 +173,11 @@ def _described(listings: DataFrame) -> DataFrame:
     people = people.join(names.toDF("person", "person_name"), "person", "left").join(
         phones.toDF("person", "person_phone"), "person", "left"
     )
-    return _attach(listings, people, "person").drop("listed", "name_key", "person")
+    homes = without_nulls(listings, "home").groupBy("home")
+    homes = homes.agg(F.count_distinct("person").alias("home_people"))
+    sizes = listings.groupBy("home").count()
+    described = _attach(listings, people, "person").drop("listed", "name_key", "person")
+    return salted_lookup(described, homes, ["home"], "left", LISTING_ORDER, sizes=sizes)
 
 
 def _attach(listings: DataFrame, table: DataFrame, *keys: str) -> DataFrame:

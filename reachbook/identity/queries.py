@@ -1,8 +1,11 @@
 """The identity jobs, over the tables in a data folder."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from reachbook.identity import people, spellings
+from reachbook.schemas import PLACEHOLDER_NUMBERS
 from reachbook.sources.tables import read_outreach, read_table, read_tables
 from reachbook.workspace import materialize
 
@@ -24,13 +27,18 @@ def linked_phone_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return spellings.linked_phone_groups(*read_tables(spark, data_dir, *_TEXTS_AND_IMPORTS))
 
 
-def resolve_contact_identities(spark: SparkSession, data_dir: str) -> DataFrame:
+def resolve_contact_identities(
+    spark: SparkSession, data_dir: str, placeholders: Sequence[str] = PLACEHOLDER_NUMBERS
+) -> DataFrame:
     """The person behind each import row, across misspellings, new numbers and shared handsets."""
-    return people.resolve_contact_identities(*read_tables(spark, data_dir, *_TEXTS_AND_IMPORTS))
+    texts, imports = read_tables(spark, data_dir, *_TEXTS_AND_IMPORTS)
+    return people.resolve_contact_identities(texts, imports, placeholders)
 
 
-def person_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
+def person_outcomes(
+    spark: SparkSession, data_dir: str, placeholders: Sequence[str] = PLACEHOLDER_NUMBERS
+) -> DataFrame:
     """Calls, clicks and money collected per person instead of per phone spelling."""
-    identities = materialize(resolve_contact_identities(spark, data_dir), "identities")
+    identities = materialize(resolve_contact_identities(spark, data_dir, placeholders), "people")
     calls, payments = read_tables(spark, data_dir, "voice_calls", "payment_events")
     return people.person_outcomes(identities, calls, payments)

@@ -9,6 +9,11 @@ CLICKED = "clicked"
 PAYMENT_SUCCESSFUL = "payment_successful"
 PAYMENT_FAILED = "payment_failed"
 
+# The key that people press on a call to have their data erased.
+ERASURE_KEY = "9"
+# The front desk's number, which the exports give for people who have none of their own.
+PLACEHOLDER_NUMBERS = ("999000000000",)
+
 # What the report prints for a link's outcome, and for a payment figure that does not apply.
 SUCCESS_LABEL = "Success"
 FAILED_LABEL = "Failed"

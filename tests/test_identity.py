@@ -12,6 +12,7 @@ import pytest
 from reachbook.analytics.queries import collections_by_campaign
 from reachbook.identity import people, queries
 from reachbook.schemas import TABLE_SCHEMAS
+from reachbook.workspace import materialize
 from tests.support import by_hand
 from tests.support.compare import assert_rows, dicts, frame, stored_rows
 
@@ -78,7 +79,7 @@ def test_each_rule_of_identity(spark):
         **{f"unknown at the desk {n}": [(f"i{n}", DESK, DESK, None)] for n in range(2)},
     }
     truth = [person for person, listings in persons.items() for _ in listings]
-    rows = dicts(resolved(spark, list(itertools.chain(*persons.values()))))
+    rows = dicts(resolved(spark, list(itertools.chain(*persons.values())), [DESK]))
     found = by_hand.grouped(rows, "person_id").values()
     assert sorted([truth[row["line_no"]] for row in group] for group in found) == sorted(
         [person] * len(listings) for person, listings in persons.items()
@@ -112,12 +113,34 @@ def test_accuracy_on_a_population_whose_people_are_known(spark):
     def pairs(labels):
         return sum(count * (count - 1) // 2 for count in Counter(labels).values())
 
-    found = [row.person_id for row in resolved(spark, listings).orderBy("line_no").collect()]
+    identities = resolved(spark, listings, [DESK]).orderBy("line_no")
+    found = [row.person_id for row in identities.collect()]
     agreed = pairs(zip(found, truth))
     assert agreed / pairs(found) > 0.98
     assert agreed / pairs(truth) > 0.9
 
 
+def test_no_number_of_people_or_links_turns_a_handset_into_a_placeholder(spark):
+    listings = [
+        (f"{size}/{person}/{message}", str(size), str(size), f"Lodger Number {person}")
+        for size in (1, 6, 7, 50)
+        for person in range(size)
+        for message in range(2)
+    ]
+    identities = materialize(resolved(spark, listings), "identities")
+    counted = identities.select("home", "home_people", "person_id").distinct().groupBy(1, 2).count()
+    assert_rows(counted, [(str(size), size, size) for size in (1, 6, 7, 50)])
+
+    payments = [(n, "1", f"u{n}", None, "payment_successful", Decimal(5)) for n in range(11)]
+    outcomes = people.person_outcomes(
+        identities,
+        frame(spark, TABLE_SCHEMAS["voice_calls"], []),
+        frame(spark, TABLE_SCHEMAS["payment_events"], payments),
+    )
+    paid = outcomes.where("paid_links > 0").select("person_id", "paid_links", "collected")
+    assert_rows(paid, [("1-0", 11, Decimal(55))])
+
+
 def test_every_listing_gets_one_person(spark, data_dir):
     identities = queries.resolve_contact_identities(spark, data_dir).where("person_id IS NOT NULL")
     listings = [(row["file_no"], row["line_no"]) for row in stored_rows(data_dir, "import_rows")]
