@@ -130,6 +130,11 @@ class Location:
                     self._hadoop("io.IOUtils").copyBytes(stream, output, _COPY_BUFFER_BYTES)
         self._take_over(draft)
 
+    def remove(self) -> None:
+        """Delete a folder with all that it holds. Only for one that the caller has made itself."""
+        if not self._system.delete(self._path, True) and self._system.exists(self._path):
+            raise OSError(f"{self.full_path()} could not be removed")
+
     def assemble(self, paths: Sequence[str]) -> None:
         """Make this one file out of working files in one folder, which may be used up.
 

@@ -5,9 +5,8 @@ commit file that lists the folders in force. Nothing is edited in place. So a st
 leaves the previous tables readable, a restart simply does the delivery again, and a delivery that
 has its commit file is not applied twice. A store takes one writer at a time.
 
-Rows are laid out by a hash bucket of one column, and sorted by it. A delivery reads only the
-buckets of the keys that it touches, and Parquet's statistics skip the row groups and pages of the
-others.
+Rows are laid out by a hash bucket of one column (see ``buckets``), and a delivery reads only the
+buckets of the keys that it touches.
 """
 
 import json
@@ -19,7 +18,7 @@ from urllib.parse import quote
 from uuid import uuid4
 
 import numpy as np
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -27,11 +26,9 @@ from reachbook.concurrency import side_by_side
 from reachbook.filesystem import Location, literal_path
 from reachbook.operators.joins import lookup
 from reachbook.operators.picks import last_per_key
+from reachbook.sinks.buckets import bucket, in_buckets, write_bucketed
 from reachbook.workspace import materialize
 
-BUCKETS = 1 << 16
-# Touched buckets this close are read as one range, so a scan's filter has at most 64 ranges.
-_BUCKET_GAP = BUCKETS // 64
 _LIVE = "_deleted IS NOT TRUE"
 
 
@@ -65,13 +62,10 @@ class Touched:
         return materialize(self._given.distinct(), "touched-keys")
 
     @cached_property
-    def buckets(self) -> str:
-        """An SQL condition that holds in their buckets, and for rows stored without a bucket."""
-        used = self.keys.select(_bucket(self.keys.columns[0])).distinct()
-        buckets = np.sort(used.toArrow()[0].to_numpy())
-        runs = np.split(buckets, np.flatnonzero(np.diff(buckets) > _BUCKET_GAP) + 1)
-        ranges = [f"_bucket BETWEEN {run[0]} AND {run[-1]}" for run in runs if len(run)]
-        return " OR ".join(["_bucket IS NULL", *ranges])
+    def buckets(self) -> np.ndarray:
+        """Their buckets, in ascending order."""
+        used = self.keys.select(bucket(self.keys.columns[0])).distinct()
+        return np.sort(used.toArrow()[0].to_numpy())
 
 
 def deleting(keys: DataFrame) -> DataFrame:
@@ -104,6 +98,7 @@ class Store:
         self.root = root
         self.max_folders = max_folders
         self._log = Location(spark, f"{root}/commits")
+        self._written: set[str] = set()
 
     def has_applied(self, delivery_id: str) -> bool:
         """Whether a delivery with this id has been committed."""
@@ -129,6 +124,24 @@ class Store:
         commit = f"{self.root}/commits/{draft.version:010d}@{_file_name(delivery_id)}"
         Location(self.spark, commit).publish(json.dumps(draft.folders, indent=1))
 
+    def purge(self) -> list[str]:
+        """Remove the table folders that this very object wrote, if they are no longer in force.
+
+        Returns the paths of the superseded folders that others wrote, which are for the store's
+        owner to delete. No delivery may be under way, and readers of older versions will fail.
+        """
+        tables = self._draft().folders
+        in_force = {folder for folders in tables.values() for folder in folders}
+        for folder in self._written - in_force:
+            Location(self.spark, f"{self.root}/{folder}").remove()
+        self._written &= in_force
+        return [
+            path
+            for table in tables
+            for path in Location(self.spark, f"{self.root}/{table}").children()
+            if f"{table}/{path.rpartition('/')[2]}" not in in_force
+        ]
+
     def _draft(self) -> "Draft":
         if not (latest := self._log.last_child("*.json")):
             return Draft(self, version=1, folders={})
@@ -156,6 +169,19 @@ class Draft:
         """Write the changes of some tables side by side. A draft writes a keyed table only once."""
         side_by_side(self.store.spark, self._extend, changes, changes.values())
 
+    def rewrite(self, table: Table, rows: DataFrame) -> None:
+        """Make these the only rows of a table, so that none of its earlier folders counts."""
+        self.folders[table.name] = [self._new_folder(table, rows)]
+
+    def expunge(self, table: Table, unwanted: DataFrame) -> None:
+        """Rewrite, without them, the folders of an unkeyed table that hold matches of some rows."""
+        folders = self.folders.get(table.name, [])
+        for place, folder in enumerate(folders):
+            rows = self._scan(table, [folder], None)
+            if not lookup(rows, unwanted, unwanted.columns, "semi").isEmpty():
+                kept = lookup(rows, unwanted, unwanted.columns, "anti")
+                folders[place] = self._new_folder(table, kept)
+
     def _latest(
         self, table: Table, folders: list[str], touched: Touched | None = None
     ) -> DataFrame:
@@ -172,7 +198,7 @@ class Draft:
         folders = self.folders.setdefault(table.name, [])
         folders.append(self._new_folder(table, rows))
         if len(folders) > self.store.max_folders and not table.archive:
-            sizes = [Location(self.store.spark, self._path(folder)).size() for folder in folders]
+            sizes = list(map(self._size, folders))
             first = len(folders) - 2
             while first and sizes[first - 1] <= 2 * sum(sizes[first:]):
                 first -= 1
@@ -183,12 +209,11 @@ class Draft:
         folder = f"{table.name}/{self.version:010d}-{uuid4().hex}"
         stored = rows.withColumn("_version", F.lit(self.version))
         stored = stored.to(StructType.fromDDL(_stored_schema(table)))
+        self.store._written.add(folder)
         if table.bucket_by:
-            # Rebalancing merges small buckets into one file, and splits that of a hot key.
-            stored = stored.withColumn("_bucket", _bucket(table.bucket_by))
-            stored = stored.hint("rebalance", "_bucket")
-            stored = stored.sortWithinPartitions("_bucket", table.bucket_by)
-        stored.write.parquet(self._path(folder))
+            write_bucketed(stored, table.bucket_by, self._path(folder))
+        else:
+            stored.write.parquet(self._path(folder))
         return folder
 
     def _scan(self, table: Table, folders: list[str], touched: Touched | None) -> DataFrame:
@@ -198,10 +223,14 @@ class Draft:
             rows = spark.read.schema(schema).parquet(*paths)
         else:
             rows = spark.sql(f"SELECT inline(CAST(NULL AS array<struct<{schema}>>)) WHERE false")
-        if touched is not None:
-            rows = lookup(rows.where(touched.buckets), touched.keys, touched.keys.columns, "semi")
+        if folders and touched is not None:
+            rows = in_buckets(rows, touched.buckets, sum(map(self._size, folders)))
+            rows = lookup(rows, touched.keys, touched.keys.columns, "semi")
         return rows.drop("_bucket")
 
+    def _size(self, folder: str) -> int:
+        return Location(self.store.spark, self._path(folder)).size()
+
     def _path(self, folder: str) -> str:
         return f"{self.store.root}/{folder}"
 
@@ -210,9 +239,5 @@ def _stored_schema(table: Table) -> str:
     return f"{table.schema}, _version bigint, _deleted boolean, _bucket int"
 
 
-def _bucket(column: str) -> Column:
-    return F.pmod(F.xxhash64(F.col(column).cast("string")), BUCKETS).cast("int")
-
-
 def _file_name(delivery_id: str) -> str:
     return quote(delivery_id, safe="") + ".json"

@@ -5,6 +5,7 @@ from types import SimpleNamespace
 import pytest
 from pyspark.errors import PySparkException
 
+from reachbook.sinks import buckets
 from reachbook.sinks.store import Store, Table, Touched, deleting, replacing
 from reachbook.workspace import materialize, shared_folder
 from tests.support.compare import assert_rows, frame
@@ -12,6 +13,7 @@ from tests.support.metrics import rows_scanned
 
 KEYED = Table("keyed", "key string, value int", key=("key",))
 LOG = Table("log", "key string, value int")
+HISTORY = Table("history", KEYED.schema, bucket_by="key")
 
 
 def rows(spark, *pairs):
@@ -23,6 +25,14 @@ def deliver(store, delivery_id, changes):
         tables.write(changes)
 
 
+def rows_read(spark, store, keys, copies):
+    wanted = [(str(key), 1) for key in keys]
+    with store.delivery(f"{keys}") as tables, rows_scanned(spark, "/history/") as scans:
+        touched = Touched(rows(spark, *wanted).select("key"))
+        assert_rows(tables.read(HISTORY, touched), wanted * copies)
+    return sum(scans)
+
+
 @pytest.mark.parametrize("max_folders", [2, 16])
 def test_rows_are_inserted_updated_and_deleted(spark, tmp_path, max_folders):
     store = Store(spark, str(tmp_path / "a [b]"), max_folders)
@@ -36,15 +46,19 @@ def test_rows_are_inserted_updated_and_deleted(spark, tmp_path, max_folders):
     assert_rows(store.read(LOG), [("a", 1), ("a", 1)])
 
 
-def test_one_key_reads_a_small_part_of_a_large_history(spark, store):
-    history = Table("history", KEYED.schema, bucket_by="key")
+def test_a_delivery_reads_a_small_part_of_a_large_history(spark, store):
     pairs = spark.range(4_000_000).selectExpr("string(id div 2) AS key", "1 AS value")
-    deliver(store, "1", {history: pairs})
-    with store.delivery("2") as tables, rows_scanned(spark, "/history/") as scans:
-        touched = Touched(rows(spark, ("7", 0)).select("key"))
-        assert_rows(tables.read(history, touched), [("7", 1)] * 2)
-    # That is one Parquet page of each file.
-    assert 0 < sum(scans) <= 0.05 * 4_000_000
+    deliver(store, "1", {HISTORY: pairs})
+    for keys, share in {1: 0.001, 300: 0.05, 600: 0.1, 30_000: 1}.items():
+        assert 0 < rows_read(spark, store, range(7, 50 * keys, 50), copies=2) <= share * 4_000_000
+
+
+def test_row_groups_are_skipped_however_few_ranges_a_scan_may_have(spark, store, monkeypatch):
+    monkeypatch.setattr(buckets, "ROW_GROUP_BYTES", 2_000)
+    monkeypatch.setattr(buckets, "MAX_RANGES", 1)
+    copies = spark.range(1_000_000).selectExpr("string(id div 100) AS key", "1 AS value")
+    deliver(store, "1", {HISTORY: copies})
+    assert 0 < rows_read(spark, store, range(0, 10_000, 100), copies=100) <= 100_000
 
 
 def test_small_deliveries_do_not_rewrite_a_large_history(spark, tmp_path):
