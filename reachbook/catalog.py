@@ -16,6 +16,8 @@ from reachbook.ingest import queries as ingest
 from reachbook.models import queries as models
 from reachbook.plans import queries as plans
 from reachbook.plans import runs
+from reachbook.privacy import erasure
+from reachbook.privacy import queries as privacy
 from reachbook.sources.tables import OUTREACH_TABLES
 from reachbook.streaming import aggregates, followups, intake, sessions
 from reachbook.streaming.report import start_combined_report
@@ -30,7 +32,7 @@ class Job(NamedTuple):
 
 QUERIES: dict[str, Callable[..., DataFrame]] = {
     name: function
-    for module in (plans, ingest, audits, analytics, identity, models)
+    for module in (plans, ingest, audits, analytics, identity, models, privacy)
     for name, function in inspect.getmembers(module, inspect.isfunction)
     if function.__module__ == module.__name__ and not name.startswith("_")
 }
@@ -40,6 +42,7 @@ MERGES = {
     "sms_status": Job(sms_status.merge_sms_statuses, ("sms_messages",)),
     "name_history": Job(name_history.merge_name_history, ("import_rows",)),
     "exports": Job(loading.load_typed, ("export_files",)),
+    "inputs": Job(erasure.store_outreach, OUTREACH_TABLES),
 }
 
 STREAMS = {
@@ -59,6 +62,6 @@ STORED_TABLES = {
         aggregates.LINK_STATE, aggregates.ROSTER, aggregates.HOURLY_DELIVERY,
         followups.FOLLOWUPS, sessions.SESSIONS, runs.LEDGER, runs.UNUSED_FILES,
         loading.TYPED_LOG, *loading.TYPED.values(), *loading.QUARANTINE.values(),
-        loading.RAW_LOG, *loading.RAW.values(),
+        loading.RAW_LOG, *loading.RAW.values(), *erasure.INPUTS, erasure.ERASURE_LOG,
     )
 }

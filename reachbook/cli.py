@@ -12,10 +12,13 @@ from reachbook.errors import InputError
 from reachbook.plans.delivery import write_campaign_reports
 from reachbook.plans.report import Matching
 from reachbook.plans.runs import run_report, work_backlog
+from reachbook.privacy.erasure import erase_contacts
+from reachbook.schemas import PLACEHOLDER_NUMBERS
 from reachbook.session import build_session
 from reachbook.sinks.csv_files import sink_csv
 from reachbook.sinks.store import Store
 from reachbook.sources.tables import read_outreach, read_table, read_tables, stream_table
+from reachbook.sources.typed import read_export
 from reachbook.streaming.sink import UNTIL_CAUGHT_UP
 from reachbook.workspace import write_table
 
@@ -25,6 +28,7 @@ _PATHS = {
     "payment": "the payment-link export",
     "data": "the folder that holds the input tables, each as <table>.parquet",
     "store": "the folder of the stored tables that the job keeps",
+    "requests": "a .csv or .xlsx file with the phone_number of each person to erase",
     "output": "where to write the CSV; an earlier report there is replaced",
 }
 
@@ -80,6 +84,14 @@ def _stream(options: Namespace) -> None:
     job.run(*inputs, Store(spark, options.store), trigger).awaitTermination()
 
 
+def _erase(options: Namespace) -> None:
+    """Erase contacts from stored inputs and their report. Prints the old folders to delete."""
+    spark = build_session()
+    requests = read_export(spark, options.requests, {"phone_number": "string"})
+    for folder in erase_contacts(Store(spark, options.store), requests, options.placeholders):
+        print(folder)
+
+
 def _table(options: Namespace) -> None:
     """Show or export a stored table."""
     store, table = Store(build_session(), options.store), STORED_TABLES[options.name]
@@ -145,6 +157,10 @@ def _parser() -> ArgumentParser:
     stream.add_argument("job", choices=STREAMS)
     stream.add_argument("--every", metavar="INTERVAL", help="keep running, e.g. '5 minutes'")
 
+    add(_erase, "requests", "store").add_argument(
+        "--placeholders", nargs="*", default=PLACEHOLDER_NUMBERS, help="numbers never to erase"
+    )
+
     table, query = add(_table, "store"), add(_query, "data")
     table.add_argument("name", choices=STORED_TABLES, metavar="name", help=", ".join(STORED_TABLES))
     query.add_argument("name", choices=QUERIES, metavar="name", help="see the queries command")

@@ -62,3 +62,12 @@ def test_merged_and_streamed_tables_can_be_exported(run, odd_dir, tmp_path):
         assert pq.read_table(tmp_path / table).num_rows == len(keys)
     assert run("table", "report", *store, "--csv", tmp_path / "never made") == 1
     assert not (tmp_path / "never made").exists()
+
+
+def test_erasing_names_the_folders_that_are_left_to_delete(run, odd_dir, tmp_path, capsys):
+    (tmp_path / "requests.csv").write_text("phone_number\n+101\n")
+    erase = ["erase", "--requests", tmp_path / "requests.csv", "--store", tmp_path / "store"]
+    assert run(*erase) == 1
+    assert run("merge", "inputs", "--data", odd_dir, "--delivery", "monday", *erase[-2:]) == 0
+    assert run(*erase) == 0
+    assert len(capsys.readouterr().out.splitlines()) == 5
