@@ -2,7 +2,7 @@
 
 An erasure is one delivery. It first settles the positions of the rows to erase, which are also its
 log, and then rewrites only the folders that hold any. The report is recomputed for just the phones
-whose texts lost a listing. No working table ever holds a requested number, name or message id.
+whose texts lost a listing. Its own working tables hold no requested number, name or message id.
 """
 
 from collections.abc import Sequence
