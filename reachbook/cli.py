@@ -48,11 +48,15 @@ def main(arguments: Sequence[str] | None = None) -> int:
 
 def _report(options: Namespace) -> None:
     """Make the combined report from export files."""
-    inputs = (options.voice, options.sms, options.payment, options.imports)
+    spark = build_session()
+    imports = options.imports or read_export(
+        spark, options.import_list, {"path": "string"}, order_column="row"
+    ).selectExpr("row AS position", "path")
+    inputs = (options.voice, options.sms, options.payment, imports)
     matching = Matching(
         options.match_null_keys, options.numeric_phones, options.parse_times, options.numeric_ids
     )
-    run_report(build_session(), *inputs, options.output, matching, options.single_file)
+    run_report(spark, *inputs, options.output, matching, options.single_file)
 
 
 def _campaigns(options: Namespace) -> None:
@@ -133,8 +137,10 @@ def _parser() -> ArgumentParser:
         return subparser
 
     report = add(_report, "voice", "sms", "payment", "output")
-    report.add_argument(
-        "--imports", required=True, nargs="+", metavar="PATH", help="import summaries, in order"
+    imports = report.add_mutually_exclusive_group(required=True)
+    imports.add_argument("--imports", nargs="+", metavar="PATH", help="import summaries, in order")
+    imports.add_argument(
+        "--import-list", metavar="PATH", help="a .csv or .xlsx file whose path column lists them"
     )
     for flag, purpose in {
         "--single-file": "write one CSV file instead of a folder of parts",

@@ -94,9 +94,12 @@ class Location:
         joined = self._hadoop("util.StringUtils").join("\0", jvm.java.util.Arrays.asList(objects))
         return sorted(joined.split("\0")) if joined else []
 
-    def matching(self, pattern: str) -> list[str]:
-        """The full paths of the entries of a folder whose names match a glob pattern."""
-        return [entry.getPath().toString() for entry in self._glob(pattern)]
+    def hidden_children(self) -> list[str]:
+        """The full paths of the entries of a folder whose names start with ``_`` or ``.``."""
+        try:
+            return [entry.getPath().toString() for entry in self._glob("[_.]*")]
+        except IllegalArgumentException:
+            return [path for path in self.children() if path.rpartition("/")[2][0] in "_."]
 
     def scan_path(self, pattern: str) -> str | None:
         """What to scan for the matches of a glob pattern in a folder, or None if there are none."""
@@ -104,7 +107,6 @@ class Location:
         try:
             return f"{folder}/{pattern}" if self._glob(pattern) else None
         except IllegalArgumentException:
-            # Hadoop cannot match patterns in a folder where any name has a colon.
             return f"{folder}/" if self.is_folder() else None
 
     def last_child(self, pattern: str) -> str | None:
@@ -162,6 +164,7 @@ class Location:
             self.publish(copies=parts)
 
     def _glob(self, pattern: str):
+        """Hadoop raises ``IllegalArgumentException`` if any name in the folder has a colon."""
         glob = self._hadoop("fs.Path")(f"{literal_path(self.full_path())}/{pattern}")
         return self._system.globStatus(glob) or []
 

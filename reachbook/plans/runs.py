@@ -14,12 +14,14 @@ from pyspark.sql import functions as F
 from reachbook.errors import InputError
 from reachbook.functions.cells import amount_text
 from reachbook.ingest.exports import FILE_FIELDS, Exports, unpack
+from reachbook.operators.columns import require_columns
 from reachbook.operators.joins import salted_lookup
 from reachbook.plans.contacts import filter_reached
 from reachbook.plans.delivery import write_report, write_report_folders
 from reachbook.plans.report import EXACT, Matching, combined_report
 from reachbook.schemas import EXPORT_LAYOUTS
 from reachbook.sinks.store import Store, Table
+from reachbook.sources.listing import Paths
 from reachbook.sources.paths import open_paths
 from reachbook.sources.pieces import open_files
 from reachbook.sources.tables import Outreach
@@ -34,6 +36,8 @@ LEDGER = Table(
 )
 UNUSED_FILES = Table("unused_files", FILE_FIELDS)
 
+# A message names no more files than this.
+_FILES_NAMED = 20
 _SKIPPED = "kind = 'imports' AND verdict = 'unsupported'"
 
 
@@ -42,29 +46,24 @@ def run_report(
     voice_path: str,
     sms_path: str,
     payment_path: str,
-    import_paths: Sequence[str],
+    import_paths: Paths,
     output_path: str,
     matching: Matching = EXACT,
     single_file: bool = False,
 ) -> DataFrame:
     """Write the report of one run to ``output_path``, and return its rows.
 
-    Where import files list an id more than once, the earlier in ``import_paths`` counts. If none of
-    them has a ``name`` column, names come from the voice file. Raises ``InputError``, naming the
-    file or column, if the run cannot be made.
+    ``import_paths`` is a sequence, or a frame of ``position`` and ``path``. Where import files list
+    an id more than once, the earlier counts. If none of them has a ``name`` column, names come from
+    the voice file. Raises ``InputError``, naming the file or column, if the run cannot be made.
     """
-    pieces = open_paths(spark, [voice_path, sms_path, payment_path, *import_paths]).withColumns({
+    listed = _one_list([voice_path, sms_path, payment_path], import_paths)
+    pieces = open_paths(spark, listed).withColumns({
         "run_id": F.lit(1),
         "kind": F.expr("elt(int(least(file_id, 4)), 'voice', 'sms', 'payment', 'imports')"),
     })
     exports = unpack(pieces)
-    unsound = exports.unsound().withColumn("skipped", F.expr(_SKIPPED)).orderBy("file_id").collect()
-    if problems := [f"{file.file_name} {file.problem}" for file in unsound if not file.skipped]:
-        raise InputError("; ".join(problems))
-    for file in unsound:
-        log.warning("Skipping import file %s, which %s", file.file_name, file.problem)
-    if len(unsound) == len(import_paths):
-        raise InputError("the run has no CSV or XLSX import file")
+    _require_sound(exports)
     outreach = _as_outreach(exports)
     if "imports" not in exports.kinds_with_names():
         outreach = outreach._replace(imports=outreach.imports.drop("name"))
@@ -134,6 +133,29 @@ def work_backlog(
     return store.read(LEDGER)
 
 
+def _one_list(first: Sequence[str], imports: Paths) -> Paths:
+    if not isinstance(imports, DataFrame):
+        return [*first, *imports]
+    require_columns(imports, ["position", "path"], "the list of import files")
+    (lowest,) = imports.agg(F.zeroifnull(F.min("position"))).first()
+    head = imports.sparkSession.tvf.posexplode(F.lit(first)).toDF("position", "path")
+    listed = head.union(imports.select(F.col("position") - lowest + len(first), "path"))
+    return listed.withColumn("position", F.col("position") + 1)
+
+
+def _require_sound(exports: Exports) -> None:
+    """Raise unless a run's only unsound files are some, not all, of its imports, to be skipped."""
+    unsound = exports.unsound().withColumn("skipped", F.expr(_SKIPPED))
+    named = unsound.orderBy("skipped", "file_id").take(_FILES_NAMED)
+    if problems := [f"{file.file_name} {file.problem}" for file in named if not file.skipped]:
+        raise InputError("; ".join(problems))
+    if named:
+        names = ", ".join(file.file_name for file in named)
+        log.warning("Skipping %d import file(s) of no known format: %s", unsound.count(), names)
+    if exports.files.where("kind = 'imports' AND verdict = 'sound'").isEmpty():
+        raise InputError("the run has no CSV or XLSX import file")
+
+
 def _as_outreach(exports: Exports) -> Outreach:
     """The four inputs with their cells left as text, ordered by file and then by line."""
     row_no = F.expr("CAST(file_id AS decimal(19,0)) * 1000000000000000BD + line_no")

@@ -51,7 +51,8 @@ def locate(spark: SparkSession, paths: Paths) -> Listing:
     full_paths = {given: folder.full_path().rstrip("/") for given, folder in folders.items()}
     files = listed.join(_as_table(spark, full_paths, "folder", "full"), "folder", "left")
     files = files.selectExpr("file_id", "file_name", "full || '/' || below AS path")
-    return Listing(files, sorted(set(patterns) - {None}))
+    # Stored, the list has a known size, and Spark broadcasts it rather than shuffle the contents.
+    return Listing(materialize(files, "located-files"), sorted(set(patterns) - {None}))
 
 
 def visible_copy(spark: SparkSession, path: str, copy: str) -> str:

@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reachbook.errors import InputError
-from reachbook.sources.paths import MAX_COLUMNS, open_paths
+from reachbook.sources.paths import MAX_COLUMNS, WHOLE_FILE_BYTES, open_paths
 from reachbook.sources.pieces import cell_rows, file_facts, unreadable_files
 from reachbook.sources.workbook import DATE_MARK
 
@@ -39,16 +39,21 @@ def read_export(
     path: str,
     types: Mapping[str, str] | None = None,
     order_column: str | None = None,
+    whole_file_bytes: int = WHOLE_FILE_BYTES,
 ) -> DataFrame:
     """One CSV file, or a workbook's first sheet, with all its columns named and typed.
 
     A Spark type in ``types`` replaces the one inferred for that header. ``order_column`` names an
-    added column that numbers the data rows. A file that cannot be read is an ``InputError``.
+    added column that numbers the data rows. A file that cannot be read is an ``InputError``. A CSV
+    file of more than ``whole_file_bytes`` is read by many tasks.
     """
-    pieces = open_paths(spark, [path], mark_dates=True, reused=True)
+    pieces = open_paths(spark, [path], whole_file_bytes, mark_dates=True, reused=True)
     if bad := unreadable_files(pieces).first():
         raise InputError(f"{bad.file_name} {bad.problem}")
-    columns = _typed_columns(pieces, _cells(pieces)).orderBy("column_no").take(MAX_COLUMNS + 1)
+    # Where every header has a declared type, no cell needs to be looked at.
+    declared = F.lit(["", *(types or ())])
+    cells = _cells(pieces.where(F.array_size(F.array_except("header", declared)) > 0))
+    columns = _typed_columns(pieces, cells).orderBy("column_no").take(MAX_COLUMNS + 1)
     if len(columns) > MAX_COLUMNS:
         raise InputError(f"{path} has more than {MAX_COLUMNS} columns")
     inferred = {column.column_name: column.data_type for column in columns}

@@ -33,6 +33,11 @@ def test_report_and_its_error_message(run, tmp_path, capsys):
     assert "1.csv lacks the column(s) duration, response_value" in capsys.readouterr().err
     assert output.read_text() == files.REPORT
 
+    (tmp_path / "list.csv").write_text("\n".join(map(str, ["path", *imports])))
+    listed = ["--import-list", tmp_path / "list.csv", "--output", tmp_path / "parts"]
+    assert run("report", "--voice", voice, "--sms", sms, "--payment", payment, *listed) == 0
+    assert files.csv_folder_text(tmp_path / "parts") == files.REPORT
+
 
 def test_queries_are_listed_and_exported(run, odd_dir, tmp_path, capsys):
     assert run("queries") == 0

@@ -106,17 +106,20 @@ def test_both_readers_number_long_files_and_judge_bad_ones(spark, tmp_path, whol
     )
 
 
-@pytest.mark.parametrize("note", ["plain", 'two\nlines, "quoted"'])
+@pytest.mark.parametrize(("note", "listed"), [("plain", True), ('two\nlines, "quoted"', False)])
 def test_a_large_file_is_scanned_once_and_its_lines_stay_in_place(
-    spark, settings, tmp_path, monkeypatch, note
+    spark, settings, tmp_path, monkeypatch, note, listed
 ):
     monkeypatch.setattr(paths, "WHOLE_FILE_BYTES", 0)
     count, text = 100_000, io.StringIO()
     csv.writer(text).writerows([["n", "note"], *([n, note] for n in range(1, count + 1))])
-    written(tmp_path, {"large.csv": text.getvalue()})
+    files = written(tmp_path, {"large.csv": text.getvalue()})
     with settings({"spark.sql.files.maxPartitionBytes": "200k"}), steps_run(spark) as steps:
-        rows = paths.scan_csv(spark, str(tmp_path)).rows.drop("file_name")
-        assert_rows(rows, [(n, ["n", "note"], [str(n), note]) for n in range(1, count + 1)])
+        if listed:
+            pieces = paths.open_paths(spark, frame(spark, LISTED, enumerate(files)), 0, reused=True)
+        rows = cell_rows(pieces) if listed else paths.scan_csv(spark, str(tmp_path)).rows
+        expected = [(n, ["n", "note"], [str(n), note]) for n in range(1, count + 1)]
+        assert_rows(rows.select("line_no", "header", "cells"), expected)
 
     (scan,) = (step for step in steps if step.name == "Scan text")
     (body,) = (step for step in steps if "middle:binary" in step.description)
@@ -127,6 +130,17 @@ def test_a_large_file_is_scanned_once_and_its_lines_stay_in_place(
     assert any("EqualTo(first_line,0)" in step.description for step in steps)
 
 
+def test_a_large_file_is_never_loaded_whole_beside_smaller_ones(
+    spark, settings, tmp_path, monkeypatch
+):
+    monkeypatch.setattr(paths, "SMALL_FILE_BYTES", 4)
+    monkeypatch.setattr(paths, "WHOLE_FILE_BYTES", 5)
+    written(tmp_path, {"a.csv": "n\n1\n", "b.csv": "n\n22\n", "c.csv": "n\n333\n", "12:30.log": ""})
+    with settings({"spark.sql.sources.binaryFile.maxLength": 5}):
+        rows = paths.scan_csv(spark, str(tmp_path)).rows
+        assert_rows(rows.select("cells"), [[["1"]], [["22"]], [["333"]]])
+
+
 def test_only_the_pieces_of_bigger_files_are_shuffled(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(paths, "SMALL_FILE_BYTES", 4)
     small, bigger = written(tmp_path, {"small.csv": "a\n1\n", "bigger.csv": "a\n22\n"})
