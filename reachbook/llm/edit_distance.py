@@ -62,6 +62,23 @@ def infix_distances(patterns: Spans, texts: Spans) -> np.ndarray:
     return distances
 
 
+def packed_symbols(symbols: np.ndarray) -> np.ndarray:
+    """Entry ``n`` has the low bytes of the eight symbols before place ``n``, the first lowest."""
+    padded = np.pad(symbols.astype(np.uint8), 8)
+    return np.ndarray(len(symbols) + 9, "<u8", padded, strides=[1])
+
+
+def within_one_edit(patterns: np.ndarray, texts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """Whether packed texts start with packed patterns of up to seven symbols, but for one edit."""
+    used = (1 << 8 * lengths.astype(np.uint64)) - 1
+    differing = (patterns ^ texts) & used
+    agreeing_bits = np.bitwise_count(differing - 1 & ~differing) // 8 * 8
+    rest = used >> agreeing_bits << agreeing_bits
+    beyond = rest & rest << 8
+    inserted, deleted = (patterns ^ texts >> 8) & rest, (patterns ^ texts << 8) & beyond
+    return (differing & beyond == 0) | (inserted == 0) | (deleted == 0)
+
+
 def _last_row(pattern: Sequence, text: Sequence, skipping_costs: int) -> Iterator[int]:
     masks = {}
     for place, character in enumerate(pattern):

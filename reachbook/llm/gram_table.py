@@ -1,6 +1,7 @@
 """Finding very many short strings in a text at once, by their hashes in a few flat arrays."""
 
 from collections.abc import Collection, Iterator
+from itertools import pairwise
 
 import numpy as np
 
@@ -8,7 +9,7 @@ from reachbook.llm.arrays import offsets_from
 
 _ODD_MIXER = np.uint32(0x9E3779B1)
 _PLACES_PER_STEP = 1 << 20
-_HITS_PER_STEP = 1 << 18
+_HITS_PER_STEP = 1 << 15
 
 
 def gram_hashes(symbols: np.ndarray, lengths: Collection[int]) -> Iterator[tuple[int, np.ndarray]]:
@@ -42,10 +43,12 @@ class GramTable:
         """Every place with the number of every string that starts there, some at a time."""
         for places, firsts, counts in self._find(text):
             offsets = offsets_from(counts)
-            for start in range(0, offsets[-1], _HITS_PER_STEP):
-                nth = np.arange(start, min(start + _HITS_PER_STEP, offsets[-1]))
-                found = np.searchsorted(offsets, nth, "right") - 1
-                yield places[found], self._numbers[firsts[found] + nth - offsets[found]]
+            cuts = np.flatnonzero(np.diff(offsets[:-1] // _HITS_PER_STEP, prepend=-1, append=-1))
+            for start, end in pairwise(cuts):
+                some = slice(start, end)
+                skipped = np.repeat(firsts[some] - offsets[some], counts[some])
+                numbers = self._numbers[np.arange(offsets[start], offsets[end]) + skipped]
+                yield np.repeat(places[some], counts[some]), numbers
 
     def _find(self, text: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
         for _, hashes in gram_hashes(text, self._lengths):

@@ -18,19 +18,25 @@ import numpy as np
 
 from reachbook.llm.arrays import offsets_from, runs
 from reachbook.llm.characters import code_points
-from reachbook.llm.edit_distance import Spans, infix_distances, whole_distance
+from reachbook.llm.edit_distance import (
+    Spans,
+    infix_distances,
+    packed_symbols,
+    whole_distance,
+    within_one_edit,
+)
 from reachbook.llm.gram_table import GramTable, gram_hashes
 
 # These choose how the work is done, and never change a result.
 LONGEST_PIECE = 16
 NARROW_PIECES = range(3, 8)
-GROUP_SIZES = (2, 8)
-# Text is shared if a string of this length occurs this often, and once in so many characters.
-SHARED_LENGTH = 10
+GROUP_SIZES = (4, 12)
+# Text is shared if a string of it occurs this often, and once in so many characters for its length.
 SHARED_COUNT = 32
-SHARED_ONCE_IN = 50_000
+SHARED_ONCE_IN = {8: 1_000, 24: 200_000}
 
 _CODE_POINTS = 0x110000
+_HITS_PER_STEP = 1 << 18
 _NO_PIECES = np.zeros(0, int), 0
 
 # Where an item's pieces start among the symbols of all items, and their common length.
@@ -62,7 +68,9 @@ class ItemIndex:
         starts, ends = self._wide.starts, self._wide.ends
         gates = gated[self._wide.items] & shared[starts] & shared[ends - 1]
         self._gates = GramTable(self._symbols, starts[gates], (ends - starts)[gates])
-        self._reach = (np.diff(self._offsets) + self._budgets)[gated].max(initial=0)
+        items = self._wide.items[gates]
+        extents = starts[gates] - self._offsets[items], self._offsets[items + 1] - starts[gates]
+        self._reach = [(extent + self._budgets[items]).max(initial=0) for extent in extents]
         self._wide.look_for(self._symbols, ~gates)
         self._narrow.look_for(self._symbols, gated[self._narrow.items])
 
@@ -91,12 +99,31 @@ class ItemIndex:
         return table[code_points("".join(spaced))], offsets_from(list(map(len, spaced)))
 
     def _hits(self, text: np.ndarray) -> Iterator[tuple["_Pieces", np.ndarray, np.ndarray]]:
-        for places, numbers in self._wide.hits(text):
-            yield self._wide, places, numbers
+        yield from self._paired(self._wide, text, self._wide.hits(text))
         if len(gates := self._gates.places(text)):
-            near = np.flatnonzero(_covered(gates - self._reach, gates + self._reach, len(text)))
-            for places, numbers in self._narrow.hits(text[near]):
-                yield self._narrow, near[places], numbers
+            before, after = self._reach
+            near = np.flatnonzero(_covered(gates - before, gates + after, len(text)))
+            hits = ((near[places], numbers) for places, numbers in self._narrow.hits(text[near]))
+            yield from self._paired(self._narrow, text, hits)
+
+    def _paired(
+        self, pieces: "_Pieces", text: np.ndarray, hits: Iterator[tuple[np.ndarray, np.ndarray]]
+    ) -> Iterator[tuple["_Pieces", np.ndarray, np.ndarray]]:
+        """Gather the hits whose group of two may be there. This takes a few bit operations each."""
+        packed_items, packed_text, held = packed_symbols(self._symbols), packed_symbols(text), []
+        for places, numbers in hits:
+            starts, sides = pieces.starts[numbers], pieces.sides[numbers]
+            lengths = pieces.ends[numbers] - starts
+            steps = (lengths + 8) * (sides > 0)
+            beside = packed_items[starts + steps], packed_text[places + steps]
+            outwards = (np.where(sides < 0, symbols.byteswap(), symbols) for symbols in beside)
+            passed = within_one_edit(*outwards, np.minimum(lengths, 7) * abs(sides))
+            held.append([places[passed], numbers[passed]])
+            if sum(len(some) for some, _ in held) >= _HITS_PER_STEP:
+                yield pieces, *np.hstack(held)
+                held = []
+        if held:
+            yield pieces, *np.hstack(held)
 
     def _group_occurs(
         self, pieces: "_Pieces", size: int, text: np.ndarray, *hits: np.ndarray
@@ -104,10 +131,13 @@ class ItemIndex:
         """Whether the group of each piece that was hit is there too, with few enough errors."""
         places, numbers = hits
         first, last = pieces.groups(numbers, size)
+        begins = places - pieces.starts[numbers] + pieces.starts[first]
+        # Where a group is there unchanged, all its pieces were hit. It is compared only once.
+        _, once, each = np.unique(begins << 32 | first, return_index=True, return_inverse=True)
+        first, last, begins = first[once], last[once], begins[once]
         starts, ends, errors = pieces.starts[first], pieces.ends[last], last - first
-        shifts = places - pieces.starts[numbers]
-        windows = Spans(text, (starts + shifts - errors).clip(0), ends + shifts + errors)
-        return infix_distances(Spans(self._symbols, starts, ends), windows) <= errors
+        windows = Spans(text, (begins - errors).clip(0), begins + ends - starts + errors)
+        return (infix_distances(Spans(self._symbols, starts, ends), windows) <= errors)[each]
 
     def _matches(
         self, text: np.ndarray, offsets: np.ndarray, *candidates: np.ndarray
@@ -115,7 +145,8 @@ class ItemIndex:
         """Row, item and distance of the candidates that hold. Close shifts share one window."""
         rows, items, shifts = candidates
         shifts = shifts - shifts % (self._budgets[items] + 1)
-        rows, items, shifts = np.unique([rows, items, shifts], axis=1)
+        ordered = np.array([rows, items, shifts])[:, np.lexsort([shifts, rows << 32 | items])]
+        rows, items, shifts = ordered[:, np.diff(ordered, prepend=-1).any(axis=0)]
         patterns = Spans(self._symbols, self._offsets[items], self._offsets[items + 1])
         budgets, bounds = self._budgets[items], (offsets[rows], offsets[rows + 1])
         if self._whole:
@@ -129,7 +160,10 @@ class ItemIndex:
 
 
 class _Pieces:
-    """The ``starts``, ``ends`` and ``items`` of the pieces of one cut for each item."""
+    """The ``starts``, ``ends`` and ``items`` of the pieces of one cut for each item.
+
+    ``sides`` tells where the other of a piece's pair lies: 1 after it, -1 before, 0 for none.
+    """
 
     def __init__(self, cuts: Sequence[Cut]):
         counts = [len(starts) for starts, _ in cuts]
@@ -137,6 +171,8 @@ class _Pieces:
         self.items = np.repeat(np.arange(len(cuts), dtype=np.int32), counts)
         self.starts = np.concatenate([starts for starts, _ in (_NO_PIECES, *cuts)], dtype=np.int32)
         self.ends = self.starts + np.array([length for _, length in cuts], np.int32)[self.items]
+        nth = np.arange(len(self.items)) - self._firsts[self.items]
+        self.sides = np.where(nth % 2, -1, nth + 1 < np.repeat(counts, counts)).astype(np.int8)
 
     def look_for(self, symbols: np.ndarray, chosen: np.ndarray) -> None:
         """Choose the pieces that ``hits`` reports."""
@@ -148,10 +184,11 @@ class _Pieces:
         return ((places, self._chosen[numbers]) for places, numbers in self._table.hits(text))
 
     def groups(self, numbers: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
-        """The first and last piece of the groups of a size that some pieces are in."""
-        items = self.items[numbers]
-        first = numbers - (numbers - self._firsts[items]) % size
-        return first, np.minimum(first + size, self._firsts[items + 1]) - 1
+        """The first and last piece of some pieces' groups. An item's last group takes the rest."""
+        lowest, end = self._firsts[self.items[numbers]], self._firsts[self.items[numbers] + 1]
+        final = lowest + np.maximum((end - lowest) // size - 1, 0) * size
+        first = np.minimum(numbers - (numbers - lowest) % size, final)
+        return first, np.where(first == final, end, first + size) - 1
 
 
 def _cut(starts: np.ndarray, ends: np.ndarray, count: int) -> Cut:
@@ -166,14 +203,13 @@ def _cut(starts: np.ndarray, ends: np.ndarray, count: int) -> Cut:
 
 def _shared_places(symbols: np.ndarray) -> np.ndarray:
     """Whether each symbol lies in a string that the items have far too often for chance."""
-    ((_, hashes),) = gram_hashes(symbols, [SHARED_LENGTH])
-    often, ascending = max(SHARED_COUNT, len(symbols) // SHARED_ONCE_IN), np.sort(hashes)
-    common = np.unique(ascending[often:][ascending[often:] == ascending[:-often]])
-    begins, shared = np.zeros(len(hashes), bool), np.zeros(len(symbols), bool)
-    if len(common):
-        begins = common.take(np.searchsorted(common, hashes), mode="clip") == hashes
-    for step in range(SHARED_LENGTH):
-        shared[step : step + len(begins)] |= begins
+    shared = np.zeros(len(symbols), bool)
+    for length, hashes in gram_hashes(symbols, SHARED_ONCE_IN):
+        often, in_order = max(SHARED_COUNT, len(symbols) // SHARED_ONCE_IN[length]), np.sort(hashes)
+        if len(common := np.unique(in_order[often:][in_order[often:] == in_order[:-often]])):
+            begins = common.take(np.searchsorted(common, hashes), mode="clip") == hashes
+            for step in range(length):
+                shared[step : step + len(begins)] |= begins
     return shared
 
 

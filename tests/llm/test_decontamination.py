@@ -1,5 +1,6 @@
 """Benchmark matching, against the textbook dynamic programme."""
 
+import itertools
 import random
 import re
 
@@ -9,7 +10,14 @@ import pytest
 from reachbook.llm import decontamination, item_index, queries
 from reachbook.llm.arrays import offsets_from
 from reachbook.llm.decontamination import drop_contaminated, find_leaks
-from reachbook.llm.edit_distance import Spans, infix_distance, infix_distances, whole_distance
+from reachbook.llm.edit_distance import (
+    Spans,
+    infix_distance,
+    infix_distances,
+    packed_symbols,
+    whole_distance,
+    within_one_edit,
+)
 from reachbook.llm.item_index import ItemIndex
 from tests.llm.corpus import LONG_TEXT, numbered, plan_of, prose
 from tests.support.by_hand import edit_distance
@@ -66,6 +74,15 @@ def test_many_patterns_side_by_side_give_the_same_distances(alphabet):
     assert infix_distances(patterns, texts).tolist() == expected
 
 
+def test_packed_symbols_tell_whether_one_edit_is_enough():
+    words = [word for size in range(1, 6) for word in itertools.product((1, 2), repeat=size)]
+    cases = list(itertools.product(words, itertools.product((1, 2), repeat=6)))
+    patterns, texts = (np.array([packed_symbols(np.array(s))[8] for s in at]) for at in zip(*cases))
+    expected = [min(whole_distance(p, text[:end]) for end in range(7)) <= 1 for p, text in cases]
+    lengths = np.array([len(pattern) for pattern, _ in cases])
+    assert within_one_edit(patterns, texts, lengths).tolist() == expected
+
+
 @pytest.mark.parametrize("error_rate", [0, 0.01, 0.1, 0.25])
 def test_pieces_miss_no_match_within_the_budget(error_rate):
     draw = random.Random(2)
