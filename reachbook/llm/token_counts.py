@@ -25,7 +25,7 @@ from reachbook.llm.batches import id_and_text, sliced
 from reachbook.llm.bpe import ByteTokenizer
 from reachbook.llm.ranking import among_commonest
 from reachbook.operators.columns import union_by_name
-from reachbook.operators.joins import salted_lookup
+from reachbook.operators.joins import LOOKUP_ROWS_PER_SLICE, salted_lookup
 from reachbook.workspace import materialize
 
 # Together these bound the table that is sent to every task at 10 MB.
@@ -47,8 +47,9 @@ def count_tokens(
     common = vocabulary.where(is_common).select("pre_token", "pieces").toArrow()
     terms = materialize(_terms(docs, tokenizer, common), "pre-token-frequencies")
     others = vocabulary.where(~is_common).withColumnRenamed("occurrences", "count")
+    hot = others.where(F.col("count") > LOOKUP_ROWS_PER_SLICE)
     rare = salted_lookup(
-        terms.where("pre_token IS NOT NULL"), others, ["pre_token"], row_id=["row"], sizes=others
+        terms.where("pre_token IS NOT NULL"), others, ["pre_token"], row_id=["row"], sizes=hot
     ).selectExpr("row", "frequency * pieces AS n_tokens")
     started = terms.where("pre_token IS NULL").select("row", "doc_id", "n_bytes", "n_tokens")
     return (
