@@ -13,6 +13,7 @@ from reachbook.llm import queries
 from reachbook.llm.logistic import LinearModel
 from reachbook.llm.url_filter import FEATURE_SLOTS, UrlRule, judge_urls, train_url_model
 from reachbook.llm.url_labels import starter_labels
+from reachbook.workspace import materialize
 from tests.llm.corpus import plan_of, prose
 from tests.support.compare import assert_rows, dicts, frame, stored_rows
 
@@ -121,5 +122,5 @@ def test_the_starter_labels_carry_over_to_held_out_hosts(spark):
     labels, held_out = starter_labels(spark), "crc32(parse_url(url, 'HOST')) % 4 = 0"
     model = train_url_model(labels.where(f"NOT {held_out}"))
     unseen = labels.where(held_out).selectExpr("blocked AS page_id", "url")
-    judged = dicts(judge_urls(unseen, model))
+    judged = dicts(judge_urls(materialize(unseen, "pages"), model))
     assert np.mean([(row["verdict"] == "block") == row["page_id"] for row in judged]) > 0.9
