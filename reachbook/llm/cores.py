@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from reachbook.llm.shingles import overlaps, shingle_sets
 from reachbook.llm.tiles import Links, blocks_for, smallest_connected
-from reachbook.operators.joins import lookup, salted_lookup
+from reachbook.operators.joins import lookup
 from reachbook.session import shuffle_partitions
 from reachbook.workspace import materialize
 
@@ -64,11 +64,12 @@ def mark_cores(
         inside = rule(sets[:anchors], sets[anchors:], threshold)
         return block.select(["set_id", "core"])[anchors:].filter(inside)
 
-    homes = materialize(_homes(members), "core-homes")
-    if homes.isEmpty():
+    homes = members.withColumn("core", F.array_min("leaders"))
+    sizes = materialize(_large_homes(homes), "core-sizes")
+    if sizes.isEmpty():
         return without_cores(members)
-    housed = members.join(homes, "set_id").join(texts, "text_hash")
-    housed = materialize(housed.select("core", "set_id", "n_bytes", "text"), "large-groups")
+    housed = lookup(homes, sizes, ["core"]).join(texts, "text_hash")
+    housed = materialize(housed.select("core", "blocks", "set_id", "text"), "large-groups")
     cores = (
         _blocks_with_anchors(housed)
         .repartition(shuffle_partitions(members.sparkSession), "core", "block")
@@ -90,31 +91,18 @@ def core_tallies(members: DataFrame) -> DataFrame:
     return lookup(inside, totals, ["core"]).selectExpr("set_id", "root", "n - copies AS links")
 
 
-def _homes(members: DataFrame) -> DataFrame:
-    """The ``core`` that each set of a large group tries for: that of its group with most leaves."""
-    seats = members.withColumn("leader", F.explode(F.array_distinct("leaders")))
-    groups = seats.groupBy("leader").agg(
-        F.expr("sum(size(filter(leaders, other -> other = leader))) AS leaves"),
-        blocks_for(F.count("*"), F.sum("n_bytes")).alias("blocks"),
-    )
-    large = groups.where(F.col("blocks") > CORE_BLOCKS)
-    return (
-        lookup(seats.select("set_id", "leader"), large, ["leader"])
-        .groupBy("set_id")
-        .agg(F.max(F.struct("leaves", "leader"))["leader"].alias("core"))
-    )
+def _large_homes(homes: DataFrame) -> DataFrame:
+    """Each ``core`` that many sets try for, named by their smallest leader, and its ``blocks``."""
+    blocks = blocks_for(F.count("*"), F.sum("n_bytes")).alias("blocks")
+    return homes.groupBy("core").agg(blocks).where(F.col("blocks") > CORE_BLOCKS)
 
 
 def _blocks_with_anchors(housed: DataFrame) -> DataFrame:
     """Deal the sets that try for a core into blocks, and repeat the first few in every block."""
-    sizes = housed.groupBy("core").agg(
-        F.count("*").alias("count"), blocks_for(F.count("*"), F.sum("n_bytes")).alias("blocks")
-    )
-    dealt = salted_lookup(housed, sizes, ["core"], row_id=["set_id"], sizes=sizes)
     rank = F.row_number().over(Window.partitionBy("core").orderBy("set_id"))
     # Spark applies a limit on the rank in each task before the shuffle, so no group gathers.
-    anchors = housed.withColumn("rank", rank).where(F.col("rank") <= ANCHORS).join(sizes, "core")
+    anchors = housed.withColumn("rank", rank).where(F.col("rank") <= ANCHORS)
     kept = "core", "set_id", "text"
-    return dealt.selectExpr(*kept, "pmod(xxhash64(set_id), blocks) block", "false anchor").union(
+    return housed.selectExpr(*kept, "pmod(xxhash64(set_id), blocks) block", "false anchor").union(
         anchors.selectExpr(*kept, "explode(sequence(0, blocks - 1)) block", "true anchor")
     )

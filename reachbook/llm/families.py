@@ -2,7 +2,8 @@
 
 A family of near copies has a large node in every tree, under many different leaders, and countless
 small ones. Verified apart, each of these groups would ship the family's texts again. So a group
-takes the name of the one that is *home* to half of its sets, a set's home being its largest group.
+takes the name of the *home* of half of its sets. A set's home is its smallest leader, which most of
+a family share, since a node is led by the smallest set below it.
 
 Sets with one leader in a tree still have one afterwards, so no candidate pair is lost.
 """
@@ -17,20 +18,13 @@ from reachbook.workspace import materialize
 def merge_overlapping(members: DataFrame) -> DataFrame:
     """Rename the ``leaders`` of each ``set_id``, so that a family has one."""
     members = materialize(members, "neighbourhoods")
-    seats = members.select("set_id", F.explode(F.array_distinct("leaders")).alias("leader"))
-    groups = F.collect_list(F.struct("count", "leader")).alias("groups")
-    joined = lookup(seats, seats.groupBy("leader").count().where("count > 1"), ["leader"])
-    votes = materialize(
-        joined.groupBy("set_id")
-        .agg(groups)
-        .selectExpr("explode(groups.leader) AS leader", "array_max(groups).leader AS home")
-        .groupBy("leader", "home")
-        .count(),
-        "group-votes",
+    seats = members.selectExpr(
+        "set_id", "array_min(leaders) AS home", "explode(array_distinct(leaders)) AS leader"
     )
-    # A family's lesser homes first merge into its main one, and their votes go with them.
-    moved = lookup(votes, _majorities(votes).toDF("home", "name"), ["home"], "left")
-    names = _majorities(moved.withColumn("home", F.coalesce("name", "home")))
+    # A family's lesser homes hand their votes to the commonest home in their own group.
+    commonest = seats.groupBy("leader").agg(F.mode("home", deterministic=True)).toDF("home", "main")
+    handed = lookup(seats, materialize(commonest.where("main < home"), "homes"), ["home"], "left")
+    names = materialize(_majorities(handed.withColumn("home", F.coalesce("main", "home"))), "names")
     renamed = lookup(seats, names, ["leader"]).groupBy("set_id").agg(
         F.map_from_entries(F.collect_list(F.struct("leader", "name"))).alias("names")
     )
@@ -39,13 +33,13 @@ def merge_overlapping(members: DataFrame) -> DataFrame:
     )
 
 
-def _majorities(votes: DataFrame) -> DataFrame:
+def _majorities(seats: DataFrame) -> DataFrame:
     """Each ``leader`` whose group has another home for half of its sets, with that as ``name``."""
     return (
-        votes.groupBy("leader", "home")
-        .agg(F.sum("count").alias("sets"))
+        seats.groupBy("leader", "home")
+        .count()
         .groupBy("leader")
-        .agg(F.max(F.struct("sets", "home")).alias("most"), F.sum("sets").alias("sets"))
-        .where("2 * most.sets >= sets AND most.home != leader")
+        .agg(F.max(F.struct("count", "home")).alias("most"), F.sum("count").alias("sets"))
+        .where("2 * most.count >= sets AND most.home != leader")
         .selectExpr("leader", "most.home AS name")
     )
