@@ -53,10 +53,12 @@ _LETTER_SYMBOLS = {letter: symbol for symbol, letter in enumerate(string.ascii_l
 
 _SIGNS = re.escape("".join(LOOK_ALIKES))
 _GAP = rf"[^\pL\pM\pN{_SIGNS}]+"
-# Spans with a look-alike by a letter, with a gap between a letter and more, or with several gaps.
+_LEET = f"[{re.escape(''.join(LOOK_ALIKES).replace('*', ''))}]"
+# Spans with a look-alike by a letter, with stars or a gap between letters, or with several gaps.
 _SIGNS_OR_GAPS = "|".join([
-    rf"\pL(?:{_GAP})?[{_SIGNS}]|[{_SIGNS}](?:{_GAP})?\pL",
-    rf"\pL{_GAP}\pL|[{_SIGNS}]{_GAP}[{_SIGNS}]{_GAP}[{_SIGNS}]",
+    rf"\pL{_LEET}|{_LEET}\pL",
+    rf"\pL(?:{_GAP}|\*)+\pL",
+    rf"(?:[\pL{_SIGNS}]{_GAP}){{2}}[\pL{_SIGNS}]",
 ])
 
 
