@@ -44,7 +44,7 @@ def collocations_by_hand(rows, min_count=30, max_words=4):
 def chatter():
     draw = random.Random(1)
     words = ["a", "A", "b", "É", "é", "c d", "🙂", "w" * 60, "new york city", "la la la la la"]
-    words += [f"rare{n}" for n in range(30)]
+    words += [f"rare\0{n}" for n in range(30)]
     gaps = [" "] * 20 + ["\t", "  ", ". ", ",", "\n", "\v", "?"]
     for _ in range(400):
         chosen = draw.choices(words, [9] * 10 + [1] * 30, k=draw.randrange(40))
