@@ -84,20 +84,12 @@ class Location:
 
     def children(self) -> list[str]:
         """The full paths of a folder's entries, sorted. A folder that is not there has none."""
-        if not self.is_folder():
-            return []
-        # The paths are joined in the JVM, since fetching them one by one takes a millisecond each.
-        jvm = self._spark._jvm
-        paths = self._hadoop("fs.FileUtil").stat2Paths(self._system.listStatus(self._path))
-        objects = self._spark.sparkContext._gateway.new_array(jvm.Object, len(paths))
-        jvm.System.arraycopy(paths, 0, objects, 0, len(paths))
-        joined = self._hadoop("util.StringUtils").join("\0", jvm.java.util.Arrays.asList(objects))
-        return sorted(joined.split("\0")) if joined else []
+        return self._paths_of(self._system.listStatus(self._path)) if self.is_folder() else []
 
     def hidden_children(self) -> list[str]:
         """The full paths of the entries of a folder whose names start with ``_`` or ``.``."""
         try:
-            return [entry.getPath().toString() for entry in self._glob("[_.]*")]
+            return self._paths_of(self._glob("[_.]*"))
         except IllegalArgumentException:
             return [path for path in self.children() if path.rpartition("/")[2][0] in "_."]
 
@@ -168,6 +160,17 @@ class Location:
         glob = self._hadoop("fs.Path")(f"{literal_path(self.full_path())}/{pattern}")
         return self._system.globStatus(glob) or []
 
+    def _paths_of(self, entries) -> list[str]:
+        """The paths are joined in the JVM, as fetching them one by one takes a millisecond each."""
+        if not entries:
+            return []
+        jvm = self._spark._jvm
+        paths = self._hadoop("fs.FileUtil").stat2Paths(entries)
+        objects = self._spark.sparkContext._gateway.new_array(jvm.Object, len(paths))
+        jvm.System.arraycopy(paths, 0, objects, 0, len(paths))
+        joined = self._hadoop("util.StringUtils").join("\0", jvm.java.util.Arrays.asList(objects))
+        return sorted(joined.split("\0"))
+
     def _new_draft(self):
         return self._hadoop("fs.Path")(self._path.getParent(), f".draft-{uuid4().hex}")
 

@@ -19,8 +19,9 @@ from reachbook.concurrency import side_by_side
 from reachbook.errors import InputError
 from reachbook.filesystem import Location, literal_path
 from reachbook.operators.columns import require_columns
+from reachbook.sources.hidden import copy_into_view, is_hidden
 from reachbook.sources.pieces import file_format
-from reachbook.workspace import materialize, new_folder
+from reachbook.workspace import materialize
 
 # Beyond this many folders, patterns start higher up and have wildcards for the folders between.
 MAX_PATTERNS = 1_000
@@ -55,14 +56,6 @@ def locate(spark: SparkSession, paths: Paths) -> Listing:
     return Listing(materialize(files, "located-files"), sorted(set(patterns) - {None}))
 
 
-def visible_copy(spark: SparkSession, path: str, copy: str) -> str:
-    """Spark passes over a name that starts with ``_`` or ``.``, so it has to scan a copy."""
-    source, target = Location(spark, path), Location(spark, copy)
-    if source.is_file():
-        target.publish(copies=[source])
-    return target.full_path()
-
-
 def _numbered(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
     if not paths:
         raise InputError("no files are listed")
@@ -84,17 +77,13 @@ def _checked(paths: DataFrame) -> DataFrame:
 
 
 def _with_visible_copies(listed: DataFrame) -> DataFrame:
-    spark = listed.sparkSession
-    hidden = listed.where(F.col("path").rlike(r"(\A|/)[_.][^/]*\z")).select("path")
+    path = F.col("path")
+    hidden = listed.where(is_hidden(path))
     if hidden.isEmpty():
         return listed
-    folder = new_folder(spark, "visible")
-    copies = {
-        path: visible_copy(spark, path, f"{folder}/{number}.{path.rpartition('.')[2]}")
-        for number, (path,) in enumerate(hidden.distinct().toLocalIterator())
-    }
-    copied = listed.join(_as_table(spark, copies, "path", "copy"), "path", "left")
-    return copied.withColumn("path", F.coalesce("copy", "path")).drop("copy")
+    name = F.concat_ws(".", F.sha2(path, 256), F.substring_index(path, ".", -1))
+    copy = F.concat(F.lit(f"{copy_into_view(hidden, name)}/"), name)
+    return listed.withColumn("path", F.when(is_hidden(path), copy).otherwise(path))
 
 
 def _grouped(listed: DataFrame) -> tuple[DataFrame, list[Row]]:

@@ -18,7 +18,16 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reachbook.errors import InputError
-from reachbook.sources.paths import MAX_COLUMNS, WHOLE_FILE_BYTES, open_paths
+from reachbook.sources.listing import Paths
+from reachbook.sources.paths import (
+    MAX_COLUMNS,
+    WHOLE_FILE_BYTES,
+    FolderScan,
+    all_headers,
+    distinct_names,
+    open_paths,
+    stack_pieces,
+)
 from reachbook.sources.pieces import cell_rows, file_facts, unreadable_files
 from reachbook.sources.workbook import DATE_MARK
 
@@ -45,7 +54,8 @@ def read_export(
 
     A Spark type in ``types`` replaces the one inferred for that header. ``order_column`` names an
     added column that numbers the data rows. A file that cannot be read is an ``InputError``. A CSV
-    file of more than ``whole_file_bytes`` is read by many tasks.
+    file of more than ``whole_file_bytes`` is read by many tasks. Headers that clash with each other
+    or with ``order_column`` get ``distinct_names``.
     """
     pieces = open_paths(spark, [path], whole_file_bytes, mark_dates=True, reused=True)
     if bad := unreadable_files(pieces).first():
@@ -59,12 +69,32 @@ def read_export(
     inferred = {column.column_name: column.data_type for column in columns}
     if unknown := sorted(set(types or ()) - set(inferred)):
         raise InputError(f"{path} lacks the column(s) {', '.join(unknown)}")
+    added = [order_column] if order_column else []
+    names, chosen = distinct_names(inferred, added), {**inferred, **(types or {})}
     typed = (
         _unmarked(F.get("cells", column.column_no - 1)).cast(data_type).alias(name)
-        for column, (name, data_type) in zip(columns, {**inferred, **(types or {})}.items())
+        for column, name, data_type in zip(columns, names, chosen.values())
     )
-    order = [F.col("line_no").alias(order_column)] if order_column else []
-    return cell_rows(pieces).select(*order, *typed)
+    return cell_rows(pieces).select(*map(F.col("line_no").alias, added), *typed)
+
+
+def read_exports(
+    spark: SparkSession,
+    paths: Paths,
+    types: Mapping[str, str] | None = None,
+    whole_file_bytes: int = WHOLE_FILE_BYTES,
+) -> FolderScan:
+    """Like ``paths.stack_readable``, but a column not in ``types`` is typed by its cells.
+
+    All files count together. The cells of a file without some column are missing, so whole numbers
+    in the others become ``double``. Declare long keys as ``string`` to keep all their digits.
+    """
+    pieces = open_paths(spark, paths, whole_file_bytes, mark_dates=True, reused=True)
+    pieces = pieces.withColumn("header", F.transform("header", _unmarked))
+    headers, chosen = list(filter(None, all_headers(pieces))), dict(types or {})
+    if set(headers) - set(chosen):
+        chosen = _common_types(pieces) | chosen
+    return stack_pieces(pieces, {header: chosen[header] for header in headers}, _unmarked)
 
 
 def column_profiles(pieces: DataFrame) -> DataFrame:
@@ -82,6 +112,15 @@ def column_profiles(pieces: DataFrame) -> DataFrame:
     )
 
 
+def _common_types(pieces: DataFrame) -> dict[str, str]:
+    """Each header's type over all files. Cells are counted where they lie, and only counts move."""
+    (data_rows,) = file_facts(pieces).agg(F.sum("data_rows")).first()
+    columns = _typed_columns(pieces, _cells(pieces))
+    counts = (F.sum(count).alias(count) for count in columns.columns if count.endswith("_cells"))
+    totals = columns.groupBy("column_name").agg(*counts).withColumn("data_rows", F.lit(data_rows))
+    return dict(totals.select("column_name", F.expr(_TYPE)).collect())
+
+
 def _cells(pieces: DataFrame) -> DataFrame:
     """Each cell that is there, with a ``count`` of 1."""
     cells = cell_rows(pieces).select("file_id", "format", F.posexplode("cells").alias("at", "cell"))
