@@ -21,7 +21,7 @@ from pyspark.sql.types import StructType
 
 from reachbook.llm.octopus import ARITY, expand_proofs, missing_nodes, width_above
 from reachbook.llm.ranking import with_rank
-from reachbook.operators.columns import require_columns, union_by_name
+from reachbook.operators.columns import require_columns, union_by_name, without_nulls
 from reachbook.operators.joins import lookup, salted_lookup
 from reachbook.operators.running import running
 from reachbook.session import shuffle_partitions
@@ -60,9 +60,9 @@ def write_manifest(docs: DataFrame, folder: str, fields: Sequence[str] = FIELDS)
     """
     require_columns(docs, ["doc_id", "source", *fields], "documents")
     hashed = docs.select("doc_id", "source", leaf_digest(fields).alias("leaf"))
-    hashed = materialize(hashed, "leaf-digests")
-    trees = materialize(_trees(hashed), "trees")
-    ranked = with_rank(hashed, ["source"], ["doc_id", "leaf"], "position")
+    stored = _stored_apart(hashed, "leaf-digests")
+    trees = materialize(_trees(stored), "trees")
+    ranked = with_rank(stored, ["source"], ["doc_id", "leaf", "row"], "position")
     placed = salted_lookup(ranked, trees, ["source"], row_id=["position"], sizes=trees).selectExpr(
         *hashed.columns, "tree", "count AS width", "position", "leaves_before + position AS place"
     )
@@ -111,14 +111,10 @@ class Manifest:
         """Check each row of a copy of the corpus, or of a part of it, against its id's leaf.
 
         Beside the columns of ``prove`` come ``folded_root``, which the row as it is now leads to,
-        and ``verified``. A row for which the manifest has no leaf left has nulls, and fails. Rows
-        with one id pair off in the order of their digests, so a change to one may fail the others.
+        and ``verified``. A row for which the manifest has no leaf left has nulls, and fails. Among
+        rows with one id, the unchanged get their own leaves first, so only a changed one fails.
         """
-        presented = docs.select("doc_id", leaf_digest(self._fields).alias("presented"))
-        presented = with_rank(materialize(presented, "presented"), ["doc_id"], ["presented"], "nth")
-        leaves = with_rank(self.leaves, ["doc_id"], ["leaf", "place"], "nth")
-        paired = lookup(presented, leaves, ["doc_id", "nth"], "left").drop("nth")
-        paired = materialize(paired, "paired-leaves")
+        paired = self._paired(docs).drop("row")
         proved = self.prove(paired.where("leaf IS NOT NULL"))
         return (
             union_by_name([proved, paired.where("leaf IS NULL").select("doc_id")])
@@ -127,6 +123,45 @@ class Manifest:
             .drop("presented")
         )
 
+    def missing(self, docs: DataFrame) -> DataFrame:
+        """The ``doc_id``, ``source`` and ``leaf`` of each row that a copy of the corpus has lost.
+
+        A copy is complete and unchanged if nothing is missing and ``verify`` passes all its rows.
+        """
+        claimed = without_nulls(self._paired(docs), "place")
+        return self.leaves.join(claimed, "place", "anti").select("doc_id", "source", "leaf")
+
+    def _paired(self, docs: DataFrame) -> DataFrame:
+        """Each row's digest as ``presented``, with the columns of a leaf of its own or nulls."""
+        presented = docs.select("doc_id", leaf_digest(self._fields).alias("presented"))
+        presented = _stored_apart(presented, "presented")
+        if not _repeats_an_id(presented, self.leaves):
+            return materialize(lookup(presented, self.leaves, ["doc_id"], "left"), "paired-leaves")
+        expected = self.leaves.withColumn("presented", F.col("leaf"))
+        by_digest = _pair_off(presented, expected, ["doc_id", "presented"])
+        unchanged = without_nulls(by_digest, "place")
+        changed = by_digest.where("place IS NULL").select(*presented.columns)
+        spare = self.leaves.join(unchanged, "place", "anti")
+        return unchanged.unionByName(_pair_off(changed, spare, ["doc_id"]))
+
+
+def _stored_apart(rows: DataFrame, label: str) -> DataFrame:
+    """Store rows with a ``row`` number, by which even a flood of copies can be cut into blocks."""
+    return materialize(rows.withColumn("row", F.monotonically_increasing_id()), label)
+
+
+def _repeats_an_id(*tables: DataFrame) -> bool:
+    ids = [table.select("doc_id", F.lit(at).alias("side")) for at, table in enumerate(tables)]
+    return union_by_name(ids).groupBy("doc_id", "side").count().where("count > 1").count() > 0
+
+
+def _pair_off(presented: DataFrame, leaves: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Give each key's rows its leaves, both in the order of their digests, while any are left."""
+    presented = with_rank(presented, keys, ["presented", "row"], "nth")
+    leaves = with_rank(leaves, keys, ["leaf", "place"], "nth")
+    paired = lookup(presented, leaves, [*keys, "nth"], "left").drop("nth")
+    return materialize(paired, "paired-leaves")
+
 
 def _trees(hashed: DataFrame) -> DataFrame:
     """Each source's ``count`` of leaves, its number as ``tree``, and the ``leaves_before`` it."""

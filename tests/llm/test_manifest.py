@@ -116,3 +116,15 @@ def test_scattered_rows_are_proved_from_a_stored_manifest(spark, sample_dir, tmp
     by_hand = audit_by_hand(stored_rows(sample_dir, "documents"))
     expected = [row[:4] for row in by_hand if row[0] % 37 == 0]
     assert_rows(proofs.select("doc_id", "leaf", "subroot", fold_proof("leaf")), expected)
+
+
+def test_among_rows_with_one_id_only_the_changed_fail_and_the_lost_are_named(spark, tmp_path):
+    kept = [(7, f"text {n}") for n in range(12)] + [(None, "copy")] * 40
+    original = documents(spark, [*kept, (7, "a"), (7, "b"), (None, "copy"), (8, "lost")])
+    manifest = write_manifest(original, str(tmp_path / "manifest"))
+    # Deliberately corrupted: two texts are changed, and the last two rows are gone.
+    copy = documents(spark, [*kept, (7, "A"), (7, "B")])
+    *present, repeated, lost = map(leaf_by_hand, dicts(original))
+    expected = [(leaf, at < len(kept)) for at, leaf in enumerate(present)]
+    assert_rows(manifest.verify(copy).select("leaf", "verified"), expected)
+    assert_rows(manifest.missing(copy), [(None, None, repeated), (8, None, lost)])
