@@ -14,7 +14,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reachbook.llm.arrays import lists
@@ -31,9 +31,9 @@ from reachbook.llm.families import merge_overlapping
 from reachbook.llm.forest import Forest, neighbourhoods, trie_paths
 from reachbook.llm.shingles import shingle_sets
 from reachbook.llm.stars import flatten_to_stars
+from reachbook.llm.survivors import precedence, survivors
 from reachbook.llm.tiles import Links, seat, smallest_connected, verify_tiles
 from reachbook.operators.joins import lookup, salted_lookup
-from reachbook.operators.picks import first_per_key
 from reachbook.operators.sieve import sieve
 from reachbook.workspace import materialize
 
@@ -94,12 +94,7 @@ class JaccardJoin:
             .selectExpr("text_hash", "text_hash != first.text_hash AS loses"),
             "contested-texts",
         )
-        rows = self._docs.select(text_hash(), F.struct("*").alias("row"))
-        keys = contested.select("text_hash")
-        order = F.isnull("row.doc_id"), "row.doc_id", F.xxhash64(F.col("row").cast("string"))
-        firsts = first_per_key(sieve(rows, keys), ["text_hash"], order)
-        winners = firsts.join(contested.where("loses"), "text_hash", "anti")
-        return sieve(rows, keys, "anti").unionByName(winners).select("row.*")
+        return survivors(self._docs, contested)
 
     def _verify(self, members: DataFrame, report, schema: str) -> DataFrame:
         seats = seat(members, self._texts, self._threshold, self._words)
@@ -119,21 +114,17 @@ class JaccardJoin:
             tallies.unionByName(roots)
             .groupBy("set_id")
             .agg(F.min("root").alias("root"), F.sum("links").alias("links"))
-            .join(self._sets.select("set_id", _precedence().alias("own")), "set_id")
+            .join(self._sets.select("set_id", precedence().alias("own")), "set_id")
         )
         firsts = linked.groupBy("root").agg(F.min("own").alias("first"))
         return self._sets.join(lookup(linked, firsts, ["root"]), "set_id", "left").select(
             "set_hash",
             "doc_id",
-            F.coalesce("first", _precedence()).alias("first"),
+            F.coalesce("first", precedence()).alias("first"),
             F.expr("coalesce(links, 0) + copies - 1 AS n_links"),
         )
 
 
-def _precedence() -> Column:
-    return F.struct(F.isnull("doc_id").alias("nameless"), "doc_id", "text_hash")
-
-
 def _sketch(docs: DataFrame, words_per_shingle: int, forest: Forest) -> DataFrame:
     def sketch(texts: pa.Array) -> list:
         sets = shingle_sets(texts, words_per_shingle)
@@ -151,7 +142,7 @@ def _distinct_sets(sketches: DataFrame) -> DataFrame:
     document = F.struct("doc_id", "text_hash", "n_shingles", "n_bytes", "paths")
     return (
         sketches.groupBy("set_hash")
-        .agg(F.count("*").alias("copies"), F.min_by(document, _precedence()).alias("first"))
+        .agg(F.count("*").alias("copies"), F.min_by(document, precedence()).alias("first"))
         .select(F.monotonically_increasing_id().alias("set_id"), "set_hash", "copies", "first.*")
     )
 

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from reachbook.errors import InputError
 from reachbook.llm.arrays import offsets_from, runs, tally, utf8
-from reachbook.llm.batches import id_and_text, map_texts
+from reachbook.llm.batches import id_and_text, map_texts, text_hash
 from reachbook.llm.characters import translate
 from reachbook.llm.pigeonhole import (
     BITS,
@@ -33,6 +33,7 @@ from reachbook.llm.pigeonhole import (
     parts_for,
 )
 from reachbook.llm.stars import flatten_to_stars, spanning_edges
+from reachbook.llm.survivors import precedence, survivors
 from reachbook.operators.joins import lookup, salted_lookup
 from reachbook.session import shuffle_partitions
 from reachbook.workspace import materialize
@@ -51,8 +52,7 @@ def simhash_components(
     """Each row's ``doc_id``, its ``fingerprint`` as a signed number, and its ``component_id``.
 
     Fingerprints link if at most ``max_distance`` bits differ. A component is what chains of links
-    connect, named by its smallest ``doc_id``, which is null only if all its ids are. Keeping the
-    rows whose id is that name removes the near duplicates.
+    connect, named by its smallest ``doc_id``, which is null only if all its ids are.
 
     Texts of any length count whole. Null and empty ones have the fingerprint 0, which links like
     any other. Repeated rows are each returned, and other columns are ignored.
@@ -80,6 +80,22 @@ def simhash_components(
     return labelled.drop("row")
 
 
+def drop_simhash_duplicates(
+    docs: DataFrame, max_distance: int = 4, words_per_shingle: int = 4
+) -> DataFrame:
+    """Keep one row of each component, with all its columns: that with the smallest ``doc_id``.
+
+    A null id comes last, and ties go by a hash of the row. Repeated rows leave one, and so do all
+    texts without words. Texts of any length count whole, and no rows give no rows.
+    """
+    named = docs.select("doc_id", "text", text_hash()).select(precedence().alias("doc_id"), "text")
+    members = simhash_components(named, max_distance, words_per_shingle).selectExpr(
+        "doc_id.text_hash", "doc_id.text_hash != component_id.text_hash AS loses"
+    )
+    contested = members.groupBy("text_hash", "loses").count().where("loses OR count > 1")
+    return survivors(docs, materialize(contested, "contested-texts"))
+
+
 def fingerprints(texts: pa.Array, words_per_shingle: int) -> np.ndarray:
     """The bits that are set in over half the hashes of each text's shingles, repeats included."""
     hashes, counts = _shingle_hashes(texts, words_per_shingle)

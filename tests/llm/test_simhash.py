@@ -11,7 +11,8 @@ from reachbook.llm import pigeonhole, queries, simhash
 from reachbook.llm.pigeonhole import allocate, group_bits, parts_for
 from reachbook.llm.simhash import fingerprints, fit_partitioning, hamming_edges, simhash_components
 from reachbook.llm.stars import flatten_to_stars
-from tests.support.compare import assert_rows, frame
+from tests.llm.corpus import documents, prose
+from tests.support.compare import assert_rows, dicts, frame
 
 
 def fingerprint_by_hand(text):
@@ -106,3 +107,22 @@ def test_odd_rows(docs, rows):
 def test_components_of_the_sample(spark, sample_dir, sample_texts):
     expected = components_by_hand(list(sample_texts.items()))
     assert_rows(queries.simhash_duplicates(spark, sample_dir), expected)
+
+
+def first_of_each_component(rows):
+    groups = reachable([fingerprint_by_hand(row["text"]) for row in rows])
+    members = ([rows[place] for place in places] for places in set(map(tuple, groups)))
+    return [min(some, key=lambda row: (row["doc_id"] is None, row["doc_id"])) for some in members]
+
+
+def test_odd_rows_leave_one_whole_row_of_each_component(docs):
+    kept = simhash.drop_simhash_duplicates(docs)
+    assert kept.columns == docs.columns
+    assert_rows(kept, first_of_each_component(dicts(docs)))
+
+
+def test_near_copies_go_and_unrelated_texts_under_one_id_stay(spark):
+    first, second = (" ".join(prose(seed, 3_000)) for seed in range(2))
+    rows = [(None, first), (9, f"{first} more"), (4, f"also {first}"), (4, second), (5, second)]
+    kept = simhash.drop_simhash_duplicates(documents(spark, rows))
+    assert_rows(kept.select("doc_id", "text"), rows[2:4])
