@@ -233,6 +233,28 @@ def test_no_file_in_a_folder_is_passed_over(spark, tmp_path):
         paths.scan_csv(spark, str(tmp_path / "mistyped"))
 
 
+@pytest.mark.parametrize("whole_file_bytes", [0, paths.WHOLE_FILE_BYTES])
+def test_subfolders_are_opened_only_by_a_recursive_scan(
+    spark, tmp_path, monkeypatch, whole_file_bytes
+):
+    monkeypatch.setattr(paths, "WHOLE_FILE_BYTES", whole_file_bytes)
+    folder = tmp_path / "é [1] %20+"
+    (folder / "year=2024/07").mkdir(parents=True)
+    nested = {"year=2024/07/b.csv": "m\n2\n3", "year=2024/empty.csv": "", "year=2024/_c.csv": "n"}
+    written(folder, {"a.csv": "n\n1", **nested})
+    with steps_run(spark, "Scan") as steps:
+        rows, unreadable = paths.scan_csv(spark, str(folder))
+        assert_rows(rows.select("file_name", "cells"), [("a.csv", ["1"])])
+        assert_rows(unreadable, [])
+    of_files = [step for step in steps if step.name in ("Scan binaryFile", "Scan text")]
+    assert max(step.counts.get("number of files read", 0) for step in of_files) == 1
+
+    rows, unreadable = paths.scan_csv(spark, str(folder), recursive=True)
+    below = [("year=2024/07/b.csv", 1, ["m"], ["2"]), ("year=2024/07/b.csv", 2, ["m"], ["3"])]
+    assert_rows(rows, [("a.csv", 1, ["n"], ["1"]), *below])
+    assert_rows(unreadable.select("file_name"), [["year=2024/empty.csv"]])
+
+
 def test_listed_files_are_stacked_by_header_and_typed(spark, tmp_path):
     contents = {"b.csv": "id,Amount (in `.`)\nS9,1.5\n", "a.XLSX": workbook_of(LATER_IMPORTS)}
     listed = written(tmp_path, contents)
