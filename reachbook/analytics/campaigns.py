@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from reachbook.functions.outcomes import is_reached
 from reachbook.operators.columns import union_by_name, without_nulls
-from reachbook.operators.joins import lookup, salted_lookup
+from reachbook.operators.joins import lookup, salted_join, salted_lookup
 from reachbook.operators.picks import first_per_key
 from reachbook.operators.running import running
 from reachbook.operators.subtotals import subtotals
@@ -19,6 +19,8 @@ from reachbook.schemas import LISTING_ORDER, TAGS
 from reachbook.sources.tables import Outreach, both_channels
 from reachbook.workspace import materialize
 
+# No array holds more of a phone's campaigns than this. Results do not depend on it.
+CAMPAIGNS_PER_SET = 256
 FUNNEL_STAGES = ("called", "reached", "texted", "clicked", "paid")
 LINK_CLASSES = ("paid", "failed", "clicked", "unopened", "no_link")
 
@@ -141,23 +143,19 @@ def campaign_overlap(calls: DataFrame, texts: DataFrame) -> DataFrame:
     """The exact shared audience of every two campaigns that have a phone in common.
 
     Phones are first counted by their set of campaigns. Pairs are then listed once per different
-    set, not once per phone, and each pair listed is a row of the result.
+    set, not once per phone, and each pair listed is a row of the result. A number that stands in
+    very many campaigns, such as a test phone, has its pairs made by many tasks instead.
     """
-    memberships = (
-        without_nulls(both_channels(calls, texts), "phone_number", "tag1")
-        .select("phone_number", "tag1")
-        .distinct()
-    )
-    sets = (
-        memberships.groupBy("phone_number")
-        .agg(F.sort_array(F.collect_list("tag1")).alias("campaigns"))
-        .where("size(campaigns) > 1")
-        .groupBy("campaigns")
-        .count()
+    memberships = without_nulls(both_channels(calls, texts), "phone_number", "tag1")
+    memberships = materialize(memberships.select("phone_number", "tag1").distinct(), "memberships")
+    busy = memberships.groupBy("phone_number").count().where(F.col("count") > CAMPAIGNS_PER_SET)
+    busy = materialize(busy, "busy-phones")
+    of_ordinary, of_busy = (
+        salted_lookup(memberships, busy, ["phone_number"], how, row_id=["tag1"], sizes=busy)
+        for how in ("anti", "semi")
     )
     overlap = (
-        sets.selectExpr("*", "posexplode(campaigns) AS (at, campaign_a)")
-        .selectExpr("*", "explode(slice(campaigns, at + 2, size(campaigns))) AS campaign_b")
+        union_by_name([_pairs_from_sets(of_ordinary), _pairs_from_join(of_busy, busy)])
         .groupBy("campaign_a", "campaign_b")
         .agg(F.sum("count").alias("shared_phones"))
     )
@@ -230,3 +228,27 @@ def _link_results(payments: DataFrame) -> DataFrame:
 def _total(amount: Column) -> Column:
     """An exact sum of money, with nulls as 0."""
     return F.sum(F.zeroifnull(amount).cast("decimal(38,2)"))
+
+
+def _pairs_from_sets(memberships: DataFrame) -> DataFrame:
+    """The pairs in each different set of campaigns, with the ``count`` of phones that have it."""
+    return (
+        memberships.groupBy("phone_number")
+        .agg(F.sort_array(F.collect_list("tag1")).alias("campaigns"))
+        .where("size(campaigns) > 1")
+        .groupBy("campaigns")
+        .count()
+        .selectExpr("*", "posexplode(campaigns) AS (at, campaign_a)")
+        .selectExpr("*", "explode(slice(campaigns, at + 2, size(campaigns))) AS campaign_b")
+        .select("campaign_a", "campaign_b", "count")
+    )
+
+
+def _pairs_from_join(memberships: DataFrame, sizes: DataFrame) -> DataFrame:
+    """The pairs of each phone's campaigns, made in cells of bounded size."""
+    left, right = (memberships.withColumnRenamed("tag1", f"campaign_{side}") for side in "ab")
+    return (
+        salted_join(left, right, ["phone_number"], sizes=(sizes, sizes))
+        .where("campaign_a < campaign_b")
+        .selectExpr("campaign_a", "campaign_b", "1L AS count")
+    )

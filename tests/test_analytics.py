@@ -1,14 +1,16 @@
 """The analytics and audits that have no SQL statement."""
 
 from collections import Counter
+from itertools import combinations
 
 import pytest
 
-from reachbook.analytics import queries, sketches
+from reachbook.analytics import campaigns, queries, sketches
 from reachbook.audits.queries import input_column_profile
 from reachbook.sources.tables import OUTREACH_TABLES, Outreach
 from tests.support import by_hand
-from tests.support.compare import assert_rows, dicts, run_sql, stored_rows
+from tests.support.compare import assert_rows, dicts, frame, run_sql, stored_rows
+from tests.support.metrics import steps_run
 from tests.support.tables import COLUMNS
 
 PAID = "payment_successful"
@@ -123,3 +125,18 @@ def test_heavy_phones_among_more_phones_than_the_sketch_holds(spark):
     """)
     found = sketches.approx_heavy_phones(Outreach(rows, *[rows.limit(0)] * 3)).collect()
     assert_heavy_phones(found, "voice_calls", Counter(row["phone_number"] for row in dicts(rows)))
+
+
+def test_a_phone_in_very_many_campaigns_is_paired_without_gathering_them(spark):
+    tags = [f"c{n:03}" for n in range(520)]
+    phones = {"test": tags, "a": tags[:3], "b": tags[:3], "c": tags[2:4], None: tags[:2]}
+    rows = [(phone, tag) for phone, own in phones.items() for tag in [*own, None]]
+    calls = frame(spark, "phone_number string, tag1 string", rows)
+    sets = [own for phone, own in phones.items() if phone is not None]
+    shared = Counter(pair for own in sets for pair in combinations(own, 2))
+    with steps_run(spark, "Generate") as steps:
+        overlap = campaigns.campaign_overlap(calls, calls)
+        found = overlap.select("campaign_a", "campaign_b", "shared_phones").toArrow()
+    assert sorted(zip(*found.to_pydict().values())) == [(*pair, n) for pair, n in shared.items()]
+    from_sets = [step for step in steps if "slice(campaigns" in step.description]
+    assert sum(step.counts["number of output rows"] for step in from_sets) == 4
