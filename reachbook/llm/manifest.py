@@ -131,6 +131,41 @@ class Manifest:
         claimed = without_nulls(self._paired(docs), "place")
         return self.leaves.join(claimed, "place", "anti").select("doc_id", "source", "leaf")
 
+    def changes_since(self, earlier: "Manifest") -> DataFrame:
+        """Each ``doc_id`` and ``source`` that differs from an earlier manifest of the same fields.
+
+        ``added_rows`` and ``removed_rows`` count the leaves that only this or only that one has,
+        repeats included. ``change`` is ``added`` or ``removed``, or ``changed`` if there are both.
+        A document that moved is removed from one source and added to another, and nulls are equal.
+        No text is read, and the leaves of a source whose subroot stayed are not compared.
+        """
+        now, before = self._leaves_unlike(earlier), earlier._leaves_unlike(self)
+        change = "if(removed_rows = 0, 'added', if(added_rows = 0, 'removed', 'changed'))"
+        return (
+            union_by_name([now.withColumn("sign", F.lit(1)), before.withColumn("sign", F.lit(-1))])
+            .groupBy("doc_id", "source", "leaf")
+            .agg(F.sum("sign").alias("surplus"))
+            .where("surplus != 0")
+            .groupBy("doc_id", "source")
+            .agg(
+                F.expr("sum(greatest(surplus, 0)) AS added_rows"),
+                F.expr("sum(greatest(-surplus, 0)) AS removed_rows"),
+            )
+            .withColumn("change", F.expr(change))
+        )
+
+    def _leaves_unlike(self, other: "Manifest") -> DataFrame:
+        """The leaves of the sources that another manifest lacks, or has with another subroot."""
+        trees = lookup(self._subroots(), other._subroots(), ["source", "digest"], "anti")
+        trees = materialize(trees.select("tree", "count"), "differing-trees")
+        return salted_lookup(self.leaves, trees, ["tree"], "semi", ["position"], sizes=trees)
+
+    def _subroots(self) -> DataFrame:
+        """Each ``source`` with its ``tree``, its ``count`` of leaves and their ``digest``."""
+        trees = self.leaves.where("position = 0").selectExpr("source", "tree", "width AS count")
+        digests = self._top.where("level = 0").selectExpr("position AS tree", "digest")
+        return lookup(trees, digests, ["tree"])
+
     def _paired(self, docs: DataFrame) -> DataFrame:
         """Each row's digest as ``presented``, with the columns of a leaf of its own or nulls."""
         presented = docs.select("doc_id", leaf_digest(self._fields).alias("presented"))

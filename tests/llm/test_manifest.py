@@ -2,6 +2,7 @@
 
 import itertools
 import random
+from collections import Counter
 from hashlib import sha256
 
 import pytest
@@ -12,7 +13,7 @@ from reachbook.llm.manifest import FIELDS, Manifest, fold_proof, write_manifest
 from reachbook.llm.octopus import expand_proofs, missing_nodes
 from reachbook.sources.tables import read_table
 from tests.llm.corpus import documents
-from tests.support.compare import assert_rows, dicts, stored_rows
+from tests.support.compare import assert_rows, dicts, frame, stored_rows
 
 
 def digest(*texts):
@@ -128,3 +129,31 @@ def test_among_rows_with_one_id_only_the_changed_fail_and_the_lost_are_named(spa
     expected = [(leaf, at < len(kept)) for at, leaf in enumerate(present)]
     assert_rows(manifest.verify(copy).select("leaf", "verified"), expected)
     assert_rows(manifest.missing(copy), [(None, None, repeated), (8, None, lost)])
+
+
+def changes_by_hand(now, before):
+    added, removed = (
+        Counter(row[:2] for row in (Counter(own) - Counter(other)).elements())
+        for own, other in ((now, before), (before, now))
+    )
+    names = {(True, False): "added", (False, True): "removed", (True, True): "changed"}
+    return [
+        (*key, added[key], removed[key], names[key in added, key in removed])
+        for key in added | removed
+    ]
+
+
+def test_two_releases_differ_as_their_rows_do(spark, tmp_path):
+    fields = ("doc_id", "source", "text")
+
+    def manifest(name, rows):
+        docs = frame(spark, "doc_id long, source string, text string", rows)
+        return write_manifest(docs, str(tmp_path / name), fields)
+
+    kept = [(1, "still", "a"), (2, "still", "b"), (3, None, ""), (None, "web", "copy")]
+    before = [*kept, (4, None, None), (5, "gone", "moved"), *[(None, "web", "copy")] * 2]
+    now = [*kept, (4, None, ""), (5, "web", "moved"), (6, "a new one", "c"), (7, "b", "d")]
+    first, second, empty = manifest("1", before), manifest("2", now), manifest("3", [])
+    assert_rows(second.changes_since(first), changes_by_hand(now, before))
+    assert_rows(empty.changes_since(first), changes_by_hand([], before))
+    assert_rows(second.changes_since(second), [])
