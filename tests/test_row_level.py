@@ -1,13 +1,16 @@
 """Choosing among joined rows, and finding slipped import rows. All rows are made up."""
 
 from datetime import datetime
+from decimal import Decimal
 
 import pytest
 
 from reachbook.audits.imports import slipped_import_rows
 from reachbook.plans.queries import latest_per_phone_amount
 from reachbook.schemas import TABLE_SCHEMAS
-from tests.support.compare import assert_rows, frame
+from reachbook.statements import sql_statement
+from tests.support.compare import assert_matches_sql, assert_rows, frame
+from tests.support.metrics import steps_run
 from tests.support.tables import write_tables
 
 
@@ -23,6 +26,23 @@ def test_the_latest_of_several_calls_stands_for_a_phone(spark, tmp_path):
     assert_rows(chosen, [(1, 5, 7)])
 
 
+def test_a_busy_phone_is_settled_without_making_all_its_combinations(spark, tmp_path):
+    phone = {"phone_number": "101", "delivery_status": "Reached"}
+    messages = [phone | {"row_no": n, "sent_on": datetime(2024, 1, 1 + n % 7)} for n in range(20)]
+    urls, amounts = ["a", "b", None], [Decimal(5), Decimal(7), Decimal(9), None]
+    events = [phone | {"url": urls[n % 3], "payment_amount": amounts[n % 4]} for n in range(48)]
+    events += [events[1] | {"status": status} for status in ("clicked", "payment_successful")]
+    data_dir = write_tables(tmp_path, {
+        "voice_calls": messages,
+        "sms_messages": messages,
+        "payment_events": [event | {"row_no": n} for n, event in enumerate(events)],
+    })
+    sql = sql_statement("reachbook.plans", "latest_per_phone_amount")
+    with steps_run(spark, ("BroadcastHashJoin", "SortMergeJoin", "ShuffledHashJoin")) as joins:
+        assert_matches_sql(latest_per_phone_amount(spark, data_dir), data_dir, sql)
+    assert 0 < max(join.counts.get("number of output rows", 0) for join in joins) <= len(events)
+
+
 @pytest.mark.parametrize("direction", [1, -1])
 def test_unsent_ids_hide_no_row_of_a_slipped_stretch(spark, direction):
     lines, slipped, unsent = range(1, 16), range(3, 12), (1, 6, 7, 14)
