@@ -2,16 +2,22 @@
 
 Raw rows are not kept. Each delivery appends its own reductions: the rows that could ever win a
 place in the report. Reducing those again gives what reducing all raw rows would, so the report is
-recomputed from them, for just the phones that the delivery touches.
+recomputed from them, for the phones that the delivery touches and hardly any others.
 """
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from reachbook.operators.columns import union_by_name, without_nulls
 from reachbook.operators.joins import lookup
 from reachbook.operators.picks import first_per_key, last_per_key
 from reachbook.plans.contacts import call_recency, filter_reached, first_listings
-from reachbook.plans.engagement import as_tallies, first_link_per_amount, merge_tallies
+from reachbook.plans.engagement import (
+    EVENT_COLUMNS,
+    as_tallies,
+    first_link_per_amount,
+    merge_tallies,
+)
 from reachbook.plans.report import (
     TEXT_COLUMNS,
     prepared,
@@ -20,7 +26,8 @@ from reachbook.plans.report import (
     render,
 )
 from reachbook.schemas import CALL_COLUMNS, LINK, LISTING_ORDER, REPORT_COLUMNS, fields
-from reachbook.sinks.store import Draft, Store, Table, Touched, replacing
+from reachbook.sinks.buckets import PLACE, dealt
+from reachbook.sinks.store import Draft, Sifted, Store, Table, replacing
 from reachbook.sources.tables import Outreach
 
 REPORT = Table(
@@ -60,37 +67,56 @@ def merge_into_report(
     """
     if store.has_applied(delivery_id):
         return
-    delivery = prepared(Outreach(calls.drop("name"), texts, payments, imports))
+    delivery = relevant(Outreach(calls, texts, payments, imports))
     with store.delivery(delivery_id) as tables:
         if _TEXTS.name in tables.folders and _TEXTS_BY_ID.name not in tables.folders:
             # A store from before texts were also kept by id gains that table first.
             tables.write({_TEXTS_BY_ID: tables.read(_TEXTS)})
-        phones = Touched(_touched_phones(tables, delivery))
+        touched = Sifted(_touched_phones(tables, delivery))
         tables.write(_reductions(delivery))
-        tables.write({REPORT: replacing(tables.read(REPORT, phones), _report_of(tables, phones))})
+        # A phone that has never answered has no report rows, neither old nor new.
+        phones = Sifted(tables.read(_CALLS, touched).select("phone_number"))
+        old, new = tables.read(REPORT, phones), _report_of(tables, phones)
+        tables.write({REPORT: replacing(old, new, REPORT.bucket_by)})
+
+
+def relevant(delivery: Outreach) -> Outreach:
+    """The rows and columns of a delivery, or of streams, that have any bearing on the report."""
+    calls, texts, payments, imports = prepared(delivery._replace(calls=delivery.calls.drop("name")))
+    return Outreach(
+        filter_reached(calls),
+        without_nulls(texts, "msg_id").select(*TEXT_COLUMNS),
+        payments.select(*EVENT_COLUMNS, "payment_amount"),
+        without_nulls(imports, "id").select("id", "name", *LISTING_ORDER),
+    )
 
 
 def _reductions(delivery: Outreach) -> dict[Table, DataFrame]:
-    texts = delivery.texts.select(*TEXT_COLUMNS)
+    """Calls, texts and listings shrink little, so they are reduced where they are dealt anyway.
+
+    A key keeps its best row of each input partition, so that a hot one never gathers in one task.
+    """
+    source = F.spark_partition_id()
+    calls, texts = (dealt(df, "phone_number", source) for df in (delivery.calls, delivery.texts))
     return {
-        _CALLS: last_per_key(filter_reached(delivery.calls), ["phone_number"], call_recency()),
-        _TEXTS: first_per_key(texts, ["phone_number", "msg_id"], ["row_no"]),
-        _TEXTS_BY_ID: without_nulls(texts, "msg_id"),
+        _CALLS: last_per_key(calls, [*PLACE, "phone_number"], call_recency()),
+        _TEXTS: first_per_key(texts, [*PLACE, "phone_number", "msg_id"], ["row_no"]),
+        _TEXTS_BY_ID: delivery.texts,
         _TALLIES: merge_tallies(as_tallies(delivery.payments), [*LINK, "payment_amount"]),
-        _LISTINGS: first_listings(delivery.imports),
+        _LISTINGS: first_listings(dealt(delivery.imports, "id", source), PLACE),
     }
 
 
 def _touched_phones(tables: Draft, delivery: Outreach) -> DataFrame:
     """The phones in a delivery, and those of earlier texts that its imports list."""
-    ids = Touched(without_nulls(delivery.imports, "id").selectExpr("id AS msg_id"))
+    ids = Sifted(delivery.imports.selectExpr("id AS msg_id"))
     rows = (delivery.calls, delivery.texts, delivery.payments, tables.read(_TEXTS_BY_ID, ids))
     return union_by_name([df.select("phone_number") for df in rows])
 
 
-def _report_of(tables: Draft, phones: Touched) -> DataFrame:
+def _report_of(tables: Draft, phones: Sifted) -> DataFrame:
     calls, texts, tallies = (tables.read(table, phones) for table in (_CALLS, _TEXTS, _TALLIES))
-    listings = tables.read(_LISTINGS, Touched(texts.selectExpr("msg_id AS id")))
+    listings = tables.read(_LISTINGS, Sifted(texts.selectExpr("msg_id AS id")))
     contacts = reached_contacts(calls, texts, listings)
     facts = lookup(first_link_per_amount(tallies), contacts, ["phone_number"])
     return project_report_columns(render(facts))

@@ -1,8 +1,9 @@
 """A store of the four inputs and their report, from which contacts can be erased on request.
 
 An erasure is one delivery. It first settles the positions of the rows to erase, which are also its
-log, and then rewrites only the folders that hold any. The report is recomputed for just the phones
-whose texts lost a listing. Its own working tables hold no requested number, name or message id.
+log, and then rewrites only the folders that hold any. The report is recomputed for hardly any but
+the erased phones and those whose texts lost a listing. Its own working tables hold no requested
+number, name or message id.
 """
 
 from collections.abc import Sequence
@@ -11,7 +12,6 @@ from uuid import uuid4
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reachbook.concurrency import side_by_side
 from reachbook.errors import InputError
 from reachbook.functions.phones import is_among, phone_digits
 from reachbook.incremental.report import REPORT
@@ -20,11 +20,12 @@ from reachbook.operators.joins import lookup, salted_lookup
 from reachbook.operators.sieve import sieve
 from reachbook.plans.report import combined_report
 from reachbook.schemas import LISTING_ORDER, TABLE_SCHEMAS
-from reachbook.sinks.store import Draft, Store, Table, Touched, replacing
+from reachbook.sinks.store import Draft, Sifted, Store, Table, replacing
 from reachbook.sources.tables import OUTREACH_TABLES, Outreach
 from reachbook.workspace import materialize
 
-INPUTS = [Table(name, TABLE_SCHEMAS[name], bucket_by="phone_number") for name in OUTREACH_TABLES]
+# Buckets by phone would spare an erasure no scan, as it has to look at every spelling.
+INPUTS = [Table(name, TABLE_SCHEMAS[name]) for name in OUTREACH_TABLES]
 ERASURE_LOG = Table(
     "erasure_log", "table_name string, position bigint, line_no bigint, reason string", archive=True
 )
@@ -39,7 +40,7 @@ def store_outreach(store: Store, delivery_id: str, *inputs: DataFrame) -> None:
     with store.delivery(delivery_id) as tables:
         tables.write(dict(zip(INPUTS, inputs, strict=True)))
         report = combined_report(Outreach(*map(tables.read, INPUTS)))
-        tables.write({REPORT: replacing(tables.read(REPORT), report)})
+        tables.write({REPORT: replacing(tables.read(REPORT), report, REPORT.bucket_by)})
 
 
 def erase_contacts(
@@ -87,14 +88,16 @@ def _erase(tables: Draft, log: DataFrame, numbers: DataFrame) -> None:
 
     unlisted = lookup(tables.read(_IMPORTS), positions(_IMPORTS), LISTING_ORDER, "semi")
     unlisted = without_nulls(unlisted, "id").selectExpr("id AS msg_id").distinct()
-    reported = _with_numbers(tables.read(REPORT), numbers).select(*REPORT.key)
-    side_by_side(log.sparkSession, lambda table: tables.expunge(table, positions(table)), INPUTS)
-
-    phones = Touched(_matching(tables.read(_TEXTS), unlisted, ["row_no"]).select("phone_number"))
-    by_phone = (tables.read(table, phones) for table in (_CALLS, _TEXTS, _PAYMENTS))
-    renewed = combined_report(Outreach(*by_phone, tables.read(_IMPORTS)))
-    kept = lookup(tables.read(REPORT), reported, REPORT.key, "anti")
-    tables.rewrite(REPORT, lookup(kept, phones.keys, ["phone_number"], "anti").unionByName(renewed))
+    reported = _with_numbers(tables.read(REPORT), numbers).select("phone_number")
+    for table in INPUTS:
+        tables.expunge(table, positions(table))
+
+    renamed = _matching(tables.read(_TEXTS), unlisted, ["row_no"]).select("phone_number")
+    phones = Sifted(reported.union(renamed))
+    calls, texts, payments = (tables.read(table, phones) for table in (_CALLS, _TEXTS, _PAYMENTS))
+    imports = sieve(tables.read(_IMPORTS), texts.selectExpr("msg_id AS id"))
+    renewed = combined_report(Outreach(calls, texts, payments, imports))
+    tables.rewrite(REPORT, phones.narrow(tables.read(REPORT), "anti").unionByName(renewed))
     tables.write({ERASURE_LOG: log})
 
 

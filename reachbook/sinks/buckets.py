@@ -11,6 +11,11 @@ from pyspark.sql import functions as F
 BUCKETS = 1 << 16
 ROW_GROUP_BYTES = 8 << 20
 PAGE_ROWS = 500
+COMPRESSION = "zstd"
+# The columns by which ``dealt`` rows are partitioned.
+PLACE = ("_bucket", "_salt")
+# Bounds the broadcast marks of any number of keys. It has to be a multiple of BUCKETS.
+MARK_WORDS = 1 << 20
 # Bounds the condition of a scan. Beyond it, the closest buckets are read with those between them.
 MAX_RANGES = 512
 # A range costs about as much to plan as this much does to read.
@@ -25,13 +30,42 @@ def bucket(column: str) -> Column:
     return F.pmod(F.xxhash64(F.col(column).cast("string")), BUCKETS).cast("int")
 
 
+def dealt(rows: DataFrame, column: str, salt: Column) -> DataFrame:
+    """Partition rows by ranges of their bucket, which cut through that of a hot key by ``salt``.
+
+    An aggregation with ``PLACE`` among its keys can follow without a shuffle of its own.
+    """
+    place = {"_bucket": bucket(column), "_salt": F.pmod(salt, BUCKETS)}
+    return rows.withColumns(place).repartitionByRange(*PLACE)
+
+
 def write_bucketed(rows: DataFrame, column: str, path: str) -> None:
-    """Write a new table with a ``_bucket`` column, laid out by it."""
-    # A hash of the whole row lets ranges cut through the bucket of a hot key.
-    salt = F.xxhash64(*rows.columns)
-    rows = rows.withColumn("_bucket", bucket(column)).repartitionByRange("_bucket", salt)
+    """Write ``dealt`` rows as a new table, laid out by their ``_bucket``."""
     layout = {"parquet.block.size": ROW_GROUP_BYTES, "parquet.page.row.count.limit": PAGE_ROWS}
-    rows.sortWithinPartitions("_bucket", column).write.options(**layout).parquet(path)
+    writer = rows.sortWithinPartitions("_bucket", column).write.options(**layout)
+    writer.parquet(path, compression=COMPRESSION)
+
+
+def marks_of(keys: DataFrame, column: str) -> DataFrame:
+    """A Bloom filter of some keys, each of whose words belongs to one bucket.
+
+    So whatever key passes it lies in one of the ``marked_buckets``, and a scan that is narrowed to
+    those misses none of its rows.
+    """
+    word, bits = _mark(column)
+    return keys.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
+
+
+def marked_buckets(marks: DataFrame) -> DataFrame:
+    """The bucket of each word of some marks."""
+    return marks.select((F.col("_word") % BUCKETS).cast("int"))
+
+
+def marked(rows: DataFrame, column: str, marks: DataFrame, how: str = "semi") -> DataFrame:
+    """The rows whose key passes some marks or, with ``how`` set to ``anti``, the others."""
+    word, bits = _mark(column)
+    passes = (word == F.col("_word")) & (F.col("_bits").bitwiseAND(bits) == bits)
+    return rows.join(F.broadcast(marks), passes, how)
 
 
 def in_buckets(rows: DataFrame, buckets: np.ndarray, table_bytes: int) -> DataFrame:
@@ -52,6 +86,12 @@ def in_buckets(rows: DataFrame, buckets: np.ndarray, table_bytes: int) -> DataFr
     return exact.union(rows.where("_bucket IS NULL"))
 
 
+def _mark(column: str) -> tuple[Column, Column]:
+    key_hash = f"xxhash64(string(`{column}`))"
+    bits = (f"1L << int({key_hash} >> {shift} & 63)" for shift in (40, 46, 52))
+    return F.expr(f"pmod({key_hash}, {MARK_WORDS})"), F.expr(" | ".join(bits))
+
+
 def _outside(gaps: list[tuple[int, int]]) -> str:
     """A search tree of comparisons, so that a row is tested against only a few of the gaps."""
     if not gaps:

@@ -26,7 +26,17 @@ from reachbook.concurrency import side_by_side
 from reachbook.filesystem import Location, literal_path
 from reachbook.operators.joins import lookup
 from reachbook.operators.picks import last_per_key
-from reachbook.sinks.buckets import bucket, in_buckets, write_bucketed
+from reachbook.operators.sieve import sieve
+from reachbook.sinks.buckets import (
+    COMPRESSION,
+    bucket,
+    dealt,
+    in_buckets,
+    marked,
+    marked_buckets,
+    marks_of,
+    write_bucketed,
+)
 from reachbook.workspace import materialize
 
 _LIVE = "_deleted IS NOT TRUE"
@@ -64,8 +74,35 @@ class Touched:
     @cached_property
     def buckets(self) -> np.ndarray:
         """Their buckets, in ascending order."""
-        used = self.keys.select(bucket(self.keys.columns[0])).distinct()
-        return np.sort(used.toArrow()[0].to_numpy())
+        return _ascending(self.keys.select(bucket(self.keys.columns[0])))
+
+    def narrow(self, rows: DataFrame) -> DataFrame:
+        """The rows with one of the keys."""
+        return lookup(rows, self.keys, self.keys.columns, "semi")
+
+
+class Sifted:
+    """Like ``Touched``, for keys of one column, where reading some other keys too does no harm.
+
+    In return no stored row is shuffled, however many the keys are. A key is read with all its rows
+    or none, and the same keys are read from every table.
+    """
+
+    def __init__(self, keys: DataFrame):
+        self._given, (self._column,) = keys, keys.columns
+
+    @cached_property
+    def _marks(self) -> DataFrame:
+        return materialize(marks_of(self._given, self._column), "sifted-keys")
+
+    @cached_property
+    def buckets(self) -> np.ndarray:
+        """The keys' buckets, in ascending order."""
+        return _ascending(marked_buckets(self._marks))
+
+    def narrow(self, rows: DataFrame, how: str = "semi") -> DataFrame:
+        """The rows that are read or, with ``how`` set to ``anti``, the others."""
+        return marked(rows, self._column, self._marks, how)
 
 
 def deleting(keys: DataFrame) -> DataFrame:
@@ -73,12 +110,16 @@ def deleting(keys: DataFrame) -> DataFrame:
     return keys.withColumn("_deleted", F.lit(True))
 
 
-def replacing(old: DataFrame, new: DataFrame) -> DataFrame:
-    """The changes that turn the stored rows ``old`` into ``new``. Unchanged rows are left out."""
+def replacing(old: DataFrame, new: DataFrame, bucket_by: str | None = None) -> DataFrame:
+    """The changes that turn the stored rows ``old`` into ``new``. Unchanged rows are left out.
+
+    Given the table's ``bucket_by``, one shuffle serves both to compare rows and to lay them out.
+    """
+    both = new.withColumn("_deleted", F.lit(False)).unionByName(deleting(old))
+    if bucket_by:
+        both = dealt(both, bucket_by, F.xxhash64(*new.columns))
     return (
-        new.withColumn("_deleted", F.lit(False))
-        .unionByName(deleting(old))
-        .groupBy(*new.columns)
+        both.groupBy(*both.drop("_deleted").columns)
         .agg(F.count("*").alias("_sides"), F.bool_or("_deleted").alias("_deleted"))
         .where("_sides = 1")
         .drop("_sides")
@@ -157,7 +198,7 @@ class Draft:
     version: int
     folders: dict[str, list[str]]
 
-    def read(self, table: Table, touched: Touched | None = None) -> DataFrame:
+    def read(self, table: Table, touched: Touched | Sifted | None = None) -> DataFrame:
         """A table's rows, or only those of the ``touched`` keys.
 
         For a keyed table, the columns of ``touched`` must be part of the key.
@@ -166,7 +207,10 @@ class Draft:
         return rows.where(_LIVE).drop("_version", "_deleted")
 
     def write(self, changes: Mapping[Table, DataFrame]) -> None:
-        """Write the changes of some tables side by side. A draft writes a keyed table only once."""
+        """Write the changes of some tables side by side. A draft writes a keyed table only once.
+
+        Changes that have been ``dealt`` by the table's ``bucket_by`` are not shuffled again.
+        """
         side_by_side(self.store.spark, self._extend, changes, changes.values())
 
     def rewrite(self, table: Table, rows: DataFrame) -> None:
@@ -178,12 +222,14 @@ class Draft:
         folders = self.folders.get(table.name, [])
         for place, folder in enumerate(folders):
             rows = self._scan(table, [folder], None)
-            if not lookup(rows, unwanted, unwanted.columns, "semi").isEmpty():
-                kept = lookup(rows, unwanted, unwanted.columns, "anti")
+            suspects = sieve(rows, unwanted)
+            if not lookup(suspects, unwanted, unwanted.columns, "semi").isEmpty():
+                cleared = lookup(suspects, unwanted, unwanted.columns, "anti")
+                kept = sieve(rows, unwanted, "anti").unionByName(cleared)
                 folders[place] = self._new_folder(table, kept)
 
     def _latest(
-        self, table: Table, folders: list[str], touched: Touched | None = None
+        self, table: Table, folders: list[str], touched: Touched | Sifted | None = None
     ) -> DataFrame:
         """What some folders come to, deletions included."""
         if not table.key or len(folders) < 2:
@@ -211,12 +257,16 @@ class Draft:
         stored = stored.to(StructType.fromDDL(_stored_schema(table)))
         self.store._written.add(folder)
         if table.bucket_by:
+            if "_bucket" not in rows.columns:
+                stored = dealt(stored, table.bucket_by, F.xxhash64(*stored.columns)).drop("_salt")
             write_bucketed(stored, table.bucket_by, self._path(folder))
         else:
-            stored.write.parquet(self._path(folder))
+            stored.write.parquet(self._path(folder), compression=COMPRESSION)
         return folder
 
-    def _scan(self, table: Table, folders: list[str], touched: Touched | None) -> DataFrame:
+    def _scan(
+        self, table: Table, folders: list[str], touched: Touched | Sifted | None
+    ) -> DataFrame:
         spark, schema = self.store.spark, _stored_schema(table)
         if folders:
             paths = [literal_path(self._path(folder)) for folder in folders]
@@ -224,8 +274,9 @@ class Draft:
         else:
             rows = spark.sql(f"SELECT inline(CAST(NULL AS array<struct<{schema}>>)) WHERE false")
         if folders and touched is not None:
-            rows = in_buckets(rows, touched.buckets, sum(map(self._size, folders)))
-            rows = lookup(rows, touched.keys, touched.keys.columns, "semi")
+            if table.bucket_by:
+                rows = in_buckets(rows, touched.buckets, sum(map(self._size, folders)))
+            rows = touched.narrow(rows)
         return rows.drop("_bucket")
 
     def _size(self, folder: str) -> int:
@@ -235,6 +286,10 @@ class Draft:
         return f"{self.store.root}/{folder}"
 
 
+def _ascending(buckets: DataFrame) -> np.ndarray:
+    return np.sort(buckets.distinct().toArrow()[0].to_numpy())
+
+
 def _stored_schema(table: Table) -> str:
     return f"{table.schema}, _version bigint, _deleted boolean, _bucket int"
 

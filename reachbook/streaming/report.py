@@ -4,8 +4,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from reachbook.incremental.report import REPORT, merge_into_report
+from reachbook.incremental.report import REPORT, merge_into_report, relevant
 from reachbook.operators.columns import union_by_name
+from reachbook.sinks.buckets import COMPRESSION
 from reachbook.sinks.store import Store
 from reachbook.sources.tables import Outreach
 from reachbook.streaming.sink import UNTIL_CAUGHT_UP, Trigger, start_merging
@@ -21,11 +22,11 @@ def start_combined_report(
     trigger: Trigger = UNTIL_CAUGHT_UP,
 ) -> StreamingQuery:
     """Keep ``REPORT`` live. The inputs run as one stream, so that it has a single writer."""
-    inputs = Outreach(calls, texts, payments, imports)._asdict()
+    inputs = relevant(Outreach(calls, texts, payments, imports))._asdict()
 
     def merge(store: Store, delivery_id: str, batch: DataFrame) -> None:
         # Spark cannot prune a batch's sources or columns, so every use would read all four again.
-        batch = materialize(batch, "batch", partition_by=["input"])
+        batch = materialize(batch, "batch", partition_by=["input"], compression=COMPRESSION)
         delivery = {
             name: batch.where(F.col("input") == name).select(*stream.columns)
             for name, stream in inputs.items()

@@ -12,6 +12,7 @@ from reachbook.sinks.store import Draft, Store
 from reachbook.sources.tables import read_outreach
 from reachbook.statements import sql_statement
 from tests.support.compare import assert_rows, bag, frame, run_sql, stored_rows
+from tests.support.metrics import steps_run
 from tests.support.tables import write_tables
 
 
@@ -89,3 +90,15 @@ def test_folders_of_earlier_runs_are_named_instead_of_deleted(spark, store, tmp_
     assert f"file:{first_imports}" in left and first_imports.exists()
     assert {Path(folder).parent.name for folder in left} == {"import_rows", "report"}
     assert_rows(later_run.read(ERASURE_LOG), [("import_rows", 1, 5, "number")])
+
+
+def test_rows_that_stay_are_stored_and_rewritten_without_a_shuffle(spark, settings, store):
+    table = INPUTS[0]
+    calls = spark.range(10_000).selectExpr("id AS row_no", "string(id) AS phone_number")
+    unwanted = spark.range(0, 10_000, 1_000).toDF("row_no")
+    with settings({"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        with steps_run(spark, "Exchange") as shuffles, store.delivery("1") as tables:
+            tables.write({table: calls})
+            tables.expunge(table, unwanted)
+    assert sum(shuffle.counts.get("shuffle records written", 0) for shuffle in shuffles) < 200
+    assert_rows(store.read(table).select("row_no"), [[n] for n in range(10_000) if n % 1_000])

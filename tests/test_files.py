@@ -4,7 +4,7 @@ import pytest
 
 from reachbook.errors import InputError
 from reachbook.filesystem import Location
-from reachbook.sinks.csv_files import sink_csv
+from reachbook.sinks.csv_files import sink_csv, sink_csv_folders
 from tests.support.compare import frame
 
 
@@ -52,3 +52,9 @@ def test_other_files_are_never_overwritten_by_a_folder(spark, tmp_path, target,
     with pytest.raises(InputError, match="will not be replaced"):
         sink_csv(spark.range(1), str(tmp_path / target), single_file)
     assert (tmp_path / "voice.csv").read_text() == "an input"
+
+
+def test_a_small_folder_costs_one_file(spark, tmp_path):
+    rows, runs = frame(spark, "run bigint, name string", [(0, "x")]), spark.range(2).toDF("run")
+    sink_csv_folders(rows, str(tmp_path), runs)
+    assert [file.read_bytes() for file in sorted(tmp_path.glob("*/*"))] == [b"name\nx\n", b"name\n"]

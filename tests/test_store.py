@@ -6,10 +6,10 @@ import pytest
 from pyspark.errors import PySparkException
 
 from reachbook.sinks import buckets
-from reachbook.sinks.store import Store, Table, Touched, deleting, replacing
+from reachbook.sinks.store import Sifted, Store, Table, Touched, deleting, replacing
 from reachbook.workspace import materialize, shared_folder
 from tests.support.compare import assert_rows, frame
-from tests.support.metrics import rows_scanned
+from tests.support.metrics import rows_scanned, steps_run
 
 KEYED = Table("keyed", "key string, value int", key=("key",))
 LOG = Table("log", "key string, value int")
@@ -81,6 +81,29 @@ def test_replacing_writes_only_what_differs(spark, store):
     assert_rows(store.read(KEYED), new)
 
 
+def test_replacing_many_keys_shuffles_their_rows_only_once(spark, settings, store):
+    pairs = spark.range(1_000).selectExpr("string(id) AS key", "1 AS value")
+    deliver(store, "1", {HISTORY: pairs})
+    new = pairs.selectExpr("key", "2 AS value")
+    with settings({"spark.sql.autoBroadcastJoinThreshold": "-1"}), store.delivery("2") as tables:
+        old = tables.read(HISTORY, Sifted(new.select("key")))
+        with steps_run(spark, "Exchange") as shuffles:
+            tables.write({HISTORY: replacing(old, new, "key")})
+    assert [shuffle.counts["shuffle records written"] for shuffle in shuffles] == [2_000]
+
+
+def test_sifting_reads_the_same_keys_however_a_table_is_laid_out(spark, store, monkeypatch):
+    monkeypatch.setattr(buckets, "BUCKETS", 4)
+    monkeypatch.setattr(buckets, "MARK_WORDS", 8)
+    pairs = spark.range(2_000).selectExpr("string(id div 2) AS key", "int(id) AS value")
+    deliver(store, "1", {HISTORY: pairs, LOG: pairs})
+    wanted = pairs.where("value < 400").where(buckets.bucket("key") == 1)
+    with store.delivery("2") as tables:
+        keys = Sifted(wanted.select("key"))
+        bucketed, plain = (set(tables.read(table, keys).collect()) for table in (HISTORY, LOG))
+    assert set(wanted.collect()) < bucketed == plain
+
+
 def test_a_failed_delivery_changes_no_table(spark, store):
     deliver(store, "day/1*", {KEYED: rows(spark, ("a", 1))})
     failing = spark.range(1).selectExpr("string(raise_error('made-up failure')) AS key")

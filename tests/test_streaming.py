@@ -53,6 +53,18 @@ def test_combined_report(streamed):
     assert_rows(streamed("report").read(REPORT), by_hand.report(CALLS, TEXTS, PAYMENTS, IMPORTS))
 
 
+def test_a_batch_of_the_report_is_stored_without_what_has_no_bearing(streamed, monkeypatch):
+    stored = []
+
+    def note(store, delivery_id, calls, texts, payments, imports):
+        assert "tag1" not in texts.columns and "amount" not in payments.columns
+        stored.extend(call.delivery_status for call in calls.select("delivery_status").collect())
+
+    monkeypatch.setattr("reachbook.streaming.report.merge_into_report", note)
+    streamed("report")
+    assert set(stored) == {"Reached"}
+
+
 def test_export_intake(streamed):
     store = streamed("exports")
     files = [by_hand.ExportFile(**row) for row in TABLES["export_files"]]
