@@ -3,6 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from reachbook.operators.joins import lookup
+
 # Bounds the broadcast filter, at two numbers a word. Ten million keys let about 2% of others pass.
 FILTER_WORDS = 1 << 21
 
@@ -22,3 +24,9 @@ def sieve(rows: DataFrame, keys: DataFrame, how: str = "semi") -> DataFrame:
     marked = keys.groupBy(F.expr(f"{word} AS _word")).agg(F.expr(f"bit_or({bits}) AS _bits"))
     passes = F.expr(f"{word} = _word AND (_bits & {bits}) = {bits}")
     return rows.join(F.broadcast(marked), passes, how)
+
+
+def without_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """Exactly the rows that agree with no row of ``keys``. Hardly any of them are shuffled."""
+    cleared = lookup(sieve(rows, keys), keys, keys.columns, "anti")
+    return sieve(rows, keys, "anti").unionByName(cleared)

@@ -2,8 +2,8 @@
 
 An erasure is one delivery. It first settles the positions of the rows to erase, which are also its
 log, and then rewrites only the folders that hold any. The report is recomputed for hardly any but
-the erased phones and those whose texts lost a listing. Its own working tables hold no requested
-number, name or message id.
+the phones whose texts lost a listing. Its own working tables hold no requested number, name or
+message id, nor a hash of one: numbers are few enough to be found again from their hashes.
 """
 
 from collections.abc import Sequence
@@ -17,7 +17,7 @@ from reachbook.functions.phones import is_among, phone_digits
 from reachbook.incremental.report import REPORT
 from reachbook.operators.columns import require_columns, union_by_name, without_nulls
 from reachbook.operators.joins import lookup, salted_lookup
-from reachbook.operators.sieve import sieve
+from reachbook.operators.sieve import sieve, without_keys
 from reachbook.plans.report import combined_report
 from reachbook.schemas import LISTING_ORDER, TABLE_SCHEMAS
 from reachbook.sinks.store import Draft, Sifted, Store, Table, replacing
@@ -68,7 +68,9 @@ def erase_contacts(
 
 
 def _rows_to_erase(tables: Draft, numbers: DataFrame) -> DataFrame:
-    by_number = {table: _with_numbers(tables.read(table), numbers) for table in INPUTS}
+    by_number = {
+        table: _matching(_numbered(tables.read(table)), numbers, _order(table)) for table in INPUTS
+    }
     messages = union_by_name([by_number[_CALLS], by_number[_TEXTS]])
     ids = without_nulls(messages, "msg_id").selectExpr("msg_id AS id").distinct()
     by_id = _matching(tables.read(_IMPORTS), ids, LISTING_ORDER)
@@ -88,23 +90,20 @@ def _erase(tables: Draft, log: DataFrame, numbers: DataFrame) -> None:
 
     unlisted = lookup(tables.read(_IMPORTS), positions(_IMPORTS), LISTING_ORDER, "semi")
     unlisted = without_nulls(unlisted, "id").selectExpr("id AS msg_id").distinct()
-    reported = _with_numbers(tables.read(REPORT), numbers).select("phone_number")
     for table in INPUTS:
         tables.expunge(table, positions(table))
 
-    renamed = _matching(tables.read(_TEXTS), unlisted, ["row_no"]).select("phone_number")
-    phones = Sifted(reported.union(renamed))
+    phones = Sifted(_matching(tables.read(_TEXTS), unlisted, ["row_no"]).select("phone_number"))
     calls, texts, payments = (tables.read(table, phones) for table in (_CALLS, _TEXTS, _PAYMENTS))
     imports = sieve(tables.read(_IMPORTS), texts.selectExpr("msg_id AS id"))
     renewed = combined_report(Outreach(calls, texts, payments, imports))
-    tables.rewrite(REPORT, phones.narrow(tables.read(REPORT), "anti").unionByName(renewed))
+    kept = without_keys(_numbered(phones.narrow(tables.read(REPORT), "anti")), numbers)
+    tables.rewrite(REPORT, kept.drop("number").unionByName(renewed))
     tables.write({ERASURE_LOG: log})
 
 
-def _with_numbers(rows: DataFrame, numbers: DataFrame) -> DataFrame:
-    row_id = [column for column in ("row_no", *LISTING_ORDER) if column in rows.columns]
-    numbered = rows.withColumn("number", phone_digits("phone_number"))
-    return _matching(numbered, numbers, row_id or REPORT.key)
+def _numbered(rows: DataFrame) -> DataFrame:
+    return rows.withColumn("number", phone_digits("phone_number"))
 
 
 def _matching(rows: DataFrame, keys: DataFrame, row_id: Sequence[str]) -> DataFrame:

@@ -26,7 +26,7 @@ from reachbook.concurrency import side_by_side
 from reachbook.filesystem import Location, literal_path
 from reachbook.operators.joins import lookup
 from reachbook.operators.picks import last_per_key
-from reachbook.operators.sieve import sieve
+from reachbook.operators.sieve import sieve, without_keys
 from reachbook.sinks.buckets import (
     COMPRESSION,
     bucket,
@@ -222,11 +222,8 @@ class Draft:
         folders = self.folders.get(table.name, [])
         for place, folder in enumerate(folders):
             rows = self._scan(table, [folder], None)
-            suspects = sieve(rows, unwanted)
-            if not lookup(suspects, unwanted, unwanted.columns, "semi").isEmpty():
-                cleared = lookup(suspects, unwanted, unwanted.columns, "anti")
-                kept = sieve(rows, unwanted, "anti").unionByName(cleared)
-                folders[place] = self._new_folder(table, kept)
+            if not lookup(sieve(rows, unwanted), unwanted, unwanted.columns, "semi").isEmpty():
+                folders[place] = self._new_folder(table, without_keys(rows, unwanted))
 
     def _latest(
         self, table: Table, folders: list[str], touched: Touched | Sifted | None = None

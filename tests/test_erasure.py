@@ -8,6 +8,7 @@ import pytest
 from reachbook.incremental.report import REPORT
 from reachbook.privacy.erasure import ERASURE_LOG, INPUTS, erase_contacts, store_outreach
 from reachbook.schemas import REPORT_COLUMNS
+from reachbook.sinks.buckets import marks_of
 from reachbook.sinks.store import Draft, Store
 from reachbook.sources.tables import read_outreach
 from reachbook.statements import sql_statement
@@ -92,6 +93,16 @@ def test_folders_of_earlier_runs_are_named_instead_of_deleted(spark, store, tmp_
     assert_rows(later_run.read(ERASURE_LOG), [("import_rows", 1, 5, "number")])
 
 
+def test_no_hash_of_an_erased_number_is_stored(spark, store, tmp_path, monkeypatch):
+    store_outreach(store, "1", *read_outreach(spark, write_tables(tmp_path / "data", people())))
+    monkeypatch.setattr("reachbook.workspace.shared_folder", lambda spark: f"{tmp_path}/work")
+    request = frame(spark, "phone_number string", [["101"]])
+    erase_contacts(store, request)
+    marks = spark.read.parquet(*map(str, tmp_path.glob("work/*/sifted-keys-*")))
+    assert marks.join(marks_of(request, "phone_number"), "_word").isEmpty()
+    assert_rows(store.read(REPORT).select("name"), [["Bo"], ["Di"]])
+
+
 def test_rows_that_stay_are_stored_and_rewritten_without_a_shuffle(spark, settings, store):
     table = INPUTS[0]
     calls = spark.range(10_000).selectExpr("id AS row_no", "string(id) AS phone_number")
