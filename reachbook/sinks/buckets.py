@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 BUCKETS = 1 << 16
 ROW_GROUP_BYTES = 8 << 20
 PAGE_ROWS = 500
+# For tables that are read whole.
 COMPRESSION = "zstd"
 # The columns by which ``dealt`` rows are partitioned.
 PLACE = ("_bucket", "_salt")
@@ -42,8 +43,8 @@ def dealt(rows: DataFrame, column: str, salt: Column) -> DataFrame:
 def write_bucketed(rows: DataFrame, column: str, path: str) -> None:
     """Write ``dealt`` rows as a new table, laid out by their ``_bucket``."""
     layout = {"parquet.block.size": ROW_GROUP_BYTES, "parquet.page.row.count.limit": PAGE_ROWS}
-    writer = rows.sortWithinPartitions("_bucket", column).write.options(**layout)
-    writer.parquet(path, compression=COMPRESSION)
+    # Scans are narrowed by a table's bytes, so denser compression would make them read more rows.
+    rows.sortWithinPartitions("_bucket", column).write.options(**layout).parquet(path)
 
 
 def marks_of(keys: DataFrame, column: str) -> DataFrame:
