@@ -11,12 +11,15 @@ from pyspark.sql import functions as F
 from reachbook.operators.columns import union_by_name, without_nulls
 from reachbook.operators.joins import lookup
 from reachbook.operators.picks import first_per_key, last_per_key
+from reachbook.operators.sieve import split_lone
 from reachbook.plans.contacts import call_recency, filter_reached, first_listings
 from reachbook.plans.engagement import (
     EVENT_COLUMNS,
     as_tallies,
-    first_link_per_amount,
+    first_per_amount,
+    hide_unclicked,
     merge_tallies,
+    shown_tallies,
 )
 from reachbook.plans.report import (
     TEXT_COLUMNS,
@@ -118,5 +121,8 @@ def _report_of(tables: Draft, phones: Sifted) -> DataFrame:
     calls, texts, tallies = (tables.read(table, phones) for table in (_CALLS, _TEXTS, _TALLIES))
     listings = tables.read(_LISTINGS, Sifted(texts.selectExpr("msg_id AS id")))
     contacts = reached_contacts(calls, texts, listings)
-    facts = lookup(first_link_per_amount(tallies), contacts, ["phone_number"])
+    # A link's only tally has its totals already, so it need not be shuffled by link.
+    lone, others = split_lone(tallies, LINK)
+    shown = union_by_name([hide_unclicked(lone), shown_tallies(others)])
+    facts = lookup(first_per_amount(shown), contacts, ["phone_number"])
     return project_report_columns(render(facts))

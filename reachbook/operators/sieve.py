@@ -1,5 +1,7 @@
 """Narrowing a large table to some keys without shuffling it."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -30,3 +32,14 @@ def without_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
     """Exactly the rows that agree with no row of ``keys``. Hardly any of them are shuffled."""
     cleared = lookup(sieve(rows, keys), keys, keys.columns, "anti")
     return sieve(rows, keys, "anti").unionByName(cleared)
+
+
+def split_lone(rows: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """Rows that are certain to be the only ones with their ``keys``, and all the others.
+
+    Only hashes are shuffled, so this pays before grouping wide rows whose keys seldom repeat.
+    """
+    hashed = rows.withColumn("_key_hash", F.xxhash64(*keys))
+    repeated = hashed.groupBy("_key_hash").count().where("count > 1").drop("count")
+    lone, others = (sieve(hashed, repeated, how).drop("_key_hash") for how in ("anti", "semi"))
+    return lone, others

@@ -145,14 +145,22 @@ def shown_tallies(tallies: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
     several = merge_tallies(tallies, link, F.count("*").alias("tallies")).where("tallies > 1")
     joined = lookup(tallies, several.select(*link, totals.alias("totals")), link, "left")
     joined = joined.withColumn("totals", F.coalesce("totals", totals))
-    return joined.select(*link, "payment_amount", "first_row_no", "totals.*").withColumn(
-        "payment_amount", F.expr("if(clicks > 0, payment_amount, NULL)")
-    )
+    return hide_unclicked(joined.select(*link, "payment_amount", "first_row_no", "totals.*"))
+
+
+def hide_unclicked(tallies: DataFrame) -> DataFrame:
+    """Blank the amounts of unclicked links, in tallies that have the clicks of their whole link."""
+    return tallies.withColumn("payment_amount", F.expr("if(clicks > 0, payment_amount, NULL)"))
 
 
 def first_link_per_amount(tallies: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
     """One row per phone and shown amount, with the clicks and outcome of its first event's link."""
-    return shown_tallies(tallies, scope).groupBy(*scope, "phone_number", "payment_amount").agg(
+    return first_per_amount(shown_tallies(tallies, scope), scope)
+
+
+def first_per_amount(shown: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
+    """The clicks and outcome of the first of the ``shown_tallies`` for each phone and amount."""
+    return shown.groupBy(*scope, "phone_number", "payment_amount").agg(
         F.expr("min_by(clicks, first_row_no) AS clicks"),
         F.expr("min_by(ends_paid, first_row_no) AS ends_paid"),
         F.expr("min_by(ends_failed, first_row_no) AS ends_failed"),

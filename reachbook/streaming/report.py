@@ -26,7 +26,9 @@ def start_combined_report(
 
     def merge(store: Store, delivery_id: str, batch: DataFrame) -> None:
         # Spark cannot prune a batch's sources or columns, so every use would read all four again.
-        batch = materialize(batch, "batch", partition_by=["input"], compression=COMPRESSION)
+        # A folder per input would make Spark sort, and spill, the whole batch. Each file holds one
+        # input anyway, so a scan skips the others by their statistics.
+        batch = materialize(batch, "batch", compression=COMPRESSION)
         delivery = {
             name: batch.where(F.col("input") == name).select(*stream.columns)
             for name, stream in inputs.items()

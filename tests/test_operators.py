@@ -13,7 +13,7 @@ from reachbook.operators import joins, walks
 from reachbook.operators.components import connected_components
 from reachbook.operators.near_pairs import near_pairs
 from reachbook.operators.running import asof_join, position_block, running
-from reachbook.operators.sieve import sieve
+from reachbook.operators.sieve import sieve, split_lone
 from tests.support.by_hand import edit_distance
 from tests.support.compare import assert_rows, dicts, frame
 
@@ -113,6 +113,17 @@ def test_a_sieve_keeps_its_keys_and_never_part_of_a_key(spark, monkeypatch, word
     assert sieve(rows, keys, "anti").count() == 10_000 - 2 * len(kept)
 
 
+@pytest.mark.parametrize(("words", "least_lone"), [(1, 0), (1 << 20, 1_000)])
+def test_no_row_of_a_repeated_key_counts_as_lone(spark, monkeypatch, words, least_lone):
+    monkeypatch.setattr("reachbook.operators.sieve.FILTER_WORDS", words)
+    once = [("a", number) for number in range(1_000)]
+    twice = [(None, None), ("b", None), *(("b", number) for number in range(20))] * 2
+    rows = frame(spark, "letter string, number int", once + twice)
+    lone, others = split_lone(rows, rows.columns)
+    assert_rows(lone.union(others), once + twice)
+    assert set(lone.collect()) <= set(once) and lone.count() >= least_lone
+
+
 def test_suffix_join_names_columns_and_checks_keys(spark):
     left = frame(spark, "k string, shared int, only int", [("a", 1, 2), (None, 3, 4)])
     right = frame(spark, "k string, shared int", [("a", 5), (None, 6)])

@@ -13,6 +13,7 @@ from reachbook.sources.tables import OUTREACH_TABLES, stream_table
 from reachbook.streaming import aggregates, followups, sessions
 from tests.support import by_hand
 from tests.support.compare import assert_rows
+from tests.support.metrics import steps_run
 from tests.support.tables import odd_tables, scattered, whole_files, write_rows
 
 TABLES = odd_tables(seed=3)
@@ -65,6 +66,20 @@ def test_a_batch_of_the_report_is_stored_without_what_has_no_bearing(streamed, m
     assert set(stored) == {"Reached"}
 
 
+def test_a_batch_is_stored_unsorted_yet_each_input_is_read_apart(spark, streamed, monkeypatch):
+    delivered = []
+
+    def note(store, delivery_id, **delivery):
+        delivered.extend(len(rows.collect()) for rows in delivery.values())
+
+    monkeypatch.setattr("reachbook.streaming.report.merge_into_report", note)
+    with steps_run(spark) as steps:
+        streamed("report")
+    assert "Sort" not in {step.name for step in steps}
+    scans = [step for step in steps if "Scan" in step.name and "/batch-" in step.description]
+    assert sum(scan.counts["number of output rows"] for scan in scans) == sum(delivered) > 0
+
+
 def test_export_intake(streamed):
     store = streamed("exports")
     files = [by_hand.ExportFile(**row) for row in TABLES["export_files"]]
