@@ -16,6 +16,7 @@ from reachbook.operators.running import asof_join, position_block, running
 from reachbook.operators.sieve import sieve, split_lone
 from tests.support.by_hand import edit_distance
 from tests.support.compare import assert_rows, dicts, frame
+from tests.support.metrics import steps_run
 
 AS_ON_A_CLUSTER = {
     "spark.sql.autoBroadcastJoinThreshold": "-1",
@@ -88,6 +89,38 @@ def test_join_cells_stay_bounded_as_unrelated_rows_are_added(spark, monkeypatch,
     assert down * across < 2 * 100**2
 
 
+@pytest.mark.parametrize(("down", "across"), [(500, 500), (100, 2_500), (2_500, 100)])
+def test_a_hot_keys_shuffle_grows_with_its_rows_and_not_with_its_pairs(spark, down, across):
+    def rows_shuffled(m, n):
+        left = spark.range(m).selectExpr("id AS a", "'hot' AS key")
+        right = spark.range(n).selectExpr("id AS b", "'hot' AS key")
+        pairs = joins.salted_join(left, right, ["key"], rows_per_slice=10)
+        with steps_run(spark, "Exchange") as shuffles:
+            totals = pairs.selectExpr("count(*)", "sum(a * b)").first()
+        assert totals == (m * n, sum(range(m)) * sum(range(n)))
+        assert largest_share(pairs) < 0.25
+        return sum(shuffle.counts["shuffle records written"] for shuffle in shuffles)
+
+    assert rows_shuffled(4 * down, 4 * across) < 4.5 * rows_shuffled(down, across)
+
+
+def test_widened_slices_give_each_pair_once(spark):
+    left = keyed_rows(spark, 200, seed=1)
+    right = keyed_rows(spark, 150, seed=2).toDF("n", "key", "v").drop("n")
+    salted = joins.salted_join(left, right, ["key"], rows_per_slice=1)
+    assert_rows(salted, dicts(joins.lookup(left, right, ["key"])))
+
+
+def test_slices_are_widened_only_so_far_as_a_task_can_hold_them(spark):
+    hot = frame(
+        spark,
+        "_key_hash bigint, _down bigint, _across bigint",
+        [(1, 3, 5), (2, 40, 1_000), (3, 1, 40_000), (4, 100_000, 300_000)],
+    )
+    widened = [(1, 3, 5), (2, 4, 100), (3, 1, 4_000), (4, 1_000, 3_000)]
+    assert_rows(joins._widen(hot, cells=400), widened)
+
+
 def test_adaptive_execution_can_split_a_lookup_into_an_aggregate(spark, settings):
     rows = spark.range(0, 200_000, 1, 16).selectExpr("id", "string(if(id % 3 = 0, 0, id)) AS key")
     joined = joins.lookup(rows, rows.groupBy("key").count(), ["key"])
